@@ -15,9 +15,6 @@ from tabkit.functions.cells import DECIMAL_PATTERN, TEXT_NULLS
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
-# Column types from the narrowest to the widest.
-FIELD_TYPES = ("bigint", "double", "string")
-
 
 def has_fields(line: Column, count: int) -> Column:
     """Whether the line is exactly `count` fields, each free of quotes or wholly quoted."""
@@ -36,10 +33,14 @@ def split_fields(line: Column, names: Sequence[str]) -> Column:
     return F.from_csv(line, schema, {"escape": '"'})
 
 
-def field_type_number(field: Column) -> Column:
-    """The place in FIELD_TYPES of the narrowest type that holds the field; null if it is empty."""
-    return (
+def inferred_type(field: Column) -> Column:
+    """Aggregate: the narrowest of 'bigint', 'double' and 'string' that holds every field.
+
+    Empty fields fit any type; a column of nothing else is 'string'.
+    """
+    widest = F.max(
         F.when(field.rlike(r"\A[+-]?[0-9]{1,18}\z"), 0)
         .when(field.rlike(rf"\A{DECIMAL_PATTERN}\z"), 1)
         .when(field.isNotNull(), 2)
     )
+    return F.get(F.lit(["bigint", "double", "string"]), F.coalesce(widest, F.lit(2)))

@@ -66,6 +66,7 @@ def _map_rows(
         fits = pc.equal(pc.list_value_length(lists), width).fill_null(False)
         matrix = to_matrix(lists.filter(fits), width)
         parts = np.array_split(matrix, len(matrix) // _ROWS_AT_A_TIME + 1)
-        return to_lists(np.vstack([compute(shared.value, part) for part in parts]), np.asarray(fits))
+        results = np.vstack([compute(shared.value, part) for part in parts])
+        return to_lists(results, present=np.asarray(fits))
 
     return apply_network(column)

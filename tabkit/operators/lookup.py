@@ -13,8 +13,9 @@ HOT_KEYS = 4096
 
 def row_bytes(table: DataFrame) -> Column:
     """An upper estimate of the room that a row of numbers and texts takes in a broadcast."""
-    texts = [f"ifnull(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    return F.expr(" + ".join([f"{32 + 16 * len(table.columns)}L", *texts]))
+    texts = (name for name, kind in table.dtypes if kind == "string")
+    lengths = (f"ifnull(octet_length(`{name}`), 0)" for name in texts)
+    return F.expr(" + ".join([f"{32 + 16 * len(table.columns)}L", *lengths]))
 
 
 def lookup(

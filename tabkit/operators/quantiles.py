@@ -72,11 +72,11 @@ def approximate_quantiles(
 ) -> DataFrame:
     """Quantiles of several columns from mergeable sketches, in one pass that shuffles no rows."""
     shares = [percent / 100 for percent in percents]
-    sketches = F.array(
-        *(F.struct(F.lit(name), F.count(name), _sketch(name, shares, rank_error)) for name in columns)
+    sketches = (
+        F.struct(F.lit(name), F.count(name), _sketch(name, shares, rank_error)) for name in columns
     )
     return (
-        rows.agg(sketches.alias("sketches"))
+        rows.agg(F.array(*sketches).alias("sketches"))
         .selectExpr("inline(sketches) AS (column_name, n_values, estimates)")
         .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
         .selectExpr("column_name", "percent", "n_values", "estimates[position] AS estimate")

@@ -43,7 +43,7 @@ def running_totals_in_blocks(
     running: Mapping[str, Column],
     overall: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """`running_totals` for rows that already have a column BLOCK which never falls along `order`."""
+    """`running_totals` for rows that have a column BLOCK which never falls along `order`."""
     overall = overall or {}
     sums = blocks.groupBy(*groups, BLOCK).agg(
         *(F.sum(term).alias(name) for name, term in {**running, **overall}.items())

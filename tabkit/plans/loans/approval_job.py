@@ -45,7 +45,7 @@ def loan_csv_folder_approval_job(
 def loan_blind_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Compare the classifiers on the stored loans, hiding the test side from the preparation too."""
+    """Compare the classifiers on the stored loans; not even the preparation sees the test side."""
     output = Output.of_job(spark, "loan_blind_comparison", output_dir)
     raw = read_table(spark, data_dir, "loan_applications")
     return compare_classifiers(raw, output, seed, blind=True)

@@ -30,9 +30,9 @@ def accepted_fields(lines: DataFrame) -> DataFrame:
 def accepted_applications(lines: DataFrame) -> DataFrame:
     """The accepted lines, typed. `n_bad_numbers` counts the numbers lost as unreadable."""
     given = F.array(*(~F.col(name).isin(*TEXT_NULLS) for name in NUMBERS))
-    lost = " + ".join(f"if(_given[{at}] AND {name} IS NULL, 1, 0)" for at, name in enumerate(NUMBERS))
+    lost = (f"if(_given[{at}] AND {name} IS NULL, 1, 0)" for at, name in enumerate(NUMBERS))
     applications = typed(accepted_fields(lines).withColumn("_given", given))
-    return applications.withColumn("n_bad_numbers", F.expr(lost)).drop("_given")
+    return applications.withColumn("n_bad_numbers", F.expr(" + ".join(lost))).drop("_given")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -46,24 +46,17 @@ def loan_csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each file's column types, showing where text nulls turn numbers into strings."""
     fields = well_formed_fields(read_table(spark, data_dir, "loan_csv_lines"))
     columns = (
-        F.struct(F.lit(name), F.max(csv_text.field_type_number(F.col(name))), F.count(name))
-        for name in COLUMNS
-    )
-    return (
-        fields.groupBy("file_name")
-        .agg(F.count("*").alias("n_rows"), F.array(*columns).alias("columns"))
-        .selectExpr("file_name", "n_rows", "posexplode(columns)")
-        .select(
-            "file_name",
-            F.expr("pos + 1 AS column_no"),
-            F.expr("col.col1 AS column_name"),
-            F.coalesce(F.lit(list(csv_text.FIELD_TYPES))[F.col("col.col2")], F.lit("string")).alias(
-                "inferred_type"
-            ),
-            "n_rows",
-            F.expr("n_rows - col.col3 AS n_empty"),
+        F.struct(
+            F.lit(number).alias("column_no"),
+            F.lit(name).alias("column_name"),
+            csv_text.inferred_type(F.col(name)).alias("inferred_type"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.isnull(name)).alias("n_empty"),
         )
+        for number, name in enumerate(COLUMNS, start=1)
     )
+    per_file = fields.groupBy("file_name").agg(F.array(*columns).alias("columns"))
+    return per_file.selectExpr("file_name", "inline(columns)")
 
 
 def loan_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

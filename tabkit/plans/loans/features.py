@@ -41,8 +41,11 @@ def loan_category_index(
 ) -> DataFrame:
     """Learn and store the dictionary that numbers the categories and the decision by frequency."""
     distribution = value_distribution(read_applications(spark, data_dir), by_frequency=TEXTS)
+    dictionary = category_dictionary(distribution, TEXTS, FILLED_BY_MODE)
+    # An undecided loan is set aside, not given a class of its own.
+    dictionary = dictionary.where("column_name != 'loan_status' OR category IS NOT NULL")
     output = Output.of_job(spark, "loan_category_index", output_dir)
-    return output.write_table("dictionary", category_dictionary(distribution, TEXTS, FILLED_BY_MODE))
+    return output.write_table("dictionary", dictionary)
 
 
 def loan_feature_vectors(

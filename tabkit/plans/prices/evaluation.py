@@ -49,9 +49,8 @@ def forecast_vs_actual(
 ) -> DataFrame:
     """Put the stored forecasts, in dollars, beside the actual closes; report the unmatched."""
     compared = beside_actuals(_stored(spark, data_dir), actual_closes(spark, data_dir), "left")
-    compared = pin(
-        compared.select(*FORECAST_KEYS, "segment", "actual_close", "predicted_close", "forecast_error")
-    )
+    closes = "actual_close", "predicted_close"
+    compared = pin(compared.select(*FORECAST_KEYS, "segment", *closes, "forecast_error"))
     Output.of_job(spark, "forecast_vs_actual", output_dir).report(
         "forecasts",
         compared.selectExpr(
@@ -84,7 +83,8 @@ def forecast_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         candidates.groupBy("ticker")
         .agg(best.alias("best"), F.count("*").alias("n_models"))
-        .select("ticker", "best.model_name", "n_models", "best.val_rmse", "best.n_test", "best.test_rmse")
+        .select("*", "best.*")
+        .select("ticker", "model_name", "n_models", "val_rmse", "n_test", "test_rmse")
     )
 
 

@@ -73,7 +73,8 @@ def price_train_context_samples(
     """
     closes = pin(daily_closes(read_bars(spark, data_dir)))
     scaled = scaled_closes(closes).select("ticker", "trade_date", "segment", "scaled_close")
-    tail = windows.tail_rows(scaled.where("segment = 'train'"), ["ticker"], ["trade_date"], lookback)
+    train = scaled.where("segment = 'train'")
+    tail = windows.tail_rows(train, ["ticker"], ["trade_date"], lookback)
     context = tail.drop("steps_back").withColumn("segment", F.explode(F.lit(["val", "test"])))
     samples = windows.samples_after_context(
         scaled.where("segment != 'train'"),

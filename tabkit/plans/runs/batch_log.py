@@ -28,7 +28,7 @@ def epoch_mean_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each epoch's loss and accuracy per sample, so that the cut into batches is irrelevant."""
+    """Give each epoch's loss and accuracy per sample, whatever the sizes of its batches."""
     size = F.col("batch_rows")
     return (
         distinct_batches(read_table(spark, data_dir, "batch_log"))

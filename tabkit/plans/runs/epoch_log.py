@@ -102,7 +102,7 @@ def run_epoch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each network's sizes, learning rates and dropouts by the best loss their runs reached."""
+    """Rank each network's sizes, learning rates and dropouts by their runs' best losses."""
     results = (
         latest_epochs(spark, data_dir, "val_loss")
         .where(is_finite("val_loss"))

@@ -66,7 +66,8 @@ def run_checkpoint_record(
     predictions and labels. Returns this call's records as read back.
     """
     loss = F.col("train_loss")
-    epochs = latest_epochs(spark, data_dir, "train_loss").withColumn("train_loss", finite_or_null(loss))
+    epochs = latest_epochs(spark, data_dir, "train_loss")
+    epochs = epochs.withColumn("train_loss", finite_or_null(loss))
     graded = pin(_graded(spark, data_dir).drop("loss"))
     results = graded.groupBy("run_id").agg(
         F.count_if("is_test").alias("n_test"),

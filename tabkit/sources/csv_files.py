@@ -46,6 +46,8 @@ def land_csv_files(
         "line_no",
         "line_text",
     )
+    if body.isEmpty():
+        return lines.where("false")
     headers = body.select("file", "part", F.lit(",".join(columns)).alias("line_text")).distinct()
     ordered = (
         body.unionByName(headers, allowMissingColumns=True)
