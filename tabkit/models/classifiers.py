@@ -63,9 +63,11 @@ def fit_classifier(
     """Fit one of KINDS. Trees take features with an arity as categories, regression as numbers."""
     tree = {"maxDepth": TREE_DEPTH, "maxBins": SHARED_CATEGORY + 1, "seed": seed, **_COLUMNS}
     if kind == "logistic_regression":
-        return _fit_logistic(rows, len(arities), maxIter=LOGISTIC_ITERATIONS)
-    if kind == "decision_tree":
-        estimator, training = DecisionTreeClassifier(weightCol="count", **tree), _patterns(rows)
+        estimator = LogisticRegression(maxIter=LOGISTIC_ITERATIONS, weightCol="count", **_COLUMNS)
+        training, arities = weighted_patterns(rows), [None] * len(arities)
+    elif kind == "decision_tree":
+        estimator = DecisionTreeClassifier(weightCol="count", **tree)
+        training = weighted_patterns(rows)
     elif kind == "random_forest":
         # Bagging draws single rows, so they cannot be merged. Sorting fixes what each draw hits.
         estimator = RandomForestClassifier(numTrees=FOREST_TREES, **tree)
@@ -78,22 +80,8 @@ def fit_classifier(
     return Classifier(estimator.fit(_labelled(training, arities)) if most else None, arities)
 
 
-def fit_penalised_logistic(rows: DataFrame, n_features: int, weight_decay: float) -> Classifier:
-    """Minimise mean log loss + weight_decay / 2 * |weights|^2 on unscaled features, to the end."""
-    return _fit_logistic(
-        rows, n_features, regParam=weight_decay, standardization=False, maxIter=1000, tol=1e-15
-    )
-
-
-def _fit_logistic(rows: DataFrame, n_features: int, **settings) -> Classifier:
-    estimator = LogisticRegression(family="binomial", weightCol="count", **_COLUMNS, **settings)
-    training, numbers = _patterns(rows), [None] * n_features
-    model = None if training.isEmpty() else estimator.fit(_labelled(training, numbers))
-    return Classifier(model, numbers)
-
-
-def _patterns(rows: DataFrame) -> DataFrame:
-    """Equal rows merged into one with a weight. The fit is the same; its passes are far shorter."""
+def weighted_patterns(rows: DataFrame) -> DataFrame:
+    """Equal rows as one with their `count`. A fit stays the same; its passes get far shorter."""
     return pin(rows.groupBy("features", "positive").count())
 
 

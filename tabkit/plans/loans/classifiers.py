@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tabkit.errors import CheckFailed
 from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.models.classifiers import fit_classifier, fit_penalised_logistic
+from tabkit.models.classifiers import fit_classifier
+from tabkit.models.logistic import optimal_weights
 from tabkit.models.tree_rules import leaf_rules
 from tabkit.operators.sampling import random_split
 from tabkit.plans.loans.approval_model import ApprovalModel, with_verdict
@@ -57,10 +58,7 @@ def loan_logistic_weights(
     """
     applications = read_applications(spark, data_dir)
     examples = examples_of(pin(Preparation.fit(applications).encode(applications)))
-    weights = []
-    if examples.select("positive").distinct().count() == 2:
-        model = fit_penalised_logistic(examples, len(FEATURES), weight_decay).model
-        weights = [*model.coefficients.toArray().tolist(), model.intercept]
+    weights = optimal_weights(examples, len(FEATURES), weight_decay)
     rows = zip(range(len(weights)), (*FEATURES, "intercept"), weights)
     return small_frame(spark, rows, "feature_no int, feature_name string, weight double")
 

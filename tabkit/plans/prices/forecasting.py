@@ -29,7 +29,11 @@ from tabkit.runtime import pin
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
-MODELS = {"linear": forecasters.Linear(), "lstm": forecasters.Recurrent()}
+MODELS = {
+    "linear": forecasters.Linear(),
+    "lstm": forecasters.Recurrent(),
+    "lstm_level": forecasters.Recurrent(learns_change=False),
+}
 
 # Errors below a millionth of a dollar are floating-point noise.
 _SMALLEST_RMSE = 1e-6
@@ -52,7 +56,8 @@ def price_forecast_job(
 ) -> DataFrame:
     """Go from bars to one early-stopped forecaster per ticker and its errors in dollars.
 
-    `model` is 'linear' or 'lstm'. Writes the tables `models`, `losses` and `forecasts`.
+    `model` is 'linear', 'lstm' (which learns the change from the last close) or 'lstm_level'
+    (which learns the close itself). Writes the tables `models`, `losses` and `forecasts`.
     """
     if model not in MODELS:
         raise InputError(f"model must be one of {sorted(MODELS)}, got {model!r}")
