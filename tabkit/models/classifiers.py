@@ -1,6 +1,7 @@
 """Two-class Spark ML classifiers over a few discrete features.
 
-Rows have the columns `features` (an array of doubles) and, for fitting, `positive` (a boolean).
+They are fitted on patterns with the columns `features` (an array of doubles), `positive` (a
+boolean) and `n_rows`, so the many passes of a fit never touch the rows themselves.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.runtime import pin, spread
+from tabkit.operators.patterns import count_patterns
+from tabkit.runtime import pin_with_total, spread
 
 KINDS = ("logistic_regression", "decision_tree", "random_forest")
 
@@ -29,8 +31,12 @@ FOREST_TREES = 50
 # those from this number on, each rarer than one row in 256, share one.
 SHARED_CATEGORY = 255
 
+# A forest draws each tree's rows anew. A pattern is drawn in at most this many bundles of equal
+# weight: rare patterns row by row, as usual, and frequent ones at a cost that does not grow.
+BUNDLES_PER_PATTERN = 32
+
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-_COLUMNS = {"featuresCol": "_vector", "labelCol": "_label"}
+_COLUMNS = {"featuresCol": "_vector", "labelCol": "_label", "weightCol": "n_rows"}
 
 
 @dataclass(frozen=True)
@@ -51,38 +57,40 @@ class Classifier:
         known = F.col("features").isNotNull()
         if self.model is None:
             return rows.withColumn("chance", F.when(known, 0.5))
-        features = F.coalesce("features", F.array_repeat(F.lit(0.0), len(self.arities)))
-        scored = self.model.transform(rows.withColumn("_vector", _vector(features, self.arities)))
+        scored = self.model.transform(rows.withColumn("_vector", _vector(self.arities)))
         scored = scored.withColumn("chance", F.when(known, vector_to_array("probability")[1]))
         return scored.drop("_vector", "rawPrediction", "probability", "prediction")
 
 
 def fit_classifier(
-    kind: str, rows: DataFrame, key: str, arities: Sequence[int | None], seed: int = DEFAULT_SEED
+    kind: str, patterns: DataFrame, arities: Sequence[int | None], seed: int = DEFAULT_SEED
 ) -> Classifier:
     """Fit one of KINDS. Trees take features with an arity as categories, regression as numbers."""
+    training = count_patterns(patterns, len(arities), ["positive"])
     tree = {"maxDepth": TREE_DEPTH, "maxBins": SHARED_CATEGORY + 1, "seed": seed, **_COLUMNS}
     if kind == "logistic_regression":
-        estimator = LogisticRegression(maxIter=LOGISTIC_ITERATIONS, weightCol="count", **_COLUMNS)
-        training, arities = weighted_patterns(rows), [None] * len(arities)
+        estimator = LogisticRegression(maxIter=LOGISTIC_ITERATIONS, **_COLUMNS)
+        arities = [None] * len(arities)
     elif kind == "decision_tree":
-        estimator = DecisionTreeClassifier(weightCol="count", **tree)
-        training = weighted_patterns(rows)
+        estimator = DecisionTreeClassifier(**tree)
     elif kind == "random_forest":
-        # Bagging draws single rows, so they cannot be merged. Sorting fixes what each draw hits.
         estimator = RandomForestClassifier(numTrees=FOREST_TREES, **tree)
-        training = pin(spread(rows, key).sortWithinPartitions(key).select("features", "positive"))
+        training = _bundles(training)
     else:
         raise ValueError(f"kind must be one of {KINDS}, got {kind!r}")
+    training, size = pin_with_total(training, F.lit(1))
     # Spark ML also refuses a feature with more categories than there are training rows.
-    most = min(SHARED_CATEGORY + 1, training.count())
-    arities = [arity and min(arity, most) for arity in arities]
-    return Classifier(estimator.fit(_labelled(training, arities)) if most else None, arities)
+    arities = [arity and min(arity, SHARED_CATEGORY + 1, size) for arity in arities]
+    return Classifier(estimator.fit(_labelled(training, arities)) if size else None, arities)
 
 
-def weighted_patterns(rows: DataFrame) -> DataFrame:
-    """Equal rows as one with their `count`. A fit stays the same; its passes get far shorter."""
-    return pin(rows.groupBy("features", "positive").count())
+def _bundles(patterns: DataFrame) -> DataFrame:
+    """Each pattern cut into bundles. Sorting fixes which of them each random draw hits."""
+    count = f"least(n_rows, {BUNDLES_PER_PATTERN})"
+    ordered = spread(patterns, "features").sortWithinPartitions("features", "positive")
+    return ordered.selectExpr(
+        "features", "positive", f"explode(array_repeat(n_rows / {count}, int({count}))) AS n_rows"
+    )
 
 
 def _labelled(rows: DataFrame, arities: Sequence[int | None]) -> DataFrame:
@@ -92,13 +100,14 @@ def _labelled(rows: DataFrame, arities: Sequence[int | None]) -> DataFrame:
         "numeric": [{"idx": at} for at, arity in enumerate(arities) if not arity],
     }
     layout = {"num_attrs": len(arities), "attrs": {k: v for k, v in attributes.items() if v}}
-    vector = _vector(F.col("features"), arities).alias("_vector", metadata={"ml_attr": layout})
+    vector = _vector(arities).alias("_vector", metadata={"ml_attr": layout})
     return rows.select("*", vector, label)
 
 
-def _vector(features: Column, arities: Sequence[int | None]) -> Column:
+def _vector(arities: Sequence[int | None]) -> Column:
+    """`features` as a vector, with zeros for null because Spark ML takes none."""
     slots = (
-        F.least(features[at], F.lit(arity - 1.0)) if arity else features[at]
+        f"least(ifnull(features[{at}], 0), {arity - 1})" if arity else f"ifnull(features[{at}], 0)"
         for at, arity in enumerate(arities)
     )
-    return array_to_vector(F.array(*slots))
+    return array_to_vector(F.expr(f"array({', '.join(slots)})"))

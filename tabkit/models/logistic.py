@@ -12,20 +12,19 @@ from pyspark.sql import DataFrame
 
 from tabkit.errors import CheckFailed
 from tabkit.models.arrays import to_matrix
-from tabkit.models.classifiers import weighted_patterns
 from tabkit.models.summing import Arrays, sum_over
 
 _MAX_PASSES = 200
 
 
-def optimal_weights(rows: DataFrame, n_features: int, weight_decay: float) -> list[float]:
+def optimal_weights(patterns: DataFrame, n_features: int, weight_decay: float) -> list[float]:
     """The weights, then the intercept, that minimise mean log loss + weight_decay / 2 * |w|^2.
 
-    `rows` has `features` and `positive`. Features are not scaled and the intercept is not
-    penalised. Unless both classes occur there is no optimum, and the list is empty.
+    `patterns` has `features`, `positive` and `n_rows`, and should be pinned. Features are not
+    scaled and the intercept is not penalised. Unless both classes occur there is no optimum, and
+    the list is empty.
     """
-    patterns = weighted_patterns(rows)
-    class_sizes = [size for _, size in patterns.groupBy("positive").sum("count").collect()]
+    class_sizes = [size for _, size in patterns.groupBy("positive").sum("n_rows").collect()]
     if len(class_sizes) < 2:
         return []
     decay = np.append(np.full(n_features, weight_decay), 0)
@@ -48,7 +47,7 @@ def optimal_weights(rows: DataFrame, n_features: int, weight_decay: float) -> li
 def _loss_slope_curvature(batch: pa.RecordBatch, shared: Arrays) -> Iterator[Arrays]:
     (weights,) = shared
     x = np.column_stack([to_matrix(batch["features"], len(weights) - 1), np.ones(batch.num_rows)])
-    count, sign = np.asarray(batch["count"]), np.where(batch["positive"], 1, -1)
+    count, sign = np.asarray(batch["n_rows"]), np.where(batch["positive"], 1, -1)
     margin = sign * (x @ weights)
     loss, chance_wrong = np.logaddexp(0, -margin), np.exp(-np.logaddexp(0, margin))
     yield [

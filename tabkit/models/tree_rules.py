@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabkit.models.classifiers import Classifier
-from tabkit.runtime import collect_at_most, pin, small_frame
+from tabkit.runtime import collect_at_most, small_frame
 from tabkit.sources.output import Output
 
 
@@ -20,13 +20,13 @@ class _Condition(NamedTuple):
     categories: list[float] | None
 
 
-def leaf_rules(tree: Classifier, rows: DataFrame, output: Output) -> DataFrame:
-    """One row per leaf that `rows` reach: `allowed`, `n_rows` and `n_positive`.
+def leaf_rules(tree: Classifier, patterns: DataFrame, output: Output) -> DataFrame:
+    """One row per leaf that `patterns` reach: `allowed`, `n_rows` and `n_positive`.
 
-    `allowed` lists for each feature those of its values in `rows` that the path admits. The tree is
-    saved in `output`, because Spark ML shows its nodes to Python only in the saved form.
+    `allowed` lists for each feature those of its occurring values that the path admits. The tree
+    is saved in `output`, because Spark ML shows its nodes to Python only in the saved form.
     """
-    spark = rows.sparkSession
+    spark = patterns.sparkSession
     if tree.model is None:
         return small_frame(spark, [], "allowed array<array<double>>, n_rows long, n_positive long")
     node_table = spark.read.parquet(output.write_model("tree", tree.model) + "/data")
@@ -45,11 +45,6 @@ def leaf_rules(tree: Classifier, rows: DataFrame, output: Output) -> DataFrame:
         "leaf double, slot int, arity int, above double, up_to double, categories array<double>",
     )
 
-    patterns = pin(
-        rows.groupBy("features").agg(
-            F.count("*").alias("n_rows"), F.count_if("positive").alias("n_positive")
-        )
-    )
     values = patterns.select(F.posexplode("features").alias("slot", "value")).distinct()
     allowed = (
         values.join(F.broadcast(conditions), "slot")
@@ -64,7 +59,7 @@ def leaf_rules(tree: Classifier, rows: DataFrame, output: Output) -> DataFrame:
     sizes = (
         with_leaves.transform(patterns)
         .groupBy("leaf")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_positive").alias("n_positive"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.expr("sum(if(positive, n_rows, 0)) AS n_positive"))
     )
     return allowed.join(sizes, "leaf").drop("leaf")
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabkit.runtime import pin_with_total
+
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 4096
 
@@ -27,12 +29,12 @@ def lookup(
 ) -> DataFrame:
     """Left-join `rows` with `table`, which has one row per key. Null keys match each other.
 
-    The table is measured, unless `table_bytes` is known, and broadcast if it is small. Otherwise
-    only its hottest keys are, as told by the column `weight`, and the rest is joined by a shuffle
-    in which the rows already answered are salted; so no key can swamp a task.
+    Unless `table_bytes` is known, the table is pinned and measured. A small one is broadcast. Of a
+    large one only the hottest keys are, as told by the column `weight`, and the rest is joined by
+    a shuffle in which the rows already answered are salted; so no key can swamp a task.
     """
     if table_bytes is None:
-        table_bytes = table.agg(F.sum(row_bytes(table))).first()[0] or 0
+        table, table_bytes = pin_with_total(table, row_bytes(table))
     if table_bytes <= BROADCAST_BYTES:
         joined = _attach(rows, F.broadcast(table), keys, "_found")
     else:

@@ -51,22 +51,22 @@ def value_distribution(
     """
     names = [*by_frequency, *by_size]
     stored = dict(rows.dtypes)
+    # Cells carry their column's number, which is cheaper to hash than its name.
     triples = ", ".join(
-        f"'{name}', `{name}`, double(NULL)"
+        f"{number}, `{name}`, double(NULL)"
         if stored[name] == "string"
-        else f"'{name}', string(NULL), double(`{name}`)"
-        for name in names
+        else f"{number}, string(NULL), double(`{name}`)"
+        for number, name in enumerate(names)
     )
     cells = rows.selectExpr(f"stack({len(names)}, {triples})", "1L")
-    no_nulls_yet = small_frame(
-        rows.sparkSession,
-        [(name, None, None, 0) for name in names],
-        "column_name string, text string, number double, n_rows bigint",
+    no_nulls_yet = rows.sparkSession.range(len(names), numPartitions=1).selectExpr(
+        "int(id) AS column_no", "string(NULL) AS text", "double(NULL) AS number", "0L AS n_rows"
     )
     counts = (
         no_nulls_yet.union(cells)
-        .groupBy("column_name", "text", "number")
+        .groupBy("column_no", "text", "number")
         .agg(F.sum("n_rows").alias("n_rows"))
+        .select(F.lit(names)[F.col("column_no")].alias("column_name"), "text", "number", "n_rows")
     )
     n_rows, is_null = F.col("n_rows"), F.expr("text IS NULL AND number IS NULL")
     frequency = F.when(F.col("column_name").isin(*by_frequency), n_rows)

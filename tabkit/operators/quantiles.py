@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkit.operators.lookup import lookup
-from tabkit.runtime import pin
 
 # Outliers lie more than 1.5 interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5
@@ -38,7 +37,9 @@ def exact_fences(distribution: DataFrame) -> DataFrame:
         F.max(F.when(holds_quantile(0.25), F.col("number"))).alias("q1"),
         F.max(F.when(holds_quantile(0.75), F.col("number"))).alias("q3"),
     )
-    return _with_fences(quartiles)
+    q1, q3 = F.col("q1"), F.col("q3")
+    lower, upper = _fences(q1, q3)
+    return quartiles.withColumns({"iqr": q3 - q1, "lower_bound": lower, "upper_bound": upper})
 
 
 def outlier_counts(distribution: DataFrame) -> DataFrame:
@@ -87,17 +88,24 @@ def approximate_outliers_by_group(
     rows: DataFrame, groups: Sequence[str], columns: Sequence[str], rank_error: float = RANK_ERROR
 ) -> DataFrame:
     """Per group and column: sketched quartiles, and the exact count outside their fences."""
-    keys = [*groups, "column_name"]
-    cells = rows.unpivot(list(groups), list(columns), "column_name", "amount")
-    cells = cells.where("amount IS NOT NULL")
-    quartiles = pin(
-        cells.groupBy(*keys)
-        .agg(F.count("*").alias("n_values"), _sketch("amount", [0.25, 0.75], rank_error).alias("q"))
-        .selectExpr(*keys, "n_values", "q[0] AS q1", "q[1] AS q3")
+    sketched = (
+        _sketch(name, [0.25, 0.75], rank_error)[at].alias(f"{name}_{quartile}")
+        for name in columns
+        for at, quartile in enumerate(("q1", "q3"))
     )
-    fenced = _with_fences(lookup(cells, quartiles, keys, weight="n_values"))
-    return fenced.groupBy(*quartiles.columns).agg(
-        F.count_if(_outside(F.col("amount"))).alias("n_outliers")
+    quartiles = rows.groupBy(*groups).agg(F.count("*").alias("_rows"), *sketched)
+
+    def summary(name: str) -> Column:
+        q1, q3 = F.col(f"{name}_q1"), F.col(f"{name}_q3")
+        n_outliers = F.count_if(~F.col(name).between(*_fences(q1, q3)))
+        return F.struct(F.lit(name), F.count(name), F.max(q1), F.max(q3), n_outliers)
+
+    return (
+        lookup(rows.select(*groups, *columns), quartiles, groups, weight="_rows")
+        .groupBy(*groups)
+        .agg(F.array(*map(summary, columns)).alias("columns"))
+        .selectExpr(*groups, "inline(columns) AS (column_name, n_values, q1, q3, n_outliers)")
+        .where("n_values > 0")
     )
 
 
@@ -106,12 +114,9 @@ def _sketch(column: str, shares: Sequence[float], rank_error: float) -> Column:
     return F.percentile_approx(column, list(shares), int(2 / rank_error))
 
 
-def _with_fences(quartiles: DataFrame) -> DataFrame:
-    q1, q3 = F.col("q1"), F.col("q3")
+def _fences(q1: Column, q3: Column) -> tuple[Column, Column]:
     reach = FENCE_WIDTH * (q3 - q1)
-    return quartiles.withColumns(
-        {"iqr": q3 - q1, "lower_bound": q1 - reach, "upper_bound": q3 + reach}
-    )
+    return q1 - reach, q3 + reach
 
 
 def _outside(value: Column) -> Column:

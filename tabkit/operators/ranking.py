@@ -8,12 +8,14 @@ Group columns must not be null.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabkit.runtime import pin
+from tabkit.runtime import pin, pin_with_total
 
 BLOCK = "_block"
+# A frame with no more rows than this is small enough for a plain window, whatever its groups.
+PLAIN_WINDOW_ROWS = 250_000
 
 Order = Sequence[Column | str]
 
@@ -31,6 +33,13 @@ def running_totals(
     overall: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add sums per group: `running` ones up to and including each row, and `overall` ones."""
+    rows, n_rows = pin_with_total(rows, F.lit(1))
+    if n_rows <= PLAIN_WINDOW_ROWS:
+        group = Window.partitionBy(*groups)
+        return rows.withColumns(
+            {name: F.sum(term).over(_so_far(group, order)) for name, term in running.items()}
+            | {name: F.sum(term).over(group) for name, term in (overall or {}).items()}
+        )
     # Range bounds come from a sample. Pinning makes both readers of the blocks see the same cut.
     blocks = pin(rows.repartitionByRange(*groups, *order).withColumn(BLOCK, F.spark_partition_id()))
     return running_totals_in_blocks(blocks, groups, order, running, overall)
@@ -56,14 +65,13 @@ def running_totals_in_blocks(
         *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in running),
         *(F.sum(name).over(group).alias(name) for name in overall),
     )
-    so_far = Window.partitionBy(*groups, BLOCK).orderBy(*order)
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = _so_far(Window.partitionBy(*groups, BLOCK), order)
     totals = {name: F.col(name) + F.sum(term).over(so_far) for name, term in running.items()}
     return blocks.join(offsets, [*groups, BLOCK]).withColumns(totals).drop(BLOCK)
 
 
 def number_all_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Add `name`: the row's place in the whole frame, from 1. Costs one sort and no join."""
+    """Sort the rows and add `name`, the place in the whole frame from 1. This needs no join."""
     blocks = pin(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -76,3 +84,7 @@ def number_all_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
         shifts[block] = last_place - last_id
     shift = F.expr(f"array({', '.join(f'{value}L' for value in shifts)})[{BLOCK}]")
     return blocks.withColumn(name, F.col(name) + shift).drop(BLOCK)
+
+
+def _so_far(group: WindowSpec, order: Order) -> WindowSpec:
+    return group.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -12,14 +12,15 @@ from tabkit.runtime import small_frame
 SMALLEST_P_VALUE = 1e-9
 
 
-def cross_with_label(rows: DataFrame, features: str, label: str, labels: Sequence) -> DataFrame:
-    """Per `feature_no` and `feature_value` of an array column, the rows under each of `labels`.
+def cross_with_label(patterns: DataFrame, label: str, labels: Sequence) -> DataFrame:
+    """Per `feature_no` and `feature_value` of `count_patterns`, the rows under each of `labels`.
 
     `observed` holds these counts and `label_totals` those of the whole table.
     """
-    counts = F.array(*(F.count_if(F.col(label) == value) for value in labels))
+    n_rows = F.col("n_rows")
+    counts = F.array(*(F.sum(F.when(F.col(label) == one, n_rows).otherwise(0)) for one in labels))
     cells = (
-        rows.select(label, F.posexplode(features).alias("feature_no", "feature_value"))
+        patterns.selectExpr("*", "posexplode(features) AS (feature_no, feature_value)")
         .groupBy("feature_no", "feature_value")
         .agg(counts.alias("observed"))
     )

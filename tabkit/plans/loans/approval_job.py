@@ -1,28 +1,29 @@
 """The whole way from raw applications to a report that compares three approval classifiers."""
 
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.models.classifiers import KINDS
+from tabkit.models.classifiers import KINDS, fit_classifier
 from tabkit.operators.cleaning import fill_missing
 from tabkit.operators.profiling import missing_profile
 from tabkit.operators.quantiles import filled_with_median, outlier_counts
 from tabkit.operators.sampling import random_split
-from tabkit.plans.loans.classifiers import holdout_accuracy, holdout_predictions
 from tabkit.plans.loans.columns import AMOUNTS, COLUMNS, NUMBERS, typed
 from tabkit.plans.loans.deliveries import accepted_fields, rejected_lines
 from tabkit.plans.loans.evaluation import write_accuracy_report
 from tabkit.plans.loans.features import record_set_aside
-from tabkit.plans.loans.preparation import Preparation, distribution_of, examples_of
+from tabkit.plans.loans.preparation import Preparation, distribution_of, patterns_of
 from tabkit.plans.loans.quality import check_filled
-from tabkit.runtime import pin
+from tabkit.runtime import concurrently, small_frame
 from tabkit.sources.csv_files import land_csv_files, read_csv_lines
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
+_RESULTS = "model_name string, n_rows bigint, n_train bigint, n_test bigint, n_correct bigint"
+
 
 def loan_approval_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
@@ -59,36 +60,58 @@ def compare_classifiers(
     Fill values, indexes and the choice of features are learned from all rows, or from the
     training side alone if `blind`. Outliers are reported but kept: the open top bins tame them.
     """
+    spark = raw.sparkSession
+    applications = random_split(typed(raw), "loan_id", seed=seed)
+    teaches = F.col("split_name") == "train" if blind else F.lit(True)
+    distribution = distribution_of(applications.where(teaches))
+    preparation = Preparation.from_distribution(distribution)
+    encoded = preparation.encode(applications)
+    patterns, *_ = concurrently(
+        spark,
+        partial(patterns_of, encoded, "split_name"),
+        partial(record_set_aside, encoded, output),
+        partial(_report_gaps, raw, preparation, output),
+        partial(_report_outliers, distribution, output),
+    )
 
-    def teaching(rows: DataFrame) -> DataFrame:
-        return rows.where("split_name = 'train'") if blind else rows
+    preparation = preparation.choosing_features(patterns.where(teaches))
+    trials = (partial(_holdout_result, kind, preparation, patterns, seed) for kind in KINDS)
+    results = small_frame(spark, concurrently(spark, *trials), _RESULTS)
+    results = results.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
+    write_accuracy_report(results, "n_test", output)
+    return results
 
-    before = output.report("missing_before", missing_profile(raw, NUMBERS))
+
+def _screened(lines: DataFrame, output: Output) -> DataFrame:
+    """The raw fields of the accepted lines, after quarantining and counting the others."""
+    accepted, quarantine = concurrently(
+        output.spark,
+        partial(output.write_table, "accepted", accepted_fields(lines).select(*COLUMNS)),
+        partial(output.write_table, "quarantine", rejected_lines(lines)),
+    )
+    output.report("quarantine", quarantine.groupBy("outcome").count())
+    return accepted
+
+
+def _report_gaps(raw: DataFrame, preparation: Preparation, output: Output) -> None:
     applications = typed(raw)
+    before = output.report("missing_before", missing_profile(raw, NUMBERS))
     shape = {"n_rows": before[0]["n_rows"], "n_columns": len(before)}
     output.report("table_shape", [{**shape, "column_types": dict(applications.dtypes)}])
-
-    split = random_split(applications, "loan_id", seed=seed)
-    distribution = distribution_of(teaching(split))
-    preparation = Preparation.from_distribution(distribution)
     check_filled(fill_missing(applications, preparation.fills), preparation.fills, output)
+
+
+def _report_outliers(distribution: DataFrame, output: Output) -> None:
     amounts = distribution.where(F.col("column_name").isin(*AMOUNTS))
     output.report("outliers", outlier_counts(filled_with_median(amounts)))
 
-    encoded = pin(preparation.encode(split))
-    record_set_aside(encoded, output)
-    preparation = preparation.choosing_features(teaching(examples_of(encoded)))
-    examples = examples_of(preparation.select(encoded))
-    results = (
-        holdout_accuracy(kind, holdout_predictions(kind, preparation, examples, seed))
-        for kind in KINDS
-    )
-    ranked = write_accuracy_report(reduce(DataFrame.union, results), "n_test", output)
-    return ranked.drop("place", "report_line")
-
 
-def _screened(lines: DataFrame, output: Output) -> DataFrame:
-    """The raw fields of the accepted lines, after quarantining and counting the others."""
-    quarantine = output.write_table("quarantine", rejected_lines(lines))
-    output.report("quarantine", quarantine.groupBy("outcome").count())
-    return output.write_table("accepted", accepted_fields(lines).select(*COLUMNS))
+def _holdout_result(kind: str, preparation: Preparation, patterns: DataFrame, seed: int) -> Row:
+    """Fit a classifier on the train side; give the split's sizes and its right test predictions."""
+    patterns = preparation.select(patterns)
+    training = patterns.where("split_name = 'train'")
+    scored = fit_classifier(kind, training, preparation.arities, seed).transform(patterns)
+    is_test, is_right = F.col("split_name") == "test", F.expr("(chance > 0.5) = positive")
+    counted = F.lit(True), ~is_test, is_test, is_test & is_right
+    counts = (F.zeroifnull(F.sum(F.when(holds, F.col("n_rows")))) for holds in counted)
+    return scored.select(F.lit(kind), *counts).first()

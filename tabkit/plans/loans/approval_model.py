@@ -21,9 +21,19 @@ class ApprovalModel:
     classifier: Classifier
 
     def score(self, applications: DataFrame) -> DataFrame:
-        """Encode typed applications, batch or stream, and add the columns of `with_verdict`."""
+        """Encode typed applications, batch or stream; add `approval_prob` and `predicted_status`.
+
+        Both are null where `scored` is false, because the application has no features.
+        """
         encoded = self.preparation.select(self.preparation.encode(applications))
-        return with_verdict(self.classifier, encoded)
+        scored = self.classifier.transform(encoded).withColumnRenamed("chance", "approval_prob")
+        chance = F.col("approval_prob")
+        return scored.withColumns(
+            {
+                "scored": F.col("features").isNotNull(),
+                "predicted_status": F.when(chance > 0.5, APPROVED).when(chance <= 0.5, REFUSED),
+            }
+        )
 
     def save(self, folder: str) -> None:
         """Save to `folder`, in place of any model saved there before."""
@@ -49,15 +59,3 @@ class ApprovalModel:
             model = getattr(classification, described["type"]).load(f"{folder}/classifier")
         preparation = Preparation.load(spark, f"{folder}/preparation")
         return cls(preparation, Classifier(model, described["arities"]))
-
-
-def with_verdict(classifier: Classifier, encoded: DataFrame) -> DataFrame:
-    """Add `scored`, `approval_prob` and `predicted_status`; the last two need features."""
-    chance = F.col("approval_prob")
-    scored = classifier.transform(encoded).withColumnRenamed("chance", "approval_prob")
-    return scored.withColumns(
-        {
-            "scored": F.col("features").isNotNull(),
-            "predicted_status": F.when(chance > 0.5, APPROVED).when(chance <= 0.5, REFUSED),
-        }
-    )

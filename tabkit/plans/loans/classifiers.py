@@ -9,9 +9,9 @@ from tabkit.models.classifiers import fit_classifier
 from tabkit.models.logistic import optimal_weights
 from tabkit.models.tree_rules import leaf_rules
 from tabkit.operators.sampling import random_split
-from tabkit.plans.loans.approval_model import ApprovalModel, with_verdict
+from tabkit.plans.loans.approval_model import ApprovalModel
 from tabkit.plans.loans.columns import APPROVED, FEATURES, REFUSED, read_applications
-from tabkit.plans.loans.preparation import Preparation, examples_of, is_decided, prepare
+from tabkit.plans.loans.preparation import Preparation, examples_of, is_decided, patterns_of, prepare
 from tabkit.runtime import pin, small_frame
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
@@ -57,16 +57,20 @@ def loan_logistic_weights(
     There are no rows unless both approvals and refusals occur.
     """
     applications = read_applications(spark, data_dir)
-    examples = examples_of(pin(Preparation.fit(applications).encode(applications)))
-    weights = optimal_weights(examples, len(FEATURES), weight_decay)
+    patterns = patterns_of(Preparation.fit(applications).encode(applications))
+    weights = optimal_weights(patterns, len(FEATURES), weight_decay)
     rows = zip(range(len(weights)), (*FEATURES, "intercept"), weights)
     return small_frame(spark, rows, "feature_no int, feature_name string, weight double")
 
 
 def loan_tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit a decision tree and give each leaf as a rule, with the applications behind it."""
-    preparation, encoded = prepare(read_applications(spark, data_dir))
-    return _tree_rules(preparation, encoded, Output.of_job(spark, "loan_tree_rules", output_dir))
+    preparation, patterns = prepare(read_applications(spark, data_dir))
+    tree = fit_classifier("decision_tree", patterns, preparation.arities)
+    rules = leaf_rules(tree, patterns, Output.of_job(spark, "loan_tree_rules", output_dir))
+    majority = F.when(F.expr("2 * n_positive > n_rows"), APPROVED).otherwise(REFUSED)
+    rules = rules.withColumn("predicted_status", majority)
+    return rules.withColumnRenamed("n_positive", "n_approved")
 
 
 def loan_score_undecided(
@@ -89,45 +93,24 @@ def loan_score_undecided(
 
 def train_approval_model(kind: str, applications: DataFrame) -> ApprovalModel:
     """Fit the preparation and a classifier of the given kind on all usable typed applications."""
-    preparation, encoded = prepare(applications)
-    classifier = fit_classifier(kind, examples_of(encoded), "loan_id", preparation.arities)
-    return ApprovalModel(preparation, classifier)
-
-
-def holdout_predictions(
-    kind: str, preparation: Preparation, split: DataFrame, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Fit a classifier on the examples with split_name 'train' and add its verdict to all."""
-    training = split.where("split_name = 'train'")
-    return with_verdict(fit_classifier(kind, training, "loan_id", preparation.arities, seed), split)
-
-
-def holdout_accuracy(kind: str, predictions: DataFrame) -> DataFrame:
-    """One row: the sizes of the split and how many of the test predictions are right."""
-    return predictions.selectExpr(
-        f"'{kind}' AS model_name",
-        "count(*) AS n_rows",
-        "count_if(split_name = 'train') AS n_train",
-        "count_if(split_name = 'test') AS n_test",
-        "count_if(split_name = 'test' AND predicted_status = loan_status) AS n_correct",
-    ).withColumn("accuracy", F.try_divide("n_correct", "n_test"))
+    preparation, patterns = prepare(applications)
+    return ApprovalModel(preparation, fit_classifier(kind, patterns, preparation.arities))
 
 
 def _train_and_predict(
     kind: str, spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> DataFrame:
-    preparation, encoded = prepare(read_applications(spark, data_dir))
-    split = random_split(examples_of(encoded), "loan_id")
-    columns = "loan_id", "loan_status", "split_name", "approval_prob", "predicted_status"
-    predictions = pin(holdout_predictions(kind, preparation, split).select(*columns).distinct())
+    """Write the table `predictions`, one row per loan, and report the accuracy on the test side."""
+    applications = random_split(read_applications(spark, data_dir), "loan_id")
+    preparation, patterns = prepare(applications, "split_name")
+    classifier = fit_classifier(kind, patterns.where("split_name = 'train'"), preparation.arities)
+    scored = examples_of(ApprovalModel(preparation, classifier).score(applications))
+
     output = Output.of_job(spark, f"loan_{kind}", output_dir)
-    output.report("test_accuracy", holdout_accuracy(kind, predictions))
+    columns = "loan_id", "loan_status", "split_name", "approval_prob", "predicted_status"
+    predictions = output.write_table("predictions", scored.select(*columns).distinct())
+    accuracy = predictions.where("split_name = 'test'").selectExpr(
+        "count(*) AS n_test", "avg(int(predicted_status = loan_status)) AS accuracy"
+    )
+    output.report("test_accuracy", accuracy)
     return predictions
-
-
-def _tree_rules(preparation: Preparation, encoded: DataFrame, output: Output) -> DataFrame:
-    examples = examples_of(encoded)
-    tree = fit_classifier("decision_tree", examples, "loan_id", preparation.arities)
-    majority = F.when(F.expr("2 * n_positive > n_rows"), APPROVED).otherwise(REFUSED)
-    rules = leaf_rules(tree, examples, output).withColumn("predicted_status", majority)
-    return rules.withColumnRenamed("n_positive", "n_approved")

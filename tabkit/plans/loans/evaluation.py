@@ -48,7 +48,7 @@ def write_accuracy_report(accuracies: DataFrame, out_of: str, output: Output) ->
             "report_line": F.format_string("%d. %s Accuracy : %s", "place", "model_name", share),
         }
     )
-    lines = (row.report_line for row in ranked.orderBy("place").toLocalIterator())
+    lines = (row.report_line for row in ranked.toLocalIterator())
     output.write_text("accuracy_report.txt", chain([REPORT_TITLE], lines))
     return ranked
 

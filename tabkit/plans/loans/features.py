@@ -21,10 +21,10 @@ from tabkit.plans.loans.preparation import (
     decisions_by_feature,
     examples_of,
     feature_tests,
+    patterns_of,
     prepare,
     set_aside_of,
 )
-from tabkit.runtime import pin
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def record_set_aside(encoded: DataFrame, output: Output) -> None:
 
 def loan_approval_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the approvals, refusals and approval rate of every category and band."""
-    return decisions_by_feature(examples_of(_encoded(spark, data_dir))).select(
+    return decisions_by_feature(patterns_of(_encoded(spark, data_dir))).select(
         "feature_no",
         F.lit(list(FEATURES))[F.col("feature_no")].alias("feature_name"),
         "feature_value",
@@ -80,7 +80,7 @@ def loan_approval_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test each feature against the decision and choose the eight most associated."""
-    return feature_tests(examples_of(_encoded(spark, data_dir)))
+    return feature_tests(patterns_of(_encoded(spark, data_dir)))
 
 
 def loan_selected_vectors(
@@ -88,8 +88,10 @@ def loan_selected_vectors(
 ) -> DataFrame:
     """Write the eight-feature training table and save the preparation that made it."""
     output = Output.of_job(spark, "loan_selected_vectors", output_dir)
-    preparation, encoded = prepare(read_applications(spark, data_dir))
+    applications = read_applications(spark, data_dir)
+    preparation, _ = prepare(applications)
     preparation.save(output.path("preparation"))
+    encoded = preparation.select(preparation.encode(applications))
     feature_nos = F.lit(list(preparation.kept)).alias("feature_nos")
     table = examples_of(encoded).select("loan_id", "loan_status", "label", feature_nos, "features")
     return output.write_table("training_table", table)
@@ -105,4 +107,4 @@ def loan_encode_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = read_applications(spark, data_dir)
-    return pin(Preparation.fit(applications).encode(applications))
+    return Preparation.fit(applications).encode(applications)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabkit.operators.cleaning import add_bins, fill_missing
 from tabkit.operators.encoding import CategoryIndex, category_dictionary
 from tabkit.operators.imputation import collect_fills, fill_values
+from tabkit.operators.patterns import count_patterns
 from tabkit.operators.profiling import value_distribution
 from tabkit.operators.selection import chi_square_ranking, cross_with_label
 from tabkit.plans.loans.columns import (
@@ -72,9 +73,9 @@ class Preparation:
             f"{unknown} AS n_unknown",
         )
 
-    def choosing_features(self, examples: DataFrame) -> "Preparation":
-        """This preparation, keeping the features most associated with the examples' decisions."""
-        tests = feature_tests(examples).collect()
+    def choosing_features(self, patterns: DataFrame) -> "Preparation":
+        """This preparation, keeping the features most associated with the patterns' decisions."""
+        tests = feature_tests(patterns).collect()
         return replace(self, kept=sorted(test.feature_no for test in tests if test.selected))
 
     def select(self, encoded: DataFrame) -> DataFrame:
@@ -112,9 +113,8 @@ def is_decided() -> Column:
 
 
 def examples_of(encoded: DataFrame) -> DataFrame:
-    """The encoded applications that can be learned from; `positive` marks the approved ones."""
-    usable = encoded.where(is_decided() & F.col("fault").isNull())
-    return usable.withColumn("positive", F.col("loan_status") == APPROVED)
+    """The encoded applications that can be learned from."""
+    return encoded.where(is_decided() & F.col("fault").isNull())
 
 
 def set_aside_of(encoded: DataFrame) -> DataFrame:
@@ -123,22 +123,28 @@ def set_aside_of(encoded: DataFrame) -> DataFrame:
     return encoded.select("loan_id", "loan_status", reason).where("reason IS NOT NULL")
 
 
-def decisions_by_feature(examples: DataFrame) -> DataFrame:
+def patterns_of(encoded: DataFrame, *carried: str) -> DataFrame:
+    """The examples as pinned `count_patterns`; `positive` marks the approved ones."""
+    examples = examples_of(encoded).withColumn("positive", F.col("loan_status") == APPROVED)
+    return pin(count_patterns(examples, len(FEATURES), ["positive", *carried]))
+
+
+def decisions_by_feature(patterns: DataFrame) -> DataFrame:
     """Per feature and value, the approvals and the refusals, as `cross_with_label` counts them."""
-    return cross_with_label(examples, "features", "loan_status", (APPROVED, REFUSED))
+    return cross_with_label(patterns, "positive", (True, False))
 
 
-def feature_tests(examples: DataFrame) -> DataFrame:
+def feature_tests(patterns: DataFrame) -> DataFrame:
     """One row per feature: its chi-square test against the decision, and whether it is kept."""
-    return chi_square_ranking(decisions_by_feature(examples), FEATURES, FEATURES_KEPT)
+    return chi_square_ranking(decisions_by_feature(patterns), FEATURES, FEATURES_KEPT)
 
 
-def prepare(applications: DataFrame) -> tuple[Preparation, DataFrame]:
-    """Fit the whole preparation; return it with the applications encoded to their kept features.
+def prepare(applications: DataFrame, *carried: str) -> tuple[Preparation, DataFrame]:
+    """Fit the whole preparation; return it with the patterns, cut down to the kept features.
 
-    The applications are scanned twice. Later passes read the pinned, much narrower encoding.
+    This scans the applications twice, and no classifier needs more than the patterns.
     """
     preparation = Preparation.fit(applications)
-    encoded = pin(preparation.encode(applications))
-    preparation = preparation.choosing_features(examples_of(encoded))
-    return preparation, preparation.select(encoded)
+    patterns = patterns_of(preparation.encode(applications), *carried)
+    preparation = preparation.choosing_features(patterns)
+    return preparation, preparation.select(patterns)

@@ -2,10 +2,13 @@
 
 import re
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -31,6 +34,20 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def pin_with_total(frame: DataFrame, term: Column) -> tuple[DataFrame, int]:
+    """`pin`, and the sum of `term` over the rows. It is taken on the way and costs no job."""
+    observation = Observation()
+    pinned = pin(frame.observe(observation, F.sum(term).alias("total")))
+    return pinned, observation.get["total"] or 0
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps side by side, so that none leaves cores idle; return their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """The session's shuffle width, and at least one task for every core."""
     shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))

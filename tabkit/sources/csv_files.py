@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.operators.lookup import lookup
-from tabkit.runtime import pin
+from tabkit.runtime import pin, task_count
 from tabkit.sources.files import Files
 
 HEADER_LINE_NO = 1
 _LINE_END = "\r\n"
+# The bounds on the lines in one part of a landed file.
+_SMALLEST_PART, _LARGEST_PART = 2_000, 1_000_000
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,21 +35,24 @@ def read_csv_lines(
 
 
 def land_csv_files(
-    lines: DataFrame, folder: str, columns: Sequence[str], lines_per_part: int = 1_000_000
+    lines: DataFrame, folder: str, columns: Sequence[str], lines_per_part: int | None = None
 ) -> DataFrame:
     """Write lines as CSV files under `folder` and return them as read back from there.
 
-    A long file is written in parts, each with the header, so that no task writes it alone.
+    A long file is written in parts, each with the header, so that no task writes it alone. By
+    default a part holds about a quarter of one task's share of the lines.
     """
-    spark = lines.sparkSession
-    body = lines.where(F.col("line_no") != HEADER_LINE_NO).select(
+    spark, body = lines.sparkSession, lines.where(F.col("line_no") != HEADER_LINE_NO)
+    if not (n_lines := body.count()):
+        return lines.where("false")
+    quarter_share = n_lines // (4 * task_count(spark))
+    lines_per_part = lines_per_part or min(max(quarter_share, _SMALLEST_PART), _LARGEST_PART)
+    body = body.select(
         F.url_encode("file_name").alias("file"),
         F.expr(f"(line_no - 2) div {lines_per_part}").alias("part"),
         "line_no",
         "line_text",
     )
-    if body.isEmpty():
-        return lines.where("false")
     headers = body.select("file", "part", F.lit(",".join(columns)).alias("line_text")).distinct()
     ordered = (
         body.unionByName(headers, allowMissingColumns=True)
@@ -94,7 +99,7 @@ def _numbered(text: DataFrame) -> DataFrame:
         F.count("*").alias("_lines"), F.max("_id").alias("_last_id")
     )
     last_line = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_split"))
-    offsets = pin(splits.withColumn("_offset", last_line - F.col("_last_id")))
+    offsets = splits.withColumn("_offset", last_line - F.col("_last_id"))
     return lookup(scanned, offsets, ["_file", "_split"], weight="_lines").select(
         *carried, (F.col("_id") + F.col("_offset")).alias("line_no"), "line_text"
     )
