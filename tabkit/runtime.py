@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,10 +35,9 @@ def pin(frame: DataFrame) -> DataFrame:
 
 
 def pin_with_total(frame: DataFrame, term: Column) -> tuple[DataFrame, int]:
-    """`pin`, and the sum of `term` over the rows. It is taken on the way and costs no job."""
-    observation = Observation()
-    pinned = pin(frame.observe(observation, F.sum(term).alias("total")))
-    return pinned, observation.get["total"] or 0
+    """`pin`, and the sum of `term` over the rows."""
+    pinned = pin(frame)
+    return pinned, pinned.agg(F.sum(term)).first()[0] or 0
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
