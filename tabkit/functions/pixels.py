@@ -1,5 +1,9 @@
-"""Checking and transforming grey images held as arrays of pixel rows."""
+"""Checking and transforming grey images held as arrays of pixel rows.
 
+An image is sound if it is square, of the right side, and every pixel is a byte.
+"""
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,23 +16,20 @@ PIXEL_DEVIATION = 0.5
 
 def pixel_fault(pixels: Column, side: int = SIDE) -> Column:
     """The first of 'no_pixels', 'bad_shape' and 'bad_pixel' that applies; null if none does."""
-    square = (F.size(pixels) == side) & F.forall(pixels, lambda row: F.size(row).eqNullSafe(side))
     return (
         F.when(pixels.isNull(), "no_pixels")
-        .when(~square, "bad_shape")
-        .when(~F.forall(pixels, _holds_only_bytes), "bad_pixel")
+        .when(~_is_square(pixels, side), "bad_shape")
+        .when(~_holds_only_bytes(F.flatten(pixels)), "bad_pixel")
     )
 
 
-def _holds_only_bytes(row: Column) -> Column:
-    # A search that finds nothing gives null, not false, exactly when the row holds a null.
-    # That is much cheaper than calling a lambda for every pixel.
-    no_nulls = F.array_contains(row, F.lit(-1).cast("tinyint")).eqNullSafe(False)
-    return no_nulls & (F.array_min(row) >= 0) & (F.array_max(row) <= MAX_PIXEL)
+def flattened(pixels: Column, side: int = SIDE) -> Column:
+    """The image as one array, row after row; null unless it is square and of the right side."""
+    return F.when(_is_square(pixels, side), F.flatten(pixels))
 
 
-def scale_pixel(pixel):
-    """Map 0..255 to -1..1. Takes a Column or a numpy array."""
+def scale_pixel(pixel: Column | np.ndarray) -> Column | np.ndarray:
+    """Map 0..255 to -1..1."""
     return (pixel / MAX_PIXEL - PIXEL_MEAN) / PIXEL_DEVIATION
 
 
@@ -40,3 +41,14 @@ def normalized(pixels: Column) -> Column:
 def mirrored(pixels: Column) -> Column:
     """The image mirrored left to right."""
     return F.transform(pixels, lambda row: F.reverse(row))
+
+
+def _is_square(pixels: Column, side: int) -> Column:
+    return (F.size(pixels) == side) & F.forall(pixels, lambda row: F.size(row).eqNullSafe(side))
+
+
+def _holds_only_bytes(values: Column) -> Column:
+    # A search that finds nothing gives null, not false, exactly when the array holds a null.
+    # That is much cheaper than calling a lambda for every pixel.
+    no_nulls = F.array_contains(values, F.lit(-1).cast("tinyint")).eqNullSafe(False)
+    return no_nulls & (F.array_min(values) >= 0) & (F.array_max(values) <= MAX_PIXEL)

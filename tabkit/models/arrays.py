@@ -4,12 +4,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tabkit.functions.pixels import MAX_PIXEL
+
+# Rows worked on at a time: enough for fast matrix products, few enough to stay in the CPU's cache.
+_ROWS_AT_A_TIME = 256
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """One row per list. Null lists are left out; all others must have `width` entries."""
     return np.asarray(pc.list_flatten(lists)).reshape(-1, width)
 
 
+def sound_images(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """A mask of the lists that hold exactly `width` bytes, and those lists as a matrix."""
+    sound = np.array(pc.equal(pc.list_value_length(lists), width).fill_null(False))
+    pixels = np.asarray(pc.list_flatten(lists.filter(sound)).fill_null(-1)).reshape(-1, width)
+    in_range = (pixels.min(axis=1) >= 0) & (pixels.max(axis=1) <= MAX_PIXEL)
+    sound[np.flatnonzero(sound)] = in_range
+    return sound, pixels[in_range]
+
+
 def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:
     """One list per row. With `present`, they fill its true places and the others are null."""
     if present is None:
@@ -18,3 +32,8 @@ def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListAr
     return pa.ListArray.from_arrays(
         pa.array(offsets, pa.int32()), matrix.ravel(), mask=pa.array(~present)
     )
+
+
+def row_slices(n_rows: int, size: int = _ROWS_AT_A_TIME) -> list[slice]:
+    """Consecutive slices that cover `n_rows` rows; only the last can be short."""
+    return [slice(start, start + size) for start in range(0, n_rows, size)]

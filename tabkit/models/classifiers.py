@@ -1,25 +1,29 @@
 """Two-class Spark ML classifiers over a few discrete features.
 
-They are fitted on patterns with the columns `features` (an array of doubles), `positive` (a
-boolean) and `n_rows`, so the many passes of a fit never touch the rows themselves.
+They are fitted on patterns (see `tabkit.operators.patterns`) that have one column per feature and
+the boolean column `positive`. So the many passes of a fit never touch the rows themselves.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
+    LogisticRegressionModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabkit.errors import InputError
 from tabkit.functions.draws import DEFAULT_SEED
 from tabkit.operators.patterns import count_patterns
-from tabkit.runtime import pin_with_total, spread
+from tabkit.runtime import concurrently, pin
 
 KINDS = ("logistic_regression", "decision_tree", "random_forest")
 
@@ -27,87 +31,116 @@ LOGISTIC_ITERATIONS = 10
 TREE_DEPTH = 5
 FOREST_TREES = 50
 
-# Trees keep a histogram per category and node. Categories are numbered by falling frequency, and
-# those from this number on, each rarer than one row in 256, share one.
-SHARED_CATEGORY = 255
+# Trees keep a histogram per node with at most this many bins for a feature. Categories are
+# numbered by falling frequency, so those that share the last bin are the rarest.
+TREE_BINS = 256
 
 # A forest draws each tree's rows anew. A pattern is drawn in at most this many bundles of equal
 # weight: rare patterns row by row, as usual, and frequent ones at a cost that does not grow.
 BUNDLES_PER_PATTERN = 32
+_PATTERNS_PER_TASK = 1000
 
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "_label", "weightCol": "n_rows"}
 
+# The feature columns in order, each with its number of categories, or None for a plain number.
+Arities = Mapping[str, int | None]
+
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted model, which is None if there was nothing to learn from.
-
-    `arities` holds each feature's number of categories, or None for a plain number.
-    """
+    """A fitted model and the features it reads. The model is None if there was nothing to learn."""
 
     model: Model | None
-    arities: Sequence[int | None]
+    arities: Arities
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `chance`, the probability of the positive class; without a model it is 0.5.
 
-        It is null where `features` is.
+        Rows with a null feature do not fail the job, but their chance means nothing.
         """
-        known = F.col("features").isNotNull()
         if self.model is None:
-            return rows.withColumn("chance", F.when(known, 0.5))
-        scored = self.model.transform(rows.withColumn("_vector", _vector(self.arities)))
-        scored = scored.withColumn("chance", F.when(known, vector_to_array("probability")[1]))
-        return scored.drop("_vector", "rawPrediction", "probability", "prediction")
+            return rows.withColumn("chance", F.lit(0.5))
+        if isinstance(self.model, LogisticRegressionModel):
+            # As a formula, the regression stays in generated code and needs no vector per row.
+            weighted = zip(self.arities, self.model.coefficients.toArray().tolist(), strict=True)
+            log_odds = sum(F.col(name) * weight for name, weight in weighted) + self.model.intercept
+            return rows.withColumn("chance", 1 / (1 + F.exp(-log_odds)))
+        return (
+            self.model.transform(rows.withColumn("_vector", _vector(self.arities)))
+            .withColumn("chance", vector_to_array("probability")[1])
+            .drop("_vector", "rawPrediction", "probability", "prediction")
+        )
+
+
+def fit_classifiers(
+    kinds: Sequence[str], patterns: DataFrame, arities: Arities, seed: int = DEFAULT_SEED
+) -> list[Classifier]:
+    """Fit some of KINDS side by side. Trees take features with an arity as categories."""
+    if unknown := set(kinds) - set(KINDS):
+        raise InputError(f"a classifier must be one of {KINDS}, got {sorted(unknown)}")
+    training = pin(count_patterns(patterns, [*arities, "positive"]))
+    if not (n_patterns := training.count()):
+        return [Classifier(None, arities)] * len(kinds)
+    fits = (partial(_fit, kind, training, n_patterns, arities, seed) for kind in kinds)
+    return concurrently(patterns.sparkSession, *fits)
 
 
 def fit_classifier(
-    kind: str, patterns: DataFrame, arities: Sequence[int | None], seed: int = DEFAULT_SEED
+    kind: str, patterns: DataFrame, arities: Arities, seed: int = DEFAULT_SEED
+) -> Classifier:
+    """Fit one of KINDS."""
+    return fit_classifiers([kind], patterns, arities, seed)[0]
+
+
+def _fit(
+    kind: str, training: DataFrame, n_patterns: int, arities: Arities, seed: int
 ) -> Classifier:
-    """Fit one of KINDS. Trees take features with an arity as categories, regression as numbers."""
-    training = count_patterns(patterns, len(arities), ["positive"])
-    tree = {"maxDepth": TREE_DEPTH, "maxBins": SHARED_CATEGORY + 1, "seed": seed, **_COLUMNS}
     if kind == "logistic_regression":
         estimator = LogisticRegression(maxIter=LOGISTIC_ITERATIONS, **_COLUMNS)
-        arities = [None] * len(arities)
-    elif kind == "decision_tree":
-        estimator = DecisionTreeClassifier(**tree)
-    elif kind == "random_forest":
-        estimator = RandomForestClassifier(numTrees=FOREST_TREES, **tree)
-        training = _bundles(training)
+        arities = dict.fromkeys(arities)
     else:
-        raise ValueError(f"kind must be one of {KINDS}, got {kind!r}")
-    training, size = pin_with_total(training, F.lit(1))
-    # Spark ML also refuses a feature with more categories than there are training rows.
-    arities = [arity and min(arity, SHARED_CATEGORY + 1, size) for arity in arities]
-    return Classifier(estimator.fit(_labelled(training, arities)) if size else None, arities)
-
-
-def _bundles(patterns: DataFrame) -> DataFrame:
-    """Each pattern cut into bundles. Sorting fixes which of them each random draw hits."""
+        settings = {"maxDepth": TREE_DEPTH, "maxBins": TREE_BINS, "seed": seed, **_COLUMNS}
+        # Spark ML also refuses a feature with more categories than there are training rows.
+        arities = {name: n and min(n, TREE_BINS, n_patterns) for name, n in arities.items()}
+        if kind == "decision_tree":
+            estimator = DecisionTreeClassifier(**settings)
+        else:
+            estimator = RandomForestClassifier(numTrees=FOREST_TREES, **settings)
+            training = _bundles(training, [*arities, "positive"], n_patterns)
+    return Classifier(estimator.fit(_labelled(training, arities)), arities)
+
+
+def _bundles(patterns: DataFrame, columns: Sequence[str], n_patterns: int) -> DataFrame:
+    """Each pattern cut into bundles, laid out so that a seed draws the same ones on any cluster."""
     count = f"least(n_rows, {BUNDLES_PER_PATTERN})"
-    ordered = spread(patterns, "features").sortWithinPartitions("features", "positive")
-    return ordered.selectExpr(
-        "features", "positive", f"explode(array_repeat(n_rows / {count}, int({count}))) AS n_rows"
+    return (
+        patterns.repartition(math.ceil(n_patterns / _PATTERNS_PER_TASK), *columns)
+        .sortWithinPartitions(*columns)
+        .selectExpr(*columns, f"explode(array_repeat(n_rows / {count}, int({count}))) AS n_rows")
     )
 
 
-def _labelled(rows: DataFrame, arities: Sequence[int | None]) -> DataFrame:
-    label = F.col("positive").cast("double").alias("_label", metadata=_TWO_CLASSES)
-    attributes = {
-        "nominal": [{"idx": at, "num_vals": arity} for at, arity in enumerate(arities) if arity],
-        "numeric": [{"idx": at} for at, arity in enumerate(arities) if not arity],
-    }
-    layout = {"num_attrs": len(arities), "attrs": {k: v for k, v in attributes.items() if v}}
-    vector = _vector(arities).alias("_vector", metadata={"ml_attr": layout})
-    return rows.select("*", vector, label)
+def _labelled(patterns: DataFrame, arities: Arities) -> DataFrame:
+    """The columns that Spark ML reads, with the metadata that marks categories as such."""
+    slots = {"nominal": [], "numeric": []}
+    for position, (name, arity) in enumerate(arities.items()):
+        if arity:
+            slots["nominal"].append({"idx": position, "name": name, "num_vals": arity})
+        else:
+            slots["numeric"].append({"idx": position, "name": name})
+    layout = {"num_attrs": len(arities), "attrs": {k: v for k, v in slots.items() if v}}
+    two_classes = {"type": "nominal", "num_vals": 2}
+    return patterns.select(
+        _vector(arities).alias("_vector", metadata={"ml_attr": layout}),
+        F.col("positive").cast("double").alias("_label", metadata={"ml_attr": two_classes}),
+        "n_rows",
+    )
 
 
-def _vector(arities: Sequence[int | None]) -> Column:
-    """`features` as a vector, with zeros for null because Spark ML takes none."""
+def _vector(arities: Arities) -> Column:
+    """The features as a vector, with zeros for null because Spark ML takes none."""
     slots = (
-        f"least(ifnull(features[{at}], 0), {arity - 1})" if arity else f"ifnull(features[{at}], 0)"
-        for at, arity in enumerate(arities)
+        f"least(ifnull({name}, 0), {arity - 1})" if arity else f"ifnull({name}, 0)"
+        for name, arity in arities.items()
     )
-    return array_to_vector(F.expr(f"array({', '.join(slots)})"))
+    return array_to_vector(F.expr(f"CAST(array({', '.join(slots)}) AS array<double>)"))

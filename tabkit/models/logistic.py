@@ -4,11 +4,12 @@ Spark ML's solver stops when the loss no longer moves, which leaves small weight
 few digits. Newton's method needs about seven passes and is exact to the last ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabkit.errors import CheckFailed
 from tabkit.models.arrays import to_matrix
@@ -17,21 +18,24 @@ from tabkit.models.summing import Arrays, sum_over
 _MAX_PASSES = 200
 
 
-def optimal_weights(patterns: DataFrame, n_features: int, weight_decay: float) -> list[float]:
+def optimal_weights(
+    patterns: DataFrame, features: Sequence[str], weight_decay: float
+) -> list[float]:
     """The weights, then the intercept, that minimise mean log loss + weight_decay / 2 * |w|^2.
 
-    `patterns` has `features`, `positive` and `n_rows`, and should be pinned. Features are not
-    scaled and the intercept is not penalised. Unless both classes occur there is no optimum, and
-    the list is empty.
+    `patterns` has the columns `features`, `positive` and `n_rows`, and should be pinned. Features
+    are not scaled and the intercept is not penalised. Unless both classes occur there is no
+    optimum, and the list is empty.
     """
     class_sizes = [size for _, size in patterns.groupBy("positive").sum("n_rows").collect()]
     if len(class_sizes) < 2:
         return []
-    decay = np.append(np.full(n_features, weight_decay), 0)
-    weights, step, lowest = np.zeros(n_features + 1), np.zeros(n_features + 1), np.inf
+    vectors = patterns.select(F.array(*features).alias("features"), "positive", "n_rows")
+    decay = np.append(np.full(len(features), weight_decay), 0)
+    weights, step, lowest = np.zeros_like(decay), np.zeros_like(decay), np.inf
     for _ in range(_MAX_PASSES):
         tried = weights - step
-        sums = sum_over(patterns, _loss_slope_curvature, [tried])
+        sums = sum_over(vectors, _loss_slope_curvature, [tried])
         loss, slope, curvature = (total / sum(class_sizes) for total in sums)
         loss, slope = loss + decay @ tried**2 / 2, slope + decay * tried
         if loss > lowest * (1 + 1e-12):

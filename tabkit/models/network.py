@@ -57,9 +57,21 @@ class AdamState:
         return self.values[0]
 
     def step(self, gradient: np.ndarray, rate: float) -> None:
+        """One update. It works in place, as new model-sized arrays cost more than the sums."""
         weights, mean, square = self.values
         self.steps += 1
-        mean += (1 - BETA1) * (gradient - mean)
-        square += (1 - BETA2) * (gradient * gradient - square)
-        root = np.sqrt(square * (1 / (1 - BETA2**self.steps)))
-        weights -= rate / (1 - BETA1**self.steps) * mean / (root + EPSILON)
+        change = gradient * (1 - BETA1)
+        mean *= BETA1
+        mean += change
+        np.multiply(gradient, gradient, out=change)
+        change *= 1 - BETA2
+        square *= BETA2
+        square += change
+
+        # Both bias corrections are moved out of the arrays and into the scalars.
+        root_correction = math.sqrt(1 - BETA2**self.steps)
+        np.sqrt(square, out=change)
+        change += EPSILON * root_correction
+        np.divide(mean, change, out=change)
+        change *= rate * root_correction / (1 - BETA1**self.steps)
+        weights -= change

@@ -4,69 +4,70 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tabkit.functions.pixels import scale_pixel
-from tabkit.models.arrays import to_lists, to_matrix
+from tabkit.functions.pixels import flattened, scale_pixel
+from tabkit.models.arrays import row_slices, sound_images, to_lists, to_matrix
 from tabkit.models.dense import DenseNet
 from tabkit.models.network import Network
 from tabkit.models.recurrent import RecurrentNet
 from tabkit.models.weights import check_size
 
-# Rows scored at a time: enough for fast matrix products, few enough to stay in the CPU's cache.
-_ROWS_AT_A_TIME = 512
-
 
 def class_scores(net: DenseNet, weights: np.ndarray, pixels: Column) -> Column:
-    """The net's class scores for images given as rows of bytes."""
-
-    def score(shared: np.ndarray, images: np.ndarray) -> np.ndarray:
-        return net.scores(shared, scale_pixel(images))
-
-    return _map_rows(score, net, weights, F.flatten(pixels), net.inputs)
+    """The net's class scores for an image; null if the image is not sound."""
+    return _per_image(net.scores, net.classes, net, weights, pixels)
 
 
 def first_layer_outputs(net: DenseNet, weights: np.ndarray, pixels: Column) -> Column:
-    """What batch normalisation gets to see of each image: one value per unit."""
-
-    def activate(shared: np.ndarray, images: np.ndarray) -> np.ndarray:
-        return net.first_layer(shared, scale_pixel(images))
-
-    return _map_rows(activate, net, weights, F.flatten(pixels), net.inputs)
+    """What batch normalisation sees of an image, one value per unit; null if it is not sound."""
+    return _per_image(net.first_layer, net.hidden[0], net, weights, pixels)
 
 
 def next_values(
     net: RecurrentNet, weights: np.ndarray, history: Column, lookback: int, steps: int = 1
 ) -> Column:
-    """The next `steps` values of a series; each forecast joins the history of the one after."""
+    """The next `steps` values after `lookback` known ones; each forecast feeds the one after."""
+    shared = _broadcast(net, weights)
 
-    def roll_out(shared: np.ndarray, series: np.ndarray) -> np.ndarray:
+    @F.arrow_udf("array<double>")
+    def roll_out(histories: pa.Array) -> pa.Array:
+        series = to_matrix(histories, lookback)
         for _ in range(steps):
-            series = np.column_stack([series, net.forecast(shared, series[:, -lookback:])])
-        return series[:, lookback:]
+            series = np.column_stack([series, net.forecast(shared.value, series[:, -lookback:])])
+        return to_lists(series[:, lookback:], present=np.asarray(histories.is_valid()))
 
-    return _map_rows(roll_out, net, weights, history, lookback)
+    return _evaluated_once(roll_out)(history)
 
 
-def _map_rows(
+def _per_image(
     compute: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    net: Network,
+    n_outputs: int,
+    net: DenseNet,
     weights: np.ndarray,
-    column: Column,
-    width: int,
+    pixels: Column,
 ) -> Column:
-    """Apply `compute(weights, matrix)` to an array column; arrays of another width give null."""
-    check_size(net)
-    shared = SparkSession.active().sparkContext.broadcast(weights)
+    """Pixel values are checked here, on whole matrices, where it costs next to nothing."""
+    shared = _broadcast(net, weights)
 
     @F.arrow_udf("array<double>")
     def apply_network(lists: pa.Array) -> pa.Array:
-        fits = pc.equal(pc.list_value_length(lists), width).fill_null(False)
-        matrix = to_matrix(lists.filter(fits), width)
-        parts = np.array_split(matrix, len(matrix) // _ROWS_AT_A_TIME + 1)
-        results = np.vstack([compute(shared.value, part) for part in parts])
-        return to_lists(results, present=np.asarray(fits))
+        sound, images = sound_images(lists, net.inputs)
+        outputs = np.empty((len(images), n_outputs))
+        for part in row_slices(len(images)):
+            outputs[part] = compute(shared.value, scale_pixel(images[part]))
+        return to_lists(outputs, present=sound)
+
+    return _evaluated_once(apply_network)(flattened(pixels))
+
+
+def _broadcast(net: Network, weights: np.ndarray) -> Broadcast:
+    check_size(net)
+    return SparkSession.active().sparkContext.broadcast(weights)
+
 
-    return apply_network(column)
+def _evaluated_once(udf: Callable[..., Column]) -> Callable[..., Column]:
+    """The optimiser would copy a deterministic function into every filter on its result."""
+    return udf.asNondeterministic()

@@ -26,26 +26,27 @@ def leaf_rules(tree: Classifier, patterns: DataFrame, output: Output) -> DataFra
     `allowed` lists for each feature those of its occurring values that the path admits. The tree
     is saved in `output`, because Spark ML shows its nodes to Python only in the saved form.
     """
-    spark = patterns.sparkSession
+    spark, arities = patterns.sparkSession, list(tree.arities.values())
     if tree.model is None:
         return small_frame(spark, [], "allowed array<array<double>>, n_rows long, n_positive long")
     node_table = spark.read.parquet(output.write_model("tree", tree.model) + "/data")
     nodes = {node.id: node for node in collect_at_most(node_table, tree.model.numNodes)}
     anything = [
         _Condition(-math.inf, math.inf, arity and [float(value) for value in range(arity)])
-        for arity in tree.arities
+        for arity in arities
     ]
     conditions = small_frame(
         spark,
         (
-            (leaf, slot, tree.arities[slot], *condition)
+            (leaf, slot, arities[slot], *condition)
             for leaf, path in enumerate(_paths(nodes, 0, anything))
             for slot, condition in enumerate(path)
         ),
         "leaf double, slot int, arity int, above double, up_to double, categories array<double>",
     )
 
-    values = patterns.select(F.posexplode("features").alias("slot", "value")).distinct()
+    features = F.array(*tree.arities).cast("array<double>")
+    values = patterns.select(F.posexplode(features).alias("slot", "value")).distinct()
     allowed = (
         values.join(F.broadcast(conditions), "slot")
         .where("value > above AND value <= up_to")

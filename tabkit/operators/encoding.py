@@ -4,6 +4,7 @@ The numbers equal those of Spark ML's StringIndexer, but that keeps every label
 Free text in a category column has no such bound, so the dictionary here stays a table.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tabkit.operators.lookup import lookup, row_bytes
 
-# A column with at most this many short categories is encoded by a literal map, without a join.
+# A column with at most this many categories, none longer than this, is encoded without a join.
 INLINE_CATEGORIES = 32
-INLINE_LENGTH = 256
+INLINE_LENGTH = 16_384
 
 
 def category_dictionary(
@@ -95,7 +96,6 @@ class CategoryIndex:
 
 
 def _position(text: Column, categories: list[str]) -> Column:
-    if not categories:
-        return F.lit(None).cast("int")
-    positions = F.sequence(F.lit(0), F.lit(len(categories) - 1))
-    return F.try_element_at(F.map_from_arrays(F.lit(categories), positions), text)
+    # One literal for the whole map keeps the plan small; the optimiser parses it once.
+    positions = json.dumps({category: at for at, category in enumerate(categories)})
+    return F.try_element_at(F.from_json(F.lit(positions), "map<string, int>"), text)

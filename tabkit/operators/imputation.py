@@ -20,6 +20,7 @@ def fill_values(
     chosen = F.when(uses_mode, F.col("place") == 1).otherwise(holds_quantile(0.5))
     return (
         distribution.where(F.col("column_name").isin(*by_mode, *by_median))
+        .where(chosen | F.expr("text IS NULL AND number IS NULL"))
         .groupBy("column_name", F.when(uses_mode, "mode").otherwise("median").alias("fill_method"))
         .agg(
             F.max(F.when(chosen, F.col("text"))).alias("fill_text"),

@@ -1,13 +1,11 @@
 """Joining rows with learned parameters whose number grows with the data."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabkit.runtime import pin_with_total
+from tabkit.runtime import pin
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 4096
@@ -34,7 +32,8 @@ def lookup(
     a shuffle in which the rows already answered are salted; so no key can swamp a task.
     """
     if table_bytes is None:
-        table, table_bytes = pin_with_total(table, row_bytes(table))
+        table = pin(table)
+        table_bytes = table.agg(F.zeroifnull(F.sum(row_bytes(table)))).first()[0]
     if table_bytes <= BROADCAST_BYTES:
         joined = _attach(rows, F.broadcast(table), keys, "_found")
     else:
@@ -52,8 +51,10 @@ def lookup(
 
 def _attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the matching row of `table`, less its keys, as the struct column `name`."""
-    aliases = {key: f"{name}_{key}" for key in keys}
-    values = F.struct(*(column for column in table.columns if column not in keys))
-    packed = table.select(*(F.col(key).alias(aliases[key]) for key in keys), values.alias(name))
-    match = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(aliases[key])) for key in keys))
-    return rows.join(packed, match, "left")
+    aliases = {f"`{key}`": f"`{name}_{key}`" for key in keys}
+    values = ", ".join(f"`{column}`" for column in table.columns if column not in keys)
+    packed = table.selectExpr(
+        *(f"{key} AS {alias}" for key, alias in aliases.items()), f"struct({values}) AS {name}"
+    )
+    match = " AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items())
+    return rows.join(packed, F.expr(match), "left")

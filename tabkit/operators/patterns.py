@@ -6,18 +6,16 @@ models that weigh each pattern by `n_rows` come out as they would from the rows
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_patterns(rows: DataFrame, n_features: int, others: Sequence[str]) -> DataFrame:
-    """The distinct combinations of the array `features` and `others`; `rows` may be patterns."""
+def count_patterns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The distinct combinations of `columns`. `rows` may itself be patterns of more columns."""
     weight = F.col("n_rows") if "n_rows" in rows.columns else F.lit(1)
-    # Grouping by the entries, not by the array, keeps the aggregate in generated code.
-    slots = [f"_slot{at}" for at in range(n_features)]
-    return (
-        rows.selectExpr("*", *(f"features[{at}] AS {slot}" for at, slot in enumerate(slots)))
-        .groupBy(*slots, *others)
-        .agg(F.sum(weight).alias("n_rows"))
-        .selectExpr(f"array({', '.join(slots)}) AS features", *others, "n_rows")
-    )
+    return rows.groupBy(*columns).agg(F.sum(weight).alias("n_rows"))
+
+
+def rows_where(condition: Column) -> Column:
+    """Aggregate over patterns: the number of rows behind those that meet the condition."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col("n_rows"))))

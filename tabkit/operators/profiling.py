@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 from tabkit.functions.cells import TEXT_NULLS
 from tabkit.operators.cleaning import as_number
 from tabkit.operators.ranking import running_totals
-from tabkit.runtime import small_frame
+
+
+def null_counts(rows: DataFrame) -> dict[str, int]:
+    """The number of nulls in each column, from one pass."""
+    counts = (f"count_if(`{name}` IS NULL) AS `{name}`" for name in rows.columns)
+    return rows.selectExpr(*counts).first().asDict()
 
 
 def missing_profile(rows: DataFrame, number_columns: Sequence[str] = ()) -> DataFrame:
     """Per column: its type, and how many cells are null, text nulls or unreadable numbers."""
-    columns = []
+    tokens, columns = ", ".join(f"'{token}'" for token in TEXT_NULLS), []
     for name, kind in rows.dtypes:
-        text_nulls = F.count_if(F.col(name).isin(*TEXT_NULLS)) if kind == "string" else F.lit(0)
         filled = F.count(name)
+        text_nulls = F.expr(f"count_if(`{name}` IN ({tokens}))" if kind == "string" else "0L")
         usable = F.count(as_number(name, kind)) if name in number_columns else filled - text_nulls
         columns.append(F.struct(F.lit(name), F.lit(kind), filled, text_nulls, usable))
     counts = rows.agg(F.count("*").alias("n_rows"), F.array(*columns).alias("columns"))
@@ -31,7 +36,7 @@ def missing_profile(rows: DataFrame, number_columns: Sequence[str] = ()) -> Data
         "data_type",
         "n_rows",
         "n_rows - n_filled AS n_null",
-        "CAST(n_text_null AS bigint) AS n_text_null",
+        "n_text_null",
         "n_filled - n_text_null - n_usable AS n_bad_number",
         "n_rows - n_usable AS n_missing",
     )

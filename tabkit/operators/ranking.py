@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tabkit.runtime import pin, pin_with_total
+from tabkit.runtime import pin
 
 BLOCK = "_block"
 # A frame with no more rows than this is small enough for a plain window, whatever its groups.
@@ -33,8 +33,8 @@ def running_totals(
     overall: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add sums per group: `running` ones up to and including each row, and `overall` ones."""
-    rows, n_rows = pin_with_total(rows, F.lit(1))
-    if n_rows <= PLAIN_WINDOW_ROWS:
+    rows = pin(rows)
+    if rows.count() <= PLAIN_WINDOW_ROWS:
         group = Window.partitionBy(*groups)
         return rows.withColumns(
             {name: F.sum(term).over(_so_far(group, order)) for name, term in running.items()}

@@ -23,13 +23,16 @@ class MinMax:
         width = F.col(self.maximum) - F.col(self.minimum)
         return extremes.withColumn(self.range, F.when(width == 0, 1.0).otherwise(width))
 
-    def fit_along(self, series: DataFrame, key: str, value: str, learn_from: Column) -> DataFrame:
+    def fit_along(
+        self, series: DataFrame, key: str, order: str, value: str, learn_from: Column
+    ) -> DataFrame:
         """Put each series' parameters, learned where `learn_from` holds, on all its rows.
 
-        Series without such rows drop out. This is a window by `key`, so further windows by that
-        key need no shuffle; like them it is meant for series of bounded length.
+        Series without such rows drop out. This is a window by `key` and `order`, so further ones
+        need neither a shuffle nor a sort; like them it is meant for series of bounded length.
         """
-        learned, whole = F.when(learn_from, F.col(value)), Window.partitionBy(key)
+        learned, along = F.when(learn_from, F.col(value)), Window.partitionBy(key).orderBy(order)
+        whole = along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         fitted = series.withColumns(
             {self.minimum: F.min(learned).over(whole), self.maximum: F.max(learned).over(whole)}
         )

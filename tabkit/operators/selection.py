@@ -1,67 +1,72 @@
 """Choosing discrete features by their association with the label."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabkit.functions.stats import chi_square_tail, comparable, zero_below
-from tabkit.runtime import small_frame
+from tabkit.operators.patterns import rows_where
 
 # Smaller p-values count as 0, and the statistic orders them: on large tables most underflow.
 SMALLEST_P_VALUE = 1e-9
 
 
-def cross_with_label(patterns: DataFrame, label: str, labels: Sequence) -> DataFrame:
-    """Per `feature_no` and `feature_value` of `count_patterns`, the rows under each of `labels`.
+class FeatureTest(NamedTuple):
+    """Pearson's chi-square test of one feature. The defaults stand for "nothing to test"."""
 
-    `observed` holds these counts and `label_totals` those of the whole table.
+    feature_no: int
+    feature_name: str
+    statistic: float = 0.0
+    dof: int = 0
+    p_value: float = 1.0
+
+
+def cross_with_label(
+    patterns: DataFrame, features: Sequence[str], label: str, labels: Sequence
+) -> DataFrame:
+    """The contingency tables of all features at once; `patterns` should be pinned.
+
+    One row per `feature_no` and `feature_value`. `observed` counts its rows under each of
+    `labels`; `expected` gives the counts it would have if it said nothing about the label.
     """
-    n_rows = F.col("n_rows")
-    counts = F.array(*(F.sum(F.when(F.col(label) == one, n_rows).otherwise(0)) for one in labels))
-    cells = (
-        patterns.selectExpr("*", "posexplode(features) AS (feature_no, feature_value)")
+    observed = [rows_where(F.col(label) == one) for one in labels]
+    totals = patterns.agg(*observed).first()
+    expected = [F.sum("n_rows") * (total / (sum(totals) or 1)) for total in totals]
+    values = F.posexplode(F.array(*features).cast("array<double>"))
+    return (
+        patterns.select(label, "n_rows", values.alias("feature_no", "feature_value"))
         .groupBy("feature_no", "feature_value")
-        .agg(counts.alias("observed"))
+        .agg(F.array(*observed).alias("observed"), F.array(*expected).alias("expected"))
     )
-    sums = F.array(*(F.sum(F.col("observed")[place]) for place in range(len(labels))))
-    per_feature = cells.groupBy("feature_no").agg(sums.alias("label_totals"))
-    return cells.join(F.broadcast(per_feature), "feature_no")
 
 
-def chi_square_ranking(crossed: DataFrame, feature_names: Sequence[str], keep: int) -> DataFrame:
-    """Pearson's test of each feature of `cross_with_label`; the `keep` strongest are selected.
+def chi_square_ranking(crossed: DataFrame, features: Sequence[str]) -> list[FeatureTest]:
+    """The test of each feature of `cross_with_label`, the strongest association first.
 
-    Features are placed by rising p-value, then falling statistic, then position. Unlike Spark
+    Features are ordered by rising p-value, then falling statistic, then position. Unlike Spark
     ML's test, this one has no limit on the number of values that a feature takes.
     """
-    terms = crossed.selectExpr(
-        "*",
-        "aggregate(observed, 0L, (a, b) -> a + b)"
-        " / aggregate(label_totals, 0L, (a, b) -> a + b) AS share",
-    ).selectExpr(
-        "feature_no",
-        "size(filter(label_totals, total -> total > 0)) AS n_labels",
-        "zip_with(observed, label_totals, (seen, total) ->"
-        " if(total > 0, pow(seen - share * total, 2) / (share * total), 0)) AS deviations",
-    )
-    tests = terms.groupBy("feature_no").agg(
-        F.expr("sum(aggregate(deviations, 0D, (a, b) -> a + b)) AS statistic"),
-        F.expr("int((count(*) - 1) * (max(n_labels) - 1)) AS dof"),
-    )
-    names = small_frame(
-        crossed.sparkSession, enumerate(feature_names), "feature_no int, feature_name string"
-    )
-    tests = names.join(tests, "feature_no", "left").selectExpr(
-        "feature_no", "feature_name", "if(dof > 0, statistic, 0) AS statistic", "nvl(dof, 0) AS dof"
-    )
-    tests = tests.withColumn("p_value", chi_square_tail(F.col("statistic"), F.col("dof")))
-    tests = tests.withColumn("p_value", zero_below(F.col("p_value"), SMALLEST_P_VALUE))
-
-    order = F.struct(comparable("p_value"), -comparable("statistic"), "feature_no")
-    one_per_feature = F.collect_list(F.struct(order, F.struct("*").alias("test")))
-    return (
-        tests.agg(F.sort_array(one_per_feature).alias("tests"))
-        .selectExpr("posexplode(tests)")
-        .selectExpr("col.test.*", "pos + 1 AS place", f"pos < {keep} AS selected")
+    deviation = """aggregate(
+        zip_with(observed, expected, (seen, due) -> if(due > 0, pow(seen - due, 2) / due, 0)),
+        0D, (total, term) -> total + term)"""
+    n_labels = "max(size(filter(expected, due -> due > 0)))"
+    tail = chi_square_tail(F.col("statistic"), F.col("dof"))
+    one_per_feature = (
+        crossed.groupBy("feature_no")
+        .agg(
+            F.expr(f"sum({deviation}) AS total"),
+            F.expr(f"int((count(*) - 1) * ({n_labels} - 1)) AS dof"),
+        )
+        .selectExpr("feature_no", "if(dof > 0, total, 0) AS statistic", "dof")
+        .withColumn("p_value", zero_below(tail, SMALLEST_P_VALUE))
+        .withColumn("order", F.array(comparable("p_value"), -comparable("statistic"), "feature_no"))
+        .collect()
     )
+    if not one_per_feature:
+        return [FeatureTest(number, name) for number, name in enumerate(features)]
+    return [
+        FeatureTest(row.feature_no, features[row.feature_no], row.statistic, row.dof, row.p_value)
+        for row in sorted(one_per_feature, key=lambda row: row.order)
+    ]

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row that is highest in `order`; the other columns break remaining ties.
 
-    As an aggregate, this reduces a key with very many versions before the shuffle.
+    As an aggregate, this reduces a key with very many versions before the shuffle, and it works on
+    streams. Spark sorts to aggregate a struct; leading with a hash of the keys lets that sort
+    settle nearly every comparison without looking at the rows.
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.selectExpr(
-        *(f"`{name}`" if name in keys else f"_latest.`{name}`" for name in rows.columns)
+    latest = F.max(F.struct(*order, *others)).alias("_latest")
+    return (
+        rows.groupBy(F.hash(*keys).alias("_hash"), *keys)
+        .agg(latest)
+        .selectExpr(*(f"`{c}`" if c in keys else f"_latest.`{c}`" for c in rows.columns))
     )

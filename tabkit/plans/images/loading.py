@@ -14,14 +14,18 @@ MAX_NAMED_CLASSES = 1000
 
 
 def has_label() -> Column:
+    """Whether `class_no` is a position in a list of class scores. Never null."""
     return F.col("class_no").between(0, N_CLASSES - 1).eqNullSafe(True)
 
 
-def valid_images(spark: SparkSession, data_dir: str, image_set: str | None = None) -> DataFrame:
-    """The images with sound pixels, labelled or not, of one set or of all."""
+def read_images(spark: SparkSession, data_dir: str, image_set: str | None = None) -> DataFrame:
+    """The images of one set or of all, whatever their pixels and labels."""
     images = read_table(spark, data_dir, "garment_images")
-    if image_set is not None:
-        images = images.where(F.col("image_set") == image_set)
+    return images if image_set is None else images.where(F.col("image_set") == image_set)
+
+
+def sound_only(images: DataFrame) -> DataFrame:
+    """The images without a `pixel_fault`, labelled or not."""
     return images.where(pixel_fault(F.col("pixels")).isNull())
 
 
@@ -35,32 +39,33 @@ def class_names(spark: SparkSession, data_dir: str) -> Column:
 def image_set_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sound, labelled images in one folder per set, and quarantine the others.
 
-    A rerun skips the sets already loaded. Returns the outcome of every image loaded so far.
+    A rerun skips the sets already loaded. Returns every image loaded so far with its `outcome`, the
+    first that applies of 'no_pixels', 'bad_shape', 'bad_pixel', 'unlabelled' and 'ok'.
     """
-    images = read_table(spark, data_dir, "garment_images")
-    labelled = F.when(F.col("class_name").isNull(), "unlabelled").otherwise("ok")
-    checked = images.withColumn(
-        "class_name", F.try_element_at(class_names(spark, data_dir), "class_no")
-    ).withColumn("outcome", F.coalesce(pixel_fault(F.col("pixels")), labelled))
+    images, names = read_images(spark, data_dir), class_names(spark, data_dir)
 
-    def load(image_sets: list[str], folder: str) -> None:
+    def load(new_images: DataFrame, folder: str) -> None:
         # One pass writes both: `images/area=ok/set=train`, `images/area=quarantine/set=train`, ...
-        placed = checked.where(F.col("image_set").isin(image_sets)).selectExpr(
+        placed = _with_outcome(new_images, names).selectExpr(
             "*", "if(outcome = 'ok', 'ok', 'quarantine') AS area", "url_encode(image_set) AS set"
         )
         placed.write.partitionBy("area", "set").parquet(f"{folder}/images")
 
     loads = Batches(spark, Output.of_job(spark, "image_set_load", output_dir).path("loads"))
-    load_once(loads, images.select("image_set"), load)
-    return loads.read("images", schema=checked.drop("pixels").schema)
+    load_once(loads, images, "image_set", load)
+    return loads.read("images", schema=_with_outcome(images, names).drop("pixels").schema)
 
 
 def image_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each set's images per named class; those of no known class share one more row."""
+    """Count each set's images per named class, to show whether the classes are balanced.
+
+    Every image counts, whatever its pixels. A class without images still has its row, and images of
+    no known class share one more row, with a null class.
+    """
     names = class_names(spark, data_dir)
     known = F.when(F.map_contains_key(names, F.col("class_no")), F.col("class_no"))
     counts = (
-        read_table(spark, data_dir, "garment_images")
+        read_images(spark, data_dir)
         .groupBy("image_set", known.alias("class_no"))
         .count()
     )
@@ -78,3 +83,9 @@ def image_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
             (n_images / F.sum(n_images).over(Window.partitionBy("image_set"))).alias("share"),
         )
     )
+
+
+def _with_outcome(images: DataFrame, names: Column) -> DataFrame:
+    named = images.withColumn("class_name", F.try_element_at(names, "class_no"))
+    labelled = F.when(F.col("class_name").isNull(), "unlabelled").otherwise("ok")
+    return named.withColumn("outcome", F.coalesce(pixel_fault(F.col("pixels")), labelled))

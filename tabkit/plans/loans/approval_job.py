@@ -2,51 +2,67 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.models.classifiers import KINDS, fit_classifier
+from tabkit.models.classifiers import KINDS, Classifier, fit_classifiers
 from tabkit.operators.cleaning import fill_missing
 from tabkit.operators.profiling import missing_profile
 from tabkit.operators.quantiles import filled_with_median, outlier_counts
 from tabkit.operators.sampling import random_split
 from tabkit.plans.loans.columns import AMOUNTS, COLUMNS, NUMBERS, typed
-from tabkit.plans.loans.deliveries import accepted_fields, rejected_lines
-from tabkit.plans.loans.evaluation import write_accuracy_report
+from tabkit.plans.loans.deliveries import accepted_fields, landed_fields, rejected_lines
+from tabkit.plans.loans.evaluation import holdout_counts, write_accuracy_report
 from tabkit.plans.loans.features import record_set_aside
 from tabkit.plans.loans.preparation import Preparation, distribution_of, patterns_of
 from tabkit.plans.loans.quality import check_filled
 from tabkit.runtime import concurrently, small_frame
-from tabkit.sources.csv_files import land_csv_files, read_csv_lines
+from tabkit.sources.csv_files import read_csv_lines
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
-_RESULTS = "model_name string, n_rows bigint, n_train bigint, n_test bigint, n_correct bigint"
+_RESULTS = (
+    "model_name string, n_rows bigint, n_train bigint, n_test bigint, n_correct bigint,"
+    " accuracy double"
+)
 
 
 def loan_approval_job(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Land the stored lines as CSV files and compare the three classifiers on them."""
+    """Go from the delivered CSV lines to a comparison of three approval classifiers.
+
+    The lines are screened, landed as CSV files and read back; gaps are filled, amounts binned,
+    categories indexed and eight features chosen. A logistic regression, a decision tree and a
+    random forest then learn from the same 80% of the loans. One row per model gives its accuracy
+    on the rest.
+
+    Writes `accuracy_report.txt`, the tables `accepted`, `quarantine` and `set_aside`, and reports
+    on the table's shape, its gaps before and after filling, and its outliers.
+    """
     output = Output.of_job(spark, "loan_approval_job", output_dir)
-    stored = read_table(spark, data_dir, "loan_csv_lines")
-    lines = land_csv_files(stored, output.path("landed"), COLUMNS)
-    return compare_classifiers(_screened(lines, output), output, seed)
+    lines = read_table(spark, data_dir, "loan_csv_lines")
+    return _compare_on_lines(lines, landed_fields(lines, output.path("landed")), output, seed)
 
 
 def loan_csv_folder_approval_job(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Compare the three classifiers on a folder of CSV files, or on a single file."""
+    """Run `loan_approval_job` on a folder of CSV files, or on a single file."""
     output = Output.of_job(spark, "loan_approval_job", output_dir)
-    return compare_classifiers(_screened(read_csv_lines(spark, csv_dir), output), output, seed)
+    lines = read_csv_lines(spark, csv_dir)
+    return _compare_on_lines(lines, accepted_fields(lines), output, seed)
 
 
 def loan_blind_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Compare the classifiers on the stored loans; not even the preparation sees the test side."""
+    """Compare the three classifiers on the stored loans, with a test side that teaches nothing.
+
+    `loan_approval_job` learns its fill values, indexes and choice of features before it splits,
+    which flatters the accuracies a little. Here they come from the training side alone.
+    """
     output = Output.of_job(spark, "loan_blind_comparison", output_dir)
     raw = read_table(spark, data_dir, "loan_applications")
     return compare_classifiers(raw, output, seed, blind=True)
@@ -57,48 +73,54 @@ def compare_classifiers(
 ) -> DataFrame:
     """Profile, clean, encode and split raw applications; train, test and report every classifier.
 
-    Fill values, indexes and the choice of features are learned from all rows, or from the
-    training side alone if `blind`. Outliers are reported but kept: the open top bins tame them.
+    The preparation is learned from all rows, or from the training side alone if `blind`. Outliers
+    are reported but kept: the open top bins tame them.
     """
-    spark = raw.sparkSession
-    applications = random_split(typed(raw), "loan_id", seed=seed)
+    spark, applications = raw.sparkSession, typed(raw)
+    split = random_split(applications, "loan_id", seed=seed)
     teaches = F.col("split_name") == "train" if blind else F.lit(True)
-    distribution = distribution_of(applications.where(teaches))
+    distribution, _ = concurrently(
+        spark,
+        partial(distribution_of, split.where(teaches)),
+        partial(_report_shape, raw, applications, output),
+    )
     preparation = Preparation.from_distribution(distribution)
-    encoded = preparation.encode(applications)
-    patterns, *_ = concurrently(
+    encoded, filled = preparation.encode(split), fill_missing(applications, preparation.fills)
+
+    def train_and_test() -> list[tuple]:
+        patterns = patterns_of(encoded, "split_name")
+        arities = preparation.choosing_features(patterns.where(teaches)).arities
+        fitted = fit_classifiers(KINDS, patterns.where("split_name = 'train'"), arities, seed)
+        return concurrently(spark, *(partial(_test, *fit, patterns) for fit in zip(KINDS, fitted)))
+
+    tests, *_ = concurrently(
         spark,
-        partial(patterns_of, encoded, "split_name"),
+        train_and_test,
         partial(record_set_aside, encoded, output),
-        partial(_report_gaps, raw, preparation, output),
+        partial(check_filled, filled, preparation.fills, output),
         partial(_report_outliers, distribution, output),
     )
-
-    preparation = preparation.choosing_features(patterns.where(teaches))
-    trials = (partial(_holdout_result, kind, preparation, patterns, seed) for kind in KINDS)
-    results = small_frame(spark, concurrently(spark, *trials), _RESULTS)
-    results = results.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
+    results = small_frame(spark, tests, _RESULTS)
     write_accuracy_report(results, "n_test", output)
     return results
 
 
-def _screened(lines: DataFrame, output: Output) -> DataFrame:
-    """The raw fields of the accepted lines, after quarantining and counting the others."""
-    accepted, quarantine = concurrently(
-        output.spark,
-        partial(output.write_table, "accepted", accepted_fields(lines).select(*COLUMNS)),
-        partial(output.write_table, "quarantine", rejected_lines(lines)),
-    )
-    output.report("quarantine", quarantine.groupBy("outcome").count())
-    return accepted
+def _compare_on_lines(lines: DataFrame, fields: DataFrame, output: Output, seed: int) -> DataFrame:
+    """The accepted `fields` are stored as Parquet, so the later passes do not parse CSV again."""
+
+    def quarantine() -> None:
+        rejected = output.write_table("quarantine", rejected_lines(lines))
+        output.report("quarantine", rejected.groupBy("outcome").count())
+
+    store = partial(output.write_table, "accepted", fields.select(*COLUMNS))
+    accepted, _ = concurrently(output.spark, store, quarantine)
+    return compare_classifiers(accepted, output, seed)
 
 
-def _report_gaps(raw: DataFrame, preparation: Preparation, output: Output) -> None:
-    applications = typed(raw)
+def _report_shape(raw: DataFrame, applications: DataFrame, output: Output) -> None:
     before = output.report("missing_before", missing_profile(raw, NUMBERS))
     shape = {"n_rows": before[0]["n_rows"], "n_columns": len(before)}
     output.report("table_shape", [{**shape, "column_types": dict(applications.dtypes)}])
-    check_filled(fill_missing(applications, preparation.fills), preparation.fills, output)
 
 
 def _report_outliers(distribution: DataFrame, output: Output) -> None:
@@ -106,12 +128,5 @@ def _report_outliers(distribution: DataFrame, output: Output) -> None:
     output.report("outliers", outlier_counts(filled_with_median(amounts)))
 
 
-def _holdout_result(kind: str, preparation: Preparation, patterns: DataFrame, seed: int) -> Row:
-    """Fit a classifier on the train side; give the split's sizes and its right test predictions."""
-    patterns = preparation.select(patterns)
-    training = patterns.where("split_name = 'train'")
-    scored = fit_classifier(kind, training, preparation.arities, seed).transform(patterns)
-    is_test, is_right = F.col("split_name") == "test", F.expr("(chance > 0.5) = positive")
-    counted = F.lit(True), ~is_test, is_test, is_test & is_right
-    counts = (F.zeroifnull(F.sum(F.when(holds, F.col("n_rows")))) for holds in counted)
-    return scored.select(F.lit(kind), *counts).first()
+def _test(kind: str, classifier: Classifier, patterns: DataFrame) -> tuple:
+    return kind, *holdout_counts(classifier.transform(patterns)).first()

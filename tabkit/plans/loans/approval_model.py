@@ -1,17 +1,26 @@
-"""A preparation and a classifier, saved and applied as one."""
+"""A preparation and a classifier, trained, saved and applied as one."""
 
 import json
 from dataclasses import dataclass
 
 from pyspark.ml import classification
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabkit.models.classifiers import Classifier
+from tabkit.errors import InputError
+from tabkit.functions.draws import DEFAULT_SEED
+from tabkit.models.classifiers import Classifier, fit_classifier
 from tabkit.plans.loans.columns import APPROVED, REFUSED
-from tabkit.plans.loans.preparation import Preparation
+from tabkit.plans.loans.preparation import Preparation, prepare
 from tabkit.sources.files import Files
 
+SCORE_COLUMNS = ("scored", "approval_prob", "predicted_status")
+
+
+def predicted_status(chance: Column) -> Column:
+    """The more likely decision, a refusal at even chances; null without a chance."""
+    return F.when(chance > 0.5, APPROVED).when(chance <= 0.5, REFUSED).alias("predicted_status")
+
 
 @dataclass(frozen=True)
 class ApprovalModel:
@@ -20,19 +29,21 @@ class ApprovalModel:
     preparation: Preparation
     classifier: Classifier
 
+    @classmethod
+    def train(cls, kind: str, applications: DataFrame, seed: int = DEFAULT_SEED) -> "ApprovalModel":
+        """Fit the preparation and a classifier of the given kind on typed applications."""
+        preparation, _, patterns = prepare(applications)
+        return cls(preparation, fit_classifier(kind, patterns, preparation.arities, seed))
+
     def score(self, applications: DataFrame) -> DataFrame:
-        """Encode typed applications, batch or stream; add `approval_prob` and `predicted_status`.
+        """Encode typed applications, batch or stream, and add SCORE_COLUMNS.
 
-        Both are null where `scored` is false, because the application has no features.
+        `scored` is false, and the other two are null, if a number is negative or cannot be filled.
         """
-        encoded = self.preparation.select(self.preparation.encode(applications))
-        scored = self.classifier.transform(encoded).withColumnRenamed("chance", "approval_prob")
-        chance = F.col("approval_prob")
-        return scored.withColumns(
-            {
-                "scored": F.col("features").isNotNull(),
-                "predicted_status": F.when(chance > 0.5, APPROVED).when(chance <= 0.5, REFUSED),
-            }
+        return (
+            self.classifier.transform(self.preparation.encode(applications))
+            .selectExpr("*", "is_sound AS scored", "if(is_sound, chance, NULL) AS approval_prob")
+            .select("*", predicted_status(F.col("approval_prob")))
         )
 
     def save(self, folder: str) -> None:
@@ -44,7 +55,7 @@ class ApprovalModel:
             self.preparation.save(f"{path}/preparation")
             if model is not None:
                 model.save(f"{path}/classifier")
-            files.write(f"{path}/classifier.json", json.dumps(described).encode())
+            files.write(f"{path}/classifier.json", json.dumps(described, indent=2).encode())
 
     @staticmethod
     def is_saved(spark: SparkSession, folder: str) -> bool:
@@ -53,6 +64,8 @@ class ApprovalModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ApprovalModel":
+        if not cls.is_saved(spark, folder):
+            raise InputError(f"there is no complete approval model in {folder}")
         described = json.loads(Files(spark).read(f"{folder}/classifier.json"))
         model = None
         if described["type"]:

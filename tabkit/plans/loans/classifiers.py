@@ -8,20 +8,33 @@ from tabkit.functions.draws import DEFAULT_SEED
 from tabkit.models.classifiers import fit_classifier
 from tabkit.models.logistic import optimal_weights
 from tabkit.models.tree_rules import leaf_rules
+from tabkit.operators.lookup import lookup
+from tabkit.operators.patterns import count_patterns
 from tabkit.operators.sampling import random_split
-from tabkit.plans.loans.approval_model import ApprovalModel
-from tabkit.plans.loans.columns import APPROVED, FEATURES, REFUSED, read_applications
-from tabkit.plans.loans.preparation import Preparation, examples_of, is_decided, patterns_of, prepare
-from tabkit.runtime import pin, small_frame
+from tabkit.plans.loans.approval_model import SCORE_COLUMNS, ApprovalModel, predicted_status
+from tabkit.plans.loans.columns import FEATURES, read_applications
+from tabkit.plans.loans.evaluation import holdout_counts
+from tabkit.plans.loans.preparation import (
+    Preparation,
+    examples_of,
+    is_decided,
+    patterns_of,
+    prepare,
+)
+from tabkit.runtime import concurrently, pin, small_frame
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
 
 def loan_random_split(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Split the loans repeatably into about 80% for training and 20% for testing."""
-    split = random_split(read_table(spark, data_dir, "loan_applications"), "loan_id")
+    """Split the loans repeatably into about 80% for training and 20% for testing.
+
+    One row per loan, with the number of its stored rows. The side depends only on the id and the
+    seed, so repeats of a loan cannot leak into the test side. Reports the rows on each side.
+    """
+    split = random_split(read_table(spark, data_dir, "loan_applications"), "loan_id", seed=seed)
     output = Output.of_job(spark, "loan_random_split", output_dir)
     output.report("split_sizes", split.groupBy("split_name").count())
     per_loan = split.groupBy("loan_id", "split_name").count()
@@ -29,24 +42,36 @@ def loan_random_split(
 
 
 def loan_logistic_regression(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train the logistic regression on 80% of the decided loans and predict all of them."""
-    return _train_and_predict("logistic_regression", spark, data_dir, output_dir)
+    """Train a logistic regression on 80% of the decided loans and predict all of them.
+
+    This is the baseline: ten iterations, no penalty, the eight chosen features as plain numbers.
+    One row per loan with its side of the split and its chance of approval. Reports test accuracy.
+    """
+    return _train_and_predict("logistic_regression", spark, data_dir, output_dir, seed)
 
 
 def loan_decision_tree(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train the decision tree on 80% of the decided loans and predict all of them."""
-    return _train_and_predict("decision_tree", spark, data_dir, output_dir)
+    """Train a decision tree on 80% of the decided loans and predict all of them.
+
+    The tree is at most five deep, and a loan's chance of approval is the share approved in its
+    leaf. One row per loan with its side of the split. Reports test accuracy.
+    """
+    return _train_and_predict("decision_tree", spark, data_dir, output_dir, seed)
 
 
 def loan_random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Train the 50-tree forest on 80% of the decided loans and predict all of them."""
-    return _train_and_predict("random_forest", spark, data_dir, output_dir)
+    """Train a forest of 50 trees on 80% of the decided loans and predict all of them.
+
+    Averaging trees gives steadier chances than a single one. One row per loan with its side of the
+    split and its chance of approval. Reports test accuracy.
+    """
+    return _train_and_predict("random_forest", spark, data_dir, output_dir, seed)
 
 
 def loan_logistic_weights(
@@ -54,63 +79,80 @@ def loan_logistic_weights(
 ) -> DataFrame:
     """Show each feature's weight in a converged regression; a positive one favours approval.
 
-    There are no rows unless both approvals and refusals occur.
+    All eleven features go in unscaled, and the intercept comes last. There are no rows unless both
+    approvals and refusals occur.
     """
     applications = read_applications(spark, data_dir)
     patterns = patterns_of(Preparation.fit(applications).encode(applications))
-    weights = optimal_weights(patterns, len(FEATURES), weight_decay)
+    weights = optimal_weights(patterns, FEATURES, weight_decay)
     rows = zip(range(len(weights)), (*FEATURES, "intercept"), weights)
     return small_frame(spark, rows, "feature_no int, feature_name string, weight double")
 
 
 def loan_tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a decision tree and give each leaf as a rule, with the applications behind it."""
-    preparation, patterns = prepare(read_applications(spark, data_dir))
+    """Fit a decision tree on all decided loans and give each leaf as a rule for underwriters.
+
+    `allowed` lists, for each of the eight chosen features, the values that lead to the leaf; every
+    application meets exactly one rule. The counts show how much evidence stands behind it.
+    """
+    preparation, _, patterns = prepare(read_applications(spark, data_dir))
     tree = fit_classifier("decision_tree", patterns, preparation.arities)
-    rules = leaf_rules(tree, patterns, Output.of_job(spark, "loan_tree_rules", output_dir))
-    majority = F.when(F.expr("2 * n_positive > n_rows"), APPROVED).otherwise(REFUSED)
-    rules = rules.withColumn("predicted_status", majority)
-    return rules.withColumnRenamed("n_positive", "n_approved")
+    output = Output.of_job(spark, "loan_tree_rules", output_dir)
+    output.report("rule_features", [{"features": preparation.kept}])
+    return leaf_rules(tree, patterns, output).select(
+        "allowed",
+        "n_rows",
+        F.col("n_positive").alias("n_approved"),
+        predicted_status(F.expr("n_positive / n_rows")),
+    )
 
 
 def loan_score_undecided(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    classifier: str = "random_forest",
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train and save a forest, reload it, and score the applications that await a decision."""
-    folder = Output.of_job(spark, "loan_score_undecided", output_dir).path("model")
-    applications = read_applications(spark, data_dir)
-    trained = train_approval_model("random_forest", applications)
-    trained.save(folder)
-    reloaded = ApprovalModel.load(spark, folder)
-
-    undecided = pin(applications.where(~is_decided()).distinct())
-    columns = "loan_id", "scored", "approval_prob", "predicted_status"
-    scores = pin(reloaded.score(undecided).select(*columns))
-    if not trained.score(undecided).select(*columns).exceptAll(scores).isEmpty():
-        raise CheckFailed(f"the model reloaded from {folder} does not predict as the saved one")
-    return scores
+    """Train and save a model, reload it, and score the applications that await a decision.
+
+    One row per undecided loan. The job fails unless the reloaded copy predicts exactly as the
+    original, so the folder `model` can be handed to `stream_loan_scoring` with confidence.
+    """
+    output = Output.of_job(spark, "loan_score_undecided", output_dir)
+    applications, folder = read_applications(spark, data_dir), output.path("model")
+    trained, undecided = concurrently(
+        spark,
+        lambda: ApprovalModel.train(classifier, applications, seed),
+        lambda: pin(applications.where(~is_decided()).distinct()),
+    )
 
+    def scores_by(model: ApprovalModel) -> DataFrame:
+        return model.score(undecided).select("loan_id", *SCORE_COLUMNS)
 
-def train_approval_model(kind: str, applications: DataFrame) -> ApprovalModel:
-    """Fit the preparation and a classifier of the given kind on all usable typed applications."""
-    preparation, patterns = prepare(applications)
-    return ApprovalModel(preparation, fit_classifier(kind, patterns, preparation.arities))
+    due, _ = concurrently(spark, lambda: pin(scores_by(trained)), lambda: trained.save(folder))
+    scores = output.write_table("scores", scores_by(ApprovalModel.load(spark, folder)))
+    if not due.exceptAll(scores).isEmpty():
+        raise CheckFailed(f"the model reloaded from {folder} does not predict as the saved one")
+    return scores
 
 
 def _train_and_predict(
-    kind: str, spark: SparkSession, data_dir: str, output_dir: str | None
+    kind: str, spark: SparkSession, data_dir: str, output_dir: str | None, seed: int
 ) -> DataFrame:
-    """Write the table `predictions`, one row per loan, and report the accuracy on the test side."""
-    applications = random_split(read_applications(spark, data_dir), "loan_id")
-    preparation, patterns = prepare(applications, "split_name")
-    classifier = fit_classifier(kind, patterns.where("split_name = 'train'"), preparation.arities)
-    scored = examples_of(ApprovalModel(preparation, classifier).score(applications))
-
+    """The model is applied once per pattern of features; the loans look their chance up."""
     output = Output.of_job(spark, f"loan_{kind}", output_dir)
-    columns = "loan_id", "loan_status", "split_name", "approval_prob", "predicted_status"
-    predictions = output.write_table("predictions", scored.select(*columns).distinct())
-    accuracy = predictions.where("split_name = 'test'").selectExpr(
-        "count(*) AS n_test", "avg(int(predicted_status = loan_status)) AS accuracy"
+    applications = random_split(read_applications(spark, data_dir), "loan_id", seed=seed)
+    preparation, encoded, patterns = prepare(applications, "split_name")
+    training = patterns.where("split_name = 'train'")
+    classifier = fit_classifier(kind, training, preparation.arities, seed)
+
+    chances = classifier.transform(count_patterns(patterns, preparation.kept))
+    predicted, _ = concurrently(
+        spark,
+        lambda: lookup(examples_of(encoded), chances, preparation.kept, weight="n_rows"),
+        lambda: output.report("test_accuracy", holdout_counts(classifier.transform(patterns))),
     )
-    output.report("test_accuracy", accuracy)
-    return predictions
+    loans = predicted.selectExpr("loan_id", "loan_status", "split_name", "chance AS approval_prob")
+    return loans.distinct().select("*", predicted_status(F.col("approval_prob")))

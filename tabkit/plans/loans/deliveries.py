@@ -1,8 +1,14 @@
 """Applications delivered as CSV files: screening the lines, loading and merging them.
 
-Functions that take `lines` expect the columns file_name, line_no and line_text.
+Functions that take `lines` expect the columns file_name, line_no and line_text. Line 1 of a file
+is its header. Every other line has one of three outcomes:
+  malformed: it is not exactly one field per column, each free of quotes or wholly quoted.
+  no_id: it is well-formed, but its loan id is missing.
+  accepted: all others.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +16,7 @@ from tabkit.functions import csv_text
 from tabkit.functions.cells import TEXT_NULLS
 from tabkit.operators.versions import latest_per_key
 from tabkit.plans.loans.columns import COLUMNS, NUMBERS, read_applications, typed
+from tabkit.runtime import concurrently
 from tabkit.sources import csv_files
 from tabkit.sources.batches import Batches, KeyedTable, load_once
 from tabkit.sources.output import Output
@@ -23,75 +30,80 @@ def well_formed_fields(lines: DataFrame) -> DataFrame:
 
 def accepted_fields(lines: DataFrame) -> DataFrame:
     """The `well_formed_fields` of the lines that have a loan id."""
-    has_id = ~csv_text.first_field_missing(F.col("line_text"))
-    return well_formed_fields(lines.where(has_id))
+    return _fields(_accepted(lines))
 
 
-def accepted_applications(lines: DataFrame) -> DataFrame:
-    """The accepted lines, typed. `n_bad_numbers` counts the numbers lost as unreadable."""
-    given = F.array(*(~F.col(name).isin(*TEXT_NULLS) for name in NUMBERS))
-    lost = (f"if(_given[{at}] AND {name} IS NULL, 1, 0)" for at, name in enumerate(NUMBERS))
-    applications = typed(accepted_fields(lines).withColumn("_given", given))
-    return applications.withColumn("n_bad_numbers", F.expr(" + ".join(lost))).drop("_given")
+def landed_fields(lines: DataFrame, folder: str) -> DataFrame:
+    """The `accepted_fields`, read from clean CSV files that are first written to `folder`."""
+    csv_files.land_csv_files(_accepted(lines), folder, COLUMNS)
+    return csv_files.read_landed_files(lines.sparkSession, folder, COLUMNS)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not accepted, as they came, with `outcome` 'malformed' or 'no_id'."""
-    no_id = csv_text.first_field_missing(F.col("line_text"))
-    outcome = F.when(~_is_well_formed(), "malformed").when(no_id, "no_id")
-    return _body(lines).withColumn("outcome", outcome).where("outcome IS NOT NULL")
+    outcome = F.when(_is_well_formed(), "no_id").otherwise("malformed")
+    return _body(lines).where(_lacks_id() | ~_is_well_formed()).withColumn("outcome", outcome)
 
 
 def loan_csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each file's column types, showing where text nulls turn numbers into strings."""
+    """Infer each delivered file's column types, showing where text nulls turn numbers to strings.
+
+    One row per file and column, from the file's well-formed lines. Empty fields fit any type, but
+    a single 'NA' or a number with a space makes a column 'string', as it would in a CSV reader.
+    """
     fields = well_formed_fields(read_table(spark, data_dir, "loan_csv_lines"))
     columns = (
-        F.struct(
-            F.lit(number).alias("column_no"),
-            F.lit(name).alias("column_name"),
-            csv_text.inferred_type(F.col(name)).alias("inferred_type"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(name)).alias("n_empty"),
-        )
+        F.struct(F.lit(number), F.lit(name), csv_text.inferred_type(F.col(name)), F.count(name))
         for number, name in enumerate(COLUMNS, start=1)
     )
-    per_file = fields.groupBy("file_name").agg(F.array(*columns).alias("columns"))
-    return per_file.selectExpr("file_name", "inline(columns)")
+    return (
+        fields.groupBy("file_name")
+        .agg(F.count("*").alias("n_rows"), F.array(*columns).alias("columns"))
+        .selectExpr("*", "inline(columns) AS (column_no, column_name, inferred_type, n_filled)")
+        .withColumn("n_empty", F.col("n_rows") - F.col("n_filled"))
+        .select("file_name", "column_no", "column_name", "inferred_type", "n_rows", "n_empty")
+    )
 
 
 def loan_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Land the stored lines as CSV files and load them like `loan_csv_folder_ingest`."""
-    lines = read_table(spark, data_dir, "loan_csv_lines")
+    """Land the stored delivery lines as CSV files and load them into a typed table.
 
-    def load(file_names: list[str], folder: str) -> None:
-        new_lines = lines.where(F.col("file_name").isin(file_names))
-        _write_load(csv_files.land_csv_files(new_lines, f"{folder}/landed", COLUMNS), folder)
+    Each load commits the tables `accepted` and `quarantine`, the latter with raw text and reason,
+    and a rerun skips the files already loaded. Returns one row for every line loaded so far, with
+    its outcome; `n_bad_numbers` counts the numbers of a line that were lost as unreadable.
+    """
+
+    def load(lines: DataFrame, folder: str) -> None:
+        _write_load(lines, landed_fields(lines, f"{folder}/landed"), folder)
 
     loads = Batches(spark, Output.of_job(spark, "loan_csv_ingest", output_dir).path("loads"))
-    load_once(loads, lines.select("file_name"), load)
+    load_once(loads, read_table(spark, data_dir, "loan_csv_lines"), "file_name", load)
     return _loaded_lines(loads)
 
 
 def loan_csv_folder_ingest(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a folder's CSV files into a typed table, quarantining bad lines with text and reason.
-
-    A rerun skips the files already loaded. Returns the outcome of every line loaded so far.
-    """
+    """Load a folder of CSV files like `loan_csv_ingest`; files loaded before are not opened."""
 
-    def load(file_names: list[str], folder: str) -> None:
-        _write_load(csv_files.read_csv_lines(spark, csv_dir, file_names), folder)
+    def load(new_files: DataFrame, folder: str) -> None:
+        paths = [csv_files.literal_path(row.path) for row in new_files.toLocalIterator()]
+        lines = csv_files.read_csv_lines(spark, paths)
+        _write_load(lines, accepted_fields(lines), folder)
 
     loads = Batches(spark, Output.of_job(spark, "loan_csv_ingest", output_dir).path("loads"))
-    load_once(loads, csv_files.list_csv_files(spark, csv_dir), load)
+    load_once(loads, csv_files.list_csv_files(spark, csv_dir), "file_name", load)
     return _loaded_lines(loads)
 
 
 def loan_delivery_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the applications once, then merge the delivered new and corrected ones into them."""
+    """Store the applications once, then merge the delivered new and corrected ones into them.
+
+    One row per loan. `change_kind` is 'kept', 'replaced' or 'added', and `source_file` names the
+    delivery that the row came from. Lines that are not accepted are quarantined with the merge.
+    """
     output = Output.of_job(spark, "loan_delivery_upsert", output_dir)
     store = KeyedTable(spark, output.path("applications"), ["loan_id"])
     if not store.batches.committed():
@@ -128,18 +140,33 @@ def _body(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != csv_files.HEADER_LINE_NO)
 
 
+def _accepted(lines: DataFrame) -> DataFrame:
+    return _body(lines).where(_is_well_formed() & ~_lacks_id())
+
+
 def _is_well_formed() -> Column:
     return csv_text.has_fields(F.col("line_text"), len(COLUMNS))
 
 
+def _lacks_id() -> Column:
+    return csv_text.first_field_missing(F.col("line_text"))
+
+
 def _fields(lines: DataFrame) -> DataFrame:
     fields = csv_text.split_fields(F.col("line_text"), COLUMNS)
     return lines.withColumn("fields", fields).select("file_name", "line_no", "fields.*")
 
 
-def _write_load(lines: DataFrame, folder: str) -> None:
-    accepted_applications(lines).write.parquet(f"{folder}/accepted")
-    rejected_lines(lines).write.parquet(f"{folder}/quarantine")
+def _write_load(lines: DataFrame, fields: DataFrame, folder: str) -> None:
+    given = F.array(*(~F.col(name).isin(*TEXT_NULLS) for name in NUMBERS))
+    lost = (f"if(_given[{at}] AND {name} IS NULL, 1, 0)" for at, name in enumerate(NUMBERS))
+    accepted = typed(fields.withColumn("_given", given))
+    accepted = accepted.withColumn("n_bad_numbers", F.expr(" + ".join(lost))).drop("_given")
+    concurrently(
+        lines.sparkSession,
+        partial(accepted.write.parquet, f"{folder}/accepted"),
+        partial(rejected_lines(lines).write.parquet, f"{folder}/quarantine"),
+    )
 
 
 def _loaded_lines(loads: Batches) -> DataFrame:

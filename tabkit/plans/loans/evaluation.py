@@ -1,4 +1,4 @@
-"""Holding stored predictions against the decisions that were really taken."""
+"""Holding predictions against the decisions that were really taken."""
 
 from itertools import chain
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions.formats import percent
-from tabkit.operators.ranking import number_all_rows
+from tabkit.operators.patterns import rows_where
+from tabkit.operators.ranking import number_rows
 from tabkit.plans.loans.columns import APPROVED, REFUSED
 from tabkit.runtime import pin
 from tabkit.sources.output import Output
@@ -18,7 +19,11 @@ REPORT_TITLE = "Loan approval: accuracy by model"
 def loan_accuracy_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank the stored classifiers by accuracy and write the ranking as a text report."""
+    """Rank the stored classifiers by accuracy and write the ranking to `accuracy_report.txt`.
+
+    A prediction is judged once, and only if its loan has been decided; a null prediction is wrong.
+    Reports how many predictions could not be judged.
+    """
     counts = pin(
         _beside_decisions(spark, data_dir, "left")
         .groupBy("model_name")
@@ -36,25 +41,12 @@ def loan_accuracy_report(
     return write_accuracy_report(accuracies, "n_judged", output)
 
 
-def write_accuracy_report(accuracies: DataFrame, out_of: str, output: Output) -> DataFrame:
-    """Write `accuracy_report.txt`, best model first; return the rows with `place` and their line.
+def loan_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each stored classifier how many loans it would wrongly approve or refuse.
 
-    `accuracies` has model_name, accuracy, n_correct and the count named by `out_of`.
+    Accuracy hides which of the two mistakes a model makes, and they do not cost the same.
+    `n_other` counts its predictions on decided loans that are neither an approval nor a refusal.
     """
-    share = percent(F.col("n_correct"), F.col(out_of))
-    ranked = number_all_rows(accuracies, [F.desc("accuracy"), "model_name"], "place").withColumns(
-        {
-            "place": F.col("place").cast("int"),
-            "report_line": F.format_string("%d. %s Accuracy : %s", "place", "model_name", share),
-        }
-    )
-    lines = (row.report_line for row in ranked.toLocalIterator())
-    output.write_text("accuracy_report.txt", chain([REPORT_TITLE], lines))
-    return ranked
-
-
-def loan_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each stored classifier how many loans it would wrongly approve or refuse."""
     said, decided = F.col("predicted_status"), F.col("loan_status")
     counts = (
         _beside_decisions(spark, data_dir, "inner")
@@ -74,6 +66,35 @@ def loan_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holdout_counts(scored: DataFrame) -> DataFrame:
+    """One row for patterns with a `split_name` and a `chance`: the split's sizes and accuracy."""
+    is_test, is_right = F.col("split_name") == "test", F.expr("(chance > 0.5) = positive")
+    counts = scored.agg(
+        rows_where(F.lit(True)).alias("n_rows"),
+        rows_where(~is_test).alias("n_train"),
+        rows_where(is_test).alias("n_test"),
+        rows_where(is_test & is_right).alias("n_correct"),
+    )
+    return counts.withColumn("accuracy", F.try_divide("n_correct", "n_test"))
+
+
+def write_accuracy_report(accuracies: DataFrame, out_of: str, output: Output) -> DataFrame:
+    """Write `accuracy_report.txt`, best model first; return the rows with `place` and their line.
+
+    `accuracies` has model_name, accuracy, n_correct and the count named by `out_of`.
+    """
+    share = percent(F.col("n_correct"), F.col(out_of))
+    ranked = number_rows(accuracies, [], [F.desc("accuracy"), "model_name"], "place").withColumns(
+        {
+            "place": F.col("place").cast("int"),
+            "report_line": F.format_string("%d. %s Accuracy : %s", "place", "model_name", share),
+        }
+    )
+    lines = (row.report_line for row in ranked.orderBy("place").toLocalIterator())
+    output.write_text("accuracy_report.txt", chain([REPORT_TITLE], lines))
+    return ranked
+
+
 def _beside_decisions(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
     """Each prediction once, joined with its loan's decision. Copies collapse before the join."""
     applications = read_table(spark, data_dir, "loan_applications").select("loan_id", "loan_status")

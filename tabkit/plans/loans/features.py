@@ -1,4 +1,9 @@
-"""From applications to feature vectors: bins, indexes, association tests and selection."""
+"""From applications to feature vectors: bins, indexes, association tests and selection.
+
+Every stored row counts here, repeats included, as it would when a model is trained on the table.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +15,7 @@ from tabkit.plans.loans.columns import (
     AMOUNTS,
     BIN_EDGES,
     FEATURES,
+    FEATURES_KEPT,
     FILLED_BY_MODE,
     TEXTS,
     read_applications,
@@ -25,12 +31,23 @@ from tabkit.plans.loans.preparation import (
     prepare,
     set_aside_of,
 )
+from tabkit.runtime import concurrently, small_frame
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
+_TESTS = (
+    "feature_no int, feature_name string, statistic double, dof int, p_value double,"
+    " place int, selected boolean"
+)
+
 
 def loan_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put incomes, amount and term into their fixed bands; a missing or negative value has none."""
+    """Put incomes, amount and term into their four fixed bands each.
+
+    Bands keep extreme amounts from dominating a model, so outliers need not be dropped. A band
+    includes its lower edge (see BIN_EDGES), and the top one is open. Nothing is filled: a missing
+    or negative value has a null band, and `has_negative` marks the rows with a negative one.
+    """
     has_negative = (F.least(*AMOUNTS) < 0).eqNullSafe(True).alias("has_negative")
     binned = add_bins(read_applications(spark, data_dir), BIN_EDGES)
     return binned.select("loan_id", *(f"{name}_bin" for name in AMOUNTS), has_negative)
@@ -39,7 +56,12 @@ def loan_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_category_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn and store the dictionary that numbers the categories and the decision by frequency."""
+    """Learn the dictionary that numbers the categories and the decision by frequency.
+
+    Index 0 is a column's most frequent value after filling, so the label 0 is the usual decision,
+    whichever that is. Each feature has a last entry without a category, for missing and unseen
+    values. Writes the table `dictionary`, by which `CategoryIndex` encodes and decodes.
+    """
     distribution = value_distribution(read_applications(spark, data_dir), by_frequency=TEXTS)
     dictionary = category_dictionary(distribution, TEXTS, FILLED_BY_MODE)
     # An undecided loan is set aside, not given a class of its own.
@@ -51,10 +73,17 @@ def loan_category_index(
 def loan_feature_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Encode each decided application as eleven features and a label; set the others aside."""
-    encoded = _encoded(spark, data_dir)
+    """Encode each decided application as eleven features and a label.
+
+    `features` holds six category indexes, the credit history and four bands, in the order of
+    FEATURES. Applications that are undecided, or have a negative or unfillable number, go to the
+    table `set_aside` with their reason.
+    """
+    applications = read_applications(spark, data_dir)
+    preparation = Preparation.fit(applications)
+    encoded = preparation.encode(applications)
     record_set_aside(encoded, Output.of_job(spark, "loan_feature_vectors", output_dir))
-    return examples_of(encoded).select("loan_id", "loan_status", "label", "features")
+    return examples_of(encoded).select("loan_id", "loan_status", "label", preparation.vector)
 
 
 def record_set_aside(encoded: DataFrame, output: Output) -> None:
@@ -64,47 +93,68 @@ def record_set_aside(encoded: DataFrame, output: Output) -> None:
 
 
 def loan_approval_by_feature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the approvals, refusals and approval rate of every category and band."""
-    return decisions_by_feature(patterns_of(_encoded(spark, data_dir))).select(
+    """Give the approvals, refusals and approval rate of every category and band.
+
+    `expected_approved` is the number of approvals that the value would have if it had no bearing
+    on the decision. These are the tables behind `loan_chi_square`.
+    """
+    return decisions_by_feature(_patterns(spark, data_dir)).select(
         "feature_no",
         F.lit(list(FEATURES))[F.col("feature_no")].alias("feature_name"),
         "feature_value",
         F.expr("observed[0] AS n_approved"),
         F.expr("observed[1] AS n_refused"),
         F.expr("n_approved / (n_approved + n_refused) AS approval_rate"),
-        F.expr(
-            "label_totals[0] / (label_totals[0] + label_totals[1]) * (n_approved + n_refused)"
-        ).alias("expected_approved"),
+        F.expr("expected[0] AS expected_approved"),
     )
 
 
 def loan_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each feature against the decision and choose the eight most associated."""
-    return feature_tests(patterns_of(_encoded(spark, data_dir)))
+    """Test each feature against the decision and choose the eight most associated.
+
+    One row per feature with Pearson's statistic, its degrees of freedom and its p-value. `place`
+    goes by p-value, because features with more values get larger statistics by chance alone.
+    """
+    ranked = enumerate(feature_tests(_patterns(spark, data_dir)), start=1)
+    rows = ((*test, place, place <= FEATURES_KEPT) for place, test in ranked)
+    return small_frame(spark, rows, _TESTS)
 
 
 def loan_selected_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the eight-feature training table and save the preparation that made it."""
+    """Build the eight-feature training table and save the preparation that made it.
+
+    The rows are those of `loan_feature_vectors`; `feature_nos` tells which of their features
+    `loan_chi_square` keeps. Writes the table `training_table` and the folder `preparation`.
+    """
     output = Output.of_job(spark, "loan_selected_vectors", output_dir)
-    applications = read_applications(spark, data_dir)
-    preparation, _ = prepare(applications)
-    preparation.save(output.path("preparation"))
-    encoded = preparation.select(preparation.encode(applications))
-    feature_nos = F.lit(list(preparation.kept)).alias("feature_nos")
-    table = examples_of(encoded).select("loan_id", "loan_status", "label", feature_nos, "features")
-    return output.write_table("training_table", table)
+    preparation, encoded, _ = prepare(read_applications(spark, data_dir))
+    feature_nos = F.lit([FEATURES.index(name) for name in preparation.kept]).alias("feature_nos")
+    table = examples_of(encoded).select(
+        "loan_id", "loan_status", "label", feature_nos, preparation.vector
+    )
+    stored, _ = concurrently(
+        spark,
+        partial(output.write_table, "training_table", table),
+        partial(preparation.save, output.path("preparation")),
+    )
+    return stored
 
 
 def loan_encode_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode delivered applications by what the stored ones taught, keeping unseen categories."""
+    """Encode delivered applications by what the stored ones taught, keeping unseen categories.
+
+    One row per accepted line. `n_unknown` counts its categories that were never learned, which
+    shows when deliveries drift. `features` is null if a number is negative or cannot be filled.
+    """
     preparation = Preparation.fit(read_applications(spark, data_dir))
     delivered = typed(accepted_fields(read_table(spark, data_dir, "loan_csv_lines")))
+    features = F.when(F.col("is_sound"), preparation.vector).alias("features")
     encoded = preparation.encode(delivered)
-    return encoded.select("file_name", "line_no", "loan_id", "features", "n_unknown")
+    return encoded.select("file_name", "line_no", "loan_id", features, "n_unknown")
 
 
-def _encoded(spark: SparkSession, data_dir: str) -> DataFrame:
+def _patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = read_applications(spark, data_dir)
-    return Preparation.fit(applications).encode(applications)
+    return patterns_of(Preparation.fit(applications).encode(applications))

@@ -1,8 +1,9 @@
-"""What is learned from applications in order to turn any application into a feature vector."""
+"""What is learned from applications in order to turn any application into numeric features."""
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tabkit.operators.encoding import CategoryIndex, category_dictionary
 from tabkit.operators.imputation import collect_fills, fill_values
 from tabkit.operators.patterns import count_patterns
 from tabkit.operators.profiling import value_distribution
-from tabkit.operators.selection import chi_square_ranking, cross_with_label
+from tabkit.operators.selection import FeatureTest, chi_square_ranking, cross_with_label
 from tabkit.plans.loans.columns import (
     AMOUNTS,
     APPROVED,
@@ -25,18 +26,18 @@ from tabkit.plans.loans.columns import (
     REFUSED,
     TEXTS,
 )
-from tabkit.runtime import pin
+from tabkit.runtime import concurrently, pin
 from tabkit.sources.files import Files
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """Fill values, category indexes, bins, and the positions in FEATURES that are kept."""
+    """Fill values, category indexes, bins, and those of FEATURES that the classifiers get."""
 
     fills: Mapping[str, str | float | None]
     index: CategoryIndex
     bin_edges: Mapping[str, Sequence[float]]
-    kept: Sequence[int] = tuple(range(len(FEATURES)))
+    kept: Sequence[str] = FEATURES
 
     @classmethod
     def fit(cls, applications: DataFrame) -> "Preparation":
@@ -45,52 +46,57 @@ class Preparation:
 
     @classmethod
     def from_distribution(cls, distribution: DataFrame) -> "Preparation":
-        fills = collect_fills(fill_values(distribution, FILLED_BY_MODE, AMOUNTS))
-        index = CategoryIndex(category_dictionary(distribution, TEXTS, FILLED_BY_MODE))
+        fills, index = concurrently(
+            distribution.sparkSession,
+            partial(collect_fills, fill_values(distribution, FILLED_BY_MODE, AMOUNTS)),
+            partial(CategoryIndex, category_dictionary(distribution, TEXTS, FILLED_BY_MODE)),
+        )
         return cls(fills, index, BIN_EDGES)
 
     def encode(self, applications: DataFrame) -> DataFrame:
-        """Replace the feature columns of typed applications, batch or stream, by `features`.
+        """Fill typed applications, batch or stream; make categories indexes and amounts bins.
 
-        It holds all of FEATURES, or is null for the `fault` 'negative_number' or 'missing_number'.
-        `label` is the index of the decision; `n_unknown` counts the categories never learned.
+        Other columns stay, and these are added:
+          label: the index of the decision.
+          is_sound: every number is present and not negative. Otherwise some features are null.
+          fault: why a row is not sound, 'negative_number' or 'missing_number'.
+          n_unknown: how many of its categories were missing or never learned.
         """
         filled = add_bins(fill_missing(applications, self.fills), self.bin_edges)
         indexed = self.index.encode(filled, {name: f"{name}_index" for name in TEXTS})
-        slots = [
-            f"{name}_index" if name in CATEGORIES else f"{name}_bin" if name in AMOUNTS else name
-            for name in FEATURES
-        ]
-        fault = F.when(F.least(*NUMBERS) < 0, "negative_number").when(
-            F.expr(" OR ".join(f"{name} IS NULL" for name in NUMBERS)), "missing_number"
-        )
+        all_sound = " AND ".join(f"{name} >= 0" for name in NUMBERS)
         unknown = " + ".join(f"int({name}_index = {self.index.size(name)})" for name in CATEGORIES)
-        return indexed.withColumn("fault", fault).selectExpr(
+        return indexed.selectExpr(
             *(f"`{name}`" for name in applications.columns if name not in FEATURES),
             "loan_status_index AS label",
-            f"if(fault IS NULL, array({', '.join(slots)}), NULL) AS features",
-            "fault",
+            f"({all_sound}) IS TRUE AS is_sound",
+            f"""CASE WHEN least({", ".join(NUMBERS)}) < 0 THEN 'negative_number'
+                     WHEN ({all_sound}) IS NULL THEN 'missing_number' END AS fault""",
             f"{unknown} AS n_unknown",
+            *(f"{name}_index AS {name}" for name in CATEGORIES),
+            "credit_history",
+            *(f"{name}_bin AS {name}" for name in AMOUNTS),
         )
 
     def choosing_features(self, patterns: DataFrame) -> "Preparation":
         """This preparation, keeping the features most associated with the patterns' decisions."""
-        tests = feature_tests(patterns).collect()
-        return replace(self, kept=sorted(test.feature_no for test in tests if test.selected))
+        strongest = sorted(feature_tests(patterns)[:FEATURES_KEPT])
+        return replace(self, kept=[test.feature_name for test in strongest])
 
-    def select(self, encoded: DataFrame) -> DataFrame:
-        """Cut `features` down to the kept ones."""
-        kept = F.expr(f"array({', '.join(f'features[{number}]' for number in self.kept)})")
-        return encoded.withColumn("features", F.when(F.col("features").isNotNull(), kept))
+    @property
+    def vector(self) -> Column:
+        """The kept features of an encoded application, as the array `features`."""
+        return F.array(*self.kept).cast("array<double>").alias("features")
 
     @property
-    def arities(self) -> list[int | None]:
+    def arities(self) -> dict[str, int | None]:
         """How many categories or bins each kept feature has; None for a plain number."""
         counts = {name: self.index.size(name) + 1 for name in CATEGORIES}
         counts |= {name: len(edges) for name, edges in self.bin_edges.items()}
-        return [counts.get(FEATURES[number]) for number in self.kept]
+        return {name: counts.get(name) for name in self.kept}
 
     def save(self, folder: str) -> None:
+        """Save to `folder`, in place of any preparation saved there before."""
         files = Files(self.index.dictionary.sparkSession)
         settings = {"fills": self.fills, "bin_edges": self.bin_edges, "kept": self.kept}
         with files.replacing(folder) as path:
@@ -113,38 +119,39 @@ def is_decided() -> Column:
 
 
 def examples_of(encoded: DataFrame) -> DataFrame:
-    """The encoded applications that can be learned from."""
-    return encoded.where(is_decided() & F.col("fault").isNull())
+    """The encoded applications that can be learned from: those that are decided and sound."""
+    return encoded.where(is_decided() & F.col("is_sound"))
 
 
 def set_aside_of(encoded: DataFrame) -> DataFrame:
     """The other applications, with `reason` 'undecided', 'negative_number' or 'missing_number'."""
     reason = F.when(is_decided(), F.col("fault")).otherwise("undecided").alias("reason")
-    return encoded.select("loan_id", "loan_status", reason).where("reason IS NOT NULL")
+    unfit = encoded.where(~is_decided() | ~F.col("is_sound"))
+    return unfit.select("loan_id", "loan_status", reason)
 
 
 def patterns_of(encoded: DataFrame, *carried: str) -> DataFrame:
-    """The examples as pinned `count_patterns`; `positive` marks the approved ones."""
+    """The examples as pinned patterns of FEATURES and `carried`; `positive` marks approvals."""
     examples = examples_of(encoded).withColumn("positive", F.col("loan_status") == APPROVED)
-    return pin(count_patterns(examples, len(FEATURES), ["positive", *carried]))
+    return pin(count_patterns(examples, [*FEATURES, "positive", *carried]))
 
 
 def decisions_by_feature(patterns: DataFrame) -> DataFrame:
     """Per feature and value, the approvals and the refusals, as `cross_with_label` counts them."""
-    return cross_with_label(patterns, "positive", (True, False))
+    return cross_with_label(patterns, FEATURES, "positive", (True, False))
 
 
-def feature_tests(patterns: DataFrame) -> DataFrame:
-    """One row per feature: its chi-square test against the decision, and whether it is kept."""
-    return chi_square_ranking(decisions_by_feature(patterns), FEATURES, FEATURES_KEPT)
+def feature_tests(patterns: DataFrame) -> list[FeatureTest]:
+    """Each feature's chi-square test against the decision, the strongest first."""
+    return chi_square_ranking(decisions_by_feature(patterns), FEATURES)
 
 
-def prepare(applications: DataFrame, *carried: str) -> tuple[Preparation, DataFrame]:
-    """Fit the whole preparation; return it with the patterns, cut down to the kept features.
+def prepare(applications: DataFrame, *carried: str) -> tuple[Preparation, DataFrame, DataFrame]:
+    """Fit the whole preparation; return it with the encoded applications and their patterns.
 
     This scans the applications twice, and no classifier needs more than the patterns.
     """
     preparation = Preparation.fit(applications)
-    patterns = patterns_of(preparation.encode(applications), *carried)
-    preparation = preparation.choosing_features(patterns)
-    return preparation, preparation.select(patterns)
+    encoded = preparation.encode(applications)
+    patterns = patterns_of(encoded, *carried)
+    return preparation.choosing_features(patterns), encoded, patterns

@@ -1,4 +1,10 @@
-"""Profiling and cleaning the stored applications: gaps, fill values, quartiles and outliers."""
+"""Profiling and cleaning the stored applications: gaps, fill values, quartiles and outliers.
+
+Every stored row counts, repeats included. A cell is missing if it is null, a text null such as
+'NA' or, in a numeric column, anything but a finite decimal. Other text is taken exactly as it is.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,34 +13,54 @@ from tabkit.operators import profiling, quantiles
 from tabkit.operators.cleaning import fill_missing, normalize_text_nulls
 from tabkit.operators.imputation import collect_fills, fill_values
 from tabkit.plans.loans.columns import AMOUNTS, FILLED_BY_MODE, NUMBERS, read_applications, typed
+from tabkit.runtime import concurrently
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
 
 def loan_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each column's type and its null, text-null and unreadable cells."""
+    """Show the table's size and each column's stored type and missing cells.
+
+    True nulls, text nulls and unreadable numbers are counted apart, because counting only the
+    first makes a table read from CSV look far cleaner than it is.
+    """
     return profiling.missing_profile(read_table(spark, data_dir, "loan_applications"), NUMBERS)
 
 
 def loan_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw values of every text column, to expose variant spellings."""
+    """Count the raw values of every text column but the id, to expose variant spellings.
+
+    `share` is of the column's cells that are not missing. `place` 1 is the mode, and ties go in
+    code point order.
+    """
     raw = read_table(spark, data_dir, "loan_applications").drop("loan_id")
     text_columns = [name for name, kind in raw.dtypes if kind == "string"]
     return profiling.value_counts(normalize_text_nulls(raw), text_columns)
 
 
 def loan_fill_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the mode or median that fills each column's gaps."""
+    """Learn the value that fills each column's gaps, and count the gaps.
+
+    Categories and the credit history get their mode, which invents no new category. Amounts get
+    their exact lower median, which their long tails do not move.
+    """
     return _fill_values(read_applications(spark, data_dir))
 
 
 def loan_impute(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Type the applications and fill their gaps, reporting the gaps before and after."""
+    """Clean the applications: text nulls to null, numbers to doubles, gaps filled.
+
+    Gaps in education, property area and the decision stay null, and present values stay however
+    extreme they are. Reports the gaps before and after, and fails if a filled column has any left.
+    """
     output = Output.of_job(spark, "loan_impute", output_dir)
     raw = read_table(spark, data_dir, "loan_applications")
-    output.report("missing_before", profiling.missing_profile(raw, NUMBERS))
     applications = typed(raw)
-    fills = collect_fills(_fill_values(applications))
+    fills, _ = concurrently(
+        spark,
+        lambda: collect_fills(_fill_values(applications)),
+        partial(output.report, "missing_before", profiling.missing_profile(raw, NUMBERS)),
+    )
     filled = fill_missing(applications, fills)
     check_filled(filled, fills, output)
     return filled
@@ -42,26 +68,36 @@ def loan_impute(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def check_filled(filled: DataFrame, fills: dict, output: Output) -> None:
     """Report the gaps left after filling, and fail if a column with a fill value has any."""
-    after = output.report("missing_after", profiling.missing_profile(filled))
-    gaps = {row["column_name"] for row in after if row["n_missing"]}
-    if unfilled := sorted(name for name in gaps if fills.get(name) is not None):
+    gaps = profiling.null_counts(filled)
+    output.report("missing_after", [{"column_name": c, "n_missing": n} for c, n in gaps.items()])
+    if unfilled := [name for name, count in gaps.items() if count and fills.get(name) is not None]:
         raise CheckFailed(f"columns still have gaps after filling: {', '.join(unfilled)}")
 
 
 def loan_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the median of the four amounts in a single pass."""
+    """Estimate the quartiles and the median of the four amounts in a single pass.
+
+    An estimate is a value of the column whose rank is off by at most a thousandth of the values.
+    """
     applications = read_applications(spark, data_dir)
     return quantiles.approximate_quantiles(applications, AMOUNTS, percents=(25, 50, 75))
 
 
 def loan_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact quartiles, fences and outlier counts of the four amounts after filling."""
+    """Give exact quartiles, fences and outlier counts of the four amounts after filling.
+
+    An outlier lies strictly more than 1.5 interquartile ranges outside the quartiles. Where most
+    rows share a value, as with the term, the range is 0 and every other value is an outlier.
+    """
     amounts = profiling.value_distribution(read_applications(spark, data_dir), by_size=AMOUNTS)
     return quantiles.outlier_counts(quantiles.filled_with_median(amounts))
 
 
 def loan_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for review, each application's amounts that lie outside the fences."""
+    """List, for review, the amounts outside the fences of `loan_outlier_report`.
+
+    One row per loan and column, with the amount, its side ('low' or 'high') and that fence.
+    """
     applications = read_applications(spark, data_dir)
     amounts = profiling.value_distribution(applications, by_size=AMOUNTS)
     fences = quantiles.exact_fences(quantiles.filled_with_median(amounts))
@@ -70,7 +106,11 @@ def loan_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_segment_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the outliers of each amount within every property area and education group."""
+    """Count the outliers of each amount within every property area and education group.
+
+    What is unusual in one segment is ordinary in another. Quartiles are estimated, the counts
+    outside their fences are exact, and nothing is filled. Missing segment values form groups too.
+    """
     applications = read_applications(spark, data_dir)
     segments = ["property_area", "education"]
     return quantiles.approximate_outliers_by_group(applications, segments, AMOUNTS)

@@ -34,7 +34,11 @@ def beside_actuals(forecasts: DataFrame, actuals: DataFrame, how: str = "inner")
 
 
 def price_naive_rmse(spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK) -> DataFrame:
-    """Measure the baseline "tomorrow's close equals today's" on the days that give a sample."""
+    """Measure the baseline that a forecaster has to beat: tomorrow's close equals today's.
+
+    One row per ticker and segment, over exactly the days that give a sample, so that the errors can
+    be compared with those of any model.
+    """
     along = "OVER (PARTITION BY ticker ORDER BY trade_date)"
     misses = actual_closes(spark, data_dir).selectExpr(
         "*",
@@ -47,7 +51,11 @@ def price_naive_rmse(spark: SparkSession, data_dir: str, *, lookback: int = LOOK
 def forecast_vs_actual(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Put the stored forecasts, in dollars, beside the actual closes; report the unmatched."""
+    """Put the stored forecasts, turned back into dollars, beside the actual closes.
+
+    A forecast is matched once, if it is finite and its ticker has training closes and a close on
+    its day. `forecast_error` is predicted minus actual. Reports how many were not matched.
+    """
     compared = beside_actuals(_stored(spark, data_dir), actual_closes(spark, data_dir), "left")
     closes = "actual_close", "predicted_close"
     compared = pin(compared.select(*FORECAST_KEYS, "segment", *closes, "forecast_error"))
@@ -61,14 +69,20 @@ def forecast_vs_actual(
 
 
 def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each stored model's error per ticker and segment, in dollars and in scaled units."""
+    """Give each stored model's error per ticker and segment, over its matched forecasts.
+
+    `rmse` is in dollars. `scaled_mse` is in min-max units, which compare across tickers.
+    """
     forecasts = _stored(spark, data_dir).where(is_finite("scaled_forecast"))
     matched = beside_actuals(forecasts, actual_closes(spark, data_dir))
     return _errors(matched, ["ticker", "model_name", "segment"], "n_forecasts")
 
 
 def forecast_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each ticker's model by its validation error alone, and give its test error."""
+    """Choose each ticker's model by its validation error alone, and give its test error.
+
+    The test error plays no part in the choice, so it is an honest estimate. Ties go by model name.
+    """
     candidates = (
         forecast_rmse(spark, data_dir)
         .groupBy("ticker", "model_name")

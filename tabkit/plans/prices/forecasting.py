@@ -56,8 +56,12 @@ def price_forecast_job(
 ) -> DataFrame:
     """Go from bars to one early-stopped forecaster per ticker and its errors in dollars.
 
-    `model` is 'linear', 'lstm' (which learns the change from the last close) or 'lstm_level'
-    (which learns the close itself). Writes the tables `models`, `losses` and `forecasts`.
+    Each ticker's model learns from its train samples until `patience` epochs in a row fail to lower
+    the validation loss. The best epoch is stored with the scaling, read back, and used to forecast
+    every val and test close. Returns one row per ticker and segment.
+
+    `model` is 'linear', 'lstm' (which learns the change from the last close) or 'lstm_level' (which
+    learns the close itself). Writes the tables `models`, `losses` and `forecasts`.
     """
     if model not in MODELS:
         raise InputError(f"model must be one of {sorted(MODELS)}, got {model!r}")
@@ -117,7 +121,11 @@ def price_linear_forecast(
     *,
     weight_decay: float = 0.0001,
 ) -> DataFrame:
-    """Fit and store one weight-decayed linear forecaster per ticker; give its errors in dollars."""
+    """Fit one weight-decayed linear forecaster per ticker; give its errors in dollars.
+
+    The fit is the exact optimum, so it needs no validation. Returns one row per ticker and segment,
+    and writes the weights with their scaling to the table `models`.
+    """
     output = Output.of_job(spark, "price_linear_forecast", output_dir)
     samples = scaled_samples(pin(daily_closes(read_bars(spark, data_dir))))
     ridge = forecasters.Ridge(weight_decay)
@@ -134,7 +142,11 @@ def price_boosted_forecast(
     max_trees: int = MAX_TREES,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Train one boosted-tree forecaster across all tickers; forecast every val and test close."""
+    """Train one boosted-tree forecaster across all tickers; forecast every val and test close.
+
+    A shared model also serves tickers with little history. Trees are added while the validation
+    error falls. Writes the table `forecasts` and reports both segments' errors in dollars.
+    """
     samples = pin(scaled_samples(daily_closes(read_bars(spark, data_dir))))
     boosted = BoostedForecaster.fit(samples, max_trees, seed)
     forecasts = _in_dollars(boosted.transform(samples.where("segment != 'train'")))
@@ -147,7 +159,11 @@ def price_boosted_forecast(
 def price_lstm_score(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast every test close with the saved recurrent network; write each ticker's error."""
+    """Forecast every test close with the saved recurrent network, scaled and in dollars.
+
+    Every sample starts from a zero state, so samples are scored independently and in parallel.
+    Writes the tables `forecasts` and `test_rmse`, the latter with each ticker's error.
+    """
     samples = scaled_samples(daily_closes(read_bars(spark, data_dir))).where("segment = 'test'")
     scored = samples.withColumn("scaled_forecast", _saved_forecasts(spark, data_dir, steps=1)[0])
     forecasts = scored.select(
@@ -164,7 +180,11 @@ def price_lstm_score(
 
 
 def price_lstm_rollout(spark: SparkSession, data_dir: str, *, steps: int = 5) -> DataFrame:
-    """Forecast each ticker's next closes by feeding the saved network its own forecasts."""
+    """Forecast each ticker's next closes by feeding the saved network its own forecasts.
+
+    One row per ticker and step after its `last_date`. Tickers need training closes, for the
+    scaling, and a full window of history.
+    """
     scaled = scaled_closes(daily_closes(read_bars(spark, data_dir)))
     days = F.sort_array(F.collect_list(F.struct("trade_date", "scaled_close")))
     latest = (

@@ -44,7 +44,11 @@ def check_samples(closes: DataFrame, samples: DataFrame, lookback: int, output:
 
 
 def price_sliding_windows(spark: SparkSession, data_dir: str, *, lookback: int = 60) -> DataFrame:
-    """Cut each daily series into samples of past closes and the next one, unscaled."""
+    """Cut each daily series into samples of past closes and the next one, unscaled.
+
+    `history` holds the `lookback` closes before the day, oldest first, and `history_from` is the
+    date of the oldest. Windows count closes, so gaps in the calendar do not shorten them.
+    """
     closes = spread(daily_closes(read_bars(spark, data_dir)), "ticker")
     samples = windows.sliding_samples(
         closes, ["ticker"], ["trade_date"], "close_price", lookback, {"history_from": "trade_date"}
@@ -55,7 +59,11 @@ def price_sliding_windows(spark: SparkSession, data_dir: str, *, lookback: int =
 def price_training_samples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, lookback: int = LOOKBACK
 ) -> DataFrame:
-    """Build the scaled train, val and test samples, and check that no day is lost."""
+    """Build the scaled train, val and test samples, and check that no day is lost.
+
+    A sample belongs to the segment of its `target`; its `history` may reach back into the segment
+    before. Reports the samples per segment.
+    """
     closes = pin(daily_closes(read_bars(spark, data_dir)))
     samples = scaled_samples(closes, lookback)
     output = Output.of_job(spark, "price_training_samples", output_dir)
@@ -102,7 +110,11 @@ def price_train_context_samples(
 def price_snapshot_windows(
     spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK
 ) -> DataFrame:
-    """Cut samples from every fetched price. Here a single ticker's series can have any length."""
+    """Cut samples from every fetched price, not only from the daily closes.
+
+    Each version of a day's bar is a point, ordered by day and time of fetching. One ticker may then
+    hold a large share of all rows, so its series is cut into chunks that overlap by the lookback.
+    """
     points = (
         read_table(spark, data_dir, "price_bars")
         .where(is_finite("close_price"))

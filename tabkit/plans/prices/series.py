@@ -84,7 +84,8 @@ def scaled_closes(closes: DataFrame, waves: int = 1) -> DataFrame:
     and per-ticker models after it need no further shuffle.
     """
     by_ticker = spread(closes.drop("fetched_at"), "ticker", waves=waves)
-    fitted = SCALING.fit_along(by_ticker, "ticker", "close_price", F.col("segment") == "train")
+    is_train = F.col("segment") == "train"
+    fitted = SCALING.fit_along(by_ticker, "ticker", "trade_date", "close_price", is_train)
     return fitted.withColumn("scaled_close", SCALING.scale(F.col("close_price")))
 
 
@@ -97,7 +98,11 @@ def price_history_load(
     start: date = YEARS.start("train"),
     end: date | None = None,
 ) -> DataFrame:
-    """Store one clean daily close series per ticker, labelled train, val or test by year."""
+    """Store one clean daily close series per ticker, labelled train, val or test by year.
+
+    A day's close is the finite one fetched last; days without any get no row. `end` is exclusive.
+    Writes the table `series` in place of an earlier run's, and reports the bars without a close.
+    """
     output = Output.of_job(spark, "price_history_load", output_dir)
     bars = read_bars(spark, data_dir, tickers, start, end)
     n_unusable = F.count("*") - F.count_if(is_finite("close_price"))
@@ -108,7 +113,11 @@ def price_history_load(
 def price_split_summary(
     spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK
 ) -> DataFrame:
-    """Count every ticker's days and samples per segment, to show where a day gives no sample."""
+    """Count every ticker's days and samples per segment, to show where a day gives no sample.
+
+    Every ticker has three rows, even if they are empty. A close gives a sample if it has `lookback`
+    earlier ones in any segment; where `is_complete` is false, errors cover only part of the days.
+    """
     day = F.when(is_finite("close_price"), F.col("trade_date")).alias("day")
     days = read_table(spark, data_dir, "price_bars").select("ticker", day).distinct()
     summaries = (
@@ -140,7 +149,11 @@ def samples_among(n_days: Column, n_before: Column, lookback: int) -> Column:
 def price_minmax_fit(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn and store each ticker's min-max scaling, from its training years alone."""
+    """Learn each ticker's min-max scaling, from its training years alone.
+
+    Later closes would leak into training through the scale. The range of a constant series is 1.
+    Writes the table `scaling`.
+    """
     extremes = (
         daily_closes(read_bars(spark, data_dir, end=YEARS.start("val")))
         .groupBy("ticker")
@@ -151,7 +164,11 @@ def price_minmax_fit(
 
 
 def price_scaled_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale every close by its ticker's training years, marking those outside their range."""
+    """Scale every close by the minimum and range of its ticker's training years.
+
+    Nothing is clipped, so later closes may leave 0..1; `out_of_range` marks those, where a model
+    has to extrapolate. Tickers without training closes drop out.
+    """
     return scaled_closes(daily_closes(read_bars(spark, data_dir))).selectExpr(
         "ticker",
         "trade_date",
@@ -163,7 +180,10 @@ def price_scaled_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_train_tail(spark: SparkSession, data_dir: str, *, lookback: int = LOOKBACK) -> DataFrame:
-    """Take each ticker's last training closes, which the first validation forecasts start from."""
+    """Take each ticker's last training closes, which the first validation forecasts start from.
+
+    `steps_back` is 1 for the very last and counts closes, not calendar days.
+    """
     closes = daily_closes(read_bars(spark, data_dir, end=YEARS.start("val")))
     tail = tail_rows(closes, ["ticker"], ["trade_date"], lookback)
     return tail.select("ticker", "trade_date", "close_price", "steps_back")

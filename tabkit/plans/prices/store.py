@@ -3,16 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabkit.errors import InputError
 from tabkit.functions.cells import is_finite
 from tabkit.operators.versions import latest_per_key
 from tabkit.plans.prices.series import read_bars
-from tabkit.runtime import collect_at_most, small_frame
+from tabkit.runtime import small_frame
 from tabkit.sources.batches import KeyedTable
 from tabkit.sources.output import Output
 
 KEYS = ("ticker", "trade_date")
-MAX_PENDING_DELIVERIES = 10_000
 
 _SUMMARY = (
     "ticker string, fetch_year int,"
@@ -23,7 +21,12 @@ _SUMMARY = (
 def price_store_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the bars into the store, one delivery per year of fetching; count what each changed."""
+    """Merge the bars into the stored closes, one delivery per year of fetching.
+
+    One row per ticker and delivery counts the days that were new, that changed their close and that
+    came again unchanged, and the days stored afterwards. In the end the table `closes` holds the
+    series of `price_history_load`.
+    """
     output = Output.of_job(spark, "price_store_upsert", output_dir)
     store = KeyedTable(spark, output.path("closes"), KEYS)
     merge_deliveries(store, read_bars(spark, data_dir).withColumn("delivery", F.year("fetched_at")))
@@ -48,21 +51,14 @@ def merge_deliveries(store: KeyedTable, bars: DataFrame) -> None:
     A committed delivery is skipped, so a rerun goes on with the first unfinished one. The effect
     of a whole backlog is worked out in one pass, not by reading the store once per delivery.
     """
-    spark, done = bars.sparkSession, store.batches.committed()
+    done = store.batches.committed()
     pending = bars.where(is_finite("close_price") & ~F.col("delivery").isin(done))
     versions = latest_per_key(pending, [*KEYS, "delivery"], ["fetched_at", "close_price"])
     if done:
         stored = store.current().join(versions, list(KEYS), "left_semi")
         before_all = stored.select(*versions.columns).withColumn("delivery", F.lit(None))
         versions = versions.unionByName(before_all)
-
-    scratch = Output.of_job(spark, "price_deliveries", None)
-    changes = scratch.write_table("changes", _changes(versions), partition_by=["delivery"])
-    deliveries = collect_at_most(changes.select("delivery").distinct(), MAX_PENDING_DELIVERIES)
-    for (number,) in sorted(deliveries):
-        if done and number < done[-1]:
-            raise InputError(f"delivery {number} came after delivery {done[-1]} was merged")
-        store.upsert(number, changes.where(F.col("delivery") == number))
+    store.upsert_backlog(_changes(versions), numbered_by="delivery")
 
 
 def _changes(versions: DataFrame) -> DataFrame:

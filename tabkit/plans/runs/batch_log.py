@@ -1,4 +1,7 @@
-"""From records of single mini-batches to the losses and accuracies of epochs."""
+"""From records of single mini-batches to the losses and accuracies of epochs.
+
+A repeated record counts once. A loss that is null, NaN or infinite is left out of every mean.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,17 +10,18 @@ from tabkit.functions.cells import finite_or_null
 from tabkit.functions.stats import percent_of, weighted_mean
 from tabkit.sources.tables import read_table
 
-
-def distinct_batches(log: DataFrame) -> DataFrame:
-    """Each batch of a log, stored or streamed, once; a `loss` that is not finite becomes null."""
-    batches = log.dropDuplicates(["run_id", "epoch", "phase", "batch_no"])
-    return batches.withColumn("loss", finite_or_null("loss"))
+BATCH_KEYS = ["run_id", "epoch", "phase", "batch_no"]
 
 
 def epoch_mean_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each epoch's training loss as the plain mean of its batches, short ones included."""
+    """Give each epoch's training loss as the plain mean of its batches' losses.
+
+    This is the figure that training loops print, in which a short batch counts as much as a full
+    one. `n_bad` counts the batches without a finite loss.
+    """
     return (
-        distinct_batches(read_table(spark, data_dir, "batch_log").where("phase = 'train'"))
+        _distinct_batches(spark, data_dir)
+        .where("phase = 'train'")
         .groupBy("run_id", "epoch")
         .agg(
             F.count("loss").alias("n_batches"),
@@ -28,10 +32,13 @@ def epoch_mean_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def epoch_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each epoch's loss and accuracy per sample, whatever the sizes of its batches."""
+    """Give the loss and the percent accuracy per sample for each epoch and phase.
+
+    Batches are weighted by their sizes, so the figures do not depend on how samples were batched.
+    """
     size = F.col("batch_rows")
     return (
-        distinct_batches(read_table(spark, data_dir, "batch_log"))
+        _distinct_batches(spark, data_dir)
         .groupBy("run_id", "epoch", "phase")
         .agg(
             F.sum(size).alias("n_samples"),
@@ -39,3 +46,8 @@ def epoch_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
             percent_of(F.col("n_correct"), size).alias("accuracy"),
         )
     )
+
+
+def _distinct_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    batches = read_table(spark, data_dir, "batch_log").dropDuplicates(BATCH_KEYS)
+    return batches.withColumn("loss", finite_or_null("loss"))

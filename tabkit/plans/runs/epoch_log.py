@@ -1,4 +1,7 @@
-"""Reading the per-epoch logs of training runs: best epochs, early stops, curves and progress."""
+"""Reading the per-epoch logs of training runs: best epochs, early stops, curves and progress.
+
+An epoch that was logged again after a restart counts once, with the values logged last.
+"""
 
 import math
 
@@ -7,27 +10,37 @@ from pyspark.sql import functions as F
 
 from tabkit.functions.cells import is_finite
 from tabkit.functions.formats import fixed_point
+from tabkit.operators.lookup import lookup
 from tabkit.operators.ranking import number_rows
 from tabkit.operators.stopping import PATIENCE, best_so_far, early_stop
-from tabkit.operators.versions import latest_per_key
 from tabkit.sources.tables import read_table
 
+EPOCH_KEYS = ["run_id", "epoch"]
 CURVES = ["train_loss", "val_loss", "val_acc"]
 TICKS_PER_AXIS = 10
 
 
-def latest_epochs(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
-    """One row per run and epoch, with the given values as they were logged last."""
-    log = read_table(spark, data_dir, "epoch_log").select("run_id", "epoch", "logged_at", *values)
-    return latest_per_key(log, ["run_id", "epoch"], ["logged_at"]).drop("logged_at")
+def latest_epochs(log: DataFrame, *values: str) -> DataFrame:
+    """One row per run and epoch of a log, stored or streamed, with the values logged last."""
+    # Records of one epoch with the same time are copies, so ties need no breaking.
+    return log.groupBy(*EPOCH_KEYS).agg(*(F.max_by(v, "logged_at").alias(v) for v in values))
+
+
+def read_epochs(spark: SparkSession, data_dir: str, *values: str) -> DataFrame:
+    """The `latest_epochs` of the stored log."""
+    return latest_epochs(read_table(spark, data_dir, "epoch_log"), *values)
 
 
 def run_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the epoch whose weights each run keeps: the first with the lowest validation loss."""
+    """Find the epoch whose weights each run keeps: the first with the lowest validation loss.
+
+    The whole log counts, without early stopping. Null, NaN and positive infinity never qualify, and
+    a run with nothing else has null for its best epoch and that epoch's values.
+    """
     values = F.struct("val_loss", "epoch", "train_loss", "val_acc")
     best = F.min(F.when(F.col("val_loss") < math.inf, values))
     return (
-        latest_epochs(spark, data_dir, *CURVES)
+        read_epochs(spark, data_dir, *CURVES)
         .groupBy("run_id")
         .agg(F.count("*").alias("n_epochs"), best.alias("best"))
         .selectExpr(
@@ -42,24 +55,37 @@ def run_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_best_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each run's best validation loss and mark the epochs that save a checkpoint."""
-    return best_so_far(latest_epochs(spark, data_dir, "val_loss")).selectExpr(
+    """Follow each run's best validation loss and mark the epochs that save a checkpoint.
+
+    One row per epoch with a validation loss. `bad_epochs` counts the epochs since the last
+    improvement, which is what early stopping watches.
+    """
+    return best_so_far(read_epochs(spark, data_dir, "val_loss")).selectExpr(
         "run_id", "epoch", "bad_epochs = 0 AS improved", "best_val_loss", "bad_epochs"
     )
 
 
 def run_early_stop(spark: SparkSession, data_dir: str, *, patience: int = PATIENCE) -> DataFrame:
-    """Replay early stopping over every run: where it stops, what it keeps and what it saves."""
-    return early_stop(best_so_far(latest_epochs(spark, data_dir, "val_loss")), patience)
+    """Replay early stopping over every run: where it stops, what it keeps and what it saves.
+
+    A run stops once `patience` epochs in a row fail to improve; later improvements are ignored.
+    `epochs_saved` counts the epochs that it would not have had to run.
+    """
+    progress = best_so_far(read_epochs(spark, data_dir, "val_loss"))
+    return early_stop(progress, patience).drop("last_epoch")
 
 
 def run_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the points of the learning-curve charts in long form, marking the axis ticks."""
-    epochs = latest_epochs(spark, data_dir, *CURVES)
-    stride = F.expr(f"greatest(1, count(*) div {TICKS_PER_AXIS}) AS stride")
+    """Give the points of the learning-curve charts in long form, marking the axis ticks.
+
+    One row per run, epoch and curve with a finite value. Ticks start at epoch 1 and are spaced so
+    that a run's axis has about ten.
+    """
+    epochs = read_epochs(spark, data_dir, *CURVES)
+    stride = f"greatest(1, count div {TICKS_PER_AXIS})"
     return (
-        epochs.join(epochs.groupBy("run_id").agg(stride), "run_id")
-        .withColumn("is_tick", F.expr("(epoch - 1L) % stride = 0"))
+        lookup(epochs, epochs.groupBy("run_id").count(), ["run_id"], weight="count")
+        .withColumn("is_tick", F.expr(f"(epoch - 1L) % {stride} = 0"))
         .unpivot(["run_id", "epoch", "is_tick"], CURVES, "curve", "curve_value")
         .where(is_finite("curve_value"))
         .select("run_id", "epoch", "curve", "curve_value", "is_tick")
@@ -67,7 +93,10 @@ def run_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_progress_lines(spark: SparkSession, data_dir: str, *, every: int = 10) -> DataFrame:
-    """Thin each run's log to its first and every tenth epoch, as progress lines."""
+    """Thin each known run's log to its first and every tenth epoch, as progress lines.
+
+    For example 'Epoch [10/200] - Train Loss: 0.004210 | Val Loss: nan'. A null loss reads 'n/a'.
+    """
     line = F.format_string(
         "Epoch [%d/%d] - Train Loss: %s | Val Loss: %s",
         "epoch",
@@ -76,7 +105,7 @@ def run_progress_lines(spark: SparkSession, data_dir: str, *, every: int = 10) -
         fixed_point(F.col("val_loss"), 6),
     )
     return (
-        latest_epochs(spark, data_dir, "train_loss", "val_loss")
+        read_epochs(spark, data_dir, "train_loss", "val_loss")
         .where(f"epoch = 1 OR epoch % {every} = 0")
         .join(read_table(spark, data_dir, "training_runs"), "run_id")
         .select("run_id", "epoch", line.alias("progress_line"))
@@ -84,7 +113,10 @@ def run_progress_lines(spark: SparkSession, data_dir: str, *, every: int = 10) -
 
 
 def run_epoch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every epoch of every run as a log line with its losses and validation accuracy."""
+    """Give every epoch of every known run as a log line with its losses and validation accuracy.
+
+    This is the unthinned form of `run_progress_lines`, for the short runs of classifiers.
+    """
     accuracy = fixed_point(F.col("val_acc"), 2)
     line = F.format_string(
         "Epoch [%02d/%d] | Train Loss: %s | Val Loss: %s | Val Acc: %s",
@@ -95,16 +127,20 @@ def run_epoch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(is_finite("val_acc"), F.concat(accuracy, F.lit("%"))).otherwise(accuracy),
     )
     return (
-        latest_epochs(spark, data_dir, *CURVES)
+        read_epochs(spark, data_dir, *CURVES)
         .join(read_table(spark, data_dir, "training_runs"), "run_id")
         .select("run_id", "epoch", line.alias("epoch_line"))
     )
 
 
 def run_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each network's sizes, learning rates and dropouts by their runs' best losses."""
+    """Rank each network's sizes, learning rates and dropouts by their runs' best losses.
+
+    A run's result is its lowest finite validation loss. `place` goes by a setting's best result;
+    `mean_best_loss` shows whether that was luck.
+    """
     results = (
-        latest_epochs(spark, data_dir, "val_loss")
+        read_epochs(spark, data_dir, "val_loss")
         .where(is_finite("val_loss"))
         .groupBy("run_id")
         .agg(F.min("val_loss").alias("best_loss"))

@@ -1,4 +1,8 @@
-"""Evaluating training runs by the class scores that they stored."""
+"""Evaluating training runs by the class scores that they stored.
+
+A repeated row counts once. Scores are usable if there is exactly one finite score per class, and
+the predicted class is that of the highest, the first on ties.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,7 +11,7 @@ from tabkit.functions.cells import finite_or_null
 from tabkit.functions.scores import argmax, cross_entropy, is_usable
 from tabkit.functions.stats import percent_true, zero_below
 from tabkit.plans.images.loading import N_CLASSES, class_names, has_label
-from tabkit.plans.runs.epoch_log import latest_epochs
+from tabkit.plans.runs.epoch_log import read_epochs
 from tabkit.runtime import pin
 from tabkit.sources.batches import KeyedTable
 from tabkit.sources.output import Output
@@ -18,14 +22,22 @@ _SMALLEST_LOSS = 1e-6
 
 
 def logit_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn stored scores into a predicted class, a right-or-wrong flag and a loss per image."""
+    """Turn usable scores into a predicted class, a right-or-wrong flag and a loss per image.
+
+    The loss is the cross-entropy, which stays finite for scores in the thousands. Flag and loss are
+    null if the image is gone or has no label.
+    """
     usable = _graded(spark, data_dir).where("is_usable")
     loss = zero_below(F.col("loss"), _SMALLEST_LOSS).alias("loss")
     return usable.select("run_id", "image_id", "predicted_class", "class_no", "is_correct", loss)
 
 
 def logit_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each run's number of test images, its mean loss and its accuracy on them."""
+    """Give each run's number of test images, and its mean loss and percent accuracy on them.
+
+    `n_skipped` counts its other rows: unusable scores, and images that are gone, unlabelled or not
+    of the test set.
+    """
     is_test = F.col("is_test")
     return (
         _graded(spark, data_dir)
@@ -40,7 +52,11 @@ def logit_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logit_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each run which garment classes it takes for which on the test images."""
+    """Show for each run which garment classes it takes for which on the test images.
+
+    `share` is of the images of the true class; where the two names agree it is the class's
+    accuracy.
+    """
     names = class_names(spark, data_dir)
     tested = _graded(spark, data_dir).where("is_test")
     of_true_class = F.sum("count").over(Window.partitionBy("run_id", "class_no"))
@@ -66,7 +82,7 @@ def run_checkpoint_record(
     predictions and labels. Returns this call's records as read back.
     """
     loss = F.col("train_loss")
-    epochs = latest_epochs(spark, data_dir, "train_loss")
+    epochs = read_epochs(spark, data_dir, "train_loss")
     epochs = epochs.withColumn("train_loss", finite_or_null(loss))
     graded = pin(_graded(spark, data_dir).drop("loss"))
     results = graded.groupBy("run_id").agg(
@@ -107,7 +123,7 @@ def _graded(spark: SparkSession, data_dir: str) -> DataFrame:
     logits, label = F.col("logits"), F.col("class_no")
     return (
         read_table(spark, data_dir, "image_logits")
-        .dropDuplicates(["run_id", "image_id"])
+        .distinct()
         .withColumns({"is_usable": is_usable(logits, N_CLASSES), "predicted_class": argmax(logits)})
         .join(labels, "image_id", "left")
         .withColumns(

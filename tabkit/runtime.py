@@ -1,14 +1,12 @@
 """Working with the cluster: its shared folder, its cores, and what may leave it."""
 
-import re
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,11 +14,11 @@ from tabkit.errors import InputError, TooLarge
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise InputError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tabkit-")
     if context.getCheckpointDir() is None:
@@ -34,12 +32,6 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def pin_with_total(frame: DataFrame, term: Column) -> tuple[DataFrame, int]:
-    """`pin`, and the sum of `term` over the rows."""
-    pinned = pin(frame)
-    return pinned, pinned.agg(F.sum(term)).first()[0] or 0
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps side by side, so that none leaves cores idle; return their results."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1,19 +1,24 @@
 """Outputs that grow by numbered batches, so that a stopped job can go on where it was.
 
 A batch is the folder `batch=<n>`. It counts only once its marker file exists, and the marker is
-written last; so a rerun neither loses nor doubles rows, wherever the earlier run stopped.
+written last; so a rerun neither loses nor doubles rows, wherever the earlier run stopped. An output
+takes one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabkit.errors import InputError
+from tabkit.operators.lookup import lookup
 from tabkit.operators.versions import latest_per_key
-from tabkit.runtime import small_frame
+from tabkit.runtime import concurrently
 from tabkit.sources.files import Files
 
 _MARKER = "_COMMITTED"
@@ -43,7 +48,7 @@ class Batches:
         """Yield the folder to fill; everything in it is committed together at the end."""
         with self._files.replacing(self.folder(number)) as folder:
             yield folder
-        self._files.write(f"{self.folder(number)}/{_MARKER}", b"")
+        self._files.touch(f"{self.folder(number)}/{_MARKER}")
 
     def read(
         self, part: str, numbers: Sequence[int] | None = None, schema: StructType | None = None
@@ -57,32 +62,29 @@ class Batches:
 
 
 def load_once(
-    batches: Batches,
-    names: DataFrame,
-    load: Callable[[list[str], str], None],
-    names_per_batch: int = 10_000,
+    batches: Batches, rows: DataFrame, unit: str, load: Callable[[DataFrame, str], None]
 ) -> None:
-    """Call `load(names, folder)` until every name, of a file for example, is in a batch.
+    """Commit `load(new_rows, folder)` as a batch, for the rows whose `unit` is in no earlier one.
 
-    `names` has one text column. Handing them over as a list lets `load` filter by them before it
-    reads, so what is already loaded is not read again.
+    A unit is what gets loaded whole, such as a file. Each batch lists its own in `loaded`.
     """
-    names = names.toDF("name").distinct()
-    while True:
-        number = batches.next_number()
-        pending = names.join(batches.read("loaded"), "name", "left_anti") if number else names
-        chosen = pending.orderBy("name").take(names_per_batch)
-        if chosen or number == 0:
-            with batches.writing(number) as folder:
-                load([row["name"] for row in chosen], folder)
-                loaded = small_frame(batches.spark, chosen, "name string")
-                loaded.write.parquet(f"{folder}/loaded")
-        if len(chosen) < names_per_batch:
+    number = batches.next_number()
+    if number:
+        marked = lookup(rows, batches.read("loaded"), [unit], weight="n_loaded")
+        rows = marked.where("n_loaded IS NULL").drop("n_loaded")
+        if rows.isEmpty():
             return
+    units = rows.groupBy(unit).agg(F.count("*").alias("n_loaded"))
+    with batches.writing(number) as folder:
+        concurrently(
+            batches.spark,
+            partial(load, rows, folder),
+            partial(units.write.parquet, f"{folder}/loaded"),
+        )
 
 
 class KeyedTable:
-    """A table with one current row per key, updated by writing only the rows that change.
+    """A Parquet table with one current row per key, updated by writing only the rows that change.
 
     After `snapshot_every` batches the current rows are written whole, so that reading does not
     slow down with the table's age.
@@ -93,6 +95,7 @@ class KeyedTable:
     ):
         self.keys = list(keys)
         self.batches = Batches(spark, path)
+        self._path = path
         self._snapshots = Batches(spark, path, prefix="snapshot")
         self._snapshot_every = snapshot_every
 
@@ -102,25 +105,51 @@ class KeyedTable:
             for part, table in {"rows": rows, **attachments}.items():
                 numbered = table.withColumn(BATCH_NO, F.lit(number).cast("bigint"))
                 numbered.write.parquet(f"{folder}/{part}")
-        if len(self._layers()[1]) >= self._snapshot_every:
-            current = self.current(with_batch_no=True)
-            with self._snapshots.writing(number) as folder:
-                current.write.parquet(f"{folder}/rows")
+        self._snapshot_if_due()
+
+    def upsert_backlog(self, rows: DataFrame, numbered_by: str) -> None:
+        """Write the rows of many batches in one pass, then commit the batches in rising order."""
+        files, draft = Files(rows.sparkSession), f"{self._path}/_drafts/{uuid.uuid4().hex}"
+        batch_no = F.col(numbered_by).cast("bigint")
+        numbered = rows.withColumns({BATCH_NO: batch_no, "batch": batch_no})
+        numbered.write.partitionBy("batch").parquet(draft)
 
-    def current(self, with_batch_no: bool = False) -> DataFrame:
+        pending = sorted(int(path.rpartition("=")[2]) for path in files.glob(f"{draft}/batch=*"))
+        if not pending:
+            return
+        if (done := self.batches.committed()) and pending[0] <= done[-1]:
+            raise InputError(f"{numbered_by} {pending[0]} came after {done[-1]} was merged")
+        for number in pending:
+            with self.batches.writing(number) as folder:
+                files.move(f"{draft}/batch={number}", f"{folder}/rows")
+        self._snapshot_if_due()
+
+    def current(self) -> DataFrame:
         """Each key's row from the last batch that holds the key."""
+        return self._merged().drop(BATCH_NO)
+
+    def _merged(self) -> DataFrame:
         (source, first), later = self._layers()
         rows = source.read("rows", [first])
-        if later:
-            changed = latest_per_key(self.batches.read("rows", later), self.keys, [BATCH_NO])
-            kept = rows.join(changed, self.keys, "left_anti")
-            rows = kept.unionByName(changed).select(*rows.columns)
-        return rows if with_batch_no else rows.drop(BATCH_NO)
+        if not later:
+            return rows
+        changed = self.batches.read("rows", later, rows.schema)
+        kept = rows.join(changed, self.keys, "left_anti")
+        if len(later) > 1:
+            changed = latest_per_key(changed, self.keys, [BATCH_NO])
+        return changed.unionByName(kept)
+
+    def _snapshot_if_due(self) -> None:
+        _, later = self._layers()
+        if len(later) >= self._snapshot_every:
+            current = self._merged()
+            with self._snapshots.writing(later[-1]) as folder:
+                current.write.parquet(f"{folder}/rows")
 
     def _layers(self) -> tuple[tuple[Batches, int], list[int]]:
         """The newest snapshot, or else the first batch, and the numbers of the batches after it."""
         numbers, snapshots = self.batches.committed(), self._snapshots.committed()
         if not numbers:
-            raise FileNotFoundError(f"nothing is committed at {self.batches.folder(0)}")
+            raise FileNotFoundError(f"nothing is committed under {self._path}")
         base = (self._snapshots, snapshots[-1]) if snapshots else (self.batches, numbers[0])
         return base, [number for number in numbers if number > base[1]]

@@ -1,96 +1,47 @@
 """CSV files as tables of numbered lines (file_name, line_no, line_text), and back.
 
-Files are read as text because Spark's CSV reader drops blank lines and repairs broken ones,
-and a job has to account for both. `tabkit.functions.csv_text` then parses lines by a schema.
+Delivered files are first read as text, because Spark's CSV reader drops blank lines and repairs
+broken ones, and a job has to account for both. Only lines known to be well-formed are parsed.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.operators.lookup import lookup
-from tabkit.runtime import pin, task_count
+from tabkit.runtime import pin
 from tabkit.sources.files import Files
 
 HEADER_LINE_NO = 1
-_LINE_END = "\r\n"
-# The bounds on the lines in one part of a landed file.
-_SMALLEST_PART, _LARGEST_PART = 2_000, 1_000_000
 
+# The low 33 bits of `monotonically_increasing_id` count the rows of a task.
+_IDS_PER_TASK = 2**33
 
-def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The names of the files in a folder. Their content is not read."""
-    return spark.read.format("binaryFile").load(folder).select(_file_name().alias("file_name"))
-
-
-def read_csv_lines(
-    spark: SparkSession, folder: str, file_names: Sequence[str] | None = None
-) -> DataFrame:
-    """Every line of the files in a folder, or of the named ones. Line 1 is a file's header."""
-    text = spark.read.text(folder)
-    if file_names is not None:
-        text = text.where(_file_name().isin(*file_names))
-    return _numbered(text.withColumn("file_name", _file_name()))
 
-
-def land_csv_files(
-    lines: DataFrame, folder: str, columns: Sequence[str], lines_per_part: int | None = None
-) -> DataFrame:
-    """Write lines as CSV files under `folder` and return them as read back from there.
-
-    A long file is written in parts, each with the header, so that no task writes it alone. By
-    default a part holds about a quarter of one task's share of the lines.
-    """
-    spark, body = lines.sparkSession, lines.where(F.col("line_no") != HEADER_LINE_NO)
-    if not (n_lines := body.count()):
-        return lines.where("false")
-    quarter_share = n_lines // (4 * task_count(spark))
-    lines_per_part = lines_per_part or min(max(quarter_share, _SMALLEST_PART), _LARGEST_PART)
-    body = body.select(
-        F.url_encode("file_name").alias("file"),
-        F.expr(f"(line_no - 2) div {lines_per_part}").alias("part"),
-        "line_no",
-        "line_text",
-    )
-    headers = body.select("file", "part", F.lit(",".join(columns)).alias("line_text")).distinct()
-    ordered = (
-        body.unionByName(headers, allowMissingColumns=True)
-        .repartition("file", "part")
-        .sortWithinPartitions("file", "part", F.asc_nulls_first("line_no"))
-    )
-    with Files(spark).replacing(folder) as path:
-        ordered.drop("line_no").write.partitionBy("file", "part").text(path, lineSep=_LINE_END)
-
-    text = spark.read.schema("value string, file string, part long").text(folder, lineSep=_LINE_END)
-    is_header = F.col("line_no") == HEADER_LINE_NO
-    return (
-        _numbered(text)
-        .where(~is_header | (F.col("part") == 0))
-        .select(
-            F.coalesce(F.url_decode("file"), F.lit("")).alias("file_name"),
-            (F.col("part") * lines_per_part + F.col("line_no")).alias("line_no"),
-            "line_text",
-        )
-    )
+def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file_name` and `path` of the files in a folder. Their content is not read."""
+    listing = spark.read.format("binaryFile").load(folder)
+    return listing.select(_file_name().alias("file_name"), "path")
 
 
-def _file_name() -> Column:
-    """Spark gives the name in URI form, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def literal_path(path: str) -> str:
+    """A path that Spark's readers take as it stands, although it may look like a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _numbered(text: DataFrame) -> DataFrame:
-    """Number the lines of each file, also when several tasks read it, without sorting the text.
+def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Every line of the given files or folders, numbered from 1 in each file.
 
-    Lines get consecutive ids within a split, so one offset per split turns ids into line numbers.
+    A large file is read by several tasks. Lines get consecutive ids within each split, so one
+    offset per split turns ids into line numbers, and the text is never sorted.
     """
-    carried = [name for name in text.columns if name != "value"]
     scanned = pin(
-        text.select(
-            *carried,
+        spark.read.text(paths).select(
+            _file_name().alias("file_name"),
             F.col("value").alias("line_text"),
-            F.md5("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_split"),
             F.monotonically_increasing_id().alias("_id"),
         )
@@ -100,6 +51,34 @@ def _numbered(text: DataFrame) -> DataFrame:
     )
     last_line = F.sum("_lines").over(Window.partitionBy("_file").orderBy("_split"))
     offsets = splits.withColumn("_offset", last_line - F.col("_last_id"))
-    return lookup(scanned, offsets, ["_file", "_split"], weight="_lines").select(
-        *carried, (F.col("_id") + F.col("_offset")).alias("line_no"), "line_text"
+    return lookup(scanned, offsets, ["_file", "_split"], weight="_lines").selectExpr(
+        "file_name", "_id + _offset AS line_no", "line_text"
+    )
+
+
+def land_csv_files(lines: DataFrame, folder: str, columns: Sequence[str]) -> None:
+    """Write well-formed lines as CSV files with a header, which any CSV reader takes as they are.
+
+    Every line is led by the delivered file and line it came from. So each task writes the lines
+    it holds into one file: nothing is shuffled, however much the deliveries differ in size.
+    """
+    header = ",".join(["file_name", "line_no", *columns])
+    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    line = F.concat_ws(",", F.url_encode("file_name"), "line_no", "line_text")
+    text = lines.select(F.concat_ws("\n", F.when(opens_file, header), line))
+    with Files(lines.sparkSession).replacing(folder) as path:
+        text.write.option("maxRecordsPerFile", 0).text(path)
+
+
+def read_landed_files(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """What `land_csv_files` wrote: file_name, line_no, and `columns` as texts, null if empty."""
+    schema = ", ".join(["file_name string", "line_no bigint", *(f"`{c}` string" for c in columns)])
+    fields = spark.read.csv(
+        folder, schema, header=True, enforceSchema=False, escape='"', lineSep="\n", mode="FAILFAST"
     )
+    return fields.withColumn("file_name", F.coalesce(F.url_decode("file_name"), F.lit("")))
+
+
+def _file_name() -> Column:
+    """Spark gives the name in URI form, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

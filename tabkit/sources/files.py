@@ -29,6 +29,11 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes())
 
+    def touch(self, path: str) -> None:
+        """Create an empty file."""
+        system, location = self._resolve(path)
+        system.create(location).close()
+
     def write(self, path: str, content: bytes | Iterable[bytes]) -> None:
         """Write a file in one step: readers see the old content or the new, never a part."""
         system, location = self._resolve(path)
@@ -55,10 +60,11 @@ class Files:
         version = f"{name}-{uuid.uuid4().hex}"
         draft = f"{parent}/_drafts/{version}"
         yield draft
-        self._move(path, f"{parent}/_replaced/{version}")
-        self._move(draft, path)
+        self.move(path, f"{parent}/_replaced/{version}")
+        self.move(draft, path)
 
-    def _move(self, source: str, target: str) -> None:
+    def move(self, source: str, target: str) -> None:
+        """Move a file or folder to a path that is still free."""
         system, location = self._resolve(target)
         system.mkdirs(location.getParent())
         if not system.rename(self._hadoop.Path(source), location):

@@ -13,20 +13,28 @@ from tabkit.streaming.sinks import StreamJob
 
 
 def stream_image_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    net_name: str = "mlp_wide",
+    every: str | None = None,
 ) -> DataFrame:
-    """Classify arriving images with the saved wide network, and quarantine the broken ones."""
+    """Classify arriving images with a saved network, and quarantine the broken ones.
+
+    Appends one row per image to the table `predictions`, where `confidence` is the softmax chance
+    of the predicted class. A broken image has no prediction, and is also appended to `quarantine`
+    with its pixels and its fault.
+    """
     images = stream_table(spark, data_dir, "garment_images")
-    checked = images.withColumn("fault", pixel_fault(F.col("pixels")))
-    is_valid = F.col("fault").isNull()
-    sound_pixels = checked.withColumn("pixels", F.when(is_valid, F.col("pixels")))
-    scored = classified(sound_pixels, *saved_net(spark, data_dir, "mlp_wide")).select(
+    scored = classified(images, *saved_net(spark, data_dir, net_name)).select(
         "image_id",
-        is_valid.alias("is_valid"),
+        F.col("logits").isNotNull().alias("is_valid"),
         "predicted_class",
         F.try_element_at(class_names(spark, data_dir), "predicted_class").alias("predicted_name"),
         confidence(F.col("logits")).alias("confidence"),
     )
+    broken = images.withColumn("fault", pixel_fault(F.col("pixels"))).where("fault IS NOT NULL")
     job = StreamJob(Output.of_job(spark, "stream_image_scoring", output_dir), every)
-    predictions, _ = job.append(predictions=scored, quarantine=checked.where(~is_valid))
+    predictions, _ = job.append(predictions=scored, quarantine=broken)
     return predictions

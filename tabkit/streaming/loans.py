@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions.cells import TEXT_NULLS
-from tabkit.plans.loans.approval_model import ApprovalModel
-from tabkit.plans.loans.classifiers import train_approval_model
+from tabkit.plans.loans.approval_model import SCORE_COLUMNS, ApprovalModel
 from tabkit.plans.loans.columns import COLUMNS, read_applications, typed
 from tabkit.plans.loans.deliveries import accepted_fields, rejected_lines, well_formed_fields
 from tabkit.sources.output import Output
@@ -16,7 +15,11 @@ from tabkit.streaming.sinks import StreamJob
 def stream_loan_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep the counts of empty and text-null fields current, per file and column."""
+    """Keep the counts of empty and text-null fields current, per file and column.
+
+    Only well-formed lines count. A jump in `missing_share` shows that a sender has changed its
+    export. Maintains the table `profile`.
+    """
     fields = well_formed_fields(stream_table(spark, data_dir, "loan_csv_lines"))
     columns = (
         F.struct(
@@ -55,12 +58,12 @@ def stream_loan_scoring(
         model_dir = output.path("model")
         if not ApprovalModel.is_saved(spark, model_dir):
             applications = read_applications(spark, data_dir)
-            train_approval_model("logistic_regression", applications).save(model_dir)
+            ApprovalModel.train("logistic_regression", applications).save(model_dir)
 
     lines = stream_table(spark, data_dir, "loan_csv_lines")
     scored = ApprovalModel.load(spark, model_dir).score(typed(accepted_fields(lines)))
-    columns = "file_name", "line_no", "loan_id", "scored", "approval_prob", "predicted_status"
     scores, _ = StreamJob(output, every).append(
-        scores=scored.select(*columns), quarantine=rejected_lines(lines)
+        scores=scored.select("file_name", "line_no", "loan_id", *SCORE_COLUMNS),
+        quarantine=rejected_lines(lines),
     )
     return scores

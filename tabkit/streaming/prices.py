@@ -1,6 +1,5 @@
 """Keeping forecasters' inputs and errors current as bars and forecasts arrive."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from tabkit.plans.prices.series import LOOKBACK, YEARS
 from tabkit.sources.output import Output
 from tabkit.sources.tables import stream_table
 from tabkit.streaming.sinks import StreamJob
-from tabkit.streaming.state import track_latest
+from tabkit.streaming.state import distinct_stream, latest_window
 
 
 def stream_price_latest_window(
@@ -24,28 +23,24 @@ def stream_price_latest_window(
 ) -> DataFrame:
     """Keep each ticker's latest closes current as new, late and restated bars arrive.
 
-    A day that has left a window can never come back, so a ticker's state is just its window.
+    `history` is what a forecaster needs for the next day, oldest first and unscaled; `is_ready`
+    says whether it is complete. An older version that arrives after a newer one changes nothing.
+    Maintains the table `windows`.
     """
-
-    def window(days: np.ndarray, closes: np.ndarray) -> tuple:
-        return days[0], days[-1], closes.tolist()
-
     bars = stream_table(spark, data_dir, "price_bars")
-    windows = track_latest(
+    windows = latest_window(
         bars.where(is_finite("close_price") & (F.col("trade_date") >= YEARS.start("train"))),
         key="ticker",
         slot=F.unix_date("trade_date"),
-        version="fetched_at",
+        version=F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01', fetched_at)"),
         value=F.col("close_price"),
-        summarize=window,
-        summary_schema="first_day int, last_day int, history array<double>",
-        last_slots=lookback,
+        size=lookback,
     ).selectExpr(
         "ticker",
-        "date_from_unix_date(first_day) AS history_from",
-        "date_from_unix_date(last_day) AS last_date",
-        "history",
-        f"size(history) = {lookback} AS is_ready",
+        "date_from_unix_date(array_min(slots)) AS history_from",
+        "date_from_unix_date(array_max(slots)) AS last_date",
+        "values AS history",
+        f"size(values) = {lookback} AS is_ready",
     )
     job = StreamJob(Output.of_job(spark, "stream_price_latest_window", output_dir), every)
     return job.keep_current("windows", windows, ["ticker"])
@@ -56,13 +51,14 @@ def stream_forecast_error(
 ) -> DataFrame:
     """Keep each model's monthly error in dollars current as its forecasts arrive.
 
-    The closes are prepared once per start, not for every micro-batch.
+    Forecasts are matched as in `forecast_vs_actual`, with the closes that are known when the job
+    starts; these are prepared once, not for every micro-batch. Maintains the table `errors`.
     """
     output = Output.of_job(spark, "stream_forecast_error", output_dir)
     actuals = output.write_table("actual_closes", actual_closes(spark, data_dir))
     forecasts = stream_table(spark, data_dir, "price_forecasts").where(is_finite("scaled_forecast"))
     errors = (
-        beside_actuals(forecasts.dropDuplicates(FORECAST_KEYS), actuals)
+        beside_actuals(distinct_stream(forecasts, FORECAST_KEYS), actuals)
         .groupBy("model_name", F.trunc("trade_date", "month").alias("month_start"))
         .agg(F.count("*").alias("n_forecasts"), rmse(F.col("forecast_error")).alias("rmse"))
     )

@@ -1,28 +1,31 @@
 """Following training runs while they log."""
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit.functions.cells import finite_or_null
 from tabkit.functions.stats import percent_of, weighted_mean
-from tabkit.operators.stopping import PATIENCE
-from tabkit.plans.runs.batch_log import distinct_batches
+from tabkit.operators.stopping import PATIENCE, best_so_far, early_stop
+from tabkit.plans.runs.batch_log import BATCH_KEYS
+from tabkit.plans.runs.epoch_log import EPOCH_KEYS, latest_epochs
 from tabkit.sources.output import Output
 from tabkit.sources.tables import stream_table
 from tabkit.streaming.sinks import StreamJob
-from tabkit.streaming.state import track_latest
+from tabkit.streaming.state import distinct_stream
 
 
 def stream_epoch_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
-    """Keep each epoch's losses and validation accuracy current as batch records arrive."""
-    loss, size, is_val = F.col("loss"), F.col("batch_rows"), F.col("phase") == "val"
+    """Keep each epoch's losses and validation accuracy current as batch records arrive.
+
+    The training loss is the plain mean over the batches, the validation loss and accuracy are per
+    sample. Losses that are not finite are left out. Maintains the table `metrics`.
+    """
+    loss, size, is_val = finite_or_null("loss"), F.col("batch_rows"), F.col("phase") == "val"
     metrics = (
-        distinct_batches(stream_table(spark, data_dir, "batch_log"))
-        .groupBy("run_id", "epoch")
+        distinct_stream(stream_table(spark, data_dir, "batch_log"), BATCH_KEYS)
+        .groupBy(*EPOCH_KEYS)
         .agg(
             F.count("*").alias("n_batches"),
             F.avg(F.when(F.col("phase") == "train", loss)).alias("train_loss"),
@@ -31,7 +34,7 @@ def stream_epoch_metrics(
         )
     )
     job = StreamJob(Output.of_job(spark, "stream_epoch_metrics", output_dir), every)
-    return job.keep_current("metrics", metrics, ["run_id", "epoch"])
+    return job.keep_current("metrics", metrics, EPOCH_KEYS)
 
 
 def stream_early_stop(
@@ -44,29 +47,15 @@ def stream_early_stop(
 ) -> DataFrame:
     """Keep a verdict per run on whether it should stop for want of a better validation loss.
 
-    A late or re-logged epoch can move or withdraw a stop, so a run's state is one loss per epoch.
+    The rule is that of `run_early_stop`. A late or re-logged epoch can move or withdraw a stop, so
+    it is replayed for every run that logs something. Maintains the table `verdicts`.
     """
 
-    def verdict(epochs: np.ndarray, losses: np.ndarray) -> tuple:
-        epochs, losses = epochs[~np.isnan(losses)].tolist(), losses[~np.isnan(losses)].tolist()
-        lowest, best_epoch, waited = math.inf, None, 0
-        for epoch, loss in zip(epochs, losses):
-            waited += 1
-            if loss < lowest:
-                lowest, best_epoch, waited = loss, epoch, 0
-            if waited >= patience:
-                return epochs[-1], epoch, best_epoch
-        return max(epochs, default=None), None, best_epoch
+    def verdicts_on(epochs: DataFrame) -> DataFrame:
+        stops = early_stop(best_so_far(epochs), patience)
+        return stops.select("run_id", "last_epoch", "stop_epoch", "best_epoch")
 
-    verdicts = track_latest(
-        stream_table(spark, data_dir, "epoch_log"),
-        key="run_id",
-        slot=F.col("epoch"),
-        version="logged_at",
-        # In the state NaN means "no loss". A logged NaN acts like infinity: it never improves.
-        value=F.nanvl(F.col("val_loss"), F.lit(math.inf)),
-        summarize=verdict,
-        summary_schema="last_epoch int, stop_epoch int, best_epoch int",
-    )
+    epochs = latest_epochs(stream_table(spark, data_dir, "epoch_log"), "val_loss")
     job = StreamJob(Output.of_job(spark, "stream_early_stop", output_dir), every)
-    return job.keep_current("verdicts", verdicts, ["run_id"]).where("last_epoch IS NOT NULL")
+    verdicts = job.keep_summarized("verdicts", epochs, EPOCH_KEYS, verdicts_on)
+    return verdicts.where("last_epoch IS NOT NULL")

@@ -1,18 +1,22 @@
 """Running streams into tables, exactly once and restartable from their checkpoints."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tabkit.sources.batches import KeyedTable
 from tabkit.sources.output import Output
 
-# No row is ever too late, so state is never dropped. RocksDB keeps it on disk, off the heap.
-# These apply unless the session has its own values.
+# No row is ever too late, so state is never dropped. RocksDB keeps it on disk, off the heap, and
+# is spared the read that counting its rows adds to every write. These apply unless the session has
+# its own values.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -20,25 +24,49 @@ class StreamJob:
     """The streams of one job and the folder that holds their tables and checkpoints.
 
     Without `every`, they work off the input that exists and end. With an interval such as
-    '1 minute', they keep looking for more until they are stopped.
+    '1 minute', they keep looking for more until they are stopped. A micro-batch that is replayed
+    after a stop replaces its own earlier attempt.
     """
 
     def __init__(self, output: Output, every: str | None = None):
+        self._spark = output.spark
         self._output = output
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
-    def keep_current(self, name: str, updates: DataFrame, keys: list[str]) -> DataFrame:
-        """Upsert each micro-batch's changed rows into a KeyedTable, and return its current rows.
+    def keep_current(self, name: str, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Upsert each micro-batch's changed rows into a KeyedTable, and return its current rows."""
+        table = KeyedTable(self._spark, self._output.path(name), keys)
+        self._for_each_batch(name, updates, lambda rows, number: table.upsert(number, rows))
+        return table.current() if table.batches.committed() else self._no_rows(updates)
+
+    def keep_summarized(
+        self,
+        name: str,
+        updates: DataFrame,
+        keys: Sequence[str],
+        summarize: Callable[[DataFrame], DataFrame],
+    ) -> DataFrame:
+        """Keep one row per value of `keys[0]`, which `summarize` makes from its current rows.
 
-        A micro-batch that is replayed after a stop replaces its own earlier attempt.
+        This is for summaries that need a group's whole history. That lies in the table
+        `<name>_history`, where it may have any length, and only the groups that a micro-batch
+        touches are summarised again.
         """
-        table = KeyedTable(self._output.spark, self._output.path(name), keys)
-        writer = updates.writeStream.outputMode("update")
-        writer = writer.foreachBatch(lambda rows, number: table.upsert(number, rows))
-        _await([self._start(name, writer)])
-        if not table.batches.committed():
-            return self._output.spark.createDataFrame([], updates.schema)
-        return table.current()
+        group = keys[0]
+        history = KeyedTable(self._spark, self._output.path(f"{name}_history"), keys)
+        summaries = KeyedTable(self._spark, self._output.path(name), [group])
+
+        def refresh(changed: DataFrame, number: int) -> None:
+            history.upsert(number, changed)
+            touched = history.batches.read("rows", [number]).select(group).distinct()
+            summary = summarize(history.current().join(touched, group, "left_semi"))
+            # A group that has lost its summary gets a row of nulls, which replaces the old one.
+            summaries.upsert(number, touched.join(summary, group, "left"))
+
+        self._for_each_batch(name, updates, refresh)
+        if not summaries.batches.committed():
+            return summarize(self._no_rows(updates))
+        return summaries.current()
 
     def append(self, **streams: DataFrame) -> list[DataFrame]:
         """Append each stream to the Parquet table of its name, and return these tables."""
@@ -49,12 +77,20 @@ class StreamJob:
                 for name, rows in streams.items()
             ]
         )
-        reader = self._output.spark.read
+        reader = self._spark.read
         return [reader.schema(rows.schema).parquet(paths[name]) for name, rows in streams.items()]
 
+    def _for_each_batch(
+        self, name: str, updates: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> None:
+        _await([self._start(name, updates.writeStream.outputMode("update").foreachBatch(handle))])
+
+    def _no_rows(self, stream: DataFrame) -> DataFrame:
+        return self._spark.createDataFrame([], stream.schema)
+
     def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", self._output.path(f"checkpoints/{name}"))
-        session = self._output.spark.conf
+        session = self._spark.conf
         unset = [key for key in _STATE_SETTINGS if session.get(key, None) is None]
         for key in unset:
             session.set(key, _STATE_SETTINGS[key])
@@ -69,8 +105,9 @@ class StreamJob:
 def _await(queries: list[StreamingQuery]) -> None:
     """Wait until all have ended. If one fails, stop the others and raise its error."""
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
+        running = queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()

@@ -1,6 +1,10 @@
-"""Per-key state that holds the latest version of each entry, however late the versions arrive."""
+"""Stateful operators that stay exact however late a row arrives.
 
-from collections.abc import Callable, Iterator
+Spark's own stateful operators shuffle every row to its key's task. These first reduce the rows
+within each input task, so a key with a third of all rows reaches its state as a few from each.
+"""
+
+from collections.abc import Iterator, Sequence
 from itertools import batched
 
 import numpy as np
@@ -11,59 +15,74 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-_ENTRY = np.dtype([("slot", "<i8"), ("version", "<i8"), ("value", "<f8")])
-_ARROW_BATCHES_COMBINED = 100
+_ENTRY = ("slot", "version", "value")
+_ARROW_BATCHES_AT_A_TIME = 50
 
 
-def track_latest(
-    stream: DataFrame,
-    key: str,
-    slot: Column,
-    version: str,
-    value: Column,
-    summarize: Callable[[np.ndarray, np.ndarray], tuple],
-    summary_schema: str,
-    last_slots: int | None = None,
-) -> DataFrame:
-    """Emit `key` with `summarize(slots, values)` whenever rows of that key arrive.
+def distinct_stream(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row once, however far apart its copies arrive. Rows equal in `keys` are copies."""
+    keys = list(keys)
+
+    def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_copy = batch.select(keys).to_pandas(date_as_object=False).duplicated()
+            yield batch.filter(~is_copy.to_numpy())
 
-    A `slot` is a whole number such as an epoch or a day. Its value is the one with the latest
-    timestamp `version`, the highest on ties; a null value is handed over as NaN. Slots come in
-    rising order, and only the `last_slots` highest are remembered if that is given.
+    return stream.mapInArrow(drop_near_copies, stream.schema).dropDuplicates(keys)
+
+
+def latest_window(
+    stream: DataFrame, key: str, slot: Column, version: Column, value: Column, size: int
+) -> DataFrame:
+    """Whenever rows of a key arrive, emit its `size` highest `slots`, rising, and their `values`.
 
-    Tasks reduce their own rows by the same rule before the shuffle, so that a key with a third of
-    all rows reaches its state as a few rows from each.
+    A slot is a whole number such as a day. Its value is the one with the highest whole number
+    `version`, and the highest value on ties. A slot that has left the window can never come back,
+    so the window is all the state that a key has.
     """
-    schema = StructType([stream.schema[key], *StructType.fromDDL(summary_schema)])
+    schema = StructType.fromDDL("slots array<bigint>, values array<double>")
+    schema = StructType([stream.schema[key], *schema])
 
-    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _ARROW_BATCHES_COMBINED):
+    def keep_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in batched(batches, _ARROW_BATCHES_AT_A_TIME):
             table = pa.Table.from_batches(chunk)
-            table = table.set_column(2, "version", table["version"].cast(pa.int64()))
-            table = table.sort_by([(name, "descending") for name in _ENTRY.names])
-            latest = table.select([key, "slot"]).to_pandas().drop_duplicates()
-            if last_slots is not None:
-                latest = latest.groupby(key).head(last_slots)
-            yield from table.take(latest.index.to_numpy()).to_batches()
-
-    def update(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState):
-        entries = np.frombuffer(state.get[0] if state.exists else b"", _ENTRY)
+            key_numbers = table[key].combine_chunks().dictionary_encode().indices.to_numpy()
+            kept = _in_windows(key_numbers, *(table[name].to_numpy() for name in _ENTRY), size)
+            yield from table.take(kept).to_batches()
+
+    def update(
+        group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
+    ) -> Iterator[pd.DataFrame]:
+        window = state.getOption or ([], [], [])
         for chunk in chunks:
-            arrived = np.rec.fromarrays([chunk[name] for name in _ENTRY.names], dtype=_ENTRY)
-            entries = np.sort(np.concatenate([entries, arrived]))
-            entries = entries[np.append(entries["slot"][1:] != entries["slot"][:-1], True)]
-            entries = entries[-(last_slots or len(entries)) :]
-        state.update((entries.tobytes(),))
-        summary = summarize(entries["slot"], entries["value"])
-        yield pd.DataFrame([(*group, *summary)], columns=schema.names)
-
-    entries = stream.select(
-        key,
-        slot.cast("bigint").alias("slot"),
-        F.col(version).alias("version"),
-        value.alias("value"),
-    )
-    combined = entries.mapInArrow(combine, entries.withColumn("version", F.col("slot")).schema)
-    return combined.groupBy(key).applyInPandasWithState(
-        update, schema, "entries binary", "update", GroupStateTimeout.NoTimeout
+            columns = [np.array([*old, *chunk[name]]) for old, name in zip(window, _ENTRY)]
+            kept = _in_windows(np.zeros_like(columns[0]), *columns, size)
+            window = tuple(column[kept].tolist() for column in columns)
+        state.update(window)
+        slots, _, values = window
+        yield pd.DataFrame({key: list(group), "slots": [slots], "values": [values]})
+
+    entries = stream.select(key, slot.cast("bigint"), version.cast("bigint"), value.cast("double"))
+    entries = entries.toDF(key, *_ENTRY).where(F.col(key).isNotNull())
+    return (
+        entries.mapInArrow(keep_candidates, entries.schema)
+        .groupBy(key)
+        .applyInPandasWithState(
+            update,
+            schema,
+            "slots array<bigint>, versions array<bigint>, values array<double>",
+            "update",
+            GroupStateTimeout.NoTimeout,
+        )
     )
+
+
+def _in_windows(
+    keys: np.ndarray, slots: np.ndarray, versions: np.ndarray, values: np.ndarray, size: int
+) -> np.ndarray:
+    """The positions of the rows that make up each key's window, by key and rising slot."""
+    order = np.lexsort((values, versions, slots, keys))
+    ends_slot = np.append((np.diff(keys[order]) != 0) | (np.diff(slots[order]) != 0), True)
+    order = order[ends_slot]
+    end_of_key = np.searchsorted(keys[order], keys[order], side="right")
+    return order[end_of_key - np.arange(len(order)) <= size]

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tabkit.operators import ranking
 from tests import made_up
 from tests.helpers import settings
 
@@ -28,8 +29,9 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_tasks(spark):
-    """Make small inputs take the ways of large ones: many partitions and shuffled joins."""
+def many_tasks(spark, monkeypatch):
+    """Make small inputs take the ways of large ones: many partitions, blocks and shuffled joins."""
+    monkeypatch.setattr(ranking, "PLAIN_WINDOW_ROWS", 0)
     with settings(
         spark,
         {

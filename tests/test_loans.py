@@ -109,7 +109,9 @@ def test_classifiers_predict_held_out_loans(spark, sample_dir, selected, tmp_pat
 
     right = [row.predicted_status == row.loan_status for row in rows if row.split_name == "test"]
     assert np.mean(right) >= 0.8
-    assert read_report(tmp_path, "test_accuracy")[0]["accuracy"] == pytest.approx(np.mean(right))
+    tested = [found[row["loan_id"]] for row in selected if sides[row["loan_id"]] == "test"]
+    accuracy = np.mean([row.predicted_status == row.loan_status for row in tested])
+    assert read_report(tmp_path, "test_accuracy")[0]["accuracy"] == pytest.approx(accuracy)
 
     train = [row for row in selected if sides[row["loan_id"]] == "train"]
     chances = np.array([found[row["loan_id"]].approval_prob for row in train])
@@ -228,18 +230,18 @@ def test_a_second_ingest_reads_only_new_files(spark, tmp_path):
     (inbox / "a.csv").write_text(f"{made_up.HEADER}\nA1{',1' * 12}\n\nNA{',1' * 12}\n")
     loans.loan_csv_folder_ingest(spark, str(inbox), out)
     (inbox / "a.csv").write_text("changed after loading\nand not read again\n")
-    (inbox / "b.csv").write_text(f'{made_up.HEADER}\nB1{",x" * 12}\nB2,"cut off\n')
+    (inbox / "b [1]%.csv").write_text(f'{made_up.HEADER}\nB1{",x" * 12}\nB2,"cut off\n')
 
     found = loans.loan_csv_folder_ingest(spark, str(inbox), out)
     assert sorted(map(tuple, found.select("file_name", "outcome", "n_bad_numbers").collect())) == [
         ("a.csv", "accepted", 0),
         ("a.csv", "malformed", 0),
         ("a.csv", "no_id", 0),
-        ("b.csv", "accepted", 5),
-        ("b.csv", "malformed", 0),
+        ("b [1]%.csv", "accepted", 5),
+        ("b [1]%.csv", "malformed", 0),
     ]
     (quarantined,) = spark.read.parquet(f"{out}/loads/batch=1/quarantine").collect()
-    assert tuple(quarantined) == ("b.csv", 3, 'B2,"cut off', "malformed")
+    assert tuple(quarantined) == ("b [1]%.csv", 3, 'B2,"cut off', "malformed")
 
 
 def test_ingesting_stored_lines_twice_doubles_nothing(spark, awkward_dir, tmp_path):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tabkit.operators import cleaning, lookup, quantiles, ranking, sampling, stopping, windows
 from tabkit.operators.encoding import CategoryIndex, category_dictionary
 from tabkit.operators.imputation import collect_fills, fill_values
+from tabkit.operators.patterns import count_patterns
 from tabkit.operators.profiling import value_distribution
 from tabkit.operators.scaling import MinMax
 from tabkit.operators.selection import chi_square_ranking, cross_with_label
@@ -113,8 +114,10 @@ def test_chi_square_and_selection_equal_those_of_spark_ml(spark):
         for label in draw.choices(range(3), k=300)
     ] + [(0, [9, 9, 9, 9])]
     frame = small_frame(spark, rows, "label double, values array<double>")
-    crossed = cross_with_label(frame, "values", "label", (0, 1, 2, 3))
-    found = chi_square_ranking(crossed, "abcd", keep=2).orderBy("feature_no").collect()
+    columns = frame.select("label", *(F.col("values")[at].alias(n) for at, n in enumerate("abcd")))
+    patterns = count_patterns(columns, columns.columns)
+    ranked = chi_square_ranking(cross_with_label(patterns, "abcd", "label", (0, 1, 2, 3)), "abcd")
+    found = sorted(ranked)
 
     vectors = frame.withColumn("features", array_to_vector("values"))
     expected = ChiSquareTest.test(vectors, "features", "label").first()
@@ -123,7 +126,7 @@ def test_chi_square_and_selection_equal_those_of_spark_ml(spark):
     assert [row.p_value for row in found] == pytest.approx(list(expected.pValues))
     selector = UnivariateFeatureSelector().setFeatureType("categorical").setLabelType("categorical")
     chosen = selector.setSelectionThreshold(2).fit(vectors).selectedFeatures
-    assert [row.feature_no for row in found if row.selected] == sorted(chosen)
+    assert sorted(test.feature_no for test in ranked[:2]) == sorted(chosen)
 
 
 def test_a_key_keeps_its_side_whatever_else_there_is(spark):
@@ -180,7 +183,7 @@ def test_scaling_is_not_clipped_and_can_be_undone(spark):
     scaling = MinMax("low", "high", "width")
     frame = small_frame(spark, rows, "k int, v double, learn boolean")
     scaled = scaling.scale(F.col("v"))
-    found = scaling.fit_along(frame, "k", "v", F.col("learn"))
+    found = scaling.fit_along(frame, "k", "v", "v", F.col("learn"))
     found = found.select("k", scaled, scaling.unscale(scaled))
     assert sorted(as_tuples(found)) == [(1, 0, 2), (1, 1, 6), (1, 1.5, 8), (2, 0, 5)]
 
@@ -199,9 +202,9 @@ def test_early_stopping_equals_a_plain_loop(spark, block_epochs):
                 best, waited = (epoch, loss), 0
             progress.append((run, epoch, position, *best, waited))
             if waited == 5 and not stop:
-                stop = (run, epoch, *best, len(counted) - position)
+                stop = (run, counted[-1][0], epoch, *best, len(counted) - position)
         if counted:
-            stops.append(stop or (run, None, *best, 0))
+            stops.append(stop or (run, counted[-1][0], None, *best, 0))
 
     frame = small_frame(spark, log, "run_id int, epoch int, val_loss double")
     found = stopping.best_so_far(frame, block_epochs)

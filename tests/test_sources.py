@@ -72,12 +72,16 @@ def test_an_unfinished_batch_does_not_count_and_can_be_redone(spark, tmp_path):
     assert batches.read("rows").count() == 2
 
 
-def test_every_name_is_loaded_once(spark, tmp_path):
+def test_every_unit_is_loaded_once(spark, tmp_path):
     calls = []
-    for names in ("abcab", "abcde", "abcde"):
-        frame = small_frame(spark, names, "n string")
-        load_once(Batches(spark, str(tmp_path)), frame, lambda new, _: calls.append(new), 2)
-    assert calls == [["a", "b"], ["c"], ["d", "e"]]
+
+    def load(rows, folder):
+        calls.append("".join(sorted(row.unit for row in rows.collect())))
+
+    for units in ("abcab", "abcdee", "edcba"):
+        rows = small_frame(spark, units, "unit string")
+        load_once(Batches(spark, str(tmp_path)), rows, "unit", load)
+    assert calls == ["aabbc", "dee"]
 
 
 def test_a_keyed_table_gives_each_key_its_last_row_across_snapshots(spark, tmp_path):
@@ -90,6 +94,14 @@ def test_a_keyed_table_gives_each_key_its_last_row_across_snapshots(spark, tmp_p
     assert {path.name for path in tmp_path.glob("snapshot=*")} == {"snapshot=2", "snapshot=10"}
 
 
+def test_a_backlog_is_committed_batch_by_batch(spark, tmp_path):
+    table, schema = KeyedTable(spark, str(tmp_path), ["k"], snapshot_every=2), "k int, day int"
+    table.upsert_backlog(small_frame(spark, [], schema), "day")
+    table.upsert_backlog(small_frame(spark, [(1, 10), (2, 9), (1, 9), (3, 100)], schema), "day")
+    assert table.batches.committed() == [9, 10, 100]
+    assert sorted(as_tuples(table.current())) == [(1, 10), (2, 9), (3, 100)]
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     texts = {"a b+%.csv": ["h", *(f"{n}" * (n % 3) for n in range(900))], "b.csv": ["h", "", "h"]}
     for (name, lines), end in zip(texts.items(), ("\n", "\r\n")):
@@ -103,15 +115,23 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     ]
 
 
-def test_landed_lines_come_back_unchanged_and_every_part_has_the_header(spark, tmp_path):
-    bodies = {"é/1%.csv": ["1,2", "", "a,b", " x\r,y ", "3,4", "3,4", ""], "007": ["5,6"]}
+def test_landed_lines_come_back_as_their_fields_and_every_file_has_the_header(spark, tmp_path):
+    fields = {
+        "1,2": ("1", "2"),
+        ',""': (None, None),
+        "a,b": ("a", "b"),
+        " x\r,y ": (" x\r", "y "),
+        '"3,""4""",\\': ('3,"4"', "\\"),
+        "#,é\r": ("#", "é\r"),
+    }
     rows = [
         (name, number, line)
-        for name, body in bodies.items()
-        for number, line in enumerate(["a,b", *body], start=1)
+        for name in ('é/1%,".csv', "007", "")
+        for number, line in enumerate([*fields, "1,2"], start=2)
     ]
-    lines, folder = small_frame(spark, rows, LINES), str(tmp_path / "landed")
-    landed = csv_files.land_csv_files(lines, folder, "ab", lines_per_part=3)
-    assert sorted(as_tuples(landed)) == sorted(rows)
-    parts = [path.read_text().splitlines()[0] for path in tmp_path.glob("landed/*/*/part-*")]
-    assert parts == ["a,b"] * 4
+    folder = str(tmp_path / "landed")
+    csv_files.land_csv_files(small_frame(spark, rows, LINES).repartition(4), folder, "ab")
+    landed = csv_files.read_landed_files(spark, folder, "ab")
+    assert sorted(as_tuples(landed)) == sorted((*row[:2], *fields[row[2]]) for row in rows)
+    headers = [path.read_text().splitlines()[0] for path in tmp_path.glob("landed/part-*")]
+    assert headers == ["file_name,line_no,a,b"] * 4
