@@ -55,7 +55,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=summary,
+            description=description,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.add_argument("--input", required=True, help="folder of the input")
         command.add_argument(
             "--output", required=True, dest="output_dir", help="folder for all that is written"
@@ -76,12 +81,14 @@ def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default
     many = get_origin(kind) is Sequence
     if many:
         (kind,) = get_args(kind)
+    required = default is inspect.Parameter.empty
     command.add_argument(
         f"--{name.replace('_', '-')}",
         type=date.fromisoformat if kind is date else kind,
         nargs="+" if many else None,
         default=default,
-        help="default: %(default)s",
+        required=required,
+        help=None if required else "default: %(default)s",
     )
 
 

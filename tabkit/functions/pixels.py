@@ -34,8 +34,9 @@ def scale_pixel(pixel: Column | np.ndarray) -> Column | np.ndarray:
 
 
 def normalized(pixels: Column) -> Column:
-    """The image as one array, row after row, scaled to -1..1."""
-    return F.transform(F.flatten(pixels), scale_pixel)
+    """A sound image as one array, row after row, scaled to -1..1 by a table of all bytes."""
+    scaled = F.lit(scale_pixel(np.arange(MAX_PIXEL + 1)))
+    return F.transform(F.flatten(pixels), lambda pixel: F.get(scaled, pixel))
 
 
 def mirrored(pixels: Column) -> Column:

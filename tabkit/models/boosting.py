@@ -1,4 +1,8 @@
-"""One boosted-tree forecaster for all series together, trained by Spark ML."""
+"""One boosted-tree forecaster for all series together, trained by Spark ML.
+
+Trees cannot leave the range they were trained on, but prices do. So boosting starts from the last
+value of a history and learns the change from it, which stays in range.
+"""
 
 from dataclasses import dataclass
 
@@ -12,12 +16,20 @@ from tabkit.functions.draws import DEFAULT_SEED
 MAX_TREES = 200
 
 
-@dataclass(frozen=True)
-class BoostedForecaster:
-    """Boosting that starts from the last value of `history` and learns the change from it.
+def with_tree_inputs(samples: DataFrame, lookback: int) -> DataFrame:
+    """Replace `history` by its `last_value` and `inputs`: that value and the others' distance.
 
-    Trees cannot leave the range they were trained on, but prices do. Changes stay in range.
+    Fitting reads them several times, so the result should be pinned.
     """
+    distances = (f"history[{at}] - last_value" for at in range(lookback - 1))
+    inputs = array_to_vector(F.expr(f"array({', '.join([*distances, 'last_value'])})"))
+    with_last = samples.withColumn("last_value", F.element_at("history", -1))
+    return with_last.withColumn("inputs", inputs).drop("history")
+
+
+@dataclass(frozen=True)
+class BoostedForecaster:
+    """Works on samples `with_tree_inputs`. Without a model it repeats the last value."""
 
     model: GBTRegressionModel | None
 
@@ -29,13 +41,13 @@ class BoostedForecaster:
         sizes = dict(samples.groupBy("segment").count().collect())
         if "train" not in sizes:
             return cls(None)
-        estimator = GBTRegressor(featuresCol="_vector", labelCol="_change", seed=seed, maxIter=1)
+        estimator = GBTRegressor(featuresCol="inputs", labelCol="change", seed=seed, maxIter=1)
         if "val" in sizes:
             estimator.setParams(
-                maxIter=max_trees, validationIndicatorCol="_validates", validationTol=1e-12
+                maxIter=max_trees, validationIndicatorCol="validates", validationTol=1e-12
             )
-        training = _with_vector(samples.where("segment IN ('train', 'val')")).selectExpr(
-            "_vector", "target - _last AS _change", "segment = 'val' AS _validates"
+        training = samples.where("segment IN ('train', 'val')").selectExpr(
+            "inputs", "target - last_value AS change", "segment = 'val' AS validates"
         )
         return cls(estimator.fit(training))
 
@@ -45,17 +57,7 @@ class BoostedForecaster:
 
     def transform(self, samples: DataFrame) -> DataFrame:
         """Add `forecast`."""
-        rows = _with_vector(samples)
         if self.model is None:
-            return rows.selectExpr(*samples.columns, "_last AS forecast")
-        return self.model.transform(rows).selectExpr(
-            *samples.columns, "_last + prediction AS forecast"
-        )
-
-
-def _with_vector(samples: DataFrame) -> DataFrame:
-    """The features: every value's distance from the last one, and that one itself."""
-    distances = F.expr("transform(slice(history, 1, size(history) - 1), value -> value - _last)")
-    return samples.withColumn("_last", F.element_at("history", -1)).withColumn(
-        "_vector", array_to_vector(F.array_append(distances, F.col("_last")))
-    )
+            return samples.withColumn("forecast", F.col("last_value"))
+        scored = self.model.transform(samples)
+        return scored.selectExpr(*samples.columns, "last_value + prediction AS forecast")

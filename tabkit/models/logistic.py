@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabkit.errors import CheckFailed
 from tabkit.models.arrays import to_matrix
-from tabkit.models.summing import Arrays, sum_over
+from tabkit.models.summing import Sums, sum_over
 
 _MAX_PASSES = 200
 
@@ -35,27 +35,27 @@ def optimal_weights(
     weights, step, lowest = np.zeros_like(decay), np.zeros_like(decay), np.inf
     for _ in range(_MAX_PASSES):
         tried = weights - step
-        sums = sum_over(vectors, _loss_slope_curvature, [tried])
-        loss, slope, curvature = (total / sum(class_sizes) for total in sums)
-        loss, slope = loss + decay @ tried**2 / 2, slope + decay * tried
+        sums = sum_over(vectors, _loss_slope_curvature, tried)
+        means = {name: total / sum(class_sizes) for name, total in sums.items()}
+        loss, slope = means["loss"] + decay @ tried**2 / 2, means["slope"] + decay * tried
+        # A step that overshoots is halved and tried again.
         if loss > lowest * (1 + 1e-12):
             step /= 2
             continue
         weights, lowest = tried, loss
-        step = np.linalg.solve(curvature + np.diag(decay), slope)
+        step = np.linalg.solve(means["curvature"] + np.diag(decay), slope)
         if slope @ step < 1e-16:
             return (weights - step).tolist()
     raise CheckFailed(f"the regression did not converge in {_MAX_PASSES} passes")
 
 
-def _loss_slope_curvature(batch: pa.RecordBatch, shared: Arrays) -> Iterator[Arrays]:
-    (weights,) = shared
+def _loss_slope_curvature(batch: pa.RecordBatch, weights: np.ndarray) -> Iterator[Sums]:
     x = np.column_stack([to_matrix(batch["features"], len(weights) - 1), np.ones(batch.num_rows)])
     count, sign = np.asarray(batch["n_rows"]), np.where(batch["positive"], 1, -1)
     margin = sign * (x @ weights)
     loss, chance_wrong = np.logaddexp(0, -margin), np.exp(-np.logaddexp(0, margin))
-    yield [
-        count @ loss,
-        x.T @ (-sign * count * chance_wrong),
-        (x.T * (count * chance_wrong * np.exp(-loss))) @ x,
-    ]
+    yield {
+        "loss": count @ loss,
+        "slope": x.T @ (-sign * count * chance_wrong),
+        "curvature": (x.T * (count * chance_wrong * np.exp(-loss))) @ x,
+    }

@@ -21,6 +21,12 @@ def random_split(
     return rows.withColumn("split_name", F.when(is_train, "train").otherwise("test"))
 
 
+def random_folds(rows: DataFrame, key: str, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Add `fold`, from 1 to `n_folds`, which cuts the keys into parts of about equal size."""
+    fold = F.pmod(random_bits("fold", seed, key), n_folds) + 1
+    return rows.withColumn("fold", fold.cast("int"))
+
+
 def exact_split(
     rows: DataFrame, key: str, train_size: Callable[[int], int], seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabkit.errors import InputError
 from tabkit.operators.ranking import number_all_rows
 
 
@@ -25,7 +26,7 @@ def sliding_samples(
     `from_oldest` maps new column names to the columns they take from the oldest row of a history.
     """
     if lookback < 1:
-        raise ValueError(f"lookback must be at least 1, got {lookback}")
+        raise InputError(f"lookback must be at least 1, got {lookback}")
     along = Window.partitionBy(*keys).orderBy(*order)
     samples = series.withColumns(
         {
@@ -62,24 +63,22 @@ def long_sliding_samples(
 
 def samples_after_context(
     series: DataFrame,
-    context: DataFrame,
+    is_context: str,
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
     lookback: int,
 ) -> DataFrame:
-    """`sliding_samples` of `series` with the rows of `context` put in front of each key's rows.
+    """`sliding_samples` in which the rows marked `is_context` come first and serve as history only.
 
     `n_context` counts the values of a history that come from the context.
     """
-    joined = context.withColumn("_own", F.lit(0)).unionByName(series.withColumn("_own", F.lit(1)))
-    so_far = Window.partitionBy(*keys).orderBy("_own", *order)
+    own, order = (~F.col(is_context)).cast("int"), ["_own", *order]
+    so_far = Window.partitionBy(*keys).orderBy(*order)
     own_rows = F.sum("_own").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     n_context = F.greatest(lookback + 1 - own_rows, F.lit(0)).cast("int")
-    samples = sliding_samples(
-        joined.withColumn("n_context", n_context), keys, ["_own", *order], value, lookback
-    )
-    return samples.where("_own = 1").drop("_own")
+    marked = series.withColumn("_own", own).withColumn("n_context", n_context)
+    return sliding_samples(marked, keys, order, value, lookback).where("_own = 1").drop("_own")
 
 
 def tail_rows(

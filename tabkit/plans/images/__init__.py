@@ -1,6 +1,6 @@
 """Garment images: from raw pixels to trained and tested classifiers."""
 
-from tabkit.plans.images.loading import image_class_counts, image_set_load
+from tabkit.plans.images.loading import image_class_counts, image_idx_folder_import, image_set_load
 from tabkit.plans.images.preparation import (
     image_epoch_batches,
     image_exact_split,
@@ -15,6 +15,7 @@ from tabkit.plans.images.saved_nets import (
     image_checkpoint_eval,
     image_deep_score,
     image_loss_gradient,
+    image_trained_score,
 )
 from tabkit.plans.images.training import (
     image_batchnorm_job,
@@ -36,12 +37,14 @@ __all__ = [
     "image_epoch_batches",
     "image_exact_split",
     "image_fraction_split",
+    "image_idx_folder_import",
     "image_loss_gradient",
     "image_normalize",
     "image_ordered_batches",
     "image_random_flip",
     "image_set_load",
     "image_settings_sweep",
+    "image_trained_score",
     "image_training_continue",
     "image_training_resume",
     "image_wide_job",

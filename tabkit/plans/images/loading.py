@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions.pixels import pixel_fault
+from tabkit.operators.ranking import number_all_rows
 from tabkit.runtime import collect_at_most
 from tabkit.sources.batches import Batches, load_once
+from tabkit.sources.idx_files import read_idx_images
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
@@ -36,6 +38,22 @@ def class_names(spark: SparkSession, data_dir: str) -> Column:
     return F.map_from_arrays(numbers.cast("array<bigint>"), names.cast("array<string>"))
 
 
+def image_idx_folder_import(
+    spark: SparkSession, idx_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn a folder of IDX files into the table garment_images, which the other image jobs read.
+
+    A file's set is the start of its name up to the first hyphen, where 't10k' stands for 'test'.
+    Images are numbered from 1 by file name and position.
+    """
+    numbered = number_all_rows(read_idx_images(spark, idx_dir), ["part", "position"], "image_id")
+    prefix = F.substring_index("part", "-", 1)
+    image_set = F.when(prefix == "t10k", "test").otherwise(prefix).alias("image_set")
+    images = numbered.select("image_id", image_set, "class_no", "pixels")
+    output = Output.of_job(spark, "image_idx_folder_import", output_dir)
+    return output.write_table("garment_images.parquet", images)
+
+
 def image_set_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the sound, labelled images in one folder per set, and quarantine the others.
 

@@ -3,10 +3,12 @@
 from tabkit.plans.loans.approval_job import (
     loan_approval_job,
     loan_blind_comparison,
+    loan_cross_validation,
     loan_csv_folder_approval_job,
 )
 from tabkit.plans.loans.classifiers import (
     loan_decision_tree,
+    loan_forest_importance,
     loan_logistic_regression,
     loan_logistic_weights,
     loan_random_forest,
@@ -50,6 +52,7 @@ __all__ = [
     "loan_category_index",
     "loan_chi_square",
     "loan_confusion_counts",
+    "loan_cross_validation",
     "loan_csv_folder_approval_job",
     "loan_csv_folder_ingest",
     "loan_csv_infer_schema",
@@ -59,6 +62,7 @@ __all__ = [
     "loan_encode_deliveries",
     "loan_feature_vectors",
     "loan_fill_values",
+    "loan_forest_importance",
     "loan_impute",
     "loan_logistic_regression",
     "loan_logistic_weights",

@@ -1,21 +1,23 @@
 """The whole way from raw applications to a report that compares three approval classifiers."""
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit.errors import InputError
 from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.models.classifiers import KINDS, Classifier, fit_classifiers
+from tabkit.models.classifiers import KINDS, Arities, Classifier, fit_classifiers
 from tabkit.operators.cleaning import fill_missing
 from tabkit.operators.profiling import missing_profile
 from tabkit.operators.quantiles import filled_with_median, outlier_counts
-from tabkit.operators.sampling import random_split
-from tabkit.plans.loans.columns import AMOUNTS, COLUMNS, NUMBERS, typed
+from tabkit.operators.sampling import random_folds, random_split
+from tabkit.plans.loans.columns import AMOUNTS, COLUMNS, NUMBERS, read_applications, typed
 from tabkit.plans.loans.deliveries import accepted_fields, landed_fields, rejected_lines
 from tabkit.plans.loans.evaluation import holdout_counts, write_accuracy_report
 from tabkit.plans.loans.features import record_set_aside
-from tabkit.plans.loans.preparation import Preparation, distribution_of, patterns_of
+from tabkit.plans.loans.preparation import Preparation, distribution_of, patterns_of, prepare
 from tabkit.plans.loans.quality import check_filled
 from tabkit.runtime import concurrently, small_frame
 from tabkit.sources.csv_files import read_csv_lines
@@ -68,6 +70,27 @@ def loan_blind_comparison(
     return compare_classifiers(raw, output, seed, blind=True)
 
 
+def loan_cross_validation(
+    spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Compare the three classifiers on every fold of the stored loans, trained on the other folds.
+
+    On a single split their accuracies differ by less than chance moves them. One row per fold and
+    model shows whether a lead holds. The loans are read twice, however many folds there are.
+    """
+    if folds < 2:
+        raise InputError(f"there must be at least two folds, got {folds}")
+    applications = random_folds(read_applications(spark, data_dir), "loan_id", folds, seed)
+    preparation, _, patterns = prepare(applications, "fold")
+
+    def holding_out(fold: int) -> list[tuple]:
+        split = patterns.withColumn("split_name", F.expr(f"if(fold = {fold}, 'test', 'train')"))
+        return [(fold, *row) for row in _train_and_test(split, preparation.arities, seed)]
+
+    results = concurrently(spark, *(partial(holding_out, fold) for fold in range(1, folds + 1)))
+    return small_frame(spark, chain.from_iterable(results), f"fold int, {_RESULTS}")
+
+
 def compare_classifiers(
     raw: DataFrame, output: Output, seed: int = DEFAULT_SEED, blind: bool = False
 ) -> DataFrame:
@@ -87,15 +110,14 @@ def compare_classifiers(
     preparation = Preparation.from_distribution(distribution)
     encoded, filled = preparation.encode(split), fill_missing(applications, preparation.fills)
 
-    def train_and_test() -> list[tuple]:
+    def run_trials() -> list[tuple]:
         patterns = patterns_of(encoded, "split_name")
         arities = preparation.choosing_features(patterns.where(teaches)).arities
-        fitted = fit_classifiers(KINDS, patterns.where("split_name = 'train'"), arities, seed)
-        return concurrently(spark, *(partial(_test, *fit, patterns) for fit in zip(KINDS, fitted)))
+        return _train_and_test(patterns, arities, seed)
 
     tests, *_ = concurrently(
         spark,
-        train_and_test,
+        run_trials,
         partial(record_set_aside, encoded, output),
         partial(check_filled, filled, preparation.fills, output),
         partial(_report_outliers, distribution, output),
@@ -128,5 +150,11 @@ def _report_outliers(distribution: DataFrame, output: Output) -> None:
     output.report("outliers", outlier_counts(filled_with_median(amounts)))
 
 
-def _test(kind: str, classifier: Classifier, patterns: DataFrame) -> tuple:
-    return kind, *holdout_counts(classifier.transform(patterns)).first()
+def _train_and_test(patterns: DataFrame, arities: Arities, seed: int) -> list[tuple]:
+    """A row of results for each of KINDS, fitted on the patterns whose `split_name` is 'train'."""
+
+    def test(kind: str, classifier: Classifier) -> tuple:
+        return kind, *holdout_counts(classifier.transform(patterns)).first()
+
+    fitted = fit_classifiers(KINDS, patterns.where("split_name = 'train'"), arities, seed)
+    return concurrently(patterns.sparkSession, *(partial(test, *fit) for fit in zip(KINDS, fitted)))

@@ -1,5 +1,7 @@
 """Training the approval classifiers on the stored applications, and putting them to use."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,6 +109,24 @@ def loan_tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def loan_forest_importance(
+    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Show how much a forest that is given all eleven features relies on each.
+
+    The chi-square test looks at one feature at a time. A high `importance` where `selected` is
+    false means that it dropped a feature which matters in combination with others. Importances
+    are shares of the impurity that the trees remove; without examples they are null.
+    """
+    preparation, _, patterns = prepare(read_applications(spark, data_dir))
+    all_arities = replace(preparation, kept=FEATURES).arities
+    forest = fit_classifier("random_forest", patterns, all_arities, seed).model
+    shares = forest.featureImportances.toArray().tolist() if forest else [None] * len(FEATURES)
+    rows = ((at, name, shares[at], name in preparation.kept) for at, name in enumerate(FEATURES))
+    schema = "feature_no int, feature_name string, importance double, selected boolean"
+    return small_frame(spark, rows, schema)
+
+
 def loan_score_undecided(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ from tabkit.plans.prices.evaluation import (
     forecast_best_model,
     forecast_rmse,
     forecast_vs_actual,
+    forecast_vs_naive,
     price_naive_rmse,
 )
 from tabkit.plans.prices.forecasting import (
@@ -33,6 +34,7 @@ __all__ = [
     "forecast_best_model",
     "forecast_rmse",
     "forecast_vs_actual",
+    "forecast_vs_naive",
     "price_boosted_forecast",
     "price_forecast_job",
     "price_history_load",

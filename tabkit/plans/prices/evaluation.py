@@ -1,6 +1,6 @@
 """Holding forecasts against the actual closes, in dollars."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions.cells import is_finite
@@ -78,6 +78,27 @@ def forecast_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _errors(matched, ["ticker", "model_name", "segment"], "n_forecasts")
 
 
+def forecast_vs_naive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold each stored model against "tomorrow's close equals today's" on the very same days.
+
+    A forecast that merely trails the price looks good in a chart and has a small error. `skill` is
+    1 - rmse / naive_rmse: positive only if the model adds something, null if the price never moved.
+    """
+    previous = F.lag("actual_close").over(Window.partitionBy("ticker").orderBy("trade_date"))
+    actuals = actual_closes(spark, data_dir).withColumn("previous_close", previous)
+    forecasts = _stored(spark, data_dir).where(is_finite("scaled_forecast"))
+    return (
+        beside_actuals(forecasts, actuals.where("previous_close IS NOT NULL"))
+        .groupBy("ticker", "model_name", "segment")
+        .agg(
+            F.count("*").alias("n_forecasts"),
+            rmse(F.col("forecast_error")).alias("rmse"),
+            rmse(F.col("previous_close") - F.col("actual_close")).alias("naive_rmse"),
+        )
+        .withColumn("skill", 1 - F.try_divide("rmse", "naive_rmse"))
+    )
+
+
 def forecast_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose each ticker's model by its validation error alone, and give its test error.
 

@@ -116,6 +116,16 @@ SELECT ticker, model_name, segment, count(*) AS n_forecasts,
     sqrt(avg(pow(forecast_error, 2))) AS rmse, pow(rmse / min(close_range), 2) AS scaled_mse
 FROM matched_forecasts GROUP BY ticker, model_name, segment"""
 
+FORECAST_VS_NAIVE = f"""
+WITH {MATCHED}
+SELECT ticker, model_name, segment, count(*) AS n_forecasts,
+    sqrt(avg(pow(forecast_error, 2))) AS rmse, sqrt(avg(pow(step, 2))) AS naive_rmse,
+    1 - rmse / nullif(naive_rmse, 0) AS skill
+FROM matched_forecasts
+JOIN (SELECT ticker, trade_date, close_price - lag(close_price) OVER ({_BY_DATE}) AS step
+      FROM series) USING (ticker, trade_date)
+WHERE step IS NOT NULL GROUP BY ticker, model_name, segment"""
+
 FORECAST_BEST_MODEL = f"""
 WITH {MATCHED}
 SELECT ticker, model_name, count(*) OVER (PARTITION BY ticker) AS n_models,

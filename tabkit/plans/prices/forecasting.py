@@ -1,6 +1,7 @@
 """Training next-close forecasters, and forecasting with the saved recurrent network."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from tabkit.errors import InputError
 from tabkit.functions.draws import DEFAULT_SEED
 from tabkit.functions.stats import rmse, zero_below
 from tabkit.models import forecasters
-from tabkit.models.boosting import MAX_TREES, BoostedForecaster
+from tabkit.models.boosting import MAX_TREES, BoostedForecaster, with_tree_inputs
+from tabkit.models.per_series import MAX_EPOCHS, PerSeries
 from tabkit.models.recurrent import RecurrentNet
 from tabkit.models.scoring import next_values
 from tabkit.models.weights import read_weights
@@ -25,7 +27,7 @@ from tabkit.plans.prices.series import (
     read_bars,
     scaled_closes,
 )
-from tabkit.runtime import pin
+from tabkit.runtime import concurrently, pin
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
@@ -38,6 +40,8 @@ MODELS = {
 # Errors below a millionth of a dollar are floating-point noise.
 _SMALLEST_RMSE = 1e-6
 
+_SERIES = {"key": "ticker", "order": "trade_date", "value": "scaled_close"}
+
 
 def price_forecast_job(
     spark: SparkSession,
@@ -50,7 +54,7 @@ def price_forecast_job(
     test_from: int = YEARS.test,
     lookback: int = LOOKBACK,
     model: str = "linear",
-    max_epochs: int = forecasters.MAX_EPOCHS,
+    max_epochs: int = MAX_EPOCHS,
     patience: int = PATIENCE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
@@ -65,17 +69,22 @@ def price_forecast_job(
     """
     if model not in MODELS:
         raise InputError(f"model must be one of {sorted(MODELS)}, got {model!r}")
-    output = Output.of_job(spark, "price_forecast_job", output_dir)
+    schedule = {"max_epochs": max_epochs, "patience": patience, "seed": seed}
+    per_ticker = PerSeries(MODELS[model], lookback=lookback, **_SERIES, **schedule)
     years = SplitYears(train_from, val_from, test_from)
-    closes = pin(daily_closes(read_bars(spark, data_dir, tickers, years.start("train")), years))
-    samples = scaled_samples(closes, lookback)
-    check_samples(closes, samples, lookback, output)
+    output = Output.of_job(spark, "price_forecast_job", output_dir)
 
-    schedule = {"max_epochs": max_epochs, "patience": patience, "seed": seed}
-    models = _fit_and_store(samples, MODELS[model], output, **schedule)
-    output.write_table("losses", _losses(models))
-    forecasts = _forecasts(samples.where("segment != 'train'"), models, MODELS[model])
-    return _errors(output.write_table("forecasts", forecasts), "ticker", "segment")
+    closes = pin(daily_closes(read_bars(spark, data_dir, tickers, years.start("train")), years))
+    series = scaled_closes(closes)
+    models = _fit_and_store(per_ticker, series, output)
+    forecasts = _in_dollars(per_ticker.forecast(series, models, ["val", "test"]))
+    forecasts, *_ = concurrently(
+        spark,
+        partial(output.write_table, "forecasts", forecasts),
+        partial(output.write_table, "losses", _losses(models)),
+        partial(check_samples, closes, _model_errors(models), lookback, output, lookback + 1),
+    )
+    return _errors(forecasts, "ticker", "segment")
 
 
 def price_lstm_train(
@@ -84,23 +93,25 @@ def price_lstm_train(
     output_dir: str | None = None,
     *,
     tickers: Sequence[str] | None = None,
-    max_epochs: int = forecasters.MAX_EPOCHS,
+    max_epochs: int = MAX_EPOCHS,
     patience: int = PATIENCE,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train a two-layer LSTM per ticker with dropout and early stopping; store the best weights.
 
-    One row per ticker: how training went, and the stored weights' errors in dollars.
+    The network learns the change from the last close. One row per ticker tells how training went
+    and gives the stored weights' errors in dollars. Writes the tables `models` and `losses`. This
+    is by far the costliest job: a ticker takes one core some tens of seconds.
     """
     output = Output.of_job(spark, "price_lstm_train", output_dir)
-    # Tickers train for very different times, so there are several small tasks for every core.
-    samples = scaled_samples(pin(daily_closes(read_bars(spark, data_dir, tickers))), waves=8)
     schedule = {"max_epochs": max_epochs, "patience": patience, "seed": seed}
-    models = _fit_and_store(samples, MODELS["lstm"], output, **schedule)
+    per_ticker = PerSeries(MODELS["lstm"], lookback=LOOKBACK, **_SERIES, **schedule)
+    # Tickers train for very different times, so there are several small tasks for every core.
+    series = scaled_closes(daily_closes(read_bars(spark, data_dir, tickers)), waves=8)
+    models = _fit_and_store(per_ticker, series, output)
     output.write_table("losses", _losses(models))
 
-    forecasts = _forecasts(samples.where("segment != 'train'"), models, MODELS["lstm"])
-    errors = forecasts.groupBy("ticker").pivot("segment", ["val", "test"]).agg(_dollar_rmse())
+    errors = _model_errors(models).groupBy("ticker").pivot("segment", ["val", "test"]).max("rmse")
     return models.join(errors, "ticker", "left").selectExpr(
         "ticker",
         "n_train",
@@ -127,10 +138,9 @@ def price_linear_forecast(
     and writes the weights with their scaling to the table `models`.
     """
     output = Output.of_job(spark, "price_linear_forecast", output_dir)
-    samples = scaled_samples(pin(daily_closes(read_bars(spark, data_dir))))
-    ridge = forecasters.Ridge(weight_decay)
-    forecasts = _forecasts(samples, _fit_and_store(samples, ridge, output), ridge)
-    errors = _errors(forecasts, "ticker", "segment")
+    per_ticker = PerSeries(forecasters.Ridge(weight_decay), lookback=LOOKBACK, **_SERIES)
+    series = scaled_closes(daily_closes(read_bars(spark, data_dir)))
+    errors = _model_errors(_fit_and_store(per_ticker, series, output))
     return errors.withColumn("rmse", zero_below(F.col("rmse"), _SMALLEST_RMSE))
 
 
@@ -145,13 +155,16 @@ def price_boosted_forecast(
     """Train one boosted-tree forecaster across all tickers; forecast every val and test close.
 
     A shared model also serves tickers with little history. Trees are added while the validation
-    error falls. Writes the table `forecasts` and reports both segments' errors in dollars.
+    error falls. Writes `model` and `forecasts`, and reports both segments' errors in dollars.
     """
-    samples = pin(scaled_samples(daily_closes(read_bars(spark, data_dir))))
+    samples = scaled_samples(daily_closes(read_bars(spark, data_dir)))
+    samples = pin(with_tree_inputs(samples, LOOKBACK))
     boosted = BoostedForecaster.fit(samples, max_trees, seed)
     forecasts = _in_dollars(boosted.transform(samples.where("segment != 'train'")))
     output = Output.of_job(spark, "price_boosted_forecast", output_dir)
     forecasts = output.write_table("forecasts", forecasts)
+    if boosted.model is not None:
+        output.write_model("model", boosted.model)
     output.report("errors", _errors(forecasts, "segment"))
     return forecasts.withColumn("n_trees", F.lit(boosted.n_trees))
 
@@ -208,22 +221,16 @@ def _saved_forecasts(spark: SparkSession, data_dir: str, steps: int) -> Column:
     return next_values(net, weights, F.col("history"), LOOKBACK, steps)
 
 
-def _fit_and_store(
-    samples: DataFrame, forecaster: forecasters.Forecaster, output: Output, **schedule
-) -> DataFrame:
+def _fit_and_store(per_ticker: PerSeries, series: DataFrame, output: Output) -> DataFrame:
     """The tickers' models with their scaling, as read back from the table `models`."""
-    scaling = [SCALING.minimum, SCALING.range]
-    models = forecasters.fit_per_series(
-        samples, "ticker", "trade_date", forecaster, scaling, **schedule
-    )
-    return output.write_table("models", models)
+    return output.write_table("models", per_ticker.fit(series, [SCALING.minimum, SCALING.range]))
 
 
-def _forecasts(
-    samples: DataFrame, models: DataFrame, forecaster: forecasters.Forecaster
-) -> DataFrame:
-    needed = samples.drop("target", "scaled_close", SCALING.maximum)
-    return _in_dollars(forecasters.forecast_per_series(needed, models, "ticker", forecaster))
+def _model_errors(models: DataFrame) -> DataFrame:
+    """The samples and the error in dollars that each model records for each segment."""
+    return models.selectExpr("ticker", "close_range", "inline(errors)").selectExpr(
+        "ticker", "segment", "n_samples", "sqrt(mse) * close_range AS rmse"
+    )
 
 
 def _losses(models: DataFrame) -> DataFrame:
@@ -243,11 +250,6 @@ def _in_dollars(scored: DataFrame) -> DataFrame:
     )
 
 
-def _dollar_rmse() -> Column:
-    return rmse(F.col("predicted_close") - F.col("actual_close"))
-
-
 def _errors(forecasts: DataFrame, *groups: str) -> DataFrame:
-    return forecasts.groupBy(*groups).agg(
-        F.count("*").alias("n_samples"), _dollar_rmse().alias("rmse")
-    )
+    error = rmse(F.col("predicted_close") - F.col("actual_close"))
+    return forecasts.groupBy(*groups).agg(F.count("*").alias("n_samples"), error.alias("rmse"))

@@ -18,26 +18,36 @@ from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
 
-def scaled_samples(closes: DataFrame, lookback: int = LOOKBACK, waves: int = 1) -> DataFrame:
+def scaled_samples(closes: DataFrame, lookback: int = LOOKBACK) -> DataFrame:
     """Each scaled close with the `lookback` before it, also across the borders of segments."""
-    scaled = scaled_closes(closes, waves)
+    scaled = scaled_closes(closes)
     return windows.sliding_samples(scaled, ["ticker"], ["trade_date"], "scaled_close", lookback)
 
 
-def check_samples(closes: DataFrame, samples: DataFrame, lookback: int, output: Output) -> None:
-    """Report the samples per segment; fail unless each close with enough history gave just one."""
-    counts = _days_and_samples(closes, samples).withColumns(
-        {
-            "n_before": F.sum("n_days").over(Window.partitionBy("ticker").orderBy("first_date"))
-            - F.col("n_days"),
-            "is_scaled": F.max(F.col("segment") == "train").over(Window.partitionBy("ticker")),
-        }
-    )
+def count_samples(samples: DataFrame) -> DataFrame:
+    """The number of samples, `n_samples`, per ticker and segment."""
+    return samples.groupBy("ticker", "segment").agg(F.count("*").alias("n_samples"))
+
+
+def check_samples(
+    closes: DataFrame, counts: DataFrame, lookback: int, output: Output, min_train_days: int = 1
+) -> None:
+    """Report the samples per segment; fail unless each close with enough history gave just one.
+
+    `counts` is like `count_samples`. Tickers with fewer than `min_train_days` must have none.
+    """
     due = samples_among(F.col("n_days"), F.col("n_before"), lookback)
-    per_segment = counts.groupBy("segment").agg(
-        F.sum("n_days").alias("n_days"),
-        F.sum("n_samples").alias("n_samples"),
-        F.count_if(F.col("is_scaled") & (F.col("n_samples") != due)).alias("n_tickers_amiss"),
+    due = F.when(F.col("n_train") >= min_train_days, due).otherwise(0)
+    found = F.zeroifnull("n_samples")
+    per_segment = (
+        _count_days(closes)
+        .join(counts, ["ticker", "segment"], "full")
+        .groupBy("segment")
+        .agg(
+            F.sum("n_days").alias("n_days"),
+            F.sum(found).alias("n_samples"),
+            F.count_if(found != due).alias("n_tickers_amiss"),
+        )
     )
     if amiss := [row for row in output.report("samples", per_segment) if row["n_tickers_amiss"]]:
         raise CheckFailed(f"samples do not match the days that should give one: {amiss}")
@@ -67,35 +77,37 @@ def price_training_samples(
     closes = pin(daily_closes(read_bars(spark, data_dir)))
     samples = scaled_samples(closes, lookback)
     output = Output.of_job(spark, "price_training_samples", output_dir)
-    check_samples(closes, samples, lookback, output)
+    check_samples(closes, count_samples(samples), lookback, output)
     return samples.select("ticker", "trade_date", "segment", "history", "target")
 
 
 def price_train_context_samples(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, lookback: int = LOOKBACK
 ) -> DataFrame:
-    """Build val and test samples that both start from the end of training.
+    """Build val and test samples that both start from the last closes of training.
 
-    Each history value is a list of one number, the shape that a sequence model reads. Tickers
-    with fewer samples than days are written to the table `short_of_samples`.
+    Test samples then hold no val close, at the price of a jump in the first of them; `n_context`
+    counts the values that come from training. Each history value is a list of one number, the shape
+    that a sequence model reads. Tickers with fewer samples than days go to the table
+    `short_of_samples`.
     """
     closes = pin(daily_closes(read_bars(spark, data_dir)))
     scaled = scaled_closes(closes).select("ticker", "trade_date", "segment", "scaled_close")
-    train = scaled.where("segment = 'train'")
-    tail = windows.tail_rows(train, ["ticker"], ["trade_date"], lookback)
-    context = tail.drop("steps_back").withColumn("segment", F.explode(F.lit(["val", "test"])))
+    is_train = F.col("segment") == "train"
+    serves = F.when(is_train, F.lit(["val", "test"])).otherwise(F.array("segment"))
+    by_date = Window.partitionBy("ticker").orderBy("trade_date")
+    too_early = F.lead(is_train, lookback, False).over(by_date)
+    sequences = (
+        scaled.withColumns({"is_context": is_train, "too_early": too_early})
+        .where("NOT too_early")
+        .withColumn("segment", F.explode(serves))
+    )
     samples = windows.samples_after_context(
-        scaled.where("segment != 'train'"),
-        context,
-        ["ticker", "segment"],
-        ["trade_date"],
-        "scaled_close",
-        lookback,
+        sequences, "is_context", ["ticker", "segment"], ["trade_date"], "scaled_close", lookback
     )
 
     output = Output.of_job(spark, "price_train_context_samples", output_dir)
-    counts = _days_and_samples(closes.where("segment != 'train'"), samples)
-    short = output.write_table("short_of_samples", counts.where("n_samples < n_days"))
+    short = output.write_table("short_of_samples", _short_of_samples(closes, lookback))
     output.report("tickers_short_of_samples", short.groupBy("segment").count())
     return samples.selectExpr(
         "ticker",
@@ -125,13 +137,26 @@ def price_snapshot_windows(
     return windows.long_sliding_samples(points, ["ticker"], order, "price", lookback).drop("price")
 
 
-def _days_and_samples(closes: DataFrame, samples: DataFrame) -> DataFrame:
-    columns = "ticker", "segment", "trade_date"
-    both = closes.selectExpr(*columns, "false AS is_sample").union(
-        samples.selectExpr(*columns, "true")
+def _count_days(closes: DataFrame) -> DataFrame:
+    """Per ticker and segment: its `n_days`, and the ticker's days before it and in training."""
+    days = closes.groupBy("ticker", "segment").agg(
+        F.count("*").alias("n_days"), F.min("trade_date").alias("first_date")
     )
-    return both.groupBy("ticker", "segment").agg(
-        F.min("trade_date").alias("first_date"),
-        F.expr("count_if(NOT is_sample) AS n_days"),
-        F.expr("count_if(is_sample) AS n_samples"),
+    return days.selectExpr(
+        "ticker",
+        "segment",
+        "n_days",
+        "sum(n_days) OVER (PARTITION BY ticker ORDER BY first_date) - n_days AS n_before",
+        "sum(if(segment = 'train', n_days, 0)) OVER (PARTITION BY ticker) AS n_train",
+    )
+
+
+def _short_of_samples(closes: DataFrame, lookback: int) -> DataFrame:
+    """The val and test segments whose context is too short to give every day a sample."""
+    n_train = F.col("n_train")
+    n_samples = F.when(n_train > 0, samples_among(F.col("n_days"), n_train, lookback)).otherwise(0)
+    return (
+        _count_days(closes)
+        .select("ticker", "segment", "n_days", n_samples.alias("n_samples"))
+        .where("segment != 'train' AND n_samples < n_days")
     )

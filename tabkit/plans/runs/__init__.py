@@ -8,6 +8,7 @@ from tabkit.plans.runs.epoch_log import (
     run_early_stop,
     run_epoch_lines,
     run_loss_curves,
+    run_overview,
     run_progress_lines,
 )
 from tabkit.plans.runs.logits import (
@@ -30,5 +31,6 @@ __all__ = [
     "run_early_stop",
     "run_epoch_lines",
     "run_loss_curves",
+    "run_overview",
     "run_progress_lines",
 ]

@@ -13,6 +13,25 @@ from tabkit.sources.tables import read_table
 BATCH_KEYS = ["run_id", "epoch", "phase", "batch_no"]
 
 
+def read_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each batch of the stored log once."""
+    return read_table(spark, data_dir, "batch_log").dropDuplicates(BATCH_KEYS)
+
+
+def epochs_of(batches: DataFrame) -> DataFrame:
+    """From distinct batches, stored or streamed, the values that a run logs by epoch.
+
+    `train_loss` is the plain mean over the batches; `val_loss` and `val_acc` are per sample.
+    """
+    loss, size, is_val = finite_or_null("loss"), F.col("batch_rows"), F.col("phase") == "val"
+    return batches.groupBy("run_id", "epoch").agg(
+        F.count("*").alias("n_batches"),
+        F.avg(F.when(F.col("phase") == "train", loss)).alias("train_loss"),
+        weighted_mean(F.when(is_val, loss), size).alias("val_loss"),
+        percent_of(F.when(is_val, F.col("n_correct")), size).alias("val_acc"),
+    )
+
+
 def epoch_mean_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each epoch's training loss as the plain mean of its batches' losses.
 
@@ -20,7 +39,8 @@ def epoch_mean_batch_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     one. `n_bad` counts the batches without a finite loss.
     """
     return (
-        _distinct_batches(spark, data_dir)
+        read_batches(spark, data_dir)
+        .withColumn("loss", finite_or_null("loss"))
         .where("phase = 'train'")
         .groupBy("run_id", "epoch")
         .agg(
@@ -38,7 +58,8 @@ def epoch_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     size = F.col("batch_rows")
     return (
-        _distinct_batches(spark, data_dir)
+        read_batches(spark, data_dir)
+        .withColumn("loss", finite_or_null("loss"))
         .groupBy("run_id", "epoch", "phase")
         .agg(
             F.sum(size).alias("n_samples"),
@@ -46,8 +67,3 @@ def epoch_weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
             percent_of(F.col("n_correct"), size).alias("accuracy"),
         )
     )
-
-
-def _distinct_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    batches = read_table(spark, data_dir, "batch_log").dropDuplicates(BATCH_KEYS)
-    return batches.withColumn("loss", finite_or_null("loss"))

@@ -13,6 +13,8 @@ from tabkit.functions.formats import fixed_point
 from tabkit.operators.lookup import lookup
 from tabkit.operators.ranking import number_rows
 from tabkit.operators.stopping import PATIENCE, best_so_far, early_stop
+from tabkit.operators.versions import latest_per_key
+from tabkit.plans.runs.batch_log import epochs_of, read_batches
 from tabkit.sources.tables import read_table
 
 EPOCH_KEYS = ["run_id", "epoch"]
@@ -37,20 +39,31 @@ def run_best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     The whole log counts, without early stopping. Null, NaN and positive infinity never qualify, and
     a run with nothing else has null for its best epoch and that epoch's values.
     """
-    values = F.struct("val_loss", "epoch", "train_loss", "val_acc")
-    best = F.min(F.when(F.col("val_loss") < math.inf, values))
-    return (
-        read_epochs(spark, data_dir, *CURVES)
-        .groupBy("run_id")
-        .agg(F.count("*").alias("n_epochs"), best.alias("best"))
-        .selectExpr(
-            "run_id",
-            "n_epochs",
-            "best.epoch AS best_epoch",
-            "best.val_loss AS best_val_loss",
-            "best.train_loss",
-            "best.val_acc",
-        )
+    return _best_epochs(read_epochs(spark, data_dir, *CURVES)).drop("last_epoch")
+
+
+def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every known run with how far it got and its best epoch, whichever way it logs.
+
+    Runs that log by batch are invisible to the other jobs here; their batches are first rolled up
+    into epochs. Where a run logged an epoch both ways, its own record of the epoch counts.
+    `status` is 'finished' once the last planned epoch is logged, else 'cut_short' or 'no_log'.
+    """
+    logged = read_epochs(spark, data_dir, *CURVES).withColumn("is_own", F.lit(True))
+    rolled_up = epochs_of(read_batches(spark, data_dir)).withColumn("is_own", F.lit(False))
+    both = logged.unionByName(rolled_up.drop("n_batches"))
+    progress = _best_epochs(latest_per_key(both, EPOCH_KEYS, ["is_own"]))
+    runs = read_table(spark, data_dir, "training_runs").join(progress, "run_id", "left")
+    return runs.selectExpr(
+        "run_id",
+        "net_name",
+        """CASE WHEN last_epoch IS NULL THEN 'no_log'
+                WHEN last_epoch >= max_epochs THEN 'finished' ELSE 'cut_short' END AS status""",
+        "ifnull(n_epochs, 0) AS n_epochs",
+        "best_epoch",
+        "best_val_loss",
+        "train_loss",
+        "val_acc",
     )
 
 
@@ -159,3 +172,21 @@ def run_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranked = number_rows(settings, ["net_name"], ["lowest_loss", "best_run_id"], "place")
     return ranked.selectExpr("net_name", "int(place) AS place", *settings.columns[1:])
+
+
+def _best_epochs(epochs: DataFrame) -> DataFrame:
+    values = F.struct("val_loss", "epoch", "train_loss", "val_acc")
+    per_run = epochs.groupBy("run_id").agg(
+        F.count("*").alias("n_epochs"),
+        F.max("epoch").alias("last_epoch"),
+        F.min(F.when(F.col("val_loss") < math.inf, values)).alias("best"),
+    )
+    return per_run.selectExpr(
+        "run_id",
+        "n_epochs",
+        "last_epoch",
+        "best.epoch AS best_epoch",
+        "best.val_loss AS best_val_loss",
+        "best.train_loss",
+        "best.val_acc",
+    )

@@ -1,11 +1,20 @@
 """What the training-run jobs must return, as plain DuckDB SQL over views of the input tables."""
 
-BATCHES = """
+_BATCHES = """
 batches AS (
     SELECT DISTINCT run_id, epoch, phase, batch_no, batch_rows, n_correct,
         CASE WHEN isfinite(loss) THEN loss::DOUBLE END AS loss
     FROM batch_log)"""
 
+ROLLED_UP = f"""{_BATCHES},
+rolled_up AS (
+    SELECT run_id, epoch, count(*) AS n_batches, avg(loss) FILTER (phase = 'train') AS train_loss,
+        sum(loss * batch_rows) FILTER (phase = 'val')
+            / nullif(sum(batch_rows) FILTER (phase = 'val' AND loss IS NOT NULL), 0) AS val_loss,
+        100 * sum(n_correct) FILTER (phase = 'val')
+            / nullif(sum(batch_rows) FILTER (phase = 'val' AND n_correct IS NOT NULL), 0) AS val_acc
+    FROM batches GROUP BY run_id, epoch)"""
+
 _EPOCHS = """
 epochs AS (
     SELECT * FROM epoch_log
@@ -62,13 +71,13 @@ def _text(value: str, decimals: int, unit: str = "") -> str:
 
 
 EPOCH_MEAN_BATCH_LOSS = f"""
-WITH {BATCHES}
+WITH {_BATCHES}
 SELECT run_id, epoch, count(loss) AS n_batches, count(*) - count(loss) AS n_bad,
     avg(loss) AS train_loss
 FROM batches WHERE phase = 'train' GROUP BY run_id, epoch"""
 
 EPOCH_WEIGHTED_METRICS = f"""
-WITH {BATCHES}
+WITH {_BATCHES}
 SELECT run_id, epoch, phase, sum(batch_rows)::BIGINT AS n_samples,
     sum(loss * batch_rows) / nullif(sum(batch_rows) FILTER (loss IS NOT NULL), 0) AS mean_loss,
     100 * sum(n_correct) / nullif(sum(batch_rows) FILTER (n_correct IS NOT NULL), 0) AS accuracy
@@ -82,6 +91,22 @@ LEFT JOIN (SELECT * FROM epochs WHERE val_loss < 'inf'::DOUBLE
            QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY val_loss, epoch) = 1)
 USING (run_id)"""
 
+RUN_OVERVIEW = f"""
+WITH {_EPOCHS}, {ROLLED_UP},
+all_epochs AS (
+    SELECT * FROM epochs
+    UNION ALL BY NAME SELECT * FROM rolled_up ANTI JOIN epochs USING (run_id, epoch))
+SELECT run_id, net_name,
+    CASE WHEN reached < max_epochs THEN 'cut_short' WHEN n > 0 THEN 'finished' ELSE 'no_log' END
+        AS status,
+    coalesce(n, 0) AS n_epochs, epoch AS best_epoch, val_loss AS best_val_loss, train_loss, val_acc
+FROM training_runs
+LEFT JOIN (SELECT run_id, count(*) AS n, max(epoch) AS reached FROM all_epochs GROUP BY run_id)
+USING (run_id)
+LEFT JOIN (SELECT * FROM all_epochs WHERE val_loss < 'inf'::DOUBLE
+           QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY val_loss, epoch) = 1)
+USING (run_id)"""
+
 RUN_BEST_SO_FAR = f"""
 WITH {_PROGRESS} SELECT run_id, epoch, improved, best_val_loss, bad_epochs FROM progress"""
 

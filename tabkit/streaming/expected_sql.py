@@ -3,7 +3,7 @@
 from tabkit.plans.images.expected_sql import BEST_CLASS, INPUTS, WIDE_SCORES
 from tabkit.plans.loans.expected_sql import LINES
 from tabkit.plans.prices.expected_sql import MATCHED, SERIES
-from tabkit.plans.runs.expected_sql import BATCHES, STOPS
+from tabkit.plans.runs.expected_sql import ROLLED_UP, STOPS
 
 STREAM_LOAN_PROFILE = f"""
 WITH {LINES}
@@ -34,13 +34,6 @@ FROM checked
 LEFT JOIN (SELECT *, {BEST_CLASS} AS predicted_class FROM {WIDE_SCORES}) USING (image_id)
 LEFT JOIN garment_classes named ON named.class_no = predicted_class"""
 
-STREAM_EPOCH_METRICS = f"""
-WITH {BATCHES}
-SELECT run_id, epoch, count(*) AS n_batches, avg(loss) FILTER (phase = 'train') AS train_loss,
-    sum(loss * batch_rows) FILTER (phase = 'val')
-        / nullif(sum(batch_rows) FILTER (phase = 'val' AND loss IS NOT NULL), 0) AS val_loss,
-    100 * sum(n_correct) FILTER (phase = 'val')
-        / nullif(sum(batch_rows) FILTER (phase = 'val' AND n_correct IS NOT NULL), 0) AS val_acc
-FROM batches GROUP BY run_id, epoch"""
+STREAM_EPOCH_METRICS = f"WITH {ROLLED_UP} SELECT * FROM rolled_up"
 
 STREAM_EARLY_STOP = f"WITH {STOPS} SELECT run_id, last_epoch, stop_epoch, best_epoch FROM stops"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tabkit.functions.pixels import pixel_fault
 from tabkit.functions.scores import confidence
 from tabkit.plans.images.loading import class_names
-from tabkit.plans.images.saved_nets import classified, saved_net
+from tabkit.plans.images.saved_nets import classified, saved_net, trained_net
 from tabkit.sources.output import Output
 from tabkit.sources.tables import stream_table
 from tabkit.streaming.sinks import StreamJob
@@ -17,17 +17,18 @@ def stream_image_scoring(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    net_name: str = "mlp_wide",
+    model_path: str | None = None,
     every: str | None = None,
 ) -> DataFrame:
     """Classify arriving images with a saved network, and quarantine the broken ones.
 
     Appends one row per image to the table `predictions`, where `confidence` is the softmax chance
     of the predicted class. A broken image has no prediction, and is also appended to `quarantine`
-    with its pixels and its fault.
+    with its pixels and its fault. `model_path` names a trained network to use for the wide one.
     """
     images = stream_table(spark, data_dir, "garment_images")
-    scored = classified(images, *saved_net(spark, data_dir, net_name)).select(
+    net = trained_net(spark, model_path) if model_path else saved_net(spark, data_dir, "mlp_wide")
+    scored = classified(images, *net).select(
         "image_id",
         F.col("logits").isNotNull().alias("is_valid"),
         "predicted_class",

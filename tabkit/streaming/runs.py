@@ -1,12 +1,9 @@
 """Following training runs while they log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabkit.functions.cells import finite_or_null
-from tabkit.functions.stats import percent_of, weighted_mean
 from tabkit.operators.stopping import PATIENCE, best_so_far, early_stop
-from tabkit.plans.runs.batch_log import BATCH_KEYS
+from tabkit.plans.runs.batch_log import BATCH_KEYS, epochs_of
 from tabkit.plans.runs.epoch_log import EPOCH_KEYS, latest_epochs
 from tabkit.sources.output import Output
 from tabkit.sources.tables import stream_table
@@ -22,19 +19,9 @@ def stream_epoch_metrics(
     The training loss is the plain mean over the batches, the validation loss and accuracy are per
     sample. Losses that are not finite are left out. Maintains the table `metrics`.
     """
-    loss, size, is_val = finite_or_null("loss"), F.col("batch_rows"), F.col("phase") == "val"
-    metrics = (
-        distinct_stream(stream_table(spark, data_dir, "batch_log"), BATCH_KEYS)
-        .groupBy(*EPOCH_KEYS)
-        .agg(
-            F.count("*").alias("n_batches"),
-            F.avg(F.when(F.col("phase") == "train", loss)).alias("train_loss"),
-            weighted_mean(F.when(is_val, loss), size).alias("val_loss"),
-            percent_of(F.when(is_val, F.col("n_correct")), size).alias("val_acc"),
-        )
-    )
+    batches = distinct_stream(stream_table(spark, data_dir, "batch_log"), BATCH_KEYS)
     job = StreamJob(Output.of_job(spark, "stream_epoch_metrics", output_dir), every)
-    return job.keep_current("metrics", metrics, EPOCH_KEYS)
+    return job.keep_current("metrics", epochs_of(batches), EPOCH_KEYS)
 
 
 def stream_early_stop(

@@ -32,20 +32,22 @@ def distinct_stream(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def latest_window(
-    stream: DataFrame, key: str, slot: Column, version: Column, value: Column, size: int
+    stream: DataFrame, key: str, slot: Column, version: str, value: Column, size: int
 ) -> DataFrame:
     """Whenever rows of a key arrive, emit its `size` highest `slots`, rising, and their `values`.
 
-    A slot is a whole number such as a day. Its value is the one with the highest whole number
-    `version`, and the highest value on ties. A slot that has left the window can never come back,
-    so the window is all the state that a key has.
+    A slot is a whole number such as a day. Its value is the one with the latest timestamp
+    `version`, the highest on ties. A slot that has left the window can never come back, so the
+    window is all the state that a key has. None of the columns may be null.
     """
-    schema = StructType.fromDDL("slots array<bigint>, values array<double>")
-    schema = StructType([stream.schema[key], *schema])
+
+    def keyed(columns: str) -> StructType:
+        return StructType([stream.schema[key], *StructType.fromDDL(columns)])
 
     def keep_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _ARROW_BATCHES_AT_A_TIME):
             table = pa.Table.from_batches(chunk)
+            table = table.set_column(2, "version", table["version"].cast(pa.int64()))
             key_numbers = table[key].combine_chunks().dictionary_encode().indices.to_numpy()
             kept = _in_windows(key_numbers, *(table[name].to_numpy() for name in _ENTRY), size)
             yield from table.take(kept).to_batches()
@@ -62,14 +64,13 @@ def latest_window(
         slots, _, values = window
         yield pd.DataFrame({key: list(group), "slots": [slots], "values": [values]})
 
-    entries = stream.select(key, slot.cast("bigint"), version.cast("bigint"), value.cast("double"))
-    entries = entries.toDF(key, *_ENTRY).where(F.col(key).isNotNull())
+    entries = stream.select(key, slot.cast("bigint"), version, value).toDF(key, *_ENTRY)
     return (
-        entries.mapInArrow(keep_candidates, entries.schema)
+        entries.mapInArrow(keep_candidates, keyed("slot bigint, version bigint, value double"))
         .groupBy(key)
         .applyInPandasWithState(
             update,
-            schema,
+            keyed("slots array<bigint>, values array<double>"),
             "slots array<bigint>, versions array<bigint>, values array<double>",
             "update",
             GroupStateTimeout.NoTimeout,

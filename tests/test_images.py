@@ -12,6 +12,7 @@ from tabkit.models.checkpoints import Checkpoint
 from tabkit.models.weights import read_weights
 from tabkit.plans import images
 from tabkit.plans.images import expected_sql, training
+from tabkit.plans.images.loading import read_images
 from tabkit.plans.images.saved_nets import NETS
 from tests import by_hand, made_up
 from tests.helpers import assert_same_rows, read_report, run_sql
@@ -115,6 +116,11 @@ def test_the_batchnorm_job_tests_its_best_epoch(spark, sample_dir, tmp_path):
     curves = spark.read.parquet(str(tmp_path / "curves")).collect()
     assert len(curves) == 30
     assert (result.val_loss, result.best_epoch) == min((row.val_loss, row.epoch) for row in curves)
+    model_path = str(tmp_path / training.BEST_MODEL)
+    served = images.image_trained_score(spark, sample_dir, model_path=model_path)
+    tested = served.join(read_images(spark, sample_dir, "test"), "image_id")
+    n_right = tested.where("predicted_class = class_no").count()
+    assert 100 * n_right / n_test == pytest.approx(result.test_accuracy)
     n_set_aside = sum(row["count"] for row in read_report(tmp_path, "set_aside"))
     assert n + n_test + n_set_aside == run_sql(sample_dir, "SELECT 1 FROM garment_images").num_rows
 

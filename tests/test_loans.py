@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabkit.errors import CheckFailed
+from tabkit.models.classifiers import KINDS
 from tabkit.plans import loans
 from tabkit.plans.loans import expected_sql
 from tabkit.plans.loans.columns import AMOUNTS, read_applications
@@ -215,6 +216,31 @@ def test_a_blind_comparison_learns_nothing_from_the_test_side(spark, tiny_dir, t
     assert len(found) == 3 and all(row.accuracy >= 0.75 for row in found)
 
 
+def test_cross_validation_tests_every_row_once(spark, sample_dir, selected):
+    found = loans.loan_cross_validation(spark, sample_dir, folds=3).collect()
+    assert sorted(row[:2] for row in found) == [(n, k) for n in (1, 2, 3) for k in sorted(KINDS)]
+    assert sum(row.n_test for row in found) == len(KINDS) * len(selected)
+    assert all(row.n_train + row.n_test == len(selected) and row.accuracy >= 0.8 for row in found)
+
+
+def test_the_forest_finds_features_that_matter_only_together(spark, tiny_dir, tmp_path):
+    rows = [
+        (f"L{n}", f"g{n % 2}", f"m{n // 2 % 2}", *"012", 1, 2.0, *"341", None, "YNNY"[n % 4])
+        for n in range(400)
+    ]
+    rows += [("undecided", *[None] * 12), ("negative", *"abcde", -1, *[None] * 5, "Y")]
+    data_dir = made_up.write_tables(tmp_path, tiny_dir, loan_applications=rows)
+    found = loans.loan_forest_importance(spark, data_dir).collect()
+    assert {row.feature_name for row in found if row.importance} == {"gender", "married"}
+    assert sum(row.importance for row in found) == pytest.approx(1)
+    assert sum(row.selected for row in found) == 8
+
+
+def test_the_approval_job_copes_without_any_line(spark, empty_dir):
+    found = loans.loan_approval_job(spark, empty_dir).collect()
+    assert sorted(map(tuple, found)) == [(kind, 0, 0, 0, 0, None) for kind in sorted(KINDS)]
+
+
 def test_the_accuracy_report_is_written_in_order_of_place(spark, awkward_dir, tmp_path):
     ranked = loans.loan_accuracy_report(spark, awkward_dir, str(tmp_path)).sort("place").collect()
     title, *lines = (tmp_path / "accuracy_report.txt").read_text().splitlines()

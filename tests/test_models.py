@@ -10,6 +10,7 @@ from tabkit.errors import InputError, TooLarge
 from tabkit.models import forecasters
 from tabkit.models.dense import DenseNet
 from tabkit.models.image_training import Recipe, Shards, train_epochs
+from tabkit.models.per_series import PerSeries
 from tabkit.models.recurrent import RecurrentNet
 from tabkit.models.scoring import class_scores
 from tabkit.models.summing import sum_over
@@ -67,12 +68,12 @@ def test_recurrent_forecasts_follow_the_textbook_formulas():
 @pytest.mark.parametrize("fan_in", [2, 16])
 def test_sums_are_complete_at_any_depth_of_the_tree(spark, fan_in):
     def terms(batch, shared):
-        yield [shared[0] * batch["id"].to_numpy().sum(), np.array([batch.num_rows])]
+        yield {"total": shared * batch["id"].to_numpy().sum(), "count": batch.num_rows}
 
     rows = spark.range(100, numPartitions=11)
-    total, count = sum_over(rows, terms, [np.array([1, 2])], fan_in)
-    assert (total.tolist(), count.tolist()) == ([4950, 9900], [100])
-    assert sum_over(rows.where("id < 0"), terms, [np.ones(1)], fan_in) is None
+    sums = sum_over(rows, terms, np.array([1, 2]), fan_in)
+    assert (sums["total"].tolist(), sums["count"]) == ([4950, 9900], 100)
+    assert sum_over(rows.where("id < 0"), terms, np.ones(1), fan_in) == {}
 
 
 @pytest.fixture
@@ -139,15 +140,12 @@ def test_averaged_shards_learn_and_ignore_the_layout(spark):
 )
 def test_forecasters_beat_the_last_value_on_a_wave(spark, forecaster):
     wave = (np.sin(np.arange(260) * 0.7) / 2 + 0.5).tolist()
-    rows = [
-        ("w", t, "train" if t < 180 else "val" if t < 220 else "test", wave[t - 6 : t], wave[t])
-        for t in range(6, 260)
-    ]
-    schema = "k string, t int, segment string, history array<double>, target double"
-    samples = small_frame(spark, [*rows, ("untrained", 1, "test", wave[:6], 0.0)], schema)
-    models = forecasters.fit_per_series(samples, "k", "t", forecaster, max_epochs=60)
-    tested = samples.where("segment = 'test'")
-    found = forecasters.forecast_per_series(tested, models, "k", forecaster).collect()
+    segments = ["train"] * 180 + ["val"] * 40 + ["test"] * 40
+    rows = [("w", t, segment, wave[t]) for t, segment in enumerate(segments)]
+    rows += [("untrained", t, "test", 0.0) for t in range(9)] + [("short", 1, "train", 0.0)]
+    series = small_frame(spark, rows[::-1], "k string, t int, segment string, target double")
+    per_series = PerSeries(forecaster, "k", "t", "target", lookback=6, max_epochs=60)
+    found = per_series.forecast(series, per_series.fit(series), ["test"]).collect()
     assert len(found) == 40
     error = sum((row.forecast - row.target) ** 2 for row in found)
     assert error < 0.1 * sum((row.target - wave[row.t - 1]) ** 2 for row in found)

@@ -167,10 +167,9 @@ def test_long_series_give_the_same_samples_however_they_are_chunked(spark, chunk
 
 
 def test_a_context_comes_first_whatever_its_dates(spark):
-    schema = "k int, t int, v double"
-    series = small_frame(spark, [(1, t, float(t)) for t in (1, 2, 3)], schema)
-    context = small_frame(spark, [(1, t, float(t)) for t in (7, 8, 9)], schema)
-    found = windows.samples_after_context(series, context, ["k"], ["t"], "v", 2)
+    rows = [(1, t, float(t), t >= 7) for t in (1, 2, 3, 7, 8, 9)]
+    series = small_frame(spark, rows, "k int, t int, v double, is_context boolean")
+    found = windows.samples_after_context(series, "is_context", ["k"], ["t"], "v", 2)
     assert sorted(as_tuples(found.select("target", "history", "n_context"))) == [
         (1, [8, 9], 2),
         (2, [9, 1], 1),
