@@ -34,6 +34,15 @@ def to_lists(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListAr
     )
 
 
+def keep_freed_memory() -> None:
+    """Call before a loop that makes and drops arrays of a megabyte or so.
+
+    Once it has seen a large block freed, glibc keeps such arrays' memory for the next ones instead
+    of returning it to the system. Without this, page faults take a quarter of the loop's time.
+    """
+    np.empty(30 << 20, np.uint8)
+
+
 def row_slices(n_rows: int, size: int = _ROWS_AT_A_TIME) -> list[slice]:
     """Consecutive slices that cover `n_rows` rows; only the last can be short."""
     return [slice(start, start + size) for start in range(0, n_rows, size)]

@@ -17,12 +17,13 @@ MAX_TREES = 200
 
 
 def with_tree_inputs(samples: DataFrame, lookback: int) -> DataFrame:
-    """Replace `history` by its `last_value` and `inputs`: that value and the others' distance.
+    """Replace `history` by its `last_value` and by `inputs`, the other values' distances from it.
 
-    Fitting reads them several times, so the result should be pinned.
+    The level itself is no input: scaled training series always turn back at 0 and 1, and trees
+    would expect later prices to do the same. Fitting reads the result several times, so pin it.
     """
     distances = (f"history[{at}] - last_value" for at in range(lookback - 1))
-    inputs = array_to_vector(F.expr(f"array({', '.join([*distances, 'last_value'])})"))
+    inputs = array_to_vector(F.expr(f"array({', '.join(distances)})"))
     with_last = samples.withColumn("last_value", F.element_at("history", -1))
     return with_last.withColumn("inputs", inputs).drop("history")
 

@@ -38,7 +38,7 @@ TREE_BINS = 256
 # A forest draws each tree's rows anew. A pattern is drawn in at most this many bundles of equal
 # weight: rare patterns row by row, as usual, and frequent ones at a cost that does not grow.
 BUNDLES_PER_PATTERN = 32
-_PATTERNS_PER_TASK = 1000
+_BUNDLES_PER_TASK = 16_384
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "_label", "weightCol": "n_rows"}
 
@@ -106,15 +106,16 @@ def _fit(
             estimator = DecisionTreeClassifier(**settings)
         else:
             estimator = RandomForestClassifier(numTrees=FOREST_TREES, **settings)
-            training = _bundles(training, [*arities, "positive"], n_patterns)
+            training = _bundles(training, [*arities, "positive"])
     return Classifier(estimator.fit(_labelled(training, arities)), arities)
 
 
-def _bundles(patterns: DataFrame, columns: Sequence[str], n_patterns: int) -> DataFrame:
+def _bundles(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each pattern cut into bundles, laid out so that a seed draws the same ones on any cluster."""
     count = f"least(n_rows, {BUNDLES_PER_PATTERN})"
+    (n_bundles,) = patterns.selectExpr(f"sum({count})").first()
     return (
-        patterns.repartition(math.ceil(n_patterns / _PATTERNS_PER_TASK), *columns)
+        patterns.repartition(math.ceil(n_bundles / _BUNDLES_PER_TASK), *columns)
         .sortWithinPartitions(*columns)
         .selectExpr(*columns, f"explode(array_repeat(n_rows / {count}, int({count}))) AS n_rows")
     )

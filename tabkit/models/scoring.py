@@ -9,7 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions.pixels import flattened, scale_pixel
-from tabkit.models.arrays import row_slices, sound_images, to_lists, to_matrix
+from tabkit.models.arrays import keep_freed_memory, row_slices, sound_images, to_lists, to_matrix
 from tabkit.models.dense import DenseNet
 from tabkit.models.network import Network
 from tabkit.models.recurrent import RecurrentNet
@@ -34,6 +34,7 @@ def next_values(
 
     @F.arrow_udf("array<double>")
     def roll_out(histories: pa.Array) -> pa.Array:
+        keep_freed_memory()
         series = to_matrix(histories, lookback)
         for _ in range(steps):
             series = np.column_stack([series, net.forecast(shared.value, series[:, -lookback:])])

@@ -49,7 +49,7 @@ class _Vocabulary:
 
 
 class CategoryIndex:
-    """Encodes and decodes by a `category_dictionary`, which should be pinned or stored."""
+    """Encodes and decodes by a `category_dictionary`, of which it holds only a bounded summary."""
 
     def __init__(self, dictionary: DataFrame):
         self.dictionary = dictionary

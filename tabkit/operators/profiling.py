@@ -52,7 +52,7 @@ def value_distribution(
 
     The result has `column_name`; the value, in `text` or `number`; its count `n_rows`; its
     `place` from 1; `rows_through`, the rows up to and including this value; and the column's
-    `n_present` and `n_missing`.
+    `n_present` and `n_missing`. The counts are pinned, so `rows` is not read again.
     """
     names = [*by_frequency, *by_size]
     stored = dict(rows.dtypes)

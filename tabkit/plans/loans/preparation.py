@@ -110,8 +110,8 @@ class Preparation:
 
 
 def distribution_of(applications: DataFrame) -> DataFrame:
-    """The pinned `value_distribution` of every column that a Preparation learns from."""
-    return pin(value_distribution(applications, (*TEXTS, "credit_history"), AMOUNTS))
+    """The `value_distribution` of every column that a Preparation learns from."""
+    return value_distribution(applications, (*TEXTS, "credit_history"), AMOUNTS)
 
 
 def is_decided() -> Column:

@@ -4,6 +4,7 @@ import json
 import logging
 import uuid
 from collections.abc import Iterable, Sequence
+from itertools import batched
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from tabkit.runtime import collect_at_most, shared_folder
 from tabkit.sources.files import Files
 
 MAX_REPORT_ROWS = 1000
+_LINES_PER_WRITE = 10_000
 
 _log = logging.getLogger(__name__)
 
@@ -48,7 +50,8 @@ class Output:
 
     def write_text(self, name: str, lines: Iterable[str]) -> None:
         """Write one UTF-8 text file."""
-        self.files.write(self.path(name), (f"{line}\n".encode() for line in lines))
+        chunks = ("\n".join(chunk) + "\n" for chunk in batched(lines, _LINES_PER_WRITE))
+        self.files.write(self.path(name), map(str.encode, chunks))
 
     def report(self, name: str, summary: DataFrame | list[dict]) -> list[dict]:
         """Log a summary of a few rows, keep it as `reports/<name>.json` and return the rows."""

@@ -85,8 +85,8 @@ def test_every_application_is_encoded_or_set_aside(spark, awkward_dir, tmp_path)
 def test_the_saved_preparation_makes_the_same_training_table(spark, awkward_dir, tmp_path):
     table = loans.loan_selected_vectors(spark, awkward_dir, str(tmp_path)).drop("feature_nos")
     saved = Preparation.load(spark, str(tmp_path / "preparation"))
-    again = examples_of(saved.select(saved.encode(read_applications(spark, awkward_dir))))
-    assert_same_rows(again.select(*table.columns), table)
+    again = examples_of(saved.encode(read_applications(spark, awkward_dir)))
+    assert_same_rows(again.select("loan_id", "loan_status", "label", saved.vector), table)
 
 
 def test_the_random_split_is_about_80_to_20(spark, sample_dir, tmp_path):
