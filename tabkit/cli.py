@@ -12,12 +12,11 @@ from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
-
 from tabkit import streaming
 from tabkit.errors import InputError
 from tabkit.models.image_training import Recipe
 from tabkit.plans import images, loans, prices, runs
+from tabkit.session import session_builder
 from tabkit.sources.output import Output
 
 JOBS: dict[str, Callable] = {
@@ -35,12 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabkit").setLevel(logging.INFO)
-    spark = (
-        SparkSession.builder.appName(f"tabkit {arguments.job}")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    spark = session_builder(f"tabkit {arguments.job}").getOrCreate()
     job = JOBS[arguments.job]
     try:
         result = job(spark, arguments.input, **_settings(job, arguments))

@@ -15,6 +15,11 @@ def random_bits(purpose: str, seed: int, *key: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
 
 
+def uniform(purpose: str, seed: int, *key: Column | str) -> Column:
+    """A draw that is uniform from 0 up to, but not including, 1."""
+    return F.shiftrightunsigned(random_bits(purpose, seed, *key), 11) / 2.0**53
+
+
 def coin(purpose: str, seed: int, probability: float, *key: Column | str) -> Column:
     """True with the given probability."""
-    return F.shiftrightunsigned(random_bits(purpose, seed, *key), 11) < int(probability * 2**53)
+    return uniform(purpose, seed, *key) < probability

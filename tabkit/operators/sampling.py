@@ -1,14 +1,17 @@
 """Repeatable splits, shuffles and mini-batches. None depends on row order or partitioning."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabkit.functions.draws import DEFAULT_SEED, coin, random_bits
+from tabkit.functions.draws import DEFAULT_SEED, coin, random_bits, uniform
 from tabkit.operators.ranking import BLOCK, number_rows, running_totals_in_blocks
 from tabkit.runtime import task_count
 
+_SPLIT_SLICES = 1024
+
 
 def random_split(
     rows: DataFrame, key: str, train_share: float = 0.8, seed: int = DEFAULT_SEED
@@ -21,6 +24,29 @@ def random_split(
     return rows.withColumn("split_name", F.when(is_train, "train").otherwise("test"))
 
 
+def balanced_split(
+    rows: DataFrame, key: str, train_share: float = 0.8, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Like `random_split`, but the share is one of the rows, even if a key holds a third of them.
+
+    Rows are counted per slice of the keys' draws, and the test side takes slices until it is full.
+    It passes over those that a hot key has swollen, which would also dominate every test figure.
+    """
+    draw = uniform("split", seed, key) * _SPLIT_SLICES
+    sizes = dict(rows.groupBy(F.floor(draw)).count().collect())
+    n_rows = sum(sizes.values())
+    largest_usual = 2 * n_rows / _SPLIT_SLICES + math.sqrt(n_rows)
+    swollen = [number for number, size in sizes.items() if size > largest_usual]
+
+    cut, wanted = _SPLIT_SLICES, (1 - train_share) * n_rows
+    for number in sorted(sizes.keys() - swollen, reverse=True):
+        if wanted > 0:
+            cut = number + max(1 - wanted / sizes[number], 0)
+            wanted -= sizes[number]
+    is_train = (draw < cut) | F.floor(draw).isin(swollen)
+    return rows.withColumn("split_name", F.when(is_train, "train").otherwise("test"))
+
+
 def random_folds(rows: DataFrame, key: str, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add `fold`, from 1 to `n_folds`, which cuts the keys into parts of about equal size."""
     fold = F.pmod(random_bits("fold", seed, key), n_folds) + 1

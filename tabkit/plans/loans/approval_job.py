@@ -12,12 +12,18 @@ from tabkit.models.classifiers import KINDS, Arities, Classifier, fit_classifier
 from tabkit.operators.cleaning import fill_missing
 from tabkit.operators.profiling import missing_profile
 from tabkit.operators.quantiles import filled_with_median, outlier_counts
-from tabkit.operators.sampling import random_folds, random_split
+from tabkit.operators.sampling import balanced_split, random_folds, random_split
 from tabkit.plans.loans.columns import AMOUNTS, COLUMNS, NUMBERS, read_applications, typed
 from tabkit.plans.loans.deliveries import accepted_fields, landed_fields, rejected_lines
 from tabkit.plans.loans.evaluation import holdout_counts, write_accuracy_report
 from tabkit.plans.loans.features import record_set_aside
-from tabkit.plans.loans.preparation import Preparation, distribution_of, patterns_of, prepare
+from tabkit.plans.loans.preparation import (
+    Preparation,
+    distribution_of,
+    examples_of,
+    patterns_of,
+    prepare,
+)
 from tabkit.plans.loans.quality import check_filled
 from tabkit.runtime import concurrently, small_frame
 from tabkit.sources.csv_files import read_csv_lines
@@ -100,18 +106,22 @@ def compare_classifiers(
     are reported but kept: the open top bins tame them.
     """
     spark, applications = raw.sparkSession, typed(raw)
-    split = random_split(applications, "loan_id", seed=seed)
-    teaches = F.col("split_name") == "train" if blind else F.lit(True)
+    teaches = F.lit(True)
+    if blind:
+        applications = random_split(applications, "loan_id", seed=seed)
+        teaches = F.col("split_name") == "train"
     distribution, _ = concurrently(
         spark,
-        partial(distribution_of, split.where(teaches)),
-        partial(_report_shape, raw, applications, output),
+        partial(distribution_of, applications.where(teaches)),
+        partial(_report_shape, raw, output),
     )
     preparation = Preparation.from_distribution(distribution)
-    encoded, filled = preparation.encode(split), fill_missing(applications, preparation.fills)
+    encoded = preparation.encode(applications)
+    filled = fill_missing(applications.select(*COLUMNS), preparation.fills)
 
     def run_trials() -> list[tuple]:
-        patterns = patterns_of(encoded, "split_name")
+        split = encoded if blind else balanced_split(examples_of(encoded), "loan_id", seed=seed)
+        patterns = patterns_of(split, "split_name")
         arities = preparation.choosing_features(patterns.where(teaches)).arities
         return _train_and_test(patterns, arities, seed)
 
@@ -139,10 +149,10 @@ def _compare_on_lines(lines: DataFrame, fields: DataFrame, output: Output, seed:
     return compare_classifiers(accepted, output, seed)
 
 
-def _report_shape(raw: DataFrame, applications: DataFrame, output: Output) -> None:
+def _report_shape(raw: DataFrame, output: Output) -> None:
     before = output.report("missing_before", missing_profile(raw, NUMBERS))
     shape = {"n_rows": before[0]["n_rows"], "n_columns": len(before)}
-    output.report("table_shape", [{**shape, "column_types": dict(applications.dtypes)}])
+    output.report("table_shape", [{**shape, "column_types": dict(typed(raw).dtypes)}])
 
 
 def _report_outliers(distribution: DataFrame, output: Output) -> None:

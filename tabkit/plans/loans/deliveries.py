@@ -87,6 +87,7 @@ def loan_csv_folder_ingest(
     """Load a folder of CSV files like `loan_csv_ingest`; files loaded before are not opened."""
 
     def load(new_files: DataFrame, folder: str) -> None:
+        # One path per file, which is no more than Spark itself lists in order to plan a scan.
         paths = [csv_files.literal_path(row.path) for row in new_files.toLocalIterator()]
         lines = csv_files.read_csv_lines(spark, paths)
         _write_load(lines, accepted_fields(lines), folder)
@@ -106,10 +107,11 @@ def loan_delivery_upsert(
     """
     output = Output.of_job(spark, "loan_delivery_upsert", output_dir)
     store = KeyedTable(spark, output.path("applications"), ["loan_id"])
+    lines = read_table(spark, data_dir, "loan_csv_lines")
     if not store.batches.committed():
         origin = "'kept' AS change_kind", "string(NULL) AS source_file", "bigint(NULL) AS line_no"
         store.upsert(0, read_applications(spark, data_dir).distinct().selectExpr("*", *origin))
-    merge_deliveries(store, read_table(spark, data_dir, "loan_csv_lines"))
+    merge_deliveries(store, lines)
     return store.current().drop("line_no")
 
 
@@ -117,7 +119,7 @@ def merge_deliveries(store: KeyedTable, lines: DataFrame) -> None:
     """Let each loan's last delivered line, by file name and line number, replace its stored row.
 
     A stored row remembers its line and yields only to a later one. So files can be applied twice
-    or in any order, and a merge writes nothing but the rows that change.
+    or in any order, and a merge writes only the rows that change and the lines newly rejected.
     """
     delivered = latest_per_key(typed(accepted_fields(lines)), ["loan_id"], ["file_name", "line_no"])
     stored = store.current().selectExpr(
@@ -133,7 +135,11 @@ def merge_deliveries(store: KeyedTable, lines: DataFrame) -> None:
             "line_no",
         )
     )
-    store.upsert(store.batches.next_number(), changes, quarantine=rejected_lines(lines))
+    rejected = rejected_lines(lines)
+    if earlier_merges := store.batches.committed()[1:]:
+        known = store.batches.read("quarantine", earlier_merges)
+        rejected = rejected.join(known, ["file_name", "line_no"], "left_anti")
+    store.upsert(store.batches.next_number(), changes, quarantine=rejected)
 
 
 def _body(lines: DataFrame) -> DataFrame:

@@ -128,6 +128,11 @@ class KeyedTable:
         """Each key's row from the last batch that holds the key."""
         return self._merged().drop(BATCH_NO)
 
+    def attached(self, part: str) -> DataFrame:
+        """The rows of the attachment `part` that were committed with their key's current row."""
+        rows = self.batches.read(part).join(self._merged(), [*self.keys, BATCH_NO], "left_semi")
+        return rows.drop(BATCH_NO)
+
     def _merged(self) -> DataFrame:
         (source, first), later = self._layers()
         rows = source.read("rows", [first])

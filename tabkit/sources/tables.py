@@ -1,5 +1,6 @@
 """The input tables: `<data_dir>/<name>.parquet`, a file or a folder, with known columns."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tabkit.errors import InputError
@@ -85,7 +86,10 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The columns of a table that jobs use, after checking that they exist and have their types."""
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    try:
+        stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        raise InputError(f"table {name} cannot be read: {error.getMessage()}") from error
     found = dict(stored.dtypes)
     faults = [
         f"{column} must be {types.replace('|', ' or ')} but is {found.get(column, 'absent')}"

@@ -4,9 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from tabkit.operators import ranking
+from tabkit.session import session_builder
 from tests import made_up
 from tests.helpers import settings
 
@@ -14,13 +14,12 @@ from tests.helpers import settings
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -58,6 +57,12 @@ def awkward_dir(tmp_path_factory, tiny_dir) -> str:
     return made_up.write_tables(tmp_path_factory.mktemp("awkward"), tiny_dir, **made_up.awkward())
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request) -> str:
+    """Runs a test on the sample tables and again on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory, tiny_dir) -> str:
     """Tables without rows, but for the class names and the saved networks."""

@@ -33,16 +33,16 @@ def test_sets_are_loaded_once_and_into_folders_of_their_own(spark, awkward_dir,
     assert quarantine.count() == found.where("outcome != 'ok'").count()
 
 
-def test_half_of_the_training_images_are_mirrored_anew_each_epoch(spark, sample_dir):
-    stored = run_sql(sample_dir, "SELECT image_id, pixels FROM garment_images").to_pylist()
+def test_half_of_the_training_images_are_mirrored_anew_each_epoch(spark, data_dir):
+    stored = run_sql(data_dir, "SELECT image_id, pixels FROM garment_images").to_pylist()
     original = {row["image_id"]: row["pixels"] for row in stored}
-    first = images.image_random_flip(spark, sample_dir).collect()
+    first = images.image_random_flip(spark, data_dir).collect()
     for row in first:
         step = -1 if row.flipped else 1
         assert row.pixels == [line[::step] for line in original[row.image_id]]
         assert row.image_set == "train" or not row.flipped
 
-    second = images.image_random_flip(spark, sample_dir, epoch=2).select("image_id", "flipped")
+    second = images.image_random_flip(spark, data_dir, epoch=2).select("image_id", "flipped")
     again, train = dict(second.collect()), [row for row in first if row.image_set == "train"]
     half = pytest.approx(len(train) / 2, abs=2.5 * math.sqrt(len(train)))
     assert sum(row.flipped for row in train) == half
@@ -73,10 +73,10 @@ def test_thirty_epochs_of_batches_hold_every_place_once(spark, awkward_dir):
     ]
 
 
-def test_the_loss_gradient_is_that_of_the_whole_training_set(spark, sample_dir):
-    tensors = by_hand.saved_tensors(sample_dir, "mlp_wide")
-    _, slopes = by_hand.wide_loss_and_gradient(tensors, *by_hand.usable_images(sample_dir, "train"))
-    found = images.image_loss_gradient(spark, sample_dir).orderBy("row_no").collect()
+def test_the_loss_gradient_is_that_of_the_whole_training_set(spark, data_dir):
+    tensors = by_hand.saved_tensors(data_dir, "mlp_wide")
+    _, slopes = by_hand.wide_loss_and_gradient(tensors, *by_hand.usable_images(data_dir, "train"))
+    found = images.image_loss_gradient(spark, data_dir).orderBy("row_no").collect()
     assert {row.tensor_name for row in found} == tensors.keys()
     for name, weights in tensors.items():
         rows = [row.gradient for row in found if row.tensor_name == name]
@@ -109,24 +109,24 @@ def test_a_restart_repeats_only_the_unfinished_epoch(spark, awkward_dir, tmp_pat
     assert again == whole and len(passes) == 1
 
 
-def test_the_batchnorm_job_tests_its_best_epoch(spark, sample_dir, tmp_path):
-    (result,) = images.image_batchnorm_job(spark, sample_dir, str(tmp_path)).collect()
-    n, n_test = (len(by_hand.usable_images(sample_dir, name)[1]) for name in ("train", "test"))
+def test_the_batchnorm_job_tests_its_best_epoch(spark, data_dir, tmp_path):
+    (result,) = images.image_batchnorm_job(spark, data_dir, str(tmp_path)).collect()
+    n, n_test = (len(by_hand.usable_images(data_dir, name)[1]) for name in ("train", "test"))
     assert result[:3] == (n - n // 6, n // 6, n_test) and result.test_accuracy >= 80
     curves = spark.read.parquet(str(tmp_path / "curves")).collect()
     assert len(curves) == 30
     assert (result.val_loss, result.best_epoch) == min((row.val_loss, row.epoch) for row in curves)
     model_path = str(tmp_path / training.BEST_MODEL)
-    served = images.image_trained_score(spark, sample_dir, model_path=model_path)
-    tested = served.join(read_images(spark, sample_dir, "test"), "image_id")
+    served = images.image_trained_score(spark, data_dir, model_path=model_path)
+    tested = served.join(read_images(spark, data_dir, "test"), "image_id")
     n_right = tested.where("predicted_class = class_no").count()
     assert 100 * n_right / n_test == pytest.approx(result.test_accuracy)
     n_set_aside = sum(row["count"] for row in read_report(tmp_path, "set_aside"))
-    assert n + n_test + n_set_aside == run_sql(sample_dir, "SELECT 1 FROM garment_images").num_rows
+    assert n + n_test + n_set_aside == run_sql(data_dir, "SELECT 1 FROM garment_images").num_rows
 
 
-def test_the_wide_job_reports_the_test_loss_of_the_saved_model(spark, sample_dir, tmp_path):
-    curves = images.image_wide_job(spark, sample_dir, str(tmp_path)).orderBy("epoch").collect()
+def test_the_wide_job_reports_the_test_loss_of_the_saved_model(spark, data_dir, tmp_path):
+    curves = images.image_wide_job(spark, data_dir, str(tmp_path)).orderBy("epoch").collect()
     (best,) = (row for row in curves if row.is_best)
     assert [row.epoch for row in curves] == list(range(1, 31))
     assert curves[-1].train_loss < curves[0].train_loss and best.test_accuracy >= 80
@@ -135,24 +135,24 @@ def test_the_wide_job_reports_the_test_loss_of_the_saved_model(spark, sample_dir
 
     net = NETS["mlp_wide"]
     weights = read_weights(spark.read.parquet(str(tmp_path / training.BEST_MODEL)), "best", net)
-    test_set = by_hand.usable_images(sample_dir, "test")
+    test_set = by_hand.usable_images(data_dir, "test")
     loss, _ = by_hand.wide_loss_and_gradient(net.tensors(weights), *test_set)
     assert best.test_loss == pytest.approx(loss)
 
 
-def test_the_deep_job_leaves_a_full_checkpoint(spark, sample_dir, tmp_path):
-    found = images.image_deep_job(spark, sample_dir, str(tmp_path)).collect()
+def test_the_deep_job_leaves_a_full_checkpoint(spark, data_dir, tmp_path):
+    found = images.image_deep_job(spark, data_dir, str(tmp_path)).collect()
     accuracy = 100 * np.mean([row.class_no == row.predicted_class for row in found])
     checkpoint = Checkpoint.load(spark, str(tmp_path / "checkpoint"), NETS["mlp_deep"])
     assert accuracy >= 80 and checkpoint.test_accuracy == pytest.approx(accuracy)
     assert len(checkpoint.epochs) == 20 and checkpoint.state.values[1:].any()
-    x, labels = by_hand.usable_images(sample_dir, "test")
+    x, labels = by_hand.usable_images(data_dir, "test")
     predicted = NETS["mlp_deep"].scores(checkpoint.state.weights, x).argmax(1)
     assert Counter(zip(labels, predicted)) == Counter(row[1:] for row in found)
 
 
-def test_the_sweep_saves_the_setting_with_the_lowest_loss(spark, sample_dir, tmp_path):
-    found = sorted(images.image_settings_sweep(spark, sample_dir, str(tmp_path)).collect())
+def test_the_sweep_saves_the_setting_with_the_lowest_loss(spark, data_dir, tmp_path):
+    found = sorted(images.image_settings_sweep(spark, data_dir, str(tmp_path)).collect())
     settings = [(layers, rate) for layers in ("256", "128-64") for rate in (0.0001, 0.0005, 0.001)]
     assert [row[:3] for row in found] == [(no, *s) for no, s in enumerate(settings, start=1)]
     (best,) = (row for row in found if row.is_best)

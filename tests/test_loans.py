@@ -31,9 +31,9 @@ def assert_near_quantile(value: float, ordered: list[float], share: float) -> No
     assert first <= math.ceil((share + 0.001) * n) and last >= math.floor((share - 0.001) * n)
 
 
-def test_approximate_quartiles_are_values_of_nearly_the_right_rank(spark, sample_dir):
-    rows = read_applications(spark, sample_dir).collect()
-    found = loans.loan_quartiles_approx(spark, sample_dir).collect()
+def test_approximate_quartiles_are_values_of_nearly_the_right_rank(spark, data_dir):
+    rows = read_applications(spark, data_dir).collect()
+    found = loans.loan_quartiles_approx(spark, data_dir).collect()
     assert len(found) == 12
     for name, percent, n_values, estimate in found:
         values = sorted(row[name] for row in rows if row[name] is not None)
@@ -41,9 +41,8 @@ def test_approximate_quartiles_are_values_of_nearly_the_right_rank(spark, sample
         assert_near_quantile(estimate, values, percent / 100)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_segment_outliers_are_counted_exactly(spark, request, tables):
-    data_dir, groups = request.getfixturevalue(tables), defaultdict(list)
+def test_segment_outliers_are_counted_exactly(spark, data_dir):
+    groups = defaultdict(list)
     for row in read_applications(spark, data_dir).collect():
         for name in (name for name in AMOUNTS if row[name] is not None):
             groups[row.property_area, row.education, name].append(row[name])
@@ -89,14 +88,14 @@ def test_the_saved_preparation_makes_the_same_training_table(spark, awkward_dir,
     assert_same_rows(again.select("loan_id", "loan_status", "label", saved.vector), table)
 
 
-def test_the_random_split_is_about_80_to_20(spark, sample_dir, tmp_path):
-    split = loans.loan_random_split(spark, sample_dir, str(tmp_path)).collect()
+def test_the_random_split_is_about_80_to_20(spark, data_dir, tmp_path):
+    split = loans.loan_random_split(spark, data_dir, str(tmp_path)).collect()
     n_test = sum(row.split_name == "test" for row in split)
     assert len({row.loan_id for row in split}) == len(split)
     assert n_test == pytest.approx(0.2 * len(split), abs=2 * math.sqrt(len(split)))
     reported = sum(row["count"] for row in read_report(tmp_path, "split_sizes"))
     assert reported == sum(row.n_rows for row in split)
-    assert reported == read_applications(spark, sample_dir).count()
+    assert reported == read_applications(spark, data_dir).count()
 
 
 @pytest.mark.parametrize("kind", ["logistic_regression", "decision_tree", "random_forest"])
@@ -126,9 +125,35 @@ def test_classifiers_predict_held_out_loans(spark, sample_dir, selected, tmp_pat
         assert all(approved[chances == c].mean() == pytest.approx(c) for c in set(chances))
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_logistic_weights_are_those_that_newton_finds(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+@pytest.mark.parametrize("kind", KINDS)
+def test_classifiers_learn_from_awkward_rows(spark, awkward_dir, kind):
+    found = getattr(loans, f"loan_{kind}")(spark, awkward_dir).collect()
+    chances = {row.loan_id: row.approval_prob for row in found}
+    by_features = defaultdict(set)
+    for row in run_sql(awkward_dir, expected_sql.LOAN_SELECTED_VECTORS).to_pylist():
+        by_features[tuple(row["features"])].add(chances[row["loan_id"]])
+    assert len(chances) == len(found) and all(len(alike) == 1 for alike in by_features.values())
+    tested = [row for row in found if row.split_name == "test"]
+    n_right = sum(row.predicted_status == row.loan_status for row in tested)
+    assert n_right > sum(row.loan_status == "Y" for row in tested)
+
+
+@pytest.mark.parametrize(
+    "job", [loans.loan_approval_job, loans.loan_blind_comparison, loans.loan_cross_validation]
+)
+def test_comparisons_find_a_plain_rule_among_awkward_rows(spark, tiny_dir, tmp_path, job):
+    rows = [
+        (f"L{n}", f"g{n % 3}", "NA", "0", None, "No", n, 0.0, " 5", "1e2", credit, "", status)
+        for n, (credit, status) in enumerate(["0N", "1Y"] * 100)
+    ]
+    rows += [rows[0], ("undecided", *[None] * 12), ("negative", *"abcde", -1, *[None] * 5, "Y")]
+    texts = [",".join("" if value is None else str(value) for value in row) for row in rows]
+    lines = [("a.csv", *line) for line in enumerate([made_up.HEADER, "", 'L,"cut', *texts], 1)]
+    tables = made_up.write_tables(tmp_path, tiny_dir, loan_applications=rows, loan_csv_lines=lines)
+    assert {(row.n_rows, row.accuracy) for row in job(spark, tables).collect()} == {(201, 1.0)}
+
+
+def test_logistic_weights_are_those_that_newton_finds(spark, data_dir):
     rows = run_sql(data_dir, expected_sql.LOAN_FEATURE_VECTORS).to_pylist()
     x = np.array([[*row["features"], 1] for row in rows])
     y = np.array([row["loan_status"] == "Y" for row in rows])
@@ -142,9 +167,7 @@ def test_logistic_weights_are_those_that_newton_finds(spark, request, tables):
     assert [row.weight for row in found] == pytest.approx(weights.tolist(), abs=1e-9)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_every_application_falls_under_exactly_one_rule(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_every_application_falls_under_exactly_one_rule(spark, data_dir):
     rules, members = loans.loan_tree_rules(spark, data_dir).collect(), defaultdict(list)
     for row in run_sql(data_dir, expected_sql.LOAN_SELECTED_VECTORS).to_pylist():
         (leaf,) = (
@@ -288,4 +311,5 @@ def test_deliveries_merge_alike_in_any_order_twice_and_after_a_stop(spark, awkwa
     assert_same_rows(found, run_sql(awkward_dir, expected_sql.LOAN_DELIVERY_UPSERT))
     assert spark.read.parquet(str(out / "applications" / "batch=3" / "rows")).isEmpty()
     quarantine = spark.read.parquet(str(out / "applications" / "batch=*" / "quarantine"))
-    assert quarantine.count() == quarantine.distinct().count() > 0
+    outcomes = run_sql(awkward_dir, expected_sql.LOAN_CSV_INGEST)["outcome"].to_pylist()
+    assert quarantine.count() == len(outcomes) - outcomes.count("accepted") > 0

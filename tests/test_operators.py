@@ -137,6 +137,16 @@ def test_a_key_keeps_its_side_whatever_else_there_is(spark):
     assert few != dict(as_tuples(sampling.random_split(spark.range(2000), "id", seed=1)))
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 30, 3000, 300_000])
+@pytest.mark.parametrize("seed", [1, 2])
+def test_a_balanced_split_keeps_its_share_despite_a_hot_key(spark, n_rows, seed):
+    rows = spark.range(n_rows).selectExpr("if(id % 3 = 0, -1, id div 2) AS k")
+    sides = sampling.balanced_split(rows, "k", seed=seed).groupBy("split_name")
+    counts = {row[0]: row[1:] for row in sides.agg(F.count("*"), F.count_distinct("k")).collect()}
+    assert abs(counts.get("test", [0])[0] - 0.2 * n_rows) <= math.sqrt(n_rows)
+    assert sum(n_keys for _, n_keys in counts.values()) == rows.distinct().count()
+
+
 @pytest.mark.parametrize("n_train", [0, 1, 50_000, 60_000])
 def test_an_exact_split_cuts_the_shuffle(spark, n_train):
     split = sampling.exact_split(spark.range(60_000).repartition(3), "id", lambda n: n_train)

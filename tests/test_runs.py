@@ -20,10 +20,11 @@ def test_records_replace_those_of_the_same_runs_only(spark, awkward_dir, tmp_pat
     records = runs.run_checkpoint_record(spark, awkward_dir, tmp_path).collect()
     first = {row.run_id: row for row in records}
     stored = KeyedTable(spark, str(tmp_path / "records"), ["run_id"])
-    n_predictions = stored.batches.read("predictions").count()
+    n_predictions = stored.attached("predictions").count()
     assert n_predictions == sum(row.n_test for row in first.values()) > 0
 
     later = made_up.write_tables(tmp_path / "later", awkward_dir, image_logits=[(1, 0, None)])
     (replacement,) = runs.run_checkpoint_record(spark, later, tmp_path).collect()
     assert (replacement.n_test, replacement.accuracy) == (0, None)
     assert {row.run_id: row for row in stored.current().collect()} == first | {1: replacement}
+    assert stored.attached("predictions").count() == n_predictions - first[1].n_test
