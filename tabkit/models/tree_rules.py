@@ -35,6 +35,7 @@ def leaf_rules(tree: Classifier, patterns: DataFrame, output: Output) -> DataFra
         _Condition(-math.inf, math.inf, arity and [float(value) for value in range(arity)])
         for arity in arities
     ]
+    # One row per leaf and feature, which the depth of the tree bounds.
     conditions = small_frame(
         spark,
         (

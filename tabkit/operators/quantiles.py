@@ -44,7 +44,7 @@ def exact_fences(distribution: DataFrame) -> DataFrame:
 
 def outlier_counts(distribution: DataFrame) -> DataFrame:
     """`exact_fences`, and how many cells of each column lie strictly outside them."""
-    fences = exact_fences(distribution)
+    fences = exact_fences(distribution)  # One row per column, so it can be broadcast.
     outliers = F.when(_outside(F.col("number")), F.col("n_rows")).otherwise(0)
     return (
         distribution.join(F.broadcast(fences), "column_name")

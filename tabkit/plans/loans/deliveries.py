@@ -19,6 +19,7 @@ from tabkit.plans.loans.columns import COLUMNS, NUMBERS, read_applications, type
 from tabkit.runtime import concurrently
 from tabkit.sources import csv_files
 from tabkit.sources.batches import Batches, KeyedTable, load_once
+from tabkit.sources.files import literal_path
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
@@ -88,7 +89,7 @@ def loan_csv_folder_ingest(
 
     def load(new_files: DataFrame, folder: str) -> None:
         # One path per file, which is no more than Spark itself lists in order to plan a scan.
-        paths = [csv_files.literal_path(row.path) for row in new_files.toLocalIterator()]
+        paths = [literal_path(row.path) for row in new_files.toLocalIterator()]
         lines = csv_files.read_csv_lines(spark, paths)
         _write_load(lines, accepted_fields(lines), folder)
 

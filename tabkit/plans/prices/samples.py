@@ -93,6 +93,7 @@ def price_train_context_samples(
     """
     closes = pin(daily_closes(read_bars(spark, data_dir)))
     scaled = scaled_closes(closes).select("ticker", "trade_date", "segment", "scaled_close")
+    # Train closes with `lookback` others after them are too early; the rest serve both segments.
     is_train = F.col("segment") == "train"
     serves = F.when(is_train, F.lit(["val", "test"])).otherwise(F.array("segment"))
     by_date = Window.partitionBy("ticker").orderBy("trade_date")

@@ -4,7 +4,6 @@ Delivered files are first read as text, because Spark's CSV reader drops blank l
 broken ones, and a job has to account for both. Only lines known to be well-formed are parsed.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,11 +25,6 @@ def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return listing.select(_file_name().alias("file_name"), "path")
 
 
-def literal_path(path: str) -> str:
-    """A path that Spark's readers take as it stands, although it may look like a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every line of the given files or folders, numbered from 1 in each file.
 

@@ -9,8 +9,9 @@ from itertools import batched
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
+from tabkit.errors import InputError
 from tabkit.runtime import collect_at_most, shared_folder
-from tabkit.sources.files import Files
+from tabkit.sources.files import Files, literal_path
 
 MAX_REPORT_ROWS = 1000
 _LINES_PER_WRITE = 10_000
@@ -25,6 +26,8 @@ class Output:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self.files = Files(spark)
+        if literal_path(self.folder) != self.folder:
+            raise InputError(f"an output folder must not look like a pattern: {self.folder}")
 
     @classmethod
     def of_job(cls, spark: SparkSession, job_name: str, output_dir: str | None) -> "Output":

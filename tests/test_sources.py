@@ -25,6 +25,16 @@ def test_a_table_with_wrong_columns_is_refused(spark, tmp_path):
         read_table(spark, str(tmp_path), "garment_classes")
 
 
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(InputError, match="table epoch_log cannot be read"):
+        read_table(spark, str(tmp_path), "epoch_log")
+
+
+def test_an_output_folder_that_could_not_be_read_back_is_refused(spark, tmp_path):
+    with pytest.raises(InputError, match="pattern"):
+        Output(spark, tmp_path / "run[1]")
+
+
 def test_too_many_rows_are_not_collected(spark):
     assert len(collect_at_most(spark.range(5), 5)) == 5
     with pytest.raises(TooLarge):

@@ -1,6 +1,9 @@
 """Streams end with the same tables however their input is cut, and whenever they are stopped."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +11,10 @@ import pytest
 
 from tabkit import streaming
 from tabkit.plans.loans import expected_sql
-from tests.helpers import assert_same_rows, run_sql
+from tabkit.sources.batches import Batches
+from tabkit.streaming.expected_sql import STREAM_PRICE_LATEST_WINDOW
+from tests import made_up
+from tests.helpers import as_tuples, assert_same_rows, run_sql
 
 STREAMED_TABLES = {
     "stream_early_stop": "epoch_log",
@@ -47,6 +53,53 @@ def test_pieces_and_restarts_change_nothing(spark, awkward_dir, tmp_path, name,
         assert_same_rows(*quarantines)
 
 
+def test_a_running_stream_takes_up_files_as_they_arrive(spark, awkward_dir, tmp_path):
+    inbox, output_dir = tmp_path / "price_bars.parquet", str(tmp_path / "out")
+    bars = pq.read_table(f"{awkward_dir}/price_bars.parquet")
+    inbox.mkdir()
+
+    def deliver(piece: int) -> None:
+        pq.write_table(bars[piece::2], tmp_path / "upload")
+        (tmp_path / "upload").rename(inbox / f"piece-{piece}.parquet")
+
+    def await_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while number not in Batches(spark, f"{output_dir}/windows").committed():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    deliver(0)
+    with ThreadPoolExecutor(1) as pool:
+        job = streaming.stream_price_latest_window
+        running = pool.submit(job, spark, str(tmp_path), output_dir, every="1 second")
+        try:
+            await_batch(0)
+            deliver(1)
+            await_batch(1)
+            spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), run_sql(awkward_dir, STREAM_PRICE_LATEST_WINDOW))
+
+
+def test_later_records_move_and_withdraw_a_stop(spark, awkward_dir, tmp_path):
+    arrivals = [
+        ({1: 1.0, 3: 2.0, 4: 2.0, 5: 2.0}, [(7, 5, 4, 1)]),
+        ({2: 3.0}, [(7, 5, 3, 1)]),
+        ({2: 0.5, 4: 0.1}, [(7, 5, None, 4)]),
+        (dict.fromkeys(range(1, 6)), []),
+    ]
+    (tmp_path / "epoch_log.parquet").mkdir()
+    for hour, (losses, verdicts) in enumerate(arrivals):
+        logged_at = made_up.START + timedelta(hours=hour)
+        rows = [(7, epoch, None, loss, None, logged_at) for epoch, loss in losses.items()]
+        piece = made_up.write_tables(tmp_path / f"hour-{hour}", awkward_dir, epoch_log=rows)
+        shutil.copy(f"{piece}/epoch_log.parquet", tmp_path / f"epoch_log.parquet/{hour}.parquet")
+        found = streaming.stream_early_stop(spark, str(tmp_path), str(tmp_path / "out"), patience=2)
+        assert as_tuples(found) == verdicts
+
+
 def test_streamed_applications_are_mostly_predicted_right(spark, sample_dir):
     sql = f"""WITH {expected_sql.LINES} SELECT file_name, line_no, loan_status, features
         FROM accepted JOIN ({expected_sql.LOAN_ENCODE_DELIVERIES}) USING (file_name, line_no)"""
