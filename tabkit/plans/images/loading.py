@@ -82,11 +82,7 @@ def image_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     names = class_names(spark, data_dir)
     known = F.when(F.map_contains_key(names, F.col("class_no")), F.col("class_no"))
-    counts = (
-        read_images(spark, data_dir)
-        .groupBy("image_set", known.alias("class_no"))
-        .count()
-    )
+    counts = read_images(spark, data_dir).groupBy("image_set", known.alias("class_no")).count()
     every_class = counts.select("image_set", F.explode(F.map_keys(names)), F.lit(0))
     n_images = F.col("n_images")
     return (

@@ -62,7 +62,10 @@ class Preparation:
           fault: why a row is not sound, 'negative_number' or 'missing_number'.
           n_unknown: how many of its categories were missing or never learned.
         """
-        filled = add_bins(fill_missing(applications, self.fills), self.bin_edges)
+        # No filter is pushed through a generator, so one on `is_sound` parses no number again.
+        others = (name for name in applications.columns if name not in NUMBERS)
+        parsed = applications.select(*others, F.inline(F.array(F.struct(*NUMBERS))))
+        filled = add_bins(fill_missing(parsed, self.fills), self.bin_edges)
         indexed = self.index.encode(filled, {name: f"{name}_index" for name in TEXTS})
         all_sound = " AND ".join(f"{name} >= 0" for name in NUMBERS)
         unknown = " + ".join(f"int({name}_index = {self.index.size(name)})" for name in CATEGORIES)

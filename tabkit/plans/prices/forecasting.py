@@ -101,7 +101,7 @@ def price_lstm_train(
 
     The network learns the change from the last close. One row per ticker tells how training went
     and gives the stored weights' errors in dollars. Writes the tables `models` and `losses`. This
-    is by far the costliest job: a ticker takes one core some tens of seconds.
+    is by far the costliest job: a ticker takes one core ten seconds or more.
     """
     output = Output.of_job(spark, "price_lstm_train", output_dir)
     schedule = {"max_epochs": max_epochs, "patience": patience, "seed": seed}

@@ -11,6 +11,8 @@ from tabkit.sources.batches import KeyedTable
 from tabkit.sources.output import Output
 
 KEYS = ("ticker", "trade_date")
+# A delivery owns this many batch numbers: the first for itself, the others for later additions.
+PARTS_PER_DELIVERY = 1_000_000
 
 _SUMMARY = (
     "ticker string, fetch_year int,"
@@ -48,17 +50,23 @@ def price_store_upsert(
 def merge_deliveries(store: KeyedTable, bars: DataFrame) -> None:
     """Merge bars into the store, committing their numbered `delivery`s one by one in rising order.
 
-    A committed delivery is skipped, so a rerun goes on with the first unfinished one. The effect
-    of a whole backlog is worked out in one pass, not by reading the store once per delivery.
+    Committed deliveries are skipped, so a rerun goes on with the first unfinished one. Only the
+    newest may still grow: bars of it that supersede the store are committed as a further part. The
+    effect of a whole backlog is worked out in one pass, not by reading the store for each delivery.
     """
     done = store.batches.committed()
-    pending = bars.where(is_finite("close_price") & ~F.col("delivery").isin(done))
+    *closed, newest = sorted({part // PARTS_PER_DELIVERY for part in done}) or [None]
+    delivery = F.col("delivery")
+    pending = bars.where(is_finite("close_price") & ~delivery.isin(closed))
     versions = latest_per_key(pending, [*KEYS, "delivery"], ["fetched_at", "close_price"])
+    part = delivery.cast("bigint") * PARTS_PER_DELIVERY
     if done:
         stored = store.current().join(versions, list(KEYS), "left_semi")
         before_all = stored.select(*versions.columns).withColumn("delivery", F.lit(None))
         versions = versions.unionByName(before_all)
-    store.upsert_backlog(_changes(versions), numbered_by="delivery")
+        part = F.when(delivery == newest, done[-1] + 1).otherwise(part)
+    changes = _changes(versions).where(F.col("supersedes") | ~delivery.eqNullSafe(newest))
+    store.upsert_backlog(changes.drop("supersedes").withColumn("part", part), numbered_by="part")
 
 
 def _changes(versions: DataFrame) -> DataFrame:
@@ -76,6 +84,7 @@ def _changes(versions: DataFrame) -> DataFrame:
             """CASE WHEN before IS NULL THEN 'inserted'
                     WHEN after.close_price = before.close_price THEN 'unchanged'
                     ELSE 'updated' END AS change""",
+            "NOT (after <=> before) AS supersedes",
             "delivery",
         )
     )

@@ -78,8 +78,9 @@ def run_checkpoint_record(
 ) -> DataFrame:
     """Store each evaluated run's record: last epoch, loss history and test accuracy.
 
-    A record replaces the run's earlier one, and is committed together with the run's test
-    predictions and labels. Returns this call's records as read back.
+    A run needs both an epoch log and stored scores. `train_losses` holds its finite training losses
+    in order. A record replaces the run's earlier one in the KeyedTable `records`, and has the run's
+    test predictions and labels attached as `predictions`. Returns this call's records as read back.
     """
     loss = F.col("train_loss")
     epochs = read_epochs(spark, data_dir, "train_loss")
