@@ -136,8 +136,9 @@ fences AS (
           GROUP BY column_name))"""
 
 _DECIDED = """decided AS (
-    SELECT DISTINCT loan_id, model_name, predicted_status, loan_status
-    FROM loan_predictions JOIN loan_applications USING (loan_id) WHERE loan_status IN ('Y', 'N'))"""
+    SELECT * FROM (SELECT DISTINCT * FROM loan_predictions)
+    JOIN (SELECT DISTINCT loan_id, loan_status FROM loan_applications) USING (loan_id)
+    WHERE loan_status IN ('Y', 'N'))"""
 
 _PROFILE = f"""
     SELECT '@' AS column_name,
