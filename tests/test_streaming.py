@@ -10,8 +10,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tabkit import streaming
+from tabkit.operators import lookup
+from tabkit.plans import images, loans
+from tabkit.plans.images.training import BEST_MODEL
 from tabkit.plans.loans import expected_sql
+from tabkit.plans.loans.approval_model import ApprovalModel
+from tabkit.plans.loans.columns import typed
+from tabkit.plans.loans.deliveries import accepted_fields
 from tabkit.sources.batches import Batches
+from tabkit.sources.tables import read_table
 from tabkit.streaming.expected_sql import STREAM_PRICE_LATEST_WINDOW
 from tests import made_up
 from tests.helpers import as_tuples, assert_same_rows, run_sql
@@ -115,6 +122,27 @@ def test_streamed_applications_are_mostly_predicted_right(spark, sample_dir):
     assert sum(right) >= 0.8 * len(right)
 
 
+def test_a_saved_forest_scores_a_stream_as_it_does_a_table(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    loans.loan_score_undecided(spark, awkward_dir, str(tmp_path))
+    model_dir = str(tmp_path / "model")
+    delivered = typed(accepted_fields(read_table(spark, awkward_dir, "loan_csv_lines")))
+    expected = ApprovalModel.load(spark, model_dir).score(delivered)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 400)
+    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+    found = streaming.stream_loan_scoring(spark, awkward_dir, model_dir=model_dir)
+    assert_same_rows(found, expected.select(*found.columns))
+
+
+def test_a_trained_network_scores_a_stream_as_it_does_a_table(spark, awkward_dir, tmp_path):
+    images.image_settings_sweep(spark, awkward_dir, str(tmp_path), epochs=2)
+    model_path = str(tmp_path / BEST_MODEL)
+    found = streaming.stream_image_scoring(spark, awkward_dir, model_path=model_path)
+    expected = images.image_trained_score(spark, awkward_dir, model_path=model_path).drop("logits")
+    assert_same_rows(found.where("is_valid").select(*expected.columns), expected)
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, awkward_dir):
     before = spark.conf.getAll
     streaming.stream_epoch_metrics(spark, awkward_dir)
