@@ -18,6 +18,11 @@ def row_bytes(table: DataFrame) -> Column:
     return F.expr(" + ".join([f"{32 + 16 * len(table.columns)}L", *lengths]))
 
 
+def broadcast_if_small(table: DataFrame, table_bytes: int) -> DataFrame:
+    """Mark a measured table to be broadcast in a join or, if it is too large, to be shuffled."""
+    return F.broadcast(table) if table_bytes <= BROADCAST_BYTES else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

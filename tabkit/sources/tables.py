@@ -1,5 +1,7 @@
 """The input tables: `<data_dir>/<name>.parquet`, a file or a folder, with known columns."""
 
+from collections.abc import Mapping
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,6 +88,13 @@ TABLES = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The columns of a table that jobs use, after checking that they exist and have their types."""
+    return read_columns(spark, data_dir, name, TABLES[name])
+
+
+def read_columns(
+    spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, str]
+) -> DataFrame:
+    """The given columns of any table; each must have one of the types that it is mapped to."""
     try:
         stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
     except AnalysisException as error:
@@ -93,12 +102,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     found = dict(stored.dtypes)
     faults = [
         f"{column} must be {types.replace('|', ' or ')} but is {found.get(column, 'absent')}"
-        for column, types in TABLES[name].items()
+        for column, types in columns.items()
         if found.get(column) not in types.split("|")
     ]
     if faults:
         raise InputError(f"table {name}: " + "; ".join(faults))
-    return stored.selectExpr(*TABLES[name])
+    return stored.selectExpr(*columns)
 
 
 def stream_table(
