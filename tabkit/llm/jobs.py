@@ -4,11 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.llm.corpus import read_corpus_table
+from tabkit.llm import quality
+from tabkit.llm.corpus import held_out, read_corpus_table
+from tabkit.llm.embedding_dedup import embedding_duplicates
 from tabkit.llm.exact_dedup import exact_duplicates
+from tabkit.llm.language import language_verdict, learn_dictionaries
 from tabkit.llm.line_dedup import drop_common_lines
 from tabkit.llm.mixing import mix_sources
+from tabkit.llm.segmentation import sample_segmentations
 from tabkit.llm.simhash import near_duplicates
+from tabkit.llm.token_shards import read_documents, write_token_shards
+from tabkit.llm.vocabularies import in_tokenizer_dir
+from tabkit.sources.output import Output
+
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,3 +55,91 @@ def source_mixture(
     docs = read_corpus_table(spark, data_dir, "documents")
     copies = mix_sources(docs, temperature=temperature, epochs=epochs, seed=seed)
     return copies.select("document.*", "rate", "n_copies", "copy_no", "shuffle_key")
+
+
+def embedding_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_cosine: float = 0.98,
+    recall: float = 0.999,
+    sample_rows: int = 4096,
+) -> DataFrame:
+    """Link the embeddings of one label that point almost the same way, and name one to keep."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return embedding_duplicates(
+        embeddings, min_cosine=min_cosine, recall=recall, sample_rows=sample_rows
+    )
+
+
+def language_id(
+    spark: SparkSession, data_dir: str, *, sample_docs: int = 1000, min_margin: float = 0.02
+) -> DataFrame:
+    """Learn the languages from documents that are not held out, and name that of every document."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    dictionaries = learn_dictionaries(docs.where(~held_out()), sample_docs=sample_docs)
+    verdict = language_verdict(F.col("text"), dictionaries, min_margin=min_margin)
+    judged = docs.select("doc_id", held_out().alias("held_out"), verdict.alias("verdict"))
+    return judged.select("doc_id", "held_out", "verdict.*")
+
+
+def quality_ranking(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sample_docs: int = 5000,
+    drop_share: float | None = None,
+    threshold: float = 0.3,
+) -> DataFrame:
+    """Learn quality from the labels that are not held out, and score every document.
+
+    The weakest `drop_share` of the documents score below `threshold`. If it is not given, it is the
+    share that agrees best with those labels.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
+    ranker = quality.fit_ranker(docs, quality.preference_pairs(labels, sample_docs=sample_docs))
+    strengths = quality.document_strengths(docs, ranker)
+    if drop_share is None:
+        cut = quality.best_quantile_cut(strengths, labels)
+    else:
+        (cut,) = quality.strength_quantiles(strengths, [drop_share]).tolist()
+    scores = quality.quality_scores(strengths, cut, threshold=threshold)
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def token_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    tokenizer_path: str | None = None,
+    end_id: int = 2,
+) -> DataFrame:
+    """Write the documents as token files, and list each one's place and checksum as read back.
+
+    Without `tokenizer_path`, the word-level tokenizer in TOKENIZER_DIR is used.
+    """
+    folder = Output.of_job(spark, "token_files", output_dir).path("tokens")
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tokenizer_path = tokenizer_path or in_tokenizer_dir(WORD_TOKENIZER)
+    write_token_shards(docs, folder, tokenizer_path, end_id=end_id)
+    return read_documents(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def piece_samples(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_path: str | None = None,
+    samples: int = 3,
+    alpha: float = 0.5,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Encode each document in several sampled segmentations, and check that each decodes to it.
+
+    Without `model_path`, the SentencePiece model in TOKENIZER_DIR is used.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model_path = model_path or in_tokenizer_dir(PIECE_MODEL)
+    return sample_segmentations(docs, model_path, samples=samples, alpha=alpha, seed=seed)

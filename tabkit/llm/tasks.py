@@ -27,6 +27,18 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
+def distinct_segments(stream: bytes, cuts: np.ndarray) -> pa.DictionaryArray:
+    """The bytes between each cut and the next, with every distinct segment stored once."""
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(stream)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+
+
+def joined_runs(segments: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """The binary values from each bound up to the next, joined into one."""
+    runs = pa.LargeListArray.from_arrays(bounds, segments)
+    return pc.binary_join(runs, pa.scalar(b"", segments.type))
+
+
 def once_per_worker[T](
     spark: SparkSession, build: Callable[[bytes], T], content: bytes
 ) -> Callable[[], T]:
