@@ -24,6 +24,8 @@ TOKEN_TYPE = np.dtype("<u4")
 
 _TEXTS_AT_ONCE = 64
 _FOLDING = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE)).lower()
+# The first bytes of the combining accents, U+0300 to U+036F.
+_ACCENT_LEADS = [b"\xcc", b"\xcd"]
 _SPACE, _LETTER, _PUNCTUATION = 1, 2, 3
 _KINDS = bytes(
     (c == " ") * _SPACE + (c in string.ascii_letters) * _LETTER
@@ -63,7 +65,8 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._added_tokens = [token.content.encode().translate(_FOLDING) for token in added]
+        self._delicate = [token.content.encode().translate(_FOLDING) for token in added]
+        self._delicate += _ACCENT_LEADS
         self._known: dict[bytes, bytes] = {}
         probed = self._encode_by_words([_PROBE.translate(_FOLDING)])
         self.by_words = probed == self._encode_whole([_PROBE])
@@ -73,9 +76,9 @@ class TextEncoder:
             return self._encode_whole(texts)
         folded = [text.translate(_FOLDING) for text in texts]
         encoded = self._encode_by_words(folded)
-        # Added tokens are matched before all else, with their case and their punctuation.
+        # Added tokens are matched, and loose accents are composed, before the case is lowered.
         for place, text in enumerate(folded):
-            if any(token in text for token in self._added_tokens):
+            if any(mark in text for mark in self._delicate):
                 (encoded[place],) = self._encode_whole([texts[place]])
         return encoded
 
