@@ -22,8 +22,9 @@ MAX_LANGUAGES = 512
 
 # A long text is compressed in pieces. Else it would soon be its own best dictionary.
 _PIECE_BYTES = 2048
-# The compressor looks for no match in the last bytes of its input.
-_PADDING = bytes(8)
+# The compressor looks for no match in the last bytes of a piece or a dictionary, so both end in
+# bytes that match nothing.
+_PIECE_END, _DICTIONARY_END = bytes(range(8)), bytes(range(8, 16))
 # Scripts without spaces have long "words"; a dictionary takes this much of each.
 _ENTRY_BYTES = 256
 _NON_LETTERS_TO_SPACES = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -61,7 +62,7 @@ def learn_dictionaries(
         .select("lang", F.explode(entries(F.col("text").cast("binary"))).alias("word"))
         .groupBy("lang", "word")
         .count()
-        # One occurrence is discounted, so that a language with few documents claims no word by luck.
+        # One occurrence is discounted, so that a small sample claims no word by luck.
         .withColumn("total", F.sum("count").over(language))
         .withColumn("rival", F.max(F.expr("(count - 1) / total")).over(Window.partitionBy("word")))
         .where("2 * count / total >= rival")
@@ -70,7 +71,7 @@ def learn_dictionaries(
     )
     words = F.sort_array(F.collect_list(F.struct("end", "word")), asc=False)["word"]
     rows = collect_at_most(ranked.groupBy("lang").agg(words), MAX_LANGUAGES)
-    return {lang: b" ".join([b"", *words, _PADDING]) for lang, words in sorted(rows)}
+    return {lang: b" ".join([b"", *words, _DICTIONARY_END]) for lang, words in sorted(rows)}
 
 
 def language_verdict(
@@ -94,7 +95,7 @@ def language_verdict(
             return UNDETERMINED, 0.0, not has_letter
         words = b" ".join([b"", *_words(text), b""])
         pieces = [
-            words[start : start + _PIECE_BYTES] + _PADDING
+            words[start : start + _PIECE_BYTES] + _PIECE_END
             for start in range(0, len(words), _PIECE_BYTES)
         ]
         sizes = [sum(map(len, map(compressor.compress, pieces))) for compressor in compressors]
@@ -106,7 +107,7 @@ def language_verdict(
     def verdicts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [_compressor(dictionaries[lang]) for lang in languages]
         if len(languages) == 1:
-            compressors.append(_compressor(_PADDING))
+            compressors.append(_compressor(_DICTIONARY_END))
         for texts in batches:
             yield pa.array((verdict(text, compressors) for text in _decoded(texts)), _VERDICT)
 
