@@ -1,20 +1,20 @@
 """The command line: `python -m tabkit JOB --input FOLDER --output FOLDER [settings]`.
 
-A job's settings are its keyword-only parameters, so the two cannot drift apart.
+A job's settings are its keyword-only parameters, so the two cannot drift apart. A parameter that
+is a dataclass, such as a training recipe, gives one option for each of its fields.
 """
 
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from types import UnionType
 from typing import get_args, get_origin
 
 from tabkit import streaming
 from tabkit.errors import InputError
-from tabkit.models.image_training import Recipe
 from tabkit.plans import images, loans, prices, runs
 from tabkit.session import session_builder
 from tabkit.sources.output import Output
@@ -25,17 +25,15 @@ JOBS: dict[str, Callable] = {
     for name in package.__all__
 }
 
-_RECIPE_FIELDS = [field for field in fields(Recipe) if field.name != "net"]
 
-
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, write what it returns to the table `result` and show the first rows."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabkit").setLevel(logging.INFO)
     spark = session_builder(f"tabkit {arguments.job}").getOrCreate()
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     try:
         result = job(spark, arguments.input, **_settings(job, arguments))
     except InputError as error:
@@ -43,10 +41,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     Output(spark, arguments.output_dir).write_table("result", result).show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabkit")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(
@@ -60,38 +58,51 @@ def _parser() -> argparse.ArgumentParser:
             "--output", required=True, dest="output_dir", help="folder for all that is written"
         )
         for parameter in inspect.signature(job).parameters.values():
-            if isinstance(recipe := parameter.default, Recipe):
-                _add_option(command, "hidden", Sequence[int], recipe.net.hidden)
-                for field in _RECIPE_FIELDS:
-                    _add_option(command, field.name, field.type, getattr(recipe, field.name))
+            if is_dataclass(parameter.default):
+                _add_fields(command, parameter.default)
             elif parameter.kind is parameter.KEYWORD_ONLY:
                 _add_option(command, parameter.name, parameter.annotation, parameter.default)
     return parser
 
 
+def _add_fields(command: argparse.ArgumentParser, group: object) -> None:
+    for field in fields(group):
+        if is_dataclass(value := getattr(group, field.name)):
+            _add_fields(command, value)
+        else:
+            _add_option(command, field.name, field.type, value)
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     if get_origin(kind) is UnionType:
         kind = get_args(kind)[0]
-    many = get_origin(kind) is Sequence
-    if many:
-        (kind,) = get_args(kind)
+    if kind is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(kind) in (Sequence, tuple):
+        reading = {"type": get_args(kind)[0], "nargs": "+"}
+    else:
+        reading = {"type": date.fromisoformat if kind is date else kind}
     required = default is inspect.Parameter.empty
     command.add_argument(
         f"--{name.replace('_', '-')}",
-        type=date.fromisoformat if kind is date else kind,
-        nargs="+" if many else None,
         default=default,
         required=required,
         help=None if required else "default: %(default)s",
+        **reading,
     )
 
 
 def _settings(job: Callable, arguments: argparse.Namespace) -> dict:
-    given, settings = vars(arguments), {}
-    for name, parameter in inspect.signature(job).parameters.items():
-        if isinstance(recipe := parameter.default, Recipe):
-            net = replace(recipe.net, hidden=tuple(given["hidden"]))
-            settings[name] = Recipe(net, **{f.name: given[f.name] for f in _RECIPE_FIELDS})
-        elif name in given:
-            settings[name] = given[name]
-    return settings
+    given, parameters = vars(arguments), inspect.signature(job).parameters.values()
+    return {
+        parameter.name: _value(parameter.name, parameter.default, given)
+        for parameter in parameters
+        if parameter.name in given or is_dataclass(parameter.default)
+    }
+
+
+def _value(name: str, default: object, given: dict) -> object:
+    if not is_dataclass(default):
+        return tuple(given[name]) if isinstance(default, tuple) else given[name]
+    names = (field.name for field in fields(default))
+    return replace(default, **{name: _value(name, getattr(default, name), given) for name in names})
