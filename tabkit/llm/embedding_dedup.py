@@ -26,6 +26,7 @@ SLICE_SIZE = 512
 # Keys have this many bits more than it takes to count the vectors.
 _SPARE_BITS = 4
 _PAIRS_AT_ONCE = 16_384
+_FOUND = "row long, n_links long, node long, other long"
 _USABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> abs(x) < double('inf'))
@@ -83,7 +84,7 @@ def _linked(usable: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataF
     members = salted(usable.withColumn("content", content), "vec_id")
     classes = _coded_classes(members, quantiser)
     compare = partial(_compare, min_cosine=min_cosine)
-    found = pin(_tiles(classes).mapInArrow(compare, "row long, n_links long, node long, other long"))
+    found = pin(_tiles(classes).mapInArrow(compare, _FOUND))
     degrees = found.groupBy("row").agg(F.sum("n_links").alias("n_links"))
     placed = (
         classes.join(degrees.hint("merge"), "row", "left")

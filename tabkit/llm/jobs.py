@@ -17,6 +17,18 @@ from tabkit.llm.token_shards import read_documents, write_token_shards
 from tabkit.llm.vocabularies import in_tokenizer_dir
 from tabkit.sources.output import Output
 
+__all__ = [
+    "embedding_dedup",
+    "exact_dedup",
+    "language_id",
+    "line_dedup",
+    "piece_samples",
+    "quality_ranking",
+    "simhash_dedup",
+    "source_mixture",
+    "token_files",
+]
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 

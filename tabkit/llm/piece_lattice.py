@@ -23,7 +23,7 @@ END = -1
 # By its first byte, the bytes of a UTF-8 character.
 _CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 # The constants of the SplitMix64 generator.
-_GAMMA, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+_GAMMA, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 class Pieces:
@@ -87,9 +87,9 @@ class Path(NamedTuple):
 class Lattice:
     """The lattices of a batch of texts. A path's chance goes with its probability ** `alpha`.
 
-    Node n has the edges from `first_edge[n]` up to `first_edge[n + 1]`, the longest first. Edge e is
-    `piece[e]`, `length[e]` bytes long, from `source[e]` to `target[e]`. `log_prob[e]` is the chance
-    that a path which has reached its source takes it; along a path these add up to the path's.
+    Node n has the edges from `first_edge[n]` up to `first_edge[n + 1]`, the longest first. Edge e
+    is `piece[e]`, `length[e]` bytes long, from `source[e]` to `target[e]`. `log_prob[e]` is the log
+    of the chance that a path goes on by it; along a path these add up to the path's own.
     """
 
     def __init__(self, pieces: Pieces, texts: list[bytes], alpha: float):
@@ -173,7 +173,7 @@ class Lattice:
         self.target = np.where(self.length < room[self.source], self.source + self.length, END)
 
     def _weigh_edges(self, weights: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> None:
-        """Sum the weights of all ways from each node to END, going backward through the segments."""
+        """Sum the weights of all ways from each node to END, backward through the segments."""
         onward, self.log_prob = np.zeros(len(self.degree) + 1), np.empty(len(weights))
         for distance in range(1, sizes.max(initial=0) + 1):
             ends, sizes = ends[sizes >= distance], sizes[sizes >= distance]

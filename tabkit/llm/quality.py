@@ -91,7 +91,7 @@ def fit_ranker(docs: DataFrame, pairs: DataFrame, *, weight_decay: float = 1e-3)
     )
     known = {key: row for key, row in sorted(collect_at_most(measured, 2 * MAX_PAIRS)) if row}
     places = {doc_id: place for place, doc_id in enumerate(known)}
-    duels = sorted((places[won], places[lost]) for won, lost in duels if {won, lost} <= known.keys())
+    duels = sorted((places[a], places[b]) for a, b in duels if a in places and b in places)
     zeros = np.zeros(len(FEATURES))
     if not duels:
         return Ranker(zeros, zeros + 1, zeros)
