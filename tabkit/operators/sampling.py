@@ -1,7 +1,7 @@
 """Repeatable splits, shuffles and mini-batches. None depends on row order or partitioning."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from tabkit.functions.draws import DEFAULT_SEED, coin, random_bits, uniform
 from tabkit.operators.ranking import BLOCK, number_rows, running_totals_in_blocks
 from tabkit.runtime import task_count
 
-_SPLIT_SLICES = 1024
+_SLICE_BITS = 12
 
 
 def random_split(
@@ -29,22 +29,27 @@ def balanced_split(
 ) -> DataFrame:
     """Like `random_split`, but the share is one of the rows, even if a key holds a third of them.
 
-    Rows are counted per slice of the keys' draws, and the test side takes slices until it is full.
-    It passes over those that a hot key has swollen, which would also dominate every test figure.
+    Rows are counted per slice of the keys' draws, and the test side takes slices until it is within
+    sqrt(n) rows of its share. It passes over a slice only if that would overfill it. Where slices
+    are too coarse, one is cut into finer ones. Only keys too large to add up to it miss the share.
     """
-    draw = uniform("split", seed, key) * _SPLIT_SLICES
-    sizes = dict(rows.groupBy(F.floor(draw)).count().collect())
-    n_rows = sum(sizes.values())
-    largest_usual = 2 * n_rows / _SPLIT_SLICES + math.sqrt(n_rows)
-    swollen = [number for number, size in sizes.items() if size > largest_usual]
-
-    cut, wanted = _SPLIT_SLICES, (1 - train_share) * n_rows
-    for number in sorted(sizes.keys() - swollen, reverse=True):
-        if wanted > 0:
-            cut = number + max(1 - wanted / sizes[number], 0)
-            wanted -= sizes[number]
-    is_train = (draw < cut) | F.floor(draw).isin(swollen)
-    return rows.withColumn("split_name", F.when(is_train, "train").otherwise("test"))
+    draw, is_test, unsettled, wanted = random_bits("split", seed, key), F.lit(False), rows, None
+    for shift in range(64 - _SLICE_BITS, 0, -_SLICE_BITS):
+        slice_no = F.shiftright(draw, shift)
+        sizes = dict(unsettled.groupBy(slice_no).count().collect())
+        if wanted is None:
+            n_rows = sum(sizes.values())
+            wanted, tolerance = (1 - train_share) * n_rows, math.sqrt(n_rows)
+        taken, missing = _fill(sorted(sizes.items()), wanted, tolerance)
+        if missing > tolerance:
+            largest_first = sorted(sizes.items(), key=lambda item: (-item[1], item[0]))
+            other = _fill(largest_first, wanted, tolerance)
+            taken, missing = other if other[1] <= tolerance else (taken, missing)
+        is_test, wanted = is_test | slice_no.isin(taken), missing
+        if wanted <= tolerance or len(sizes) == 1 or len(taken) == len(sizes):
+            break
+        unsettled = rows.where(slice_no == min(sorted(sizes.keys() - taken), key=sizes.get))
+    return rows.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
 
 
 def random_folds(rows: DataFrame, key: str, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -107,6 +112,16 @@ def ordered_batches(
     return placed.select(*rows.columns, *_batch_and_slot("_place", batch_size))
 
 
+def _fill(slices: Iterable[tuple[int, int]], wanted: float, tolerance: float) -> tuple[set, float]:
+    """Take each (number, size) that gets nearer to `wanted` rows; also give what is missing."""
+    taken = set()
+    for number, size in slices:
+        if size - wanted < min(wanted, tolerance):
+            taken.add(number)
+            wanted -= size
+    return taken, wanted
+
+
 def _draws(rows: DataFrame, key: str, seed: int, groups: Sequence[str] = ()) -> DataFrame:
     """Add each row's draw. Its leading bits are even blocks, 16 to 32 for each task."""
     bits = (16 * task_count(rows.sparkSession) - 1).bit_length()

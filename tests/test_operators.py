@@ -147,6 +147,26 @@ def test_a_balanced_split_keeps_its_share_despite_a_hot_key(spark, n_rows, seed)
     assert sum(n_keys for _, n_keys in counts.values()) == rows.distinct().count()
 
 
+@pytest.mark.parametrize(
+    "key", ["id div 100", "CASE WHEN id < 750 THEN 0 WHEN id < 1750 THEN 1 ELSE 2 END"]
+)
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_a_balanced_split_tests_often_repeated_keys_in_any_row_order(spark, key, seed):
+    def test_side(rows) -> dict:
+        split = sampling.balanced_split(rows, "k", seed=seed)
+        return dict(split.where("split_name = 'test'").groupBy("k").count().collect())
+
+    rows = spark.range(5000).selectExpr(f"{key} AS k")
+    tested = test_side(rows)
+    assert sum(tested.values()) == 1000 and tested == test_side(rows.repartition(3))
+
+
+def test_a_balanced_split_cuts_slices_that_are_too_coarse(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "_SLICE_BITS", 2)
+    split = sampling.balanced_split(spark.range(100_000), "id")
+    assert abs(split.where("split_name = 'test'").count() - 20_000) <= math.sqrt(100_000)
+
+
 @pytest.mark.parametrize("n_train", [0, 1, 50_000, 60_000])
 def test_an_exact_split_cuts_the_shuffle(spark, n_train):
     split = sampling.exact_split(spark.range(60_000).repartition(3), "id", lambda n: n_train)
