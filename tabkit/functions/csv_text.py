@@ -1,11 +1,11 @@
 """Strict reading of single CSV lines.
 
 Spark's CSV parser repairs what it can: it pads short lines, cuts long ones and closes open
-quotes. A repaired line is a wrong record, so lines are held against the grammar first.
+quotes. A repaired line is a wrong record, so lines are held against the grammar, and are split by
+it too: that parser also takes U+FFFF and NUL for signals of its own.
 """
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,9 +16,10 @@ from tabkit.functions.cells import DECIMAL_PATTERN, TEXT_NULLS
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
-def has_fields(line: Column, count: int) -> Column:
-    """Whether the line is exactly `count` fields, each free of quotes or wholly quoted."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+def has_fields(line: Column, count: int | None = None) -> Column:
+    """Whether the line is `count` fields, or any number, each free of quotes or wholly quoted."""
+    further = "*" if count is None else f"{{{count - 1}}}"
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further}+\z")
 
 
 def first_field_missing(line: Column) -> Column:
@@ -27,10 +28,15 @@ def first_field_missing(line: Column) -> Column:
     return line.rlike(rf'\A("?)(?:{tokens})\1(?:,|\z)')
 
 
-def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """A well-formed line as a struct of unquoted, untrimmed texts. Empty fields are null."""
-    schema = ", ".join(f"`{name}` string" for name in names)
-    return F.from_csv(line, schema, {"escape": '"'})
+def split_fields(line: Column) -> Column:
+    """A well-formed line as an array of unquoted, untrimmed texts."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
 def inferred_type(field: Column) -> Column:

@@ -16,6 +16,7 @@ from tabkit.functions import csv_text
 from tabkit.functions.cells import TEXT_NULLS
 from tabkit.operators.versions import latest_per_key
 from tabkit.plans.loans.columns import COLUMNS, NUMBERS, read_applications, typed
+from tabkit.plans.loans.headers import read_by_header
 from tabkit.runtime import concurrently
 from tabkit.sources import csv_files
 from tabkit.sources.batches import Batches, KeyedTable, load_once
@@ -75,7 +76,7 @@ def loan_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
 
     def load(lines: DataFrame, folder: str) -> None:
-        _write_load(lines, landed_fields(lines, f"{folder}/landed"), folder)
+        _write_load(landed_fields(lines, f"{folder}/landed"), rejected_lines(lines), folder)
 
     loads = Batches(spark, Output.of_job(spark, "loan_csv_ingest", output_dir).path("loads"))
     load_once(loads, read_table(spark, data_dir, "loan_csv_lines"), "file_name", load)
@@ -85,13 +86,18 @@ def loan_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None =
 def loan_csv_folder_ingest(
     spark: SparkSession, csv_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load a folder of CSV files like `loan_csv_ingest`; files loaded before are not opened."""
+    """Load a folder of CSV files like `loan_csv_ingest`; files loaded before are not opened.
+
+    Columns are found by the names in each file's header, as in `loan_csv_header_load`. Each load
+    also commits the table `refused_files`.
+    """
 
     def load(new_files: DataFrame, folder: str) -> None:
         # One path per file, which is no more than Spark itself lists in order to plan a scan.
         paths = [literal_path(row.path) for row in new_files.toLocalIterator()]
-        lines = csv_files.read_csv_lines(spark, paths)
-        _write_load(lines, accepted_fields(lines), folder)
+        fields, rejected, refused_files = read_by_header(csv_files.read_csv_lines(spark, paths))
+        refused_files.write.parquet(f"{folder}/refused_files")
+        _write_load(fields, rejected, folder)
 
     loads = Batches(spark, Output.of_job(spark, "loan_csv_ingest", output_dir).path("loads"))
     load_once(loads, csv_files.list_csv_files(spark, csv_dir), "file_name", load)
@@ -160,19 +166,20 @@ def _lacks_id() -> Column:
 
 
 def _fields(lines: DataFrame) -> DataFrame:
-    fields = csv_text.split_fields(F.col("line_text"), COLUMNS)
-    return lines.withColumn("fields", fields).select("file_name", "line_no", "fields.*")
+    split = lines.withColumn("fields", csv_text.split_fields(F.col("line_text")))
+    fields = (f"nullif(fields[{at}], '') AS {name}" for at, name in enumerate(COLUMNS))
+    return split.selectExpr("file_name", "line_no", *fields)
 
 
-def _write_load(lines: DataFrame, fields: DataFrame, folder: str) -> None:
+def _write_load(fields: DataFrame, rejected: DataFrame, folder: str) -> None:
     given = F.array(*(~F.col(name).isin(*TEXT_NULLS) for name in NUMBERS))
     lost = (f"if(_given[{at}] AND {name} IS NULL, 1, 0)" for at, name in enumerate(NUMBERS))
     accepted = typed(fields.withColumn("_given", given))
     accepted = accepted.withColumn("n_bad_numbers", F.expr(" + ".join(lost))).drop("_given")
     concurrently(
-        lines.sparkSession,
+        fields.sparkSession,
         partial(accepted.write.parquet, f"{folder}/accepted"),
-        partial(rejected_lines(lines).write.parquet, f"{folder}/quarantine"),
+        partial(rejected.write.parquet, f"{folder}/quarantine"),
     )
 
 

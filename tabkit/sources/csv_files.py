@@ -6,23 +6,26 @@ broken ones, and a job has to account for both. Only lines known to be well-form
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabkit.operators.lookup import lookup
 from tabkit.runtime import pin
-from tabkit.sources.files import Files
+from tabkit.sources.files import Files, scanned_file_name
 
 HEADER_LINE_NO = 1
 
 # The low 33 bits of `monotonically_increasing_id` count the rows of a task.
 _IDS_PER_TASK = 2**33
 
+# Spark's CSV reader loses a NUL before a quote. Landed files spell it with the ASCII escape.
+_SPELLINGS = {"\x1b": "\x1be", "\x00": "\x1b0"}
+
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `path` of the files in a folder. Their content is not read."""
     listing = spark.read.format("binaryFile").load(folder)
-    return listing.select(_file_name().alias("file_name"), "path")
+    return listing.select(scanned_file_name().alias("file_name"), "path")
 
 
 def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -33,7 +36,7 @@ def read_csv_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """
     scanned = pin(
         spark.read.text(paths).select(
-            _file_name().alias("file_name"),
+            scanned_file_name().alias("file_name"),
             F.col("value").alias("line_text"),
             F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("_split"),
@@ -59,6 +62,8 @@ def land_csv_files(lines: DataFrame, folder: str, columns: Sequence[str]) -> Non
     header = ",".join(["file_name", "line_no", *columns])
     opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
     line = F.concat_ws(",", F.url_encode("file_name"), "line_no", "line_text")
+    for character, spelling in _SPELLINGS.items():
+        line = F.replace(line, F.lit(character), F.lit(spelling))
     text = lines.select(F.concat_ws("\n", F.when(opens_file, header), line))
     with Files(lines.sparkSession).replacing(folder) as path:
         text.write.option("maxRecordsPerFile", 0).text(path)
@@ -70,9 +75,7 @@ def read_landed_files(spark: SparkSession, folder: str, columns: Sequence[str])
     fields = spark.read.csv(
         folder, schema, header=True, enforceSchema=False, escape='"', lineSep="\n", mode="FAILFAST"
     )
+    for character, spelling in reversed(_SPELLINGS.items()):
+        restoring = F.lit(spelling), F.lit(character)
+        fields = fields.withColumns({name: F.replace(name, *restoring) for name in columns})
     return fields.withColumn("file_name", F.coalesce(F.url_decode("file_name"), F.lit("")))
-
-
-def _file_name() -> Column:
-    """Spark gives the name in URI form, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

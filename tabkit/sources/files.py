@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -14,6 +15,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def scanned_file_name() -> Column:
+    """The name of a row's file. Spark gives it in URI form, where a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 class Files:
     """File operations that the DataFrame API lacks. None of them deletes anything."""
 
@@ -35,6 +41,12 @@ class Files:
         with closing(system.open(location)) as stream:
             return bytes(stream.readAllBytes())
 
+    def make_folder(self, path: str) -> str:
+        """Create a folder, and return the full URI by which any machine finds it."""
+        system, location = self._resolve(path)
+        system.mkdirs(location)
+        return system.makeQualified(location).toUri().toString()
+
     def touch(self, path: str) -> None:
         """Create an empty file."""
         system, location = self._resolve(path)

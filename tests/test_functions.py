@@ -53,8 +53,8 @@ def test_any_fields_survive_being_written_and_split(evaluate):
         csv.writer(line, quoting=draw.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(rows[-1])
         lines.append(line.getvalue().removesuffix("\r\n"))
     assert all(evaluate(lambda v: csv_text.has_fields(v, 3), "string", lines))
-    split = evaluate(lambda v: csv_text.split_fields(v, "abc"), "string", lines)
-    assert [list(fields) for fields in split] == [[field or None for field in row] for row in rows]
+    split = evaluate(csv_text.split_fields, "string", lines)
+    assert split == rows
 
 
 def test_broken_lines_are_not_repaired(evaluate):
@@ -65,8 +65,14 @@ def test_broken_lines_are_not_repaired(evaluate):
 def test_a_very_long_quoted_field_is_read_whole(evaluate):
     line = 'a,"' + 'x"",' * 200_000 + '",c'
     assert evaluate(lambda v: csv_text.has_fields(v, 3), "string", [line]) == [True]
-    (fields,) = evaluate(lambda v: csv_text.split_fields(v, "abc"), "string", [line])
-    assert fields.b == 'x",' * 200_000
+    (fields,) = evaluate(csv_text.split_fields, "string", [line])
+    assert fields == ["a", 'x",' * 200_000, "c"]
+
+
+def test_a_line_of_very_many_fields_is_read_whole(evaluate):
+    line = '"a",b,' * 50_000
+    assert evaluate(csv_text.has_fields, "string", [line, line + '"']) == [True, False]
+    assert evaluate(csv_text.split_fields, "string", [line]) == [["a", "b"] * 50_000 + [""]]
 
 
 def test_draws_are_fair_and_independent_between_purposes_and_seeds(spark):
