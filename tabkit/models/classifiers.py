@@ -20,7 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabkit.errors import InputError
+from tabkit.errors import InputError, TooLarge
 from tabkit.functions.draws import DEFAULT_SEED
 from tabkit.operators.patterns import count_patterns
 from tabkit.runtime import concurrently, pin
@@ -31,19 +31,32 @@ LOGISTIC_ITERATIONS = 10
 TREE_DEPTH = 5
 FOREST_TREES = 50
 
-# Trees keep a histogram per node with at most this many bins for a feature. Categories are
-# numbered by falling frequency, so those that share the last bin are the rarest.
-TREE_BINS = 256
+# Trees keep a histogram per node, with a bin for every category. More than these are refused.
+MAX_CATEGORIES = 100_000
+# The fewest thresholds that trees may try on a plain number.
+MIN_BINS = 256
 
-# A forest draws each tree's rows anew. A pattern is drawn in at most this many bundles of equal
-# weight: rare patterns row by row, as usual, and frequent ones at a cost that does not grow.
-BUNDLES_PER_PATTERN = 32
-_BUNDLES_PER_TASK = 16_384
+FOREST_ROWS = 1_000_000
+_DRAWS_PER_TASK = 4096
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "_label", "weightCol": "n_rows"}
 
 # The feature columns in order, each with its number of categories, or None for a plain number.
 Arities = Mapping[str, int | None]
+# The same with the categories that occurred in training, in rising order.
+Categories = Mapping[str, Sequence[int] | None]
+
+
+@dataclass(frozen=True)
+class Fitting:
+    """How classifiers are fitted.
+
+    A forest draws each tree's examples anew, one by one. `forest_rows` bounds the cost of that: if
+    there are k times as many examples, equal ones are drawn k at a time. 0 lifts the bound.
+    """
+
+    seed: int = DEFAULT_SEED
+    forest_rows: int = FOREST_ROWS
 
 
 @dataclass(frozen=True)
@@ -51,7 +64,7 @@ class Classifier:
     """A fitted model and the features it reads. The model is None if there was nothing to learn."""
 
     model: Model | None
-    arities: Arities
+    categories: Categories
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add `chance`, the probability of the positive class; without a model it is 0.5.
@@ -62,86 +75,118 @@ class Classifier:
             return rows.withColumn("chance", F.lit(0.5))
         if isinstance(self.model, LogisticRegressionModel):
             # As a formula, the regression stays in generated code and needs no vector per row.
-            weighted = zip(self.arities, self.model.coefficients.toArray().tolist(), strict=True)
+            weighted = zip(self.categories, self.model.coefficients.toArray().tolist(), strict=True)
             log_odds = sum(F.col(name) * weight for name, weight in weighted) + self.model.intercept
             return rows.withColumn("chance", 1 / (1 + F.exp(-log_odds)))
+        vector = array_to_vector(inputs(self.categories))
         return (
-            self.model.transform(rows.withColumn("_vector", _vector(self.arities)))
+            self.model.transform(rows.withColumn("_vector", vector))
             .withColumn("chance", vector_to_array("probability")[1])
             .drop("_vector", "rawPrediction", "probability", "prediction")
         )
 
 
 def fit_classifiers(
-    kinds: Sequence[str], patterns: DataFrame, arities: Arities, seed: int = DEFAULT_SEED
+    kinds: Sequence[str], patterns: DataFrame, arities: Arities, fitting: Fitting = Fitting()
 ) -> list[Classifier]:
     """Fit some of KINDS side by side. Trees take features with an arity as categories."""
     if unknown := set(kinds) - set(KINDS):
         raise InputError(f"a classifier must be one of {KINDS}, got {sorted(unknown)}")
     training = pin(count_patterns(patterns, [*arities, "positive"]))
-    if not (n_patterns := training.count()):
-        return [Classifier(None, arities)] * len(kinds)
-    fits = (partial(_fit, kind, training, n_patterns, arities, seed) for kind in kinds)
+    if training.isEmpty():
+        return [Classifier(None, dict.fromkeys(arities))] * len(kinds)
+    fits = (partial(_fit, kind, training, arities, fitting) for kind in kinds)
     return concurrently(patterns.sparkSession, *fits)
 
 
 def fit_classifier(
-    kind: str, patterns: DataFrame, arities: Arities, seed: int = DEFAULT_SEED
+    kind: str, patterns: DataFrame, arities: Arities, fitting: Fitting = Fitting()
 ) -> Classifier:
     """Fit one of KINDS."""
-    return fit_classifiers([kind], patterns, arities, seed)[0]
+    return fit_classifiers([kind], patterns, arities, fitting)[0]
 
 
-def _fit(
-    kind: str, training: DataFrame, n_patterns: int, arities: Arities, seed: int
-) -> Classifier:
+def inputs(categories: Categories) -> Column:
+    """The features as the array that a model reads, with zeros for null, as Spark ML takes none.
+
+    A category becomes its place among those of training. All others share the place after the last.
+    """
+    slots = []
+    for name, known in categories.items():
+        slot = f"ifnull({name}, 0)"
+        if known is not None:
+            # The frequent categories come first and keep their numbers, so few rows need a search.
+            n_same = sum(place == category for place, category in enumerate(known))
+            place = f"array_position(from_json('{list(known)}', 'array<long>'), bigint({slot}))"
+            slot = f"if({slot} < {n_same}, {slot}, pmod({place} - 1, {len(known) + 1}))"
+        slots.append(slot)
+    return F.expr(f"CAST(array({', '.join(slots)}) AS array<double>)")
+
+
+def _fit(kind: str, training: DataFrame, arities: Arities, fitting: Fitting) -> Classifier:
     if kind == "logistic_regression":
         estimator = LogisticRegression(maxIter=LOGISTIC_ITERATIONS, **_COLUMNS)
-        arities = dict.fromkeys(arities)
+        categories = dict.fromkeys(arities)
+        return Classifier(estimator.fit(_labelled(training, categories)), categories)
+
+    categories, n_patterns, n_rows = _contents(training, arities)
+    widest = max(len(known or ()) for known in categories.values()) + 1
+    settings = {"maxDepth": TREE_DEPTH, "maxBins": max(widest, MIN_BINS), "seed": fitting.seed}
+    if kind == "decision_tree":
+        estimator = DecisionTreeClassifier(**settings, **_COLUMNS)
     else:
-        settings = {"maxDepth": TREE_DEPTH, "maxBins": TREE_BINS, "seed": seed, **_COLUMNS}
-        # Spark ML also refuses a feature with more categories than there are training rows.
-        arities = {name: n and min(n, TREE_BINS, n_patterns) for name, n in arities.items()}
-        if kind == "decision_tree":
-            estimator = DecisionTreeClassifier(**settings)
-        else:
-            estimator = RandomForestClassifier(numTrees=FOREST_TREES, **settings)
-            training = _bundles(training, [*arities, "positive"])
-    return Classifier(estimator.fit(_labelled(training, arities)), arities)
-
-
-def _bundles(patterns: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each pattern cut into bundles, laid out so that a seed draws the same ones on any cluster."""
-    count = f"least(n_rows, {BUNDLES_PER_PATTERN})"
-    (n_bundles,) = patterns.selectExpr(f"sum({count})").first()
+        estimator = RandomForestClassifier(numTrees=FOREST_TREES, **settings, **_COLUMNS)
+        training = _draws(training, n_rows, min(fitting.forest_rows or n_rows, n_rows))
+    if n_patterns < widest:
+        # Spark ML refuses a feature with more categories than there are rows, so each is halved.
+        training = training.withColumn("n_rows", F.expr("explode(array_repeat(n_rows / 2, 2))"))
+    return Classifier(estimator.fit(_labelled(training, categories)), categories)
+
+
+def _contents(patterns: DataFrame, arities: Arities) -> tuple[Categories, int, int]:
+    """The categories that occur in the patterns, the number of patterns, and that of their rows."""
+    values = F.array(*(F.col(name) if arity else F.lit(0) for name, arity in arities.items()))
+    found = (
+        patterns.select(F.posexplode(values.cast("array<long>")), "n_rows")
+        .groupBy("pos", "col")
+        .agg(F.count("*").alias("n_patterns"), F.sum("n_rows").alias("n_rows"))
+        .take(MAX_CATEGORIES + 1)
+    )
+    if len(found) > MAX_CATEGORIES:
+        raise TooLarge(f"trees cannot tell more than {MAX_CATEGORIES} categories apart")
+    categories = {
+        name: arity and sorted(row.col for row in found if row.pos == position)
+        for position, (name, arity) in enumerate(arities.items())
+    }
+    first = [row for row in found if row.pos == 0]
+    return categories, sum(row.n_patterns for row in first), sum(row.n_rows for row in first)
+
+
+def _draws(patterns: DataFrame, n_rows: int, n_draws: int) -> DataFrame:
+    """The patterns as about `n_draws` rows, laid out so that a seed draws alike on any cluster."""
+    columns = [name for name in patterns.columns if name != "n_rows"]
+    in_run = f"int(least(copies - run * {_DRAWS_PER_TASK}, {_DRAWS_PER_TASK}))"
     return (
-        patterns.repartition(math.ceil(n_bundles / _BUNDLES_PER_TASK), *columns)
-        .sortWithinPartitions(*columns)
-        .selectExpr(*columns, f"explode(array_repeat(n_rows / {count}, int({count}))) AS n_rows")
+        patterns.withColumn("copies", F.ceil(F.col("n_rows") * (n_draws / n_rows)))
+        .withColumn("run", F.expr(f"explode(sequence(0, (copies - 1) div {_DRAWS_PER_TASK}))"))
+        .repartition(math.ceil(n_draws / _DRAWS_PER_TASK), *columns, "run")
+        .sortWithinPartitions(*columns, "run")
+        .selectExpr(*columns, f"explode(array_repeat(n_rows / copies, {in_run})) AS n_rows")
     )
 
 
-def _labelled(patterns: DataFrame, arities: Arities) -> DataFrame:
+def _labelled(patterns: DataFrame, categories: Categories) -> DataFrame:
     """The columns that Spark ML reads, with the metadata that marks categories as such."""
     slots = {"nominal": [], "numeric": []}
-    for position, (name, arity) in enumerate(arities.items()):
-        if arity:
-            slots["nominal"].append({"idx": position, "name": name, "num_vals": arity})
-        else:
+    for position, (name, known) in enumerate(categories.items()):
+        if known is None:
             slots["numeric"].append({"idx": position, "name": name})
-    layout = {"num_attrs": len(arities), "attrs": {k: v for k, v in slots.items() if v}}
+        else:
+            slots["nominal"].append({"idx": position, "name": name, "num_vals": len(known) + 1})
+    layout = {"num_attrs": len(categories), "attrs": {k: v for k, v in slots.items() if v}}
     two_classes = {"type": "nominal", "num_vals": 2}
     return patterns.select(
-        _vector(arities).alias("_vector", metadata={"ml_attr": layout}),
+        array_to_vector(inputs(categories)).alias("_vector", metadata={"ml_attr": layout}),
         F.col("positive").cast("double").alias("_label", metadata={"ml_attr": two_classes}),
         "n_rows",
     )
-
-
-def _vector(arities: Arities) -> Column:
-    """The features as a vector, with zeros for null because Spark ML takes none."""
-    slots = (
-        f"least(ifnull({name}, 0), {arity - 1})" if arity else f"ifnull({name}, 0)"
-        for name, arity in arities.items()
-    )
-    return array_to_vector(F.expr(f"CAST(array({', '.join(slots)}) AS array<double>)"))

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tabkit.models.classifiers import Classifier
+from tabkit.models.classifiers import Classifier, inputs
 from tabkit.runtime import collect_at_most, small_frame
 from tabkit.sources.output import Output
 
@@ -26,38 +26,40 @@ def leaf_rules(tree: Classifier, patterns: DataFrame, output: Output) -> DataFra
     `allowed` lists for each feature those of its occurring values that the path admits. The tree
     is saved in `output`, because Spark ML shows its nodes to Python only in the saved form.
     """
-    spark, arities = patterns.sparkSession, list(tree.arities.values())
+    spark = patterns.sparkSession
     if tree.model is None:
         return small_frame(spark, [], "allowed array<array<double>>, n_rows long, n_positive long")
     node_table = spark.read.parquet(output.write_model("tree", tree.model) + "/data")
     nodes = {node.id: node for node in collect_at_most(node_table, tree.model.numNodes)}
     anything = [
-        _Condition(-math.inf, math.inf, arity and [float(value) for value in range(arity)])
-        for arity in arities
+        _Condition(-math.inf, math.inf, known and [float(at) for at in range(len(known) + 1)])
+        for known in tree.categories.values()
     ]
     # One row per leaf and feature, which the depth of the tree bounds.
     conditions = small_frame(
         spark,
         (
-            (leaf, slot, arities[slot], *condition)
+            (leaf, slot, *condition)
             for leaf, path in enumerate(_paths(nodes, 0, anything))
             for slot, condition in enumerate(path)
         ),
-        "leaf double, slot int, arity int, above double, up_to double, categories array<double>",
+        "leaf double, slot int, above double, up_to double, categories array<double>",
     )
 
-    features = F.array(*tree.arities).cast("array<double>")
-    values = patterns.select(F.posexplode(features).alias("slot", "value")).distinct()
+    features = F.array(*tree.categories).cast("array<double>")
+    both = F.arrays_zip(features.alias("value"), inputs(tree.categories).alias("input"))
+    values = patterns.select(F.posexplode(both).alias("slot", "col")).select("slot", "col.*")
     allowed = (
-        values.join(F.broadcast(conditions), "slot")
-        .where("value > above AND value <= up_to")
-        .where("arity IS NULL OR array_contains(categories, least(value, arity - 1))")
+        values.distinct()
+        .join(F.broadcast(conditions), "slot")
+        .where("input > above AND input <= up_to")
+        .where("categories IS NULL OR array_contains(categories, input)")
         .groupBy("leaf", "slot")
         .agg(F.sort_array(F.collect_list("value")).alias("values"))
         .groupBy("leaf")
         .agg(F.sort_array(F.collect_list(F.struct("slot", "values")))["values"].alias("allowed"))
     )
-    with_leaves = Classifier(tree.model.copy().setLeafCol("leaf"), tree.arities)
+    with_leaves = Classifier(tree.model.copy().setLeafCol("leaf"), tree.categories)
     sizes = (
         with_leaves.transform(patterns)
         .groupBy("leaf")

@@ -7,6 +7,7 @@ from tabkit.plans.loans.approval_job import (
     loan_csv_folder_approval_job,
 )
 from tabkit.plans.loans.classifiers import (
+    loan_cutoff_job,
     loan_decision_tree,
     loan_forest_importance,
     loan_logistic_regression,
@@ -32,6 +33,7 @@ from tabkit.plans.loans.features import (
     loan_feature_vectors,
     loan_selected_vectors,
 )
+from tabkit.plans.loans.headers import loan_csv_header_load
 from tabkit.plans.loans.quality import (
     loan_fill_values,
     loan_impute,
@@ -55,8 +57,10 @@ __all__ = [
     "loan_cross_validation",
     "loan_csv_folder_approval_job",
     "loan_csv_folder_ingest",
+    "loan_csv_header_load",
     "loan_csv_infer_schema",
     "loan_csv_ingest",
+    "loan_cutoff_job",
     "loan_decision_tree",
     "loan_delivery_upsert",
     "loan_encode_deliveries",

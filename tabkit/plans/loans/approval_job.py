@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.errors import InputError
-from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.models.classifiers import KINDS, Arities, Classifier, fit_classifiers
-from tabkit.operators.cleaning import fill_missing
+from tabkit.models.classifiers import KINDS, Arities, Classifier, Fitting, fit_classifiers
+from tabkit.operators.cleaning import as_number, fill_missing
 from tabkit.operators.profiling import missing_profile
 from tabkit.operators.quantiles import filled_with_median, outlier_counts
 from tabkit.operators.sampling import balanced_split, random_folds, random_split
 from tabkit.plans.loans.columns import AMOUNTS, COLUMNS, NUMBERS, read_applications, typed
-from tabkit.plans.loans.deliveries import accepted_fields, landed_fields, rejected_lines
+from tabkit.plans.loans.deliveries import landed_fields, rejected_lines
 from tabkit.plans.loans.evaluation import holdout_counts, write_accuracy_report
 from tabkit.plans.loans.features import record_set_aside
+from tabkit.plans.loans.headers import read_by_header
 from tabkit.plans.loans.preparation import (
     Preparation,
     distribution_of,
     examples_of,
     patterns_of,
-    prepare,
+    prepare_blind,
 )
 from tabkit.plans.loans.quality import check_filled
 from tabkit.runtime import concurrently, small_frame
@@ -37,7 +37,11 @@ _RESULTS = (
 
 
 def loan_approval_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Go from the delivered CSV lines to a comparison of three approval classifiers.
 
@@ -51,20 +55,33 @@ def loan_approval_job(
     """
     output = Output.of_job(spark, "loan_approval_job", output_dir)
     lines = read_table(spark, data_dir, "loan_csv_lines")
-    return _compare_on_lines(lines, landed_fields(lines, output.path("landed")), output, seed)
+    fields = landed_fields(lines, output.path("landed"))
+    return _compare_on_lines(fields, rejected_lines(lines), output, fitting)
 
 
 def loan_csv_folder_approval_job(
-    spark: SparkSession, csv_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    csv_dir: str,
+    output_dir: str | None = None,
+    *,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
-    """Run `loan_approval_job` on a folder of CSV files, or on a single file."""
+    """Run `loan_approval_job` on a folder of CSV files, or on a single file.
+
+    Columns are found by the names in each file's header, as in `loan_csv_header_load`.
+    """
     output = Output.of_job(spark, "loan_approval_job", output_dir)
-    lines = read_csv_lines(spark, csv_dir)
-    return _compare_on_lines(lines, accepted_fields(lines), output, seed)
+    fields, rejected, refused_files = read_by_header(read_csv_lines(spark, csv_dir))
+    output.write_table("refused_files", refused_files)
+    return _compare_on_lines(fields, rejected, output, fitting)
 
 
 def loan_blind_comparison(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Compare the three classifiers on the stored loans, with a test side that teaches nothing.
 
@@ -73,39 +90,40 @@ def loan_blind_comparison(
     """
     output = Output.of_job(spark, "loan_blind_comparison", output_dir)
     raw = read_table(spark, data_dir, "loan_applications")
-    return compare_classifiers(raw, output, seed, blind=True)
+    return compare_classifiers(raw, typed(raw), output, fitting, blind=True)
 
 
 def loan_cross_validation(
-    spark: SparkSession, data_dir: str, *, folds: int = 5, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, folds: int = 5, fitting: Fitting = Fitting()
 ) -> DataFrame:
     """Compare the three classifiers on every fold of the stored loans, trained on the other folds.
 
     On a single split their accuracies differ by less than chance moves them. One row per fold and
-    model shows whether a lead holds. The loans are read twice, however many folds there are.
+    model shows whether a lead holds. Fill values, indexes and the choice of features are learned
+    anew for every fold, from the other folds alone.
     """
     if folds < 2:
         raise InputError(f"there must be at least two folds, got {folds}")
-    applications = random_folds(read_applications(spark, data_dir), "loan_id", folds, seed)
-    preparation, _, patterns = prepare(applications, "fold")
+    applications = random_folds(read_applications(spark, data_dir), "loan_id", folds, fitting.seed)
 
     def holding_out(fold: int) -> list[tuple]:
-        split = patterns.withColumn("split_name", F.expr(f"if(fold = {fold}, 'test', 'train')"))
-        return [(fold, *row) for row in _train_and_test(split, preparation.arities, seed)]
+        side = F.expr(f"if(fold = {fold}, 'test', 'train')")
+        preparation, patterns = prepare_blind(applications.withColumn("split_name", side))
+        return [(fold, *row) for row in _train_and_test(patterns, preparation.arities, fitting)]
 
     results = concurrently(spark, *(partial(holding_out, fold) for fold in range(1, folds + 1)))
     return small_frame(spark, chain.from_iterable(results), f"fold int, {_RESULTS}")
 
 
 def compare_classifiers(
-    raw: DataFrame, output: Output, seed: int = DEFAULT_SEED, blind: bool = False
+    raw: DataFrame, applications: DataFrame, output: Output, fitting: Fitting, blind: bool = False
 ) -> DataFrame:
-    """Profile, clean, encode and split raw applications; train, test and report every classifier.
+    """Profile `raw`; encode and split its typed `applications`; train and test every classifier.
 
     The preparation is learned from all rows, or from the training side alone if `blind`. Outliers
     are reported but kept: the open top bins tame them.
     """
-    spark, applications = raw.sparkSession, typed(raw)
+    spark, seed = raw.sparkSession, fitting.seed
     teaches = F.lit(True)
     if blind:
         applications = random_split(applications, "loan_id", seed=seed)
@@ -123,7 +141,7 @@ def compare_classifiers(
         split = encoded if blind else balanced_split(examples_of(encoded), "loan_id", seed=seed)
         patterns = patterns_of(split, "split_name")
         arities = preparation.choosing_features(patterns.where(teaches)).arities
-        return _train_and_test(patterns, arities, seed)
+        return _train_and_test(patterns, arities, fitting)
 
     tests, *_ = concurrently(
         spark,
@@ -137,16 +155,21 @@ def compare_classifiers(
     return results
 
 
-def _compare_on_lines(lines: DataFrame, fields: DataFrame, output: Output, seed: int) -> DataFrame:
-    """The accepted `fields` are stored as Parquet, so the later passes do not parse CSV again."""
+def _compare_on_lines(
+    fields: DataFrame, rejected: DataFrame, output: Output, fitting: Fitting
+) -> DataFrame:
+    """The accepted `fields` are stored with their numbers, so no later pass parses either again."""
 
     def quarantine() -> None:
-        rejected = output.write_table("quarantine", rejected_lines(lines))
-        output.report("quarantine", rejected.groupBy("outcome").count())
+        stored = output.write_table("quarantine", rejected)
+        output.report("quarantine", stored.groupBy("outcome").count())
 
-    store = partial(output.write_table, "accepted", fields.select(*COLUMNS))
+    numbers = (as_number(name, "string").alias(f"parsed_{name}") for name in NUMBERS)
+    store = partial(output.write_table, "accepted", fields.select(*COLUMNS, *numbers))
     accepted, _ = concurrently(output.spark, store, quarantine)
-    return compare_classifiers(accepted, output, seed)
+    parsed = accepted.withColumns({name: F.col(f"parsed_{name}") for name in NUMBERS})
+    raw, applications = accepted.select(*COLUMNS), typed(parsed.select(*COLUMNS))
+    return compare_classifiers(raw, applications, output, fitting)
 
 
 def _report_shape(raw: DataFrame, output: Output) -> None:
@@ -160,11 +183,11 @@ def _report_outliers(distribution: DataFrame, output: Output) -> None:
     output.report("outliers", outlier_counts(filled_with_median(amounts)))
 
 
-def _train_and_test(patterns: DataFrame, arities: Arities, seed: int) -> list[tuple]:
+def _train_and_test(patterns: DataFrame, arities: Arities, fitting: Fitting) -> list[tuple]:
     """A row of results for each of KINDS, fitted on the patterns whose `split_name` is 'train'."""
 
     def test(kind: str, classifier: Classifier) -> tuple:
         return kind, *holdout_counts(classifier.transform(patterns)).first()
 
-    fitted = fit_classifiers(KINDS, patterns.where("split_name = 'train'"), arities, seed)
+    fitted = fit_classifiers(KINDS, patterns.where("split_name = 'train'"), arities, fitting)
     return concurrently(patterns.sparkSession, *(partial(test, *fit) for fit in zip(KINDS, fitted)))

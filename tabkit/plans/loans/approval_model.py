@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.errors import InputError
-from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.models.classifiers import Classifier, fit_classifier
+from tabkit.models.classifiers import Classifier, Fitting, fit_classifier
 from tabkit.plans.loans.columns import APPROVED, REFUSED
 from tabkit.plans.loans.preparation import Preparation, prepare
 from tabkit.sources.files import Files
@@ -30,10 +29,12 @@ class ApprovalModel:
     classifier: Classifier
 
     @classmethod
-    def train(cls, kind: str, applications: DataFrame, seed: int = DEFAULT_SEED) -> "ApprovalModel":
+    def train(
+        cls, kind: str, applications: DataFrame, fitting: Fitting = Fitting()
+    ) -> "ApprovalModel":
         """Fit the preparation and a classifier of the given kind on typed applications."""
         preparation, _, patterns = prepare(applications)
-        return cls(preparation, fit_classifier(kind, patterns, preparation.arities, seed))
+        return cls(preparation, fit_classifier(kind, patterns, preparation.arities, fitting))
 
     def score(self, applications: DataFrame) -> DataFrame:
         """Encode typed applications, batch or stream, and add SCORE_COLUMNS.
@@ -49,8 +50,8 @@ class ApprovalModel:
     def save(self, folder: str) -> None:
         """Save to `folder`, in place of any model saved there before."""
         files = Files(self.preparation.index.dictionary.sparkSession)
-        model = self.classifier.model
-        described = {"type": model and type(model).__name__, "arities": self.classifier.arities}
+        model, categories = self.classifier.model, self.classifier.categories
+        described = {"type": model and type(model).__name__, "categories": categories}
         with files.replacing(folder) as path:
             self.preparation.save(f"{path}/preparation")
             if model is not None:
@@ -71,4 +72,4 @@ class ApprovalModel:
         if described["type"]:
             model = getattr(classification, described["type"]).load(f"{folder}/classifier")
         preparation = Preparation.load(spark, f"{folder}/preparation")
-        return cls(preparation, Classifier(model, described["arities"]))
+        return cls(preparation, Classifier(model, described["categories"]))

@@ -1,15 +1,17 @@
 """Training the approval classifiers on the stored applications, and putting them to use."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.errors import CheckFailed
 from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.models.classifiers import fit_classifier
+from tabkit.models.classifiers import KINDS, Fitting, fit_classifier, fit_classifiers
 from tabkit.models.logistic import optimal_weights
 from tabkit.models.tree_rules import leaf_rules
+from tabkit.operators.cutoffs import area_under_curve, counts_by_cutoff
 from tabkit.operators.lookup import lookup
 from tabkit.operators.patterns import count_patterns
 from tabkit.operators.sampling import random_split
@@ -27,6 +29,8 @@ from tabkit.runtime import concurrently, pin, small_frame
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
+_SCORED = "model_name string, chance double, positive boolean, n_rows long"
+
 
 def loan_random_split(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
@@ -51,7 +55,7 @@ def loan_logistic_regression(
     This is the baseline: ten iterations, no penalty, the eight chosen features as plain numbers.
     One row per loan with its side of the split and its chance of approval. Reports test accuracy.
     """
-    return _train_and_predict("logistic_regression", spark, data_dir, output_dir, seed)
+    return _train_and_predict("logistic_regression", spark, data_dir, output_dir, Fitting(seed))
 
 
 def loan_decision_tree(
@@ -62,18 +66,59 @@ def loan_decision_tree(
     The tree is at most five deep, and a loan's chance of approval is the share approved in its
     leaf. One row per loan with its side of the split. Reports test accuracy.
     """
-    return _train_and_predict("decision_tree", spark, data_dir, output_dir, seed)
+    return _train_and_predict("decision_tree", spark, data_dir, output_dir, Fitting(seed))
 
 
 def loan_random_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Train a forest of 50 trees on 80% of the decided loans and predict all of them.
 
     Averaging trees gives steadier chances than a single one. One row per loan with its side of the
     split and its chance of approval. Reports test accuracy.
     """
-    return _train_and_predict("random_forest", spark, data_dir, output_dir, seed)
+    return _train_and_predict("random_forest", spark, data_dir, output_dir, fitting)
+
+
+def loan_cutoff_job(
+    spark: SparkSession, data_dir: str, *, fitting: Fitting = Fitting()
+) -> DataFrame:
+    """Show what each approval cut-off would do to held-out loans, for all three classifiers.
+
+    The two kinds of mistake do not cost the same, so a lender rarely approves at even chances. One
+    row per model and cut-off from 0 to 100 percent counts the test loans, each once, by decision
+    and by whether their chance reaches the cut-off. `auc` tells how well the model ranks them.
+    """
+    applications = random_split(read_applications(spark, data_dir), "loan_id", seed=fitting.seed)
+    preparation, encoded, patterns = prepare(applications, "split_name")
+    tested = examples_of(encoded).where("split_name = 'test'").distinct()
+    training = patterns.where("split_name = 'train'")
+    fitted, loans = concurrently(
+        spark,
+        lambda: fit_classifiers(KINDS, training, preparation.arities, fitting),
+        lambda: patterns_of(tested),
+    )
+    by_model = (
+        classifier.transform(loans).withColumn("model_name", F.lit(kind))
+        for kind, classifier in zip(KINDS, fitted)
+    )
+    # A pattern without rows gives each model its cut-offs even if no loan is held out.
+    nothing = small_frame(spark, ((kind, 0.0, False, 0) for kind in KINDS), _SCORED)
+    scored = pin(reduce(lambda a, b: a.union(b.select(*a.columns)), by_model, nothing))
+    counts = counts_by_cutoff(scored, "model_name")
+    return counts.join(area_under_curve(scored, "model_name"), "model_name").selectExpr(
+        "model_name",
+        "cutoff_percent",
+        "true_positives AS true_approved",
+        "false_positives AS false_approved",
+        "false_negatives AS false_refused",
+        "true_negatives AS true_refused",
+        "auc",
+    )
 
 
 def loan_logistic_weights(
@@ -110,7 +155,7 @@ def loan_tree_rules(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def loan_forest_importance(
-    spark: SparkSession, data_dir: str, *, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, *, fitting: Fitting = Fitting()
 ) -> DataFrame:
     """Show how much a forest that is given all eleven features relies on each.
 
@@ -120,7 +165,7 @@ def loan_forest_importance(
     """
     preparation, _, patterns = prepare(read_applications(spark, data_dir))
     all_arities = replace(preparation, kept=FEATURES).arities
-    forest = fit_classifier("random_forest", patterns, all_arities, seed).model
+    forest = fit_classifier("random_forest", patterns, all_arities, fitting).model
     shares = forest.featureImportances.toArray().tolist() if forest else [None] * len(FEATURES)
     rows = ((at, name, shares[at], name in preparation.kept) for at, name in enumerate(FEATURES))
     schema = "feature_no int, feature_name string, importance double, selected boolean"
@@ -133,7 +178,7 @@ def loan_score_undecided(
     output_dir: str | None = None,
     *,
     classifier: str = "random_forest",
-    seed: int = DEFAULT_SEED,
+    fitting: Fitting = Fitting(),
 ) -> DataFrame:
     """Train and save a model, reload it, and score the applications that await a decision.
 
@@ -144,7 +189,7 @@ def loan_score_undecided(
     applications, folder = read_applications(spark, data_dir), output.path("model")
     trained, undecided = concurrently(
         spark,
-        lambda: ApprovalModel.train(classifier, applications, seed),
+        lambda: ApprovalModel.train(classifier, applications, fitting),
         lambda: pin(applications.where(~is_decided()).distinct()),
     )
 
@@ -159,14 +204,14 @@ def loan_score_undecided(
 
 
 def _train_and_predict(
-    kind: str, spark: SparkSession, data_dir: str, output_dir: str | None, seed: int
+    kind: str, spark: SparkSession, data_dir: str, output_dir: str | None, fitting: Fitting
 ) -> DataFrame:
     """The model is applied once per pattern of features; the loans look their chance up."""
     output = Output.of_job(spark, f"loan_{kind}", output_dir)
-    applications = random_split(read_applications(spark, data_dir), "loan_id", seed=seed)
+    applications = random_split(read_applications(spark, data_dir), "loan_id", seed=fitting.seed)
     preparation, encoded, patterns = prepare(applications, "split_name")
     training = patterns.where("split_name = 'train'")
-    classifier = fit_classifier(kind, training, preparation.arities, seed)
+    classifier = fit_classifier(kind, training, preparation.arities, fitting)
 
     chances = classifier.transform(count_patterns(patterns, preparation.kept))
     predicted, _ = concurrently(

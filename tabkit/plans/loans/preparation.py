@@ -158,3 +158,11 @@ def prepare(applications: DataFrame, *carried: str) -> tuple[Preparation, DataFr
     encoded = preparation.encode(applications)
     patterns = patterns_of(encoded, *carried)
     return preparation.choosing_features(patterns), encoded, patterns
+
+
+def prepare_blind(applications: DataFrame) -> tuple[Preparation, DataFrame]:
+    """Fit the preparation where `split_name` is 'train'; return it with both sides' patterns."""
+    teaches = F.col("split_name") == "train"
+    preparation = Preparation.fit(applications.where(teaches))
+    patterns = patterns_of(preparation.encode(applications), "split_name")
+    return preparation.choosing_features(patterns.where(teaches)), patterns

@@ -1,5 +1,7 @@
 """The loan jobs that SQL cannot state, and what the loan jobs write. CSV lines are made up."""
 
+import csv
+import io
 import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -8,16 +10,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabkit import streaming
 from tabkit.errors import CheckFailed
 from tabkit.models.classifiers import KINDS
+from tabkit.operators.sampling import random_folds, random_split
 from tabkit.plans import loans
-from tabkit.plans.loans import expected_sql
-from tabkit.plans.loans.columns import AMOUNTS, read_applications
+from tabkit.plans.loans import approval_job, expected_sql
+from tabkit.plans.loans.approval_model import ApprovalModel
+from tabkit.plans.loans.columns import AMOUNTS, COLUMNS, read_applications
 from tabkit.plans.loans.preparation import Preparation, examples_of
 from tabkit.plans.loans.quality import check_filled
 from tabkit.sources.output import Output
 from tests import made_up
-from tests.helpers import assert_same_rows, read_report, run_sql
+from tests.helpers import as_tuples, assert_same_rows, read_report, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -239,6 +244,76 @@ def test_a_blind_comparison_learns_nothing_from_the_test_side(spark, tiny_dir, t
     assert len(found) == 3 and all(row.accuracy >= 0.75 for row in found)
 
 
+@pytest.mark.parametrize("folded", [False, True])
+def test_held_out_decisions_change_neither_features_nor_models(
+    spark, tiny_dir, tmp_path, monkeypatch, folded
+):
+    stored = spark.read.parquet(f"{tiny_dir}/loan_applications.parquet")
+    placed = random_folds(random_split(stored, "loan_id"), "loan_id", 2)
+    held_out = F.expr("fold = 1" if folded else "split_name = 'test'")
+    # These decisions follow two features that the real ones hardly depend on.
+    planted = F.expr("if(gender = 'Male' AND self_employed = 'No', 'N', 'Y')")
+    status = F.when(held_out, planted).otherwise(stored.loan_status)
+    changed = placed.withColumn("loan_status", status)
+    changed.write.parquet(str(tmp_path / "loan_applications.parquet"))
+
+    def described(model) -> str:
+        if hasattr(model, "coefficients"):
+            return str(model.coefficients.toArray().round(6))
+        return model.toDebugString.partition("\n")[2]
+
+    def noting(kinds, patterns, arities, fitting, fit=approval_job.fit_classifiers):
+        fitted = fit(kinds, patterns, arities, fitting)
+        learned[-1].add((*arities, *(described(classifier.model) for classifier in fitted)))
+        return fitted
+
+    monkeypatch.setattr(approval_job, "fit_classifiers", noting)
+    learned = []
+    for tables in (tiny_dir, str(tmp_path)):
+        learned.append(set())
+        if folded:
+            loans.loan_cross_validation(spark, tables, folds=2)
+        else:
+            loans.loan_blind_comparison(spark, tables)
+    assert len(learned[0]) == 1 + folded and len(learned[0] & learned[1]) == 1
+
+
+def test_a_tree_splits_categories_that_rank_behind_undecided_ones(spark, tiny_dir, tmp_path):
+    kinds = [("good", "Y"), ("bad", "N")] * 200 + [("a", None), ("b", None), ("c", None)] * 300
+    rows = [
+        (f"L{n}", kind, *"abcd", 1, 2.0, *"341", "x", said) for n, (kind, said) in enumerate(kinds)
+    ]
+    data_dir = made_up.write_tables(tmp_path, tiny_dir, loan_applications=rows)
+    rules = loans.loan_tree_rules(spark, data_dir).collect()
+    assert sorted((r.allowed[0], r.n_rows, r.n_approved) for r in rules) == [
+        ([3.0], 200, 0),
+        ([4.0], 200, 200),
+    ]
+    loans.loan_score_undecided(spark, data_dir, str(tmp_path / "out"), classifier="decision_tree")
+    reloaded = ApprovalModel.load(spark, str(tmp_path / "out" / "model"))
+    scored = reloaded.score(read_applications(spark, data_dir))
+    assert scored.where("approval_prob IS NULL OR predicted_status != loan_status").isEmpty()
+
+
+def test_cutoffs_and_auc_follow_from_the_three_classifiers(spark, tiny_dir):
+    expected = []
+    for kind in KINDS:
+        tested = getattr(loans, f"loan_{kind}")(spark, tiny_dir).where("split_name = 'test'")
+        said, chances = map(np.array, zip(*tested.select("loan_status", "approval_prob").collect()))
+        good, bad = chances[said == "Y"], chances[said == "N"]
+        auc = pytest.approx(np.mean(np.sign(good[:, None] - bad) + 1) / 2)
+        for percent in range(101):
+            approved = [np.sum(side >= percent / 100) for side in (good, bad)]
+            refused = len(good) - approved[0], len(bad) - approved[1]
+            expected.append((kind, percent, *approved, *refused, auc))
+    assert sorted(as_tuples(loans.loan_cutoff_job(spark, tiny_dir))) == sorted(expected)
+
+
+def test_cutoffs_without_any_loan(spark, empty_dir):
+    found = loans.loan_cutoff_job(spark, empty_dir).collect()
+    assert Counter(row[2:] for row in found) == {(0, 0, 0, 0, None): 303}
+
+
 def test_cross_validation_tests_every_row_once(spark, sample_dir, selected):
     found = loans.loan_cross_validation(spark, sample_dir, folds=3).collect()
     assert sorted(row[:2] for row in found) == [(n, k) for n in (1, 2, 3) for k in sorted(KINDS)]
@@ -273,6 +348,18 @@ def test_the_accuracy_report_is_written_in_order_of_place(spark, awkward_dir, tm
     assert read_report(tmp_path, "predictions") == [{"n_unjudged": n_unjudged}]
 
 
+def test_confusion_counts_by_hand(spark, tiny_dir, tmp_path):
+    cases = ["YY"] * 3 + ["NY"] + ["NN"] * 4 + ["YN"] * 2 + ["Yy", "?Y"]
+    tables = made_up.write_tables(
+        tmp_path,
+        tiny_dir,
+        loan_applications=[(f"L{n}", *[None] * 11, case[0]) for n, case in enumerate(cases)] * 2,
+        loan_predictions=[(f"L{n}", "m", case[1]) for n, case in enumerate(cases)] * 3,
+    )
+    found = loans.loan_confusion_counts(spark, tables)
+    assert as_tuples(found) == [("m", 3, 1, 4, 2, 1, 0.75, 0.6)]
+
+
 def test_a_second_ingest_reads_only_new_files(spark, tmp_path):
     inbox, out = tmp_path / "inbox", str(tmp_path / "out")
     inbox.mkdir()
@@ -313,3 +400,65 @@ def test_deliveries_merge_alike_in_any_order_twice_and_after_a_stop(spark, awkwa
     quarantine = spark.read.parquet(str(out / "applications" / "batch=*" / "quarantine"))
     outcomes = run_sql(awkward_dir, expected_sql.LOAN_CSV_INGEST)["outcome"].to_pylist()
     assert quarantine.count() == len(outcomes) - outcomes.count("accepted") > 0
+
+
+def csv_line(fields: list[str], quoting: int = csv.QUOTE_MINIMAL) -> str:
+    line = io.StringIO()
+    csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
+    return line.getvalue()
+
+
+def test_odd_characters_harm_neither_their_line_nor_the_next(spark, tiny_dir, tmp_path):
+    odd = ["a\uffffb", 'a\x00"b', 'a,\uffff"', "\x00", '""', "\x1b0\x1be"]
+    genders = {f"X{n}": text for n, text in enumerate(g for text in odd for g in (text, "male"))}
+    texts = [csv_line([*loan, *"abcd", *"12341", "area", "Y"]) for loan in genders.items()]
+    lines = [("a.csv", *line) for line in enumerate([made_up.HEADER, *texts], start=1)]
+    tables = made_up.write_tables(tmp_path, tiny_dir, loan_csv_lines=lines)
+    for job in (loans.loan_csv_ingest, loans.loan_csv_header_load, loans.loan_delivery_upsert):
+        found = job(spark, tables).where("property_area = 'area' AND loan_status = 'Y'")
+        assert dict(found.select("loan_id", "gender").collect()) == genders
+    for job in (loans.loan_encode_deliveries, streaming.stream_loan_scoring):
+        assert sorted(row.loan_id for row in job(spark, tables).collect()) == sorted(genders)
+    for job in (loans.loan_csv_infer_schema, streaming.stream_loan_profile):
+        assert {(row.n_rows, row.n_empty) for row in job(spark, tables).collect()} == {(12, 0)}
+
+
+def test_files_in_the_usual_order_load_alike_by_header_and_by_position(spark, data_dir):
+    by_position = run_sql(data_dir, expected_sql.LOAN_CSV_INGEST).drop_columns("n_bad_numbers")
+    assert_same_rows(loans.loan_csv_header_load(spark, data_dir).drop("line_no"), by_position)
+
+
+def test_reordered_columns_are_mapped_and_unfit_headers_refused(spark, tiny_dir, tmp_path):
+    values = ["L1", "a,b", "NA", *"cde", "1", "2.5", "x", "", "1", "area", "Y"]
+    spelt = [f" {name.title().replace('_', '')} " for name in COLUMNS]
+    files = {
+        "turned.csv": [
+            "\ufeff" + csv_line([*spelt[::-1], "remark"], csv.QUOTE_ALL),
+            csv_line([*values[::-1], "ignored"]),
+            csv_line(values[::-1]),
+            csv_line([*values[:0:-1], "NULL", "no id"]),
+        ],
+        "twice.csv": [csv_line([*COLUMNS[1:], "GENDER"]), csv_line(values)],
+        "broken.csv": [made_up.HEADER + '"', csv_line(values)],
+    }
+    lines = [(name, *line) for name, texts in files.items() for line in enumerate(texts, start=1)]
+    headless = ("headless.csv", 2, csv_line(values))
+    tables = made_up.write_tables(tmp_path, tiny_dir, loan_csv_lines=[*lines, headless])
+    found = loans.loan_csv_header_load(spark, tables, str(tmp_path / "out")).collect()
+    loaded = ("L1", "a,b", None, *"cde", 1.0, 2.5, None, None, 1.0, "area", "Y")
+    assert sorted(map(tuple, found)) == [
+        ("broken.csv", 2, "bad_header", *[None] * 13),
+        ("headless.csv", 2, "bad_header", *[None] * 13),
+        ("turned.csv", 2, "accepted", *loaded),
+        ("turned.csv", 3, "malformed", *[None] * 13),
+        ("turned.csv", 4, "no_id", *[None] * 13),
+        ("twice.csv", 2, "bad_header", *[None] * 13),
+    ]
+    refused = sorted(as_tuples(spark.read.parquet(str(tmp_path / "out" / "refused_files"))))
+    assert refused[1:] == [("headless.csv", [*COLUMNS], []), ("twice.csv", ["loan_id"], ["gender"])]
+
+    (tmp_path / "inbox").mkdir()
+    for name, texts in files.items():
+        (tmp_path / "inbox" / name).write_text("\n".join(texts), encoding="utf-8")
+    ingested = loans.loan_csv_folder_ingest(spark, str(tmp_path / "inbox"))
+    assert as_tuples(ingested.where("outcome = 'accepted'").select(*COLUMNS)) == [loaded]
