@@ -38,15 +38,18 @@ class BoostedForecaster:
     def fit(
         cls, samples: DataFrame, max_trees: int = MAX_TREES, seed: int = DEFAULT_SEED
     ) -> "BoostedForecaster":
-        """Add trees on the 'train' samples for as long as the error on the 'val' samples falls."""
+        """Add trees on the 'train' samples for as long as the error on the 'val' samples falls.
+
+        Without such samples nothing tells when to stop, and all `max_trees` are grown.
+        """
         sizes = dict(samples.groupBy("segment").count().collect())
         if "train" not in sizes:
             return cls(None)
-        estimator = GBTRegressor(featuresCol="inputs", labelCol="change", seed=seed, maxIter=1)
+        estimator = GBTRegressor(
+            featuresCol="inputs", labelCol="change", seed=seed, maxIter=max_trees
+        )
         if "val" in sizes:
-            estimator.setParams(
-                maxIter=max_trees, validationIndicatorCol="validates", validationTol=1e-12
-            )
+            estimator.setParams(validationIndicatorCol="validates", validationTol=1e-12)
         training = samples.where("segment IN ('train', 'val')").selectExpr(
             "inputs", "target - last_value AS change", "segment = 'val' AS validates"
         )

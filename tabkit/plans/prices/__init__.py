@@ -13,6 +13,10 @@ from tabkit.plans.prices.forecasting import (
     price_linear_forecast,
     price_lstm_rollout,
     price_lstm_score,
+)
+from tabkit.plans.prices.lstm_store import (
+    price_lstm_forecast_job,
+    price_lstm_store_forecast,
     price_lstm_train,
 )
 from tabkit.plans.prices.samples import (
@@ -29,6 +33,7 @@ from tabkit.plans.prices.series import (
     price_train_tail,
 )
 from tabkit.plans.prices.store import price_store_upsert
+from tabkit.plans.prices.walk_forward import price_walk_forward_job
 
 __all__ = [
     "forecast_best_model",
@@ -39,8 +44,10 @@ __all__ = [
     "price_forecast_job",
     "price_history_load",
     "price_linear_forecast",
+    "price_lstm_forecast_job",
     "price_lstm_rollout",
     "price_lstm_score",
+    "price_lstm_store_forecast",
     "price_lstm_train",
     "price_minmax_fit",
     "price_naive_rmse",
@@ -52,4 +59,5 @@ __all__ = [
     "price_train_context_samples",
     "price_train_tail",
     "price_training_samples",
+    "price_walk_forward_job",
 ]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tabkit.errors import InputError
 from tabkit.functions.draws import DEFAULT_SEED
-from tabkit.functions.stats import rmse, zero_below
+from tabkit.functions.stats import zero_below
 from tabkit.models import forecasters
 from tabkit.models.boosting import MAX_TREES, BoostedForecaster, with_tree_inputs
 from tabkit.models.per_series import MAX_EPOCHS, PerSeries
@@ -17,6 +17,15 @@ from tabkit.models.scoring import next_values
 from tabkit.models.weights import read_weights
 from tabkit.operators.stopping import PATIENCE
 from tabkit.operators.windows import tail_rows
+from tabkit.plans.prices.per_ticker import (
+    SERIES,
+    SMALLEST_RMSE,
+    epoch_losses,
+    fit_and_store,
+    forecast_errors,
+    in_dollars,
+    model_errors,
+)
 from tabkit.plans.prices.samples import check_samples, scaled_samples
 from tabkit.plans.prices.series import (
     LOOKBACK,
@@ -37,11 +46,6 @@ MODELS = {
     "lstm_level": forecasters.Recurrent(learns_change=False),
 }
 
-# Errors below a millionth of a dollar are floating-point noise.
-_SMALLEST_RMSE = 1e-6
-
-_SERIES = {"key": "ticker", "order": "trade_date", "value": "scaled_close"}
-
 
 def price_forecast_job(
     spark: SparkSession,
@@ -70,59 +74,21 @@ def price_forecast_job(
     if model not in MODELS:
         raise InputError(f"model must be one of {sorted(MODELS)}, got {model!r}")
     schedule = {"max_epochs": max_epochs, "patience": patience, "seed": seed}
-    per_ticker = PerSeries(MODELS[model], lookback=lookback, **_SERIES, **schedule)
+    per_ticker = PerSeries(MODELS[model], lookback=lookback, **SERIES, **schedule)
     years = SplitYears(train_from, val_from, test_from)
     output = Output.of_job(spark, "price_forecast_job", output_dir)
 
     closes = pin(daily_closes(read_bars(spark, data_dir, tickers, years.start("train")), years))
     series = scaled_closes(closes)
-    models = _fit_and_store(per_ticker, series, output)
-    forecasts = _in_dollars(per_ticker.forecast(series, models, ["val", "test"]))
+    models = fit_and_store(per_ticker, series, output)
+    forecasts = in_dollars(per_ticker.forecast(series, models, ["val", "test"]))
     forecasts, *_ = concurrently(
         spark,
         partial(output.write_table, "forecasts", forecasts),
-        partial(output.write_table, "losses", _losses(models)),
-        partial(check_samples, closes, _model_errors(models), lookback, output, lookback + 1),
-    )
-    return _errors(forecasts, "ticker", "segment")
-
-
-def price_lstm_train(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    tickers: Sequence[str] | None = None,
-    max_epochs: int = MAX_EPOCHS,
-    patience: int = PATIENCE,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """Train a two-layer LSTM per ticker with dropout and early stopping; store the best weights.
-
-    The network learns the change from the last close. One row per ticker tells how training went
-    and gives the stored weights' errors in dollars. Writes the tables `models` and `losses`. This
-    is by far the costliest job: a ticker takes one core ten seconds or more.
-    """
-    output = Output.of_job(spark, "price_lstm_train", output_dir)
-    schedule = {"max_epochs": max_epochs, "patience": patience, "seed": seed}
-    per_ticker = PerSeries(MODELS["lstm"], lookback=LOOKBACK, **_SERIES, **schedule)
-    # Tickers train for very different times, so there are several small tasks for every core.
-    series = scaled_closes(daily_closes(read_bars(spark, data_dir, tickers)), waves=8)
-    models = _fit_and_store(per_ticker, series, output)
-    output.write_table("losses", _losses(models))
-
-    errors = _model_errors(models).groupBy("ticker").pivot("segment", ["val", "test"]).max("rmse")
-    return models.join(errors, "ticker", "left").selectExpr(
-        "ticker",
-        "n_train",
-        "n_val",
-        "size(train_losses) AS n_epochs",
-        "best_epoch",
-        "train_losses[best_epoch - 1] AS train_loss",
-        "val_losses[best_epoch - 1] AS val_loss",
-        "val AS val_rmse",
-        "test AS test_rmse",
+        partial(output.write_table, "losses", epoch_losses(models)),
+        partial(check_samples, closes, model_errors(models), lookback, output, lookback + 1),
     )
+    return forecast_errors(forecasts, "ticker", "segment")
 
 
 def price_linear_forecast(
@@ -138,10 +104,10 @@ def price_linear_forecast(
     and writes the weights with their scaling to the table `models`.
     """
     output = Output.of_job(spark, "price_linear_forecast", output_dir)
-    per_ticker = PerSeries(forecasters.Ridge(weight_decay), lookback=LOOKBACK, **_SERIES)
+    per_ticker = PerSeries(forecasters.Ridge(weight_decay), lookback=LOOKBACK, **SERIES)
     series = scaled_closes(daily_closes(read_bars(spark, data_dir)))
-    errors = _model_errors(_fit_and_store(per_ticker, series, output))
-    return errors.withColumn("rmse", zero_below(F.col("rmse"), _SMALLEST_RMSE))
+    errors = model_errors(fit_and_store(per_ticker, series, output))
+    return errors.withColumn("rmse", zero_below(F.col("rmse"), SMALLEST_RMSE))
 
 
 def price_boosted_forecast(
@@ -160,12 +126,12 @@ def price_boosted_forecast(
     samples = scaled_samples(daily_closes(read_bars(spark, data_dir)))
     samples = pin(with_tree_inputs(samples, LOOKBACK))
     boosted = BoostedForecaster.fit(samples, max_trees, seed)
-    forecasts = _in_dollars(boosted.transform(samples.where("segment != 'train'")))
+    forecasts = in_dollars(boosted.transform(samples.where("segment != 'train'")))
     output = Output.of_job(spark, "price_boosted_forecast", output_dir)
     forecasts = output.write_table("forecasts", forecasts)
     if boosted.model is not None:
         output.write_model("model", boosted.model)
-    output.report("errors", _errors(forecasts, "segment"))
+    output.report("errors", forecast_errors(forecasts, "segment"))
     return forecasts.withColumn("n_trees", F.lit(boosted.n_trees))
 
 
@@ -188,7 +154,7 @@ def price_lstm_score(
     )
     output = Output.of_job(spark, "price_lstm_score", output_dir)
     forecasts = output.write_table("forecasts", forecasts)
-    output.write_table("test_rmse", _errors(forecasts, "ticker"))
+    output.write_table("test_rmse", forecast_errors(forecasts, "ticker"))
     return forecasts
 
 
@@ -219,37 +185,3 @@ def _saved_forecasts(spark: SparkSession, data_dir: str, steps: int) -> Column:
     net = RecurrentNet()
     weights = read_weights(read_table(spark, data_dir, "net_weights"), "lstm", net)
     return next_values(net, weights, F.col("history"), LOOKBACK, steps)
-
-
-def _fit_and_store(per_ticker: PerSeries, series: DataFrame, output: Output) -> DataFrame:
-    """The tickers' models with their scaling, as read back from the table `models`."""
-    return output.write_table("models", per_ticker.fit(series, [SCALING.minimum, SCALING.range]))
-
-
-def _model_errors(models: DataFrame) -> DataFrame:
-    """The samples and the error in dollars that each model records for each segment."""
-    return models.selectExpr("ticker", "close_range", "inline(errors)").selectExpr(
-        "ticker", "segment", "n_samples", "sqrt(mse) * close_range AS rmse"
-    )
-
-
-def _losses(models: DataFrame) -> DataFrame:
-    epochs = models.selectExpr("ticker", "posexplode(arrays_zip(train_losses, val_losses))")
-    return epochs.selectExpr(
-        "ticker", "pos + 1 AS epoch", "col.train_losses AS train_loss", "col.val_losses AS val_loss"
-    )
-
-
-def _in_dollars(scored: DataFrame) -> DataFrame:
-    return scored.select(
-        "ticker",
-        "trade_date",
-        "segment",
-        F.col("close_price").alias("actual_close"),
-        SCALING.unscale(F.col("forecast")).alias("predicted_close"),
-    )
-
-
-def _errors(forecasts: DataFrame, *groups: str) -> DataFrame:
-    error = rmse(F.col("predicted_close") - F.col("actual_close"))
-    return forecasts.groupBy(*groups).agg(F.count("*").alias("n_samples"), error.alias("rmse"))

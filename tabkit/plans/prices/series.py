@@ -103,6 +103,8 @@ def price_history_load(
     A day's close is the finite one fetched last; days without any get no row. `end` is exclusive.
     Writes the table `series` in place of an earlier run's, and reports the bars without a close.
     """
+    if start < YEARS.start("train"):
+        raise InputError(f"days before {YEARS.start('train')} belong to no segment, got {start}")
     output = Output.of_job(spark, "price_history_load", output_dir)
     bars = read_bars(spark, data_dir, tickers, start, end)
     n_unusable = F.count("*") - F.count_if(is_finite("close_price"))

@@ -50,34 +50,32 @@ def price_store_upsert(
 def merge_deliveries(store: KeyedTable, bars: DataFrame) -> None:
     """Merge bars into the store, committing their numbered `delivery`s one by one in rising order.
 
-    Committed deliveries are skipped, so a rerun goes on with the first unfinished one. Only the
-    newest may still grow: bars of it that supersede the store are committed as a further part. The
-    effect of a whole backlog is worked out in one pass, not by reading the store for each delivery.
+    A rerun goes on with the first unfinished delivery. Bars that come late for that before it, or
+    for any earlier one, are committed first as a further part, as far as they supersede the store.
+    The effect of a whole backlog is worked out in one pass, not by reading the store for each part.
     """
     done = store.batches.committed()
-    *closed, newest = sorted({part // PARTS_PER_DELIVERY for part in done}) or [None]
-    delivery = F.col("delivery")
-    pending = bars.where(is_finite("close_price") & ~delivery.isin(closed))
-    versions = latest_per_key(pending, [*KEYS, "delivery"], ["fetched_at", "close_price"])
-    part = delivery.cast("bigint") * PARTS_PER_DELIVERY
+    late_part = done[-1] + 1 if done else None
+    part = F.greatest(F.col("delivery").cast("bigint") * PARTS_PER_DELIVERY, F.lit(late_part))
+    usable = bars.where(is_finite("close_price")).withColumn("part", part)
+    versions = latest_per_key(usable, [*KEYS, "part"], ["fetched_at", "close_price"])
     if done:
         stored = store.current().join(versions, list(KEYS), "left_semi")
-        before_all = stored.select(*versions.columns).withColumn("delivery", F.lit(None))
-        versions = versions.unionByName(before_all)
-        part = F.when(delivery == newest, done[-1] + 1).otherwise(part)
-    changes = _changes(versions).where(F.col("supersedes") | ~delivery.eqNullSafe(newest))
-    store.upsert_backlog(changes.drop("supersedes").withColumn("part", part), numbered_by="part")
+        before_all = stored.select(*KEYS, "fetched_at", "close_price")
+        versions = versions.unionByName(before_all, allowMissingColumns=True)
+    changes = _changes(versions).where(F.col("supersedes") | ~F.col("part").eqNullSafe(late_part))
+    store.upsert_backlog(changes.drop("supersedes"), numbered_by="part")
 
 
 def _changes(versions: DataFrame) -> DataFrame:
     """For each delivered day: what the store holds after the delivery, and the kind of `change`."""
     version = F.struct("fetched_at", "close_price")
-    earlier = Window.partitionBy(*KEYS).orderBy(F.asc_nulls_first("delivery"))
+    earlier = Window.partitionBy(*KEYS).orderBy(F.asc_nulls_first("part"))
     before = F.max(version).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
     return (
         versions.withColumn("before", before)
         .withColumn("after", F.greatest("before", version))
-        .where("delivery IS NOT NULL")
+        .where("part IS NOT NULL")
         .selectExpr(
             *KEYS,
             "after.*",
@@ -86,5 +84,6 @@ def _changes(versions: DataFrame) -> DataFrame:
                     ELSE 'updated' END AS change""",
             "NOT (after <=> before) AS supersedes",
             "delivery",
+            "part",
         )
     )
