@@ -5,13 +5,14 @@ written last; so a rerun neither loses nor doubles rows, wherever the earlier ru
 takes one writer at a time.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,7 @@ from tabkit.operators.versions import latest_per_key
 from tabkit.runtime import concurrently
 from tabkit.sources.files import Files
 
-_MARKER = "_COMMITTED"
+_MARKER, _RECENT, _LAYOUT = "_COMMITTED", "_RECENT", "_LAYOUT"
 BATCH_NO = "_batch_no"
 
 
@@ -40,6 +41,9 @@ class Batches:
         markers = self._files.glob(f"{self._stem}*/{_MARKER}")
         return sorted(int(re.search(rf"=(-?\d+)/{_MARKER}$", path)[1]) for path in markers)
 
+    def is_committed(self, number: int) -> bool:
+        return self._files.exists(f"{self.folder(number)}/{_MARKER}")
+
     def next_number(self) -> int:
         return max(self.committed(), default=-1) + 1
 
@@ -86,33 +90,43 @@ def load_once(
 class KeyedTable:
     """A Parquet table with one current row per key, updated by writing only the rows that change.
 
-    After `snapshot_every` batches the current rows are written whole, so that reading does not
-    slow down with the table's age.
+    After `snapshot_every` batches the current rows are written whole, and the file `_RECENT` lists
+    that snapshot and the batches since; so reading does not slow down with the table's age.
+    With `n_buckets`, rows lie in folders by a hash of the first key, and can be read by bucket; an
+    existing table keeps the number that it has.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        snapshot_every: int = 32,
+        n_buckets: int | None = None,
     ):
         self.keys = list(keys)
         self.batches = Batches(spark, path)
         self._path = path
+        self._files = Files(spark)
         self._snapshots = Batches(spark, path, prefix="snapshot")
         self._snapshot_every = snapshot_every
+        self._layout = self._note(_LAYOUT) or (n_buckets and {"n_buckets": n_buckets})
 
     def upsert(self, number: int, rows: DataFrame, **attachments: DataFrame) -> None:
         """Commit `rows` as batch `number`, along with any further tables that belong to them."""
-        with self.batches.writing(number) as folder:
-            for part, table in {"rows": rows, **attachments}.items():
-                numbered = table.withColumn(BATCH_NO, F.lit(number).cast("bigint"))
-                numbered.write.parquet(f"{folder}/{part}")
+        batch_no = F.lit(number).cast("bigint")
+        with self._writing(number) as folder:
+            self._writer(rows.withColumn(BATCH_NO, batch_no)).parquet(f"{folder}/rows")
+            for part, table in attachments.items():
+                table.withColumn(BATCH_NO, batch_no).write.parquet(f"{folder}/{part}")
         self._snapshot_if_due()
 
     def upsert_backlog(self, rows: DataFrame, numbered_by: str) -> None:
         """Write the rows of many batches in one pass, then commit the batches in rising order."""
-        files, draft = Files(rows.sparkSession), f"{self._path}/_drafts/{uuid.uuid4().hex}"
+        files, draft = self._files, f"{self._path}/_drafts/{uuid.uuid4().hex}"
         batch_no = F.col(numbered_by).cast("bigint")
         numbered = rows.withColumns({BATCH_NO: batch_no, "batch": batch_no})
-        numbered.write.partitionBy("batch").parquet(draft)
+        self._writer(numbered, "batch").parquet(draft)
 
         pending = sorted(int(path.rpartition("=")[2]) for path in files.glob(f"{draft}/batch=*"))
         if not pending:
@@ -120,41 +134,82 @@ class KeyedTable:
         if (done := self.batches.committed()) and pending[0] <= done[-1]:
             raise InputError(f"{numbered_by} {pending[0]} came after {done[-1]} was merged")
         for number in pending:
-            with self.batches.writing(number) as folder:
+            with self._writing(number) as folder:
                 files.move(f"{draft}/batch={number}", f"{folder}/rows")
         self._snapshot_if_due()
 
-    def current(self) -> DataFrame:
-        """Each key's row from the last batch that holds the key."""
-        return self._merged().drop(BATCH_NO)
+    def current(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """Each key's row from the last batch that holds the key, in the given buckets or in all."""
+        return self._merged(buckets).drop(BATCH_NO)
+
+    def buckets_of(self, number: int) -> list[int]:
+        """The buckets in which a batch has rows."""
+        folders = self._files.glob(f"{self.batches.folder(number)}/rows/bucket=*")
+        return [int(folder.rpartition("=")[2]) for folder in folders]
 
     def attached(self, part: str) -> DataFrame:
         """The rows of the attachment `part` that were committed with their key's current row."""
         rows = self.batches.read(part).join(self._merged(), [*self.keys, BATCH_NO], "left_semi")
         return rows.drop(BATCH_NO)
 
-    def _merged(self) -> DataFrame:
-        (source, first), later = self._layers()
-        rows = source.read("rows", [first])
+    def _writer(self, rows: DataFrame, *folders: str) -> DataFrameWriter:
+        if not self._layout:
+            return rows.write.partitionBy(*folders)
+        if "schema" not in self._layout:
+            # Without rows there are no buckets, and so no files that could tell the columns.
+            self._layout["schema"] = rows.drop(*folders).schema.toDDL()
+            self._write_note(_LAYOUT, self._layout)
+        bucket = F.pmod(F.xxhash64(self.keys[0]), F.lit(self._layout["n_buckets"]))
+        dealt = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        return dealt.write.partitionBy(*folders, "bucket")
+
+    def _read(self, folders: Sequence[str], buckets: Sequence[int] | None) -> DataFrame:
+        reader = self.batches.spark.read.option("recursiveFileLookup", True)
+        paths = [f"{folder}/rows" for folder in folders]
+        if self._layout:
+            reader = reader.schema(self._layout["schema"])
+        if buckets is not None:
+            chosen = f"bucket={{{','.join(map(str, buckets))}}}"
+            paths = [found for path in paths for found in self._files.glob(f"{path}/{chosen}")]
+        return reader.parquet(*paths)
+
+    def _merged(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        base, later = self._layers()
+        rows = self._read([base], buckets)
         if not later:
             return rows
-        changed = self.batches.read("rows", later, rows.schema)
+        changed = self._read([self.batches.folder(number) for number in later], buckets)
         kept = rows.join(changed, self.keys, "left_anti")
         if len(later) > 1:
             changed = latest_per_key(changed, self.keys, [BATCH_NO])
         return changed.unionByName(kept)
 
+    def _writing(self, number: int) -> AbstractContextManager[str]:
+        """A batch is listed before it is written, and counts only once it is committed."""
+        if (recent := self._note(_RECENT)) and number > recent[0]:
+            self._write_note(_RECENT, sorted({*recent, number}))
+        return self.batches.writing(number)
+
     def _snapshot_if_due(self) -> None:
         _, later = self._layers()
         if len(later) >= self._snapshot_every:
             current = self._merged()
             with self._snapshots.writing(later[-1]) as folder:
-                current.write.parquet(f"{folder}/rows")
-
-    def _layers(self) -> tuple[tuple[Batches, int], list[int]]:
-        """The newest snapshot, or else the first batch, and the numbers of the batches after it."""
-        numbers, snapshots = self.batches.committed(), self._snapshots.committed()
-        if not numbers:
+                self._writer(current).parquet(f"{folder}/rows")
+            self._write_note(_RECENT, later[-1:])
+
+    def _layers(self) -> tuple[str, list[int]]:
+        """The folder of the newest snapshot, or else of the first batch, and the batches since."""
+        if recent := self._note(_RECENT):
+            later = list(filter(self.batches.is_committed, recent[1:]))
+            return self._snapshots.folder(recent[0]), later
+        if not (numbers := self.batches.committed()):
             raise FileNotFoundError(f"nothing is committed under {self._path}")
-        base = (self._snapshots, snapshots[-1]) if snapshots else (self.batches, numbers[0])
-        return base, [number for number in numbers if number > base[1]]
+        return self.batches.folder(numbers[0]), numbers[1:]
+
+    def _note(self, name: str) -> list | dict | None:
+        path = f"{self._path}/{name}"
+        return json.loads(self._files.read(path)) if self._files.exists(path) else None
+
+    def _write_note(self, name: str, content: list | dict) -> None:
+        self._files.write(f"{self._path}/{name}", json.dumps(content).encode())

@@ -30,12 +30,15 @@ def stream_early_stop(
     output_dir: str | None = None,
     *,
     patience: int = PATIENCE,
+    buckets: int = 32,
     every: str | None = None,
 ) -> DataFrame:
     """Keep a verdict per run on whether it should stop for want of a better validation loss.
 
     The rule is that of `run_early_stop`. A late or re-logged epoch can move or withdraw a stop, so
-    it is replayed for every run that logs something. Maintains the table `verdicts`.
+    it is replayed for every run that logs something. Maintains the table `verdicts`. The runs' past
+    epochs are kept in `buckets` folders, of which only those with news are read; the first start
+    fixes their number.
     """
 
     def verdicts_on(epochs: DataFrame) -> DataFrame:
@@ -44,5 +47,5 @@ def stream_early_stop(
 
     epochs = latest_epochs(stream_table(spark, data_dir, "epoch_log"), "val_loss")
     job = StreamJob(Output.of_job(spark, "stream_early_stop", output_dir), every)
-    verdicts = job.keep_summarized("verdicts", epochs, EPOCH_KEYS, verdicts_on)
+    verdicts = job.keep_summarized("verdicts", epochs, EPOCH_KEYS, verdicts_on, buckets)
     return verdicts.where("last_epoch IS NOT NULL")

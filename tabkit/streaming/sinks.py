@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabkit.operators.lookup import lookup
+from tabkit.runtime import pin
 from tabkit.sources.batches import KeyedTable
 from tabkit.sources.output import Output
 
@@ -45,23 +47,29 @@ class StreamJob:
         updates: DataFrame,
         keys: Sequence[str],
         summarize: Callable[[DataFrame], DataFrame],
+        n_buckets: int,
     ) -> DataFrame:
         """Keep one row per value of `keys[0]`, which `summarize` makes from its current rows.
 
         This is for summaries that need a group's whole history. That lies in the table
-        `<name>_history`, where it may have any length, and only the groups that a micro-batch
-        touches are summarised again.
+        `<name>_history`, where it may have any length, in `n_buckets` folders by group. A
+        micro-batch reads only the buckets, and summarises only the groups, that it touches.
         """
         group = keys[0]
-        history = KeyedTable(self._spark, self._output.path(f"{name}_history"), keys)
+        history_path = self._output.path(f"{name}_history")
+        history = KeyedTable(self._spark, history_path, keys, n_buckets=n_buckets)
         summaries = KeyedTable(self._spark, self._output.path(name), [group])
 
         def refresh(changed: DataFrame, number: int) -> None:
             history.upsert(number, changed)
+            if not (buckets := history.buckets_of(number)):
+                return
             touched = history.batches.read("rows", [number]).select(group).distinct()
-            summary = summarize(history.current().join(touched, group, "left_semi"))
+            stored = pin(history.current(buckets))
+            sizes = stored.groupBy(group).count().join(touched, group, "left_semi")
+            own = lookup(stored, sizes, [group], weight="count").where("count IS NOT NULL")
             # A group that has lost its summary gets a row of nulls, which replaces the old one.
-            summaries.upsert(number, touched.join(summary, group, "left"))
+            summaries.upsert(number, touched.join(summarize(own.drop("count")), group, "left"))
 
         self._for_each_batch(name, updates, refresh)
         if not summaries.batches.committed():

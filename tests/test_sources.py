@@ -94,8 +94,11 @@ def test_every_unit_is_loaded_once(spark, tmp_path):
     assert calls == ["aabbc", "dee"]
 
 
-def test_a_keyed_table_gives_each_key_its_last_row_across_snapshots(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), ["k"], snapshot_every=2), {}
+@pytest.mark.parametrize("n_buckets", [None, 3])
+def test_a_keyed_table_gives_each_key_its_last_row_across_snapshots(
+    spark, tmp_path, monkeypatch, n_buckets
+):
+    table, expected = KeyedTable(spark, str(tmp_path), ["k"], 2, n_buckets), {}
     for number in (0, 1, 2, 2, 9, 10, 11):
         changes = {key: 100 - number for key in (number, number % 2)}
         table.upsert(number, small_frame(spark, changes.items(), "k int, v int"))
@@ -103,6 +106,10 @@ def test_a_keyed_table_gives_each_key_its_last_row_across_snapshots(spark, tmp_p
         assert sorted(as_tuples(table.current())) == sorted(expected.items())
     assert {path.name for path in tmp_path.glob("snapshot=*")} == {"snapshot=2", "snapshot=10"}
 
+    monkeypatch.setattr(Batches, "committed", lambda _: pytest.fail("all batches were listed"))
+    (tmp_path / "batch=11" / "_COMMITTED").unlink()
+    assert {row.k for row in table.current().collect()} == expected.keys() - {11}
+
 
 def test_a_backlog_is_committed_batch_by_batch(spark, tmp_path):
     table, schema = KeyedTable(spark, str(tmp_path), ["k"], snapshot_every=2), "k int, day int"

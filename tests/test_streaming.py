@@ -107,6 +107,24 @@ def test_later_records_move_and_withdraw_a_stop(spark, awkward_dir, tmp_path):
         assert as_tuples(found) == verdicts
 
 
+def test_a_verdict_reads_no_history_of_untouched_buckets(spark, awkward_dir, tmp_path):
+    def deliver(epoch: int, run_ids: range) -> dict:
+        rows = [(run_id, epoch, 1.0, 1.0, None, made_up.START) for run_id in run_ids]
+        piece = made_up.write_tables(tmp_path / f"epoch-{epoch}", awkward_dir, epoch_log=rows)
+        shutil.copy(f"{piece}/epoch_log.parquet", tmp_path / f"epoch_log.parquet/{epoch}.parquet")
+        found = streaming.stream_early_stop(spark, str(tmp_path), str(tmp_path / "out"), patience=1)
+        return {row.run_id: row.stop_epoch for row in found.collect()}
+
+    (tmp_path / "epoch_log.parquet").mkdir()
+    deliver(1, range(20))
+    stored = (tmp_path / "out" / "verdicts_history").glob("batch=0/rows/bucket=*/*.parquet")
+    others = [path for path in stored if 0 not in pq.read_table(path)["run_id"].to_pylist()]
+    for path in others:
+        # Corrupted on purpose: reading this file would fail the stream.
+        path.write_bytes(b"not Parquet")
+    assert others and deliver(2, range(1)) == dict.fromkeys(range(20)) | {0: 2}
+
+
 def test_streamed_applications_are_mostly_predicted_right(spark, sample_dir):
     sql = f"""WITH {expected_sql.LINES} SELECT file_name, line_no, loan_status, features
         FROM accepted JOIN ({expected_sql.LOAN_ENCODE_DELIVERIES}) USING (file_name, line_no)"""
