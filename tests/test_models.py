@@ -4,10 +4,14 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabkit.errors import InputError, TooLarge
-from tabkit.models import forecasters
+from tabkit.models import classifiers, forecasters
+from tabkit.models.boosting import BoostedForecaster, with_tree_inputs
+from tabkit.models.classifiers import Fitting, fit_classifier
 from tabkit.models.dense import DenseNet
 from tabkit.models.image_training import Recipe, Shards, train_epochs
 from tabkit.models.per_series import PerSeries
@@ -16,7 +20,9 @@ from tabkit.models.scoring import class_scores
 from tabkit.models.summing import sum_over
 from tabkit.models.weights import read_weights, weight_table
 from tabkit.runtime import small_frame
+from tabkit.sources.output import Output
 from tests import by_hand, made_up
+from tests.helpers import settings
 
 SMALL_NET = DenseNet((5, 4), inputs=6, classes=3)
 
@@ -112,17 +118,25 @@ def test_a_batch_without_any_sound_image_scores_as_nulls(spark):
     assert [row[0] for row in images.select(scores).collect()] == [None, None]
 
 
-def test_averaged_shards_learn_and_ignore_the_layout(spark):
+@pytest.mark.parametrize(("average_every", "n_stretches"), [(512, 1), (3, 3)])
+def test_averaged_shards_learn_and_ignore_layout_and_cores(
+    spark, tmp_path, monkeypatch, average_every, n_stretches
+):
     draw = random.Random(2)
     sides = ["val"] * 50 + ["train"] * 300
     rows = [(n, n % 5, side, made_up.picture(draw, n % 5)) for n, side in enumerate(sides)]
     schema = "image_id long, class_no long, split_name string, pixels array<array<smallint>>"
-    recipe = Recipe(DenseNet((16,), batch_norm=True), 5, 0.01, 0.2, mirror=0.5, batch_size=16)
+    dealing = {"batch_size": 16, "shards": 3, "average_every": average_every}
+    recipe = Recipe(DenseNet((16,), batch_norm=True), 5, 0.01, 0.2, mirror=0.5, **dealing)
 
     runs = []
-    for layout in (rows, rows[::-1]):
-        shards = Shards.of(small_frame(spark, layout, schema), n_shards=3)
-        runs.append([epoch for (epoch,) in train_epochs(shards, [recipe])])
+    for layout, cores in ((rows, 2), (rows[::-1], 9)):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            images = small_frame(spark, layout, schema)
+            shards = Shards.of(images, recipe, Output(spark, tmp_path / str(cores)))
+            runs.append([epoch for (epoch,) in train_epochs(shards, [recipe])])
+    assert len(shards.stretches) == n_stretches
     first, *_, last = runs[0]
     assert (shards.n_train, shards.n_val, last.number) == (300, 50, 5)
     assert last.train_loss < first.train_loss and last.val_accuracy == 100
@@ -149,3 +163,47 @@ def test_forecasters_beat_the_last_value_on_a_wave(spark, forecaster):
     assert len(found) == 40
     error = sum((row.forecast - row.target) ** 2 for row in found)
     assert error < 0.1 * sum((row.target - wave[row.t - 1]) ** 2 for row in found)
+
+
+@pytest.fixture
+def sawtooth(spark):
+    """Noisy samples that rise for three steps and then fall back, which a history gives away."""
+    values = (np.arange(1500) % 4 / 4 + np.random.default_rng(0).normal(0, 0.02, 1500)).tolist()
+    segments = ["train"] * 900 + ["val"] * 300 + ["test"] * 300
+    rows = [(segments[t], values[t - 4 : t], values[t]) for t in range(4, 1500)]
+    schema = "segment string, history array<double>, target double"
+    return with_tree_inputs(small_frame(spark, rows, schema).coalesce(1), lookback=4)
+
+
+def test_boosted_trees_beat_the_last_value_and_then_stop(sawtooth):
+    boosted = BoostedForecaster.fit(sawtooth)
+    tested = boosted.transform(sawtooth.where("segment = 'test'"))
+    squares = (f"avg(pow({name} - target, 2))" for name in ("forecast", "last_value"))
+    error, naive_error = tested.selectExpr(*squares).first()
+    assert error < 0.02 * naive_error and 1 < boosted.n_trees < 200
+
+
+def test_boosting_without_validation_grows_every_tree(sawtooth):
+    assert BoostedForecaster.fit(sawtooth.where("segment != 'val'"), max_trees=4).n_trees == 4
+
+
+@pytest.mark.parametrize("kind", ["decision_tree", "random_forest"])
+def test_trees_tell_hundreds_of_categories_apart(spark, kind, monkeypatch):
+    columns = "id * 3 AS area", "id % 7 < 3 AS positive", "20L AS n_rows"
+    patterns = spark.range(600).selectExpr(*columns)
+    scored = fit_classifier(kind, patterns, {"area": 1800}).transform(patterns)
+    assert scored.where("(chance > 0.5) = positive").count() == 600
+    monkeypatch.setattr(classifiers, "MAX_CATEGORIES", 599)
+    with pytest.raises(TooLarge):
+        fit_classifier(kind, patterns, {"area": 1800})
+
+
+def test_a_forest_draws_examples_one_by_one_up_to_its_bound(spark):
+    patterns = spark.range(2).selectExpr("0 AS area", "id = 1 AS positive", "10000L AS n_rows")
+
+    def scatter(forest_rows: int) -> float:
+        forest = fit_classifier("random_forest", patterns, {"area": 2}, Fitting(1, forest_rows))
+        return np.std([tree.predictProbability(Vectors.dense(0))[1] for tree in forest.model.trees])
+
+    assert scatter(0) == scatter(20_000) == pytest.approx(0.5 / 20_000**0.5, rel=0.3)
+    assert scatter(200) == pytest.approx(0.5 / 200**0.5, rel=0.3)
