@@ -1,6 +1,11 @@
 """Garment images: from raw pixels to trained and tested classifiers."""
 
-from tabkit.plans.images.loading import image_class_counts, image_idx_folder_import, image_set_load
+from tabkit.plans.images.loading import (
+    image_class_counts,
+    image_idx_folder_import,
+    image_idx_folder_table,
+    image_set_load,
+)
 from tabkit.plans.images.preparation import (
     image_epoch_batches,
     image_exact_split,
@@ -38,6 +43,7 @@ __all__ = [
     "image_exact_split",
     "image_fraction_split",
     "image_idx_folder_import",
+    "image_idx_folder_table",
     "image_loss_gradient",
     "image_normalize",
     "image_ordered_batches",

@@ -7,7 +7,8 @@ from tabkit.functions.pixels import pixel_fault
 from tabkit.operators.ranking import number_all_rows
 from tabkit.runtime import collect_at_most
 from tabkit.sources.batches import Batches, load_once
-from tabkit.sources.idx_files import read_idx_images
+from tabkit.sources.binary_files import land_files, read_files
+from tabkit.sources.idx_files import IDX_NAME, read_idx_pairs
 from tabkit.sources.output import Output
 from tabkit.sources.tables import read_table
 
@@ -39,19 +40,52 @@ def class_names(spark: SparkSession, data_dir: str) -> Column:
 
 
 def image_idx_folder_import(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    idx_dir: str | None = None,
+) -> DataFrame:
+    """Import pairs of IDX files into one folder per image set, and quarantine damaged pairs.
+
+    The files are those in `idx_dir` or, without it, those of the table garment_idx_files, which are
+    first landed in the folder `landed`. Each load commits the tables `images` and `quarantine`. A
+    rerun skips the stems already imported and tries the others again. Returns every image imported
+    so far, with its stem, its place in the file and the name of its class.
+    """
+    output = Output.of_job(spark, "image_idx_folder_import", output_dir)
+    if idx_dir is None:
+        stored = read_table(spark, data_dir, "garment_idx_files")
+        files = land_files(stored.where(F.col("file_name").rlike(IDX_NAME)), output.path("landed"))
+    else:
+        files = read_files(spark, idx_dir)
+    loads = Batches(spark, output.path("loads"))
+    number = loads.next_number()
+    stems, images = read_idx_pairs(files, skipped=loads.read("imported") if number else None)
+    class_name = F.try_element_at(class_names(spark, data_dir), "class_no").alias("class_name")
+    images = images.select("stem", "item_no", "image_set", "class_no", class_name, "pixels")
+    with loads.writing(number) as folder:
+        by_set = images.withColumn("set", F.col("image_set")).write.partitionBy("set")
+        by_set.parquet(f"{folder}/images")
+        stems.where("reason IS NULL").select("stem").write.parquet(f"{folder}/imported")
+        stems.where("reason IS NOT NULL").write.parquet(f"{folder}/quarantine")
+    output.report("stems", stems.groupBy("reason").count())
+    return loads.read("images", schema=images.schema)
+
+
+def image_idx_folder_table(
     spark: SparkSession, idx_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Turn a folder of IDX files into the table garment_images, which the other image jobs read.
 
-    A file's set is the start of its name up to the first hyphen, where 't10k' stands for 'test'.
-    Images are numbered from 1 by file name and position.
+    Images are numbered from 1 by stem and place. Damaged pairs go to the table `quarantine`.
     """
-    numbered = number_all_rows(read_idx_images(spark, idx_dir), ["part", "position"], "image_id")
-    prefix = F.substring_index("part", "-", 1)
-    image_set = F.when(prefix == "t10k", "test").otherwise(prefix).alias("image_set")
-    images = numbered.select("image_id", image_set, "class_no", "pixels")
-    output = Output.of_job(spark, "image_idx_folder_import", output_dir)
-    return output.write_table("garment_images.parquet", images)
+    output = Output.of_job(spark, "image_idx_folder_table", output_dir)
+    stems, images = read_idx_pairs(read_files(spark, idx_dir))
+    output.write_table("quarantine", stems.where("reason IS NOT NULL"))
+    numbered = number_all_rows(images, ["stem", "item_no"], "image_id")
+    table = numbered.select("image_id", "image_set", "class_no", "pixels")
+    return output.write_table("garment_images.parquet", table)
 
 
 def image_set_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,75 +1,137 @@
 """Labelled images in the IDX format, in which the common benchmark image sets are published.
 
-A part of a set is a pair of files, `<part>-images-idx3-ubyte` and `<part>-labels-idx1-ubyte`, each
-perhaps gzipped. A file cannot be split, so a task decodes it; pairing its images with their labels
-then spreads them over the cluster.
+A stem names a pair of files, `<stem>-images-idx3-ubyte` and `<stem>-labels-idx1-ubyte`. It starts
+with `train` or, for the test set, with `t10k`. Either file may be gzipped, with `.gz` appended; the
+plain one counts if there are both. A file cannot be split, so one task checks and unpacks a pair,
+as a stream. Its images are then spread over the cluster in blocks.
 """
 
 import gzip
 import io
 import math
 import struct
-from collections.abc import Iterator
+import zlib
+from collections.abc import Iterable, Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tabkit.errors import InputError
+from tabkit.functions.pixels import SIDE
+from tabkit.runtime import pin, spread
 
-# The header of a file of unsigned bytes, which the number of dimensions and their sizes follow.
-_MAGIC = b"\x00\x00\x08"
-_RECORDS_AT_A_TIME = 4096
+IDX_NAME = r"(?s)\A((?:train|t10k).*)-(images-idx3|labels-idx1)-ubyte(\.gz)?\z"
 
+# A header is a magic number, the count of the items and their sizes, all big-endian.
+_HEADERS = {"images": (2051, SIDE, SIDE), "labels": (2049,)}
+_IMAGES_PER_BLOCK = 512
+_READ_BYTES = 1 << 20
+# Per stem, one row with its file names and perhaps a reason, and one for each block of its images.
+_UNPACKED = pa.schema(
+    {
+        "stem": pa.string(),
+        "file_names": pa.list_(pa.string()),
+        "reason": pa.string(),
+        "first_item": pa.int64(),
+        "labels": pa.binary(),
+        "pixels": pa.binary(),
+    }
+)
+_IMAGES = "stem string, item_no bigint, class_no bigint, pixels array<array<smallint>>"
 
-def read_idx_images(spark: SparkSession, folder: str) -> DataFrame:
-    """The images in a folder: their `part`, their `position` in it, `class_no` and `pixels`.
 
-    An image without a label has a null `class_no`, and a label without an image null `pixels`.
+class _Unsound(Exception):
+    """Why a pair cannot be imported."""
+
+
+def read_idx_pairs(
+    files: DataFrame, skipped: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stems among files (file_name, content), less the `skipped` ones, and their images.
+
+    A stem has its file_names and the reason why it gives no images, null if the pair is sound. An
+    image has stem, item_no (from 0), class_no, pixels and image_set. Other names are passed over.
     """
-    images = _read_records(spark, folder, "images", 3, "pixels array<array<smallint>>")
-    labels = _read_records(spark, folder, "labels", 1, "class_no smallint")
-    return images.join(labels, ["part", "position"], "full").selectExpr(
-        "part", "position", "bigint(class_no) AS class_no", "pixels"
+    stem, kind, suffix = (F.regexp_extract("file_name", IDX_NAME, group) for group in (1, 2, 3))
+    named = files.where(F.col("file_name").rlike(IDX_NAME)).withColumn("stem", stem)
+    if skipped is not None:
+        named = named.join(skipped, "stem", "left_anti")
+    file = F.struct((suffix != "").alias("gzipped"), "content")
+    pairs = (
+        spread(named, "stem")
+        .groupBy("stem")
+        .agg(
+            F.sort_array(F.collect_set("file_name")).alias("file_names"),
+            *(F.min(F.when(kind.startswith(name), file)).alias(name) for name in _HEADERS),
+        )
+    )
+    unpacked = pin(pairs.mapInArrow(_unpack, from_arrow_schema(_UNPACKED)))
+    blocks = spread(unpacked.where("first_item IS NOT NULL"), "stem", "first_item")
+    image_set = F.when(F.col("stem").startswith("train"), "train").otherwise("test")
+    return (
+        unpacked.where("first_item IS NULL").select("stem", "file_names", "reason"),
+        blocks.mapInArrow(_images, _IMAGES).withColumn("image_set", image_set),
     )
 
 
-def _read_records(
-    spark: SparkSession, folder: str, kind: str, n_dimensions: int, column: str
-) -> DataFrame:
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for file in (row for batch in batches for row in batch.to_pylist()):
-            for start, records in _records(file["content"], n_dimensions, file["path"]):
-                positions = np.arange(start, start + len(records))
-                columns = pa.repeat(file["part"], len(records)), positions, records
-                yield pa.record_batch(list(columns), ["part", "position", column.split()[0]])
-
-    suffix = f"-{kind}-idx{n_dimensions}-ubyte"
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{suffix}{{,.gz}}")
-    part = F.substring_index("_metadata.file_name", suffix, 1).alias("part")
-    decoded = files.select(part, "path", "content").mapInArrow(
-        decode, f"part string, position bigint, {column}"
-    )
-    # Downloads often leave both the gzipped file and its unpacked copy.
-    return decoded.dropDuplicates(["part", "position"])
-
-
-def _records(content: bytes, n_dimensions: int, path: str) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of a file's records, as numbers or nested lists, with the position of their first."""
-    stream = gzip.open(io.BytesIO(content)) if path.endswith(".gz") else io.BytesIO(content)
-
-    def read(n_bytes: int) -> bytes:
-        if len(data := stream.read(n_bytes)) < n_bytes:
-            raise InputError(f"{path} is cut off")
-        return data
-
-    if read(4) != _MAGIC + bytes([n_dimensions]):
-        raise InputError(f"{path} is not an IDX file of bytes in {n_dimensions} dimensions")
-    count, *shape = struct.unpack(f">{n_dimensions}I", read(4 * n_dimensions))
-    for start in range(0, count, _RECORDS_AT_A_TIME):
-        data = read(min(_RECORDS_AT_A_TIME, count - start) * math.prod(shape))
-        records = pa.array(np.frombuffer(data, np.uint8), pa.int16())
-        for size in reversed(shape):
-            records = pa.FixedSizeListArray.from_arrays(records, size).cast(pa.list_(records.type))
-        yield start, records
+def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pair in (pair for batch in batches for pair in batch.to_pylist()):
+        for row in _unpack_pair(pair):
+            yield pa.RecordBatch.from_pylist([{"stem": pair["stem"], **row}], _UNPACKED)
+
+
+def _unpack_pair(pair: dict) -> Iterator[dict]:
+    try:
+        (n_images, images), (n_labels, labels) = (_checked(kind, pair[kind]) for kind in _HEADERS)
+        if n_images != n_labels:
+            raise _Unsound("counts_differ")
+    except _Unsound as fault:
+        yield {"file_names": pair["file_names"], "reason": str(fault)}
+        return
+    yield {"file_names": pair["file_names"]}
+    for first_item in range(0, n_images, _IMAGES_PER_BLOCK):
+        pixels = images.read(_IMAGES_PER_BLOCK * SIDE * SIDE)
+        yield {"first_item": first_item, "labels": labels.read(_IMAGES_PER_BLOCK), "pixels": pixels}
+
+
+def _checked(kind: str, file: dict | None) -> tuple[int, BinaryIO]:
+    """Read a file to its end; give the count of its items and a stream that starts with them."""
+    if file is None:
+        raise _Unsound(f"{kind}_missing")
+    stream = io.BytesIO(file["content"])
+    if file["gzipped"]:
+        stream = gzip.open(stream)
+    layout = struct.Struct(f">{len(_HEADERS[kind]) + 1}I")
+    try:
+        header = stream.read(layout.size)
+        n_bytes = sum(map(len, iter(lambda: stream.read(_READ_BYTES), b"")))
+    except (OSError, EOFError, zlib.error) as error:
+        raise _Unsound(f"{kind}_bad_compression") from error
+    if len(header) < layout.size:
+        raise _Unsound(f"{kind}_bad_header")
+    magic, count, *sizes = layout.unpack(header)
+    if (magic, *sizes) != _HEADERS[kind]:
+        raise _Unsound(f"{kind}_bad_header")
+    if n_bytes != count * math.prod(sizes):
+        raise _Unsound(f"{kind}_bad_length")
+    stream.seek(layout.size)
+    return count, stream
+
+
+def _images(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        labels = np.frombuffer(block["labels"], np.uint8).astype(np.int64)
+        pixels = pa.array(np.frombuffer(block["pixels"], np.uint8), pa.int16())
+        for _ in ("rows", "images"):
+            pixels = pa.FixedSizeListArray.from_arrays(pixels, SIDE).cast(pa.list_(pixels.type))
+        yield pa.record_batch(
+            {
+                "stem": pa.repeat(block["stem"], len(labels)),
+                "item_no": block["first_item"] + np.arange(len(labels)),
+                "class_no": labels,
+                "pixels": pixels,
+            }
+        )

@@ -46,6 +46,7 @@ TABLES = {
         "class_no": "bigint",
         "pixels": "array<array<smallint>>",
     },
+    "garment_idx_files": {"file_name": "string", "content": "binary"},
     "garment_classes": {"class_no": "bigint", "class_name": "string"},
     "net_weights": {
         "net_name": "string",

@@ -4,10 +4,9 @@ import gzip
 import struct
 
 import numpy as np
-import pytest
 
 from tabkit.plans import images
-from tabkit.sources.idx_files import read_idx_images
+from tests import made_up
 
 
 def idx_bytes(values: np.ndarray) -> bytes:
@@ -15,6 +14,13 @@ def idx_bytes(values: np.ndarray) -> bytes:
     return header + values.astype(np.uint8).tobytes()
 
 
+PICTURES, LABELS = idx_bytes(np.ones((2, 28, 28))), idx_bytes(np.array([3, 200]))
+
+
+def pair(stem: str, pictures: bytes | None = PICTURES, labels=LABELS, suffix: str = "") -> list:
+    return [(f"{stem}-images-idx3-ubyte{suffix}", pictures), (f"{stem}-labels-idx1-ubyte", labels)]
+
+
 def test_imported_images_are_those_of_the_files(spark, tmp_path):
     rng, inbox, expected = np.random.default_rng(0), tmp_path / "inbox", []
     inbox.mkdir()
@@ -25,25 +31,56 @@ def test_imported_images_are_those_of_the_files(spark, tmp_path):
         expected += zip([image_set] * count, labels.tolist(), pixels.tolist())
     (inbox / "train-images-idx3-ubyte").write_bytes(idx_bytes(pixels))
 
-    found = images.image_idx_folder_import(spark, str(inbox), str(tmp_path / "out")).collect()
+    found = images.image_idx_folder_table(spark, str(inbox), str(tmp_path / "out")).collect()
     assert sorted(map(tuple, found)) == [(n, *row) for n, row in enumerate(expected, start=1)]
     assert images.image_normalize(spark, str(tmp_path / "out")).count() == 8
 
 
-def test_long_files_are_read_whole_and_unpaired_records_are_kept(spark, tmp_path):
-    pixels = np.arange(5000 * 6).reshape(5000, 2, 3) % 256
-    (tmp_path / "a-images-idx3-ubyte").write_bytes(idx_bytes(pixels))
-    (tmp_path / "a-labels-idx1-ubyte").write_bytes(idx_bytes(np.arange(4999) % 10))
-    found = read_idx_images(spark, str(tmp_path)).orderBy("position").collect()
-    assert [row.pixels for row in found] == pixels.tolist()
-    assert [row.class_no for row in found] == [n % 10 for n in range(4999)] + [None]
+def test_long_files_are_read_whole(spark, tiny_dir, tmp_path):
+    pixels, labels = np.arange(1500 * 784).reshape(-1, 28, 28) % 251, np.arange(1500) % 10
+    for name, content in pair("train", idx_bytes(pixels), idx_bytes(labels)):
+        (tmp_path / name).write_bytes(content)
+    imported = images.image_idx_folder_import(spark, tiny_dir, idx_dir=str(tmp_path))
+    found = imported.toArrow().sort_by("item_no").to_pydict()
+    assert found["pixels"] == pixels.tolist() and found["class_no"] == labels.tolist()
+
 
+def test_damaged_pairs_are_quarantined_and_tried_again(spark, tiny_dir, tmp_path):
+    packed = gzip.compress(PICTURES)
+    sound = pair("train é+%/..:x", packed, suffix=".gz") + pair("t10k_1") + pair("other")
+    sound += pair("train_none", idx_bytes(np.ones((0, 28, 28))), idx_bytes(np.ones(0)))
+    damaged = {
+        "images_bad_length": [
+            *pair("train_short", PICTURES[:-1]),
+            *pair("train_long", PICTURES + b"x"),
+        ],
+        "images_bad_header": [
+            *pair("train_shape", idx_bytes(np.ones((2, 14, 56)))),
+            *pair("train_null", None),
+            ("train_null-images-idx3-ubyte.gz", packed),
+        ],
+        "images_bad_compression": [
+            *pair("train_crc", packed[:-8] + bytes(4) + packed[-4:], suffix=".gz"),
+            *pair("train_cut", packed[:-9], suffix=".gz"),
+        ],
+        "counts_differ": pair("train_counts", labels=idx_bytes(np.ones(3))),
+        "labels_missing": pair("train_late")[:1],
+    }
+    files, out = sum(damaged.values(), sound), tmp_path / "out"
+    stems = {"train é+%/..:x": "train", "t10k_1": "test"}
+    for number in range(3):
+        tables = made_up.write_tables(tmp_path / str(number), tiny_dir, garment_idx_files=files)
+        found = images.image_idx_folder_import(spark, tables, str(out)).collect()
+        assert sorted((*row[:4], row.class_name is None) for row in found) == sorted(
+            (stem, item_no, image_set, class_no, class_no > 9)
+            for stem, image_set in stems.items()
+            for item_no, class_no in enumerate([3, 200])
+        )
+        if not number:
+            files, stems = files + pair("train_late")[1:], stems | {"train_late": "train"}
 
-@pytest.mark.parametrize(
-    ("content", "message"),
-    [(idx_bytes(np.ones((2, 3, 3)))[:-1], "cut off"), (idx_bytes(np.ones(9)), "not an IDX file")],
-)
-def test_a_damaged_file_fails_the_import(spark, tmp_path, content, message):
-    (tmp_path / "a-images-idx3-ubyte").write_bytes(content)
-    with pytest.raises(Exception, match=message):
-        read_idx_images(spark, str(tmp_path)).collect()
+    quarantine = spark.read.parquet(str(out / "loads/batch=0/quarantine")).collect()
+    assert {name: row.reason for row in quarantine for name in row.file_names} == {
+        name: reason for reason, own in damaged.items() for name, _ in own
+    }
+    assert {path.name for path in out.glob("loads/*/images/set=*")} == {"set=train", "set=test"}
