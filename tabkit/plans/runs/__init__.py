@@ -17,10 +17,12 @@ from tabkit.plans.runs.logits import (
     logit_run_metrics,
     run_checkpoint_record,
 )
+from tabkit.plans.runs.tracking import image_run_tracking_job
 
 __all__ = [
     "epoch_mean_batch_loss",
     "epoch_weighted_metrics",
+    "image_run_tracking_job",
     "logit_confusion",
     "logit_predictions",
     "logit_run_metrics",

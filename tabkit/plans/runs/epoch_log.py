@@ -117,12 +117,9 @@ def run_progress_lines(spark: SparkSession, data_dir: str, *, every: int = 10) -
         fixed_point(F.col("train_loss"), 6),
         fixed_point(F.col("val_loss"), 6),
     )
-    return (
-        read_epochs(spark, data_dir, "train_loss", "val_loss")
-        .where(f"epoch = 1 OR epoch % {every} = 0")
-        .join(read_table(spark, data_dir, "training_runs"), "run_id")
-        .select("run_id", "epoch", line.alias("progress_line"))
-    )
+    epochs = read_epochs(spark, data_dir, "train_loss", "val_loss")
+    shown = _of_known_runs(epochs.where(f"epoch = 1 OR epoch % {every} = 0"), data_dir)
+    return shown.select("run_id", "epoch", line.alias("progress_line"))
 
 
 def run_epoch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,11 +136,8 @@ def run_epoch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         fixed_point(F.col("val_loss"), 4),
         F.when(is_finite("val_acc"), F.concat(accuracy, F.lit("%"))).otherwise(accuracy),
     )
-    return (
-        read_epochs(spark, data_dir, *CURVES)
-        .join(read_table(spark, data_dir, "training_runs"), "run_id")
-        .select("run_id", "epoch", line.alias("epoch_line"))
-    )
+    shown = _of_known_runs(read_epochs(spark, data_dir, *CURVES), data_dir)
+    return shown.select("run_id", "epoch", line.alias("epoch_line"))
 
 
 def run_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,6 +168,15 @@ def run_config_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.selectExpr("net_name", "int(place) AS place", *settings.columns[1:])
 
 
+def _of_known_runs(epochs: DataFrame, data_dir: str) -> DataFrame:
+    """The epochs of the runs in `training_runs`, with their `max_epochs`."""
+    spark = epochs.sparkSession
+    logged = read_table(spark, data_dir, "epoch_log").groupBy("run_id").count()
+    runs = read_table(spark, data_dir, "training_runs").select("run_id", "max_epochs")
+    found = lookup(epochs, runs.join(logged, "run_id"), ["run_id"], weight="count")
+    return found.where("count IS NOT NULL")
+
+
 def _best_epochs(epochs: DataFrame) -> DataFrame:
     values = F.struct("val_loss", "epoch", "train_loss", "val_acc")
     per_run = epochs.groupBy("run_id").agg(

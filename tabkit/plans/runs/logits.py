@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tabkit.functions.cells import finite_or_null
 from tabkit.functions.scores import argmax, cross_entropy, is_usable
 from tabkit.functions.stats import percent_true, zero_below
+from tabkit.operators.lookup import lookup
 from tabkit.plans.images.loading import N_CLASSES, class_names, has_label
 from tabkit.plans.runs.epoch_log import read_epochs
 from tabkit.runtime import pin
@@ -102,8 +103,8 @@ def run_checkpoint_record(
         .select("run_id", "last_epoch", "last_loss", "train_losses", "n_test", "accuracy")
     )
     predictions = (
-        graded.where("is_test")
-        .join(records, "run_id", "left_semi")
+        lookup(graded.where("is_test"), records.select("run_id", "n_test"), ["run_id"], "n_test")
+        .where("n_test IS NOT NULL")
         .select("run_id", "image_id", "predicted_class", "class_no")
     )
 

@@ -1,9 +1,109 @@
 """The training-run jobs on cases worked out by hand, and what they write."""
 
-from tabkit.plans import runs
+from dataclasses import replace
+from datetime import timedelta
+
+import pyarrow.parquet as pq
+import pytest
+
+from tabkit.plans import images, runs
+from tabkit.plans.images.training import WIDE_RECIPE
 from tabkit.sources.batches import KeyedTable
 from tests import made_up
-from tests.made_up import INF
+from tests.helpers import as_tuples
+from tests.made_up import INF, NAN, START
+
+
+@pytest.fixture(scope="module")
+def worked_dir(tmp_path_factory, tiny_dir) -> str:
+    """Four made-up runs: finished, cut short, logged by batch, and without a log."""
+
+    def run(run_id: int, rate: float, max_epochs: int) -> tuple:
+        return run_id, "mlp_wide", [8], rate, None, None, 64, max_epochs, START, None
+
+    def scores(best: int) -> list[float]:
+        return [float(number == best) for number in range(10)]
+
+    return made_up.write_tables(
+        tmp_path_factory.mktemp("worked"),
+        tiny_dir,
+        training_runs=[run(1, 0.1, 2), run(2, 0.1, 30), run(3, 0.5, 1), run(4, 0.5, 5)],
+        epoch_log=[
+            (1, 1, 2.0, 0.5, 50.0, START),
+            (1, 2, 9.0, 0.1, 99.0, START),
+            (1, 2, 1.0, NAN, None, START + timedelta(hours=1)),
+            *((2, epoch, None, 21.5 - epoch, None, START) for epoch in range(1, 21)),
+        ],
+        batch_log=[
+            (3, 1, "train", 0, 60, 1.0, None, START),
+            (3, 1, "train", 1, 20, 3.0, None, START),
+            *[(3, 1, "val", 0, 30, 0.5, 24, START)] * 2,
+            (3, 1, "val", 1, 10, 2.5, 6, START),
+        ],
+        garment_images=[(n, "test", n // 4, None) for n in range(5)] + [(5, "train", 0, None)],
+        image_logits=[(1, n, scores(best)) for n, best in enumerate([0, 0, 0, 1, 1, 9])],
+    )
+
+
+def test_the_overview_by_hand(spark, worked_dir):
+    assert sorted(as_tuples(runs.run_overview(spark, worked_dir))) == [
+        (1, "mlp_wide", "finished", 2, 1, 0.5, 2.0, 50.0),
+        (2, "mlp_wide", "cut_short", 20, 20, 1.5, None, None),
+        (3, "mlp_wide", "finished", 1, 1, 1.0, 2.0, 75.0),
+        (4, "mlp_wide", "no_log", 0, None, None, None, None),
+    ]
+
+
+def test_epoch_lines_by_hand(spark, worked_dir):
+    assert sorted(as_tuples(runs.run_epoch_lines(spark, worked_dir)))[:2] == [
+        (1, 1, "Epoch [01/2] | Train Loss: 2.0000 | Val Loss: 0.5000 | Val Acc: 50.00%"),
+        (1, 2, "Epoch [02/2] | Train Loss: 1.0000 | Val Loss: nan | Val Acc: n/a"),
+    ]
+
+
+def test_loss_curves_by_hand(spark, worked_dir):
+    assert sorted(as_tuples(runs.run_loss_curves(spark, worked_dir))) == [
+        (1, 1, "train_loss", 2.0, True),
+        (1, 1, "val_acc", 50.0, True),
+        (1, 1, "val_loss", 0.5, True),
+        (1, 2, "train_loss", 1.0, True),
+        *((2, epoch, "val_loss", 21.5 - epoch, epoch % 2 == 1) for epoch in range(1, 21)),
+    ]
+
+
+def test_the_comparison_of_settings_by_hand(spark, worked_dir):
+    found = as_tuples(runs.run_config_comparison(spark, worked_dir))
+    assert found == [("mlp_wide", 1, [8], 0.1, None, 2, 1.0, 0.5, 1)]
+
+
+def test_weighted_metrics_by_hand(spark, worked_dir):
+    found = sorted(as_tuples(runs.epoch_weighted_metrics(spark, worked_dir)))
+    assert found == [(3, 1, "train", 80, 1.5, None), (3, 1, "val", 40, 1.0, 75.0)]
+
+
+def test_confusions_of_classes_by_hand(spark, worked_dir):
+    names = dict(spark.read.parquet(f"{worked_dir}/garment_classes.parquet").collect())
+    assert set(as_tuples(runs.logit_confusion(spark, worked_dir))) == {
+        (1, names[0], names[0], 3, 0.75),
+        (1, names[0], names[1], 1, 0.25),
+        (1, names[1], names[1], 1, 1.0),
+    }
+
+
+def test_tracked_trainings_join_the_log_that_the_reports_read(spark, awkward_dir, tmp_path):
+    runs.image_run_tracking_job(spark, awkward_dir, str(tmp_path), epochs=1)
+    found = runs.image_run_tracking_job(spark, awkward_dir, str(tmp_path), epochs=3).collect()
+    names = enumerate(["mlp_norm", "mlp_wide", "mlp_deep"], start=4)
+    assert {row[:4] for row in found} == {(name, e, i, 3) for i, name in names for e in (1, 2, 3)}
+    assert all((row.progress_line is None) == (row.epoch > 1) for row in found)
+    assert all((row.val_loss is None) == (row.net_name == "mlp_deep") for row in found)
+
+    alone = images.image_wide_job(spark, awkward_dir, recipe=replace(WIDE_RECIPE, epochs=3))
+    tracked = {(row.epoch, row.val_loss, row.is_best) for row in found if row.run_id == 5}
+    assert tracked == set(as_tuples(alone.select("epoch", "val_loss", "is_best")))
+    assert runs.run_best_epoch(spark, str(tmp_path)).count() == 6
+    for table in ("training_runs.parquet", "epoch_log.parquet"):
+        assert pq.read_table(tmp_path / table).schema == pq.read_schema(f"{awkward_dir}/{table}")
 
 
 def test_early_stops_of_hand_made_curves(spark, awkward_dir):
