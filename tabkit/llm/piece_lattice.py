@@ -5,6 +5,7 @@ none, so a text's lattice is a chain of small ones, mostly words. That of each d
 built once for a batch of texts, and all segments are worked on together.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # Where the last edge of a segment leads.
 END = -1
 
+# Array steps do not pay for fewer segments than this, such as one endless run of a letter.
+_FEW_SEGMENTS = 8
 # By its first byte, the bytes of a UTF-8 character.
 _CHARACTER_BYTES = np.repeat([1, 2, 3, 4], [0xC0, 0x20, 0x10, 0x10])
 # The constants of the SplitMix64 generator.
@@ -108,7 +111,9 @@ class Lattice:
         distinct = np.frombuffer(coded.dictionary.buffers()[2], np.uint8, count=sizes.sum())
         self._segment_starts = cuts[:-1]
         self._segment_nodes = (ends - sizes)[coded.indices.to_numpy()]
-        self._find_edges(pieces, distinct, np.repeat(ends, sizes) - np.arange(len(distinct)))
+        # The bytes from each node to the end of its segment.
+        self._room = np.repeat(ends, sizes) - np.arange(len(distinct))
+        self._find_edges(pieces, distinct)
         self._weigh_edges(alpha * pieces.log_probs[self.piece], ends, sizes)
 
     def random_paths(self, seeds: np.ndarray) -> list[Path]:
@@ -117,12 +122,19 @@ class Lattice:
         origins = np.repeat(seeds - self._text_bounds[:-1], n_segments)
         nodes, positions = self._segment_nodes, self._segment_starts
         taken = np.full(self._text_bounds[-1], -1, np.int32)
-        while len(nodes):
+        while len(nodes) >= _FEW_SEGMENTS:
             taken[positions] = edges = self._choose(nodes, _uniform(origins + positions))
             nodes = self.target[edges]
             going = np.flatnonzero(nodes != END)
             nodes, origins = nodes[going], origins[going]
             positions = (positions + self.length[edges])[going]
+        for node, origin, position in zip(nodes, origins, positions):
+            ahead = np.arange(self._room[node])
+            edges = self._choose(node + ahead, _uniform(position + ahead + origin))
+            lengths, step = self.length[edges].tolist(), 0
+            while step < len(lengths):
+                taken[position + step] = edges[step]
+                step += lengths[step]
         positions = np.flatnonzero(taken >= 0)
         cuts = positions.searchsorted(self._text_bounds[1:-1])
         edges = taken[positions].astype(np.intp)
@@ -144,9 +156,9 @@ class Lattice:
             beyond = beyond[np.flatnonzero(draws[beyond] >= self._chance_so_far[following])]
         return edges
 
-    def _find_edges(self, pieces: Pieces, content: np.ndarray, room: np.ndarray) -> None:
-        """Walk the trie from all nodes at once. `room` is the bytes left in a node's segment."""
-        nodes, states = np.arange(len(content)), np.zeros(len(content), np.intp)
+    def _find_edges(self, pieces: Pieces, content: np.ndarray) -> None:
+        """Walk the trie from all nodes at once. A character that is no piece is spelt in bytes."""
+        nodes, states, room = np.arange(len(content)), np.zeros(len(content), np.intp), self._room
         in_vocabulary, matches = np.zeros(len(content), bool), []
         while len(nodes):
             length = len(matches) + 1
@@ -174,17 +186,19 @@ class Lattice:
 
     def _weigh_edges(self, weights: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> None:
         """Sum the weights of all ways from each node to END, backward through the segments."""
-        onward, self.log_prob = np.zeros(len(self.degree) + 1), np.empty(len(weights))
-        for distance in range(1, sizes.max(initial=0) + 1):
-            ends, sizes = ends[sizes >= distance], sizes[sizes >= distance]
+        onward, distance = np.zeros(len(self.degree) + 1), 1
+        while len(ends) >= _FEW_SEGMENTS:
             nodes = ends - distance
             degrees = self.degree[nodes]
             edges, firsts = ranges(self.first_edge[nodes], degrees), np.cumsum(degrees) - degrees
             through = weights[edges] + onward[self.target[edges]]
             largest = np.maximum.reduceat(through, firsts)
             shares = np.exp(through - np.repeat(largest, degrees))
-            onward[nodes] = totals = largest + np.log(np.add.reduceat(shares, firsts))
-            self.log_prob[edges] = through - np.repeat(totals, degrees)
+            onward[nodes] = largest + np.log(np.add.reduceat(shares, firsts))
+            ends, sizes, distance = ends[sizes > distance], sizes[sizes > distance], distance + 1
+        for end, size in zip(ends.tolist(), sizes.tolist()):
+            self._sum_one_by_one(range(end - distance, end - size - 1, -1), weights, onward)
+        self.log_prob = weights + onward[self.target] - onward[self.source]
 
         self._chance_so_far = np.exp(self.log_prob)
         edges, remaining = self.first_edge[:-1], self.degree
@@ -193,6 +207,15 @@ class Lattice:
             self._chance_so_far[edges] += self._chance_so_far[edges - 1]
         self._chance_so_far[self.first_edge[1:] - 1] = np.inf
 
+    def _sum_one_by_one(self, nodes: range, weights: np.ndarray, onward: np.ndarray) -> None:
+        first, target, weight, total = map(
+            memoryview, (self.first_edge, self.target, weights, onward)
+        )
+        for node in nodes:
+            through = [weight[e] + total[target[e]] for e in range(first[node], first[node + 1])]
+            largest = max(through)
+            total[node] = largest + math.log(sum([math.exp(way - largest) for way in through]))
+
 
 def _uniform(counters: np.ndarray) -> np.ndarray:
     """For each 64-bit number, a draw from 0 up to 1 that depends on nothing else."""

@@ -43,8 +43,8 @@ def sample_segmentations(
 
     The draws depend on the seed and the row's key alone, and nothing is shuffled. A text with fewer
     segmentations gives them all; a null or empty text has one, without ids. Texts are encoded in
-    full at any length. Repeated rows get equal samples, and a row without an id draws by its text.
-    An empty table gives no rows.
+    full, which takes a task about a hundred times the memory of the longest. Repeated rows get
+    equal samples, and a row without an id draws by its text. An empty table gives no rows.
     """
     if samples < 1 or not 0 <= alpha < np.inf:
         raise InputError("samples must be positive, and alpha finite and not negative")

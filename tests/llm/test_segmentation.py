@@ -100,7 +100,7 @@ def test_the_job_gives_distinct_samples_that_the_library_decodes(spark, tiny_dir
 
 
 def test_odd_rows_decode_exactly_and_do_not_depend_on_batching(spark, path, monkeypatch):
-    rows = [*odd_rows(), (20, "a" * 3000), (21, " <s></s><unk><0x41> "), (22, "\U00020000")]
+    rows = [*odd_rows(), (20, "a" * 200_000), (21, " <s></s><unk><0x41> "), (22, "\U00020000")]
     samples = sample_segmentations(documents(spark, rows), path)
     found = samples.withColumn("text", decoded_text(spark, F.col("ids"), path)).collect()
     assert {(row.doc_id, row.text) for row in found} == {(i, text or "") for i, text in rows}
