@@ -10,7 +10,10 @@ from tabkit.errors import InputError
 from tabkit.functions.draws import DEFAULT_SEED, random_bits, uniform
 from tabkit.llm.corpus import row_key
 from tabkit.operators.lookup import lookup
-from tabkit.runtime import pin, task_count
+from tabkit.runtime import pin, spread, task_count
+
+# A document that is repeated more often than this is copied by several tasks.
+COPIES_PER_RUN = 1024
 
 # Poisson counts beyond so many standard deviations from the mean are too rare for a 53-bit draw.
 _TAIL = 9
@@ -41,10 +44,11 @@ def mix_sources(
     rows = docs.select(
         F.struct("*").alias("document"), "source", random_bits("mix", seed, *row_key()).alias("key")
     )
+    rated = lookup(rows, rates.select("source", "n_docs", "rate"), ["source"], weight="n_docs")
+    n_copies = poisson_quantile(F.col("rate"), uniform("copies", seed, "key"))
+    any_heavy = not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty()
     copies = (
-        lookup(rows, rates.select("source", "n_docs", "rate"), ["source"], weight="n_docs")
-        .withColumn("n_copies", poisson_quantile(F.col("rate"), uniform("copies", seed, "key")))
-        .withColumn("copy_no", F.expr("explode(IF(n_copies > 0, sequence(0, n_copies - 1), NULL))"))
+        _copies(rated.withColumn("n_copies", n_copies), any_heavy)
         .withColumn("shuffle_key", uniform("shuffle", seed, "key", "copy_no"))
         .select("document", "rate", "n_copies", "copy_no", "shuffle_key")
     )
@@ -111,6 +115,17 @@ def poisson_quantile(mean: Column, probability: Column) -> Column:
     return F.aggregate(F.sequence(first + 1, last), start, advance)["count"]
 
 
+def _copies(counted: DataFrame, any_heavy: bool) -> DataFrame:
+    """One row per `copy_no`. Runs of copies are first dealt out where a source's rate is huge."""
+    starts = f"explode(IF(n_copies > 0, sequence(0, n_copies - 1, {COPIES_PER_RUN}), NULL))"
+    runs = counted.withColumn("run", F.expr(starts))
+    if any_heavy:
+        heavy = F.col("rate") > COPIES_PER_RUN
+        runs = runs.where(~heavy).union(spread(runs.where(heavy), "key", "run"))
+    last = F.least(F.col("run") + COPIES_PER_RUN, "n_copies") - 1
+    return runs.withColumn("copy_no", F.explode(F.sequence("run", last)))
+
+
 def _log_factorial(n: Column) -> Column:
     """Stirling's series, which is as exact as a double from n = 200 on."""
     return (n + 0.5) * F.log(n) - n + math.log(2 * math.pi) / 2 + 1 / (12 * n) - F.pow(n, -3) / 360

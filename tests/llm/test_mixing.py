@@ -58,6 +58,14 @@ def test_sources_reach_their_weights_with_poisson_counts(skewed):
     assert sum(row.document.source == "rare" for row in mixed[:1000]) == pytest.approx(250, abs=60)
 
 
+def test_one_document_may_fill_a_third_of_the_mixture(skewed):
+    docs = skewed.where("source = 'hot' OR doc_id = 19999")
+    mixed = mix_sources(docs, {"hot": 2, "rare": 1}).collect()
+    copies = [row for row in mixed if row.document.source == "rare"]
+    assert sorted(row.copy_no for row in copies) == list(range(copies[0].n_copies))
+    assert (len(copies), len(mixed)) == pytest.approx((16_001 / 3, 16_001), rel=0.05)
+
+
 def test_the_order_is_global_and_depends_on_the_seed_alone(skewed):
     def keys(docs, seed):
         return [row[0] for row in mix_sources(docs, seed=seed).select("shuffle_key").collect()]
