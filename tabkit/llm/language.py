@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkit.functions.draws import DEFAULT_SEED, uniform
-from tabkit.llm.corpus import row_key
 from tabkit.llm.samples import bounded_sample
 from tabkit.runtime import collect_at_most, spread
 
@@ -38,12 +37,12 @@ def learn_dictionaries(
     dictionary_bytes: int = 128 << 10,
     seed: int = DEFAULT_SEED,
 ) -> dict[str, bytes]:
-    """A dictionary per language, from up to `sample_docs` rows (doc_id, text, lang) of each.
+    """A dictionary per language, from up to `sample_docs` distinct rows (text, lang) of each.
 
     Words rank by the documents that hold them, and the commonest come last, where references to
     them are cheapest. A word that is over twice as frequent in another language is taken for a
-    quotation and left out. Rows with a null lang or without a letter teach nothing, and repeated
-    rows count once. More than MAX_LANGUAGES languages are refused.
+    quotation and left out. Rows with a null lang or without a letter teach nothing, and copies of a
+    text count once. More than MAX_LANGUAGES languages are refused.
     """
 
     @F.arrow_udf("array<binary>")
@@ -51,14 +50,14 @@ def learn_dictionaries(
         found = ([word[:_ENTRY_BYTES] for word in _words(text)] for text in _decoded(texts))
         return pa.array(found, pa.list_(pa.binary()))
 
-    usable = labelled.select("doc_id", "text", "lang").where(
+    usable = labelled.select("text", "lang").where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    sample = bounded_sample(usable, "lang", sample_docs, uniform("language", seed, *row_key()))
+    sample = bounded_sample(usable, "lang", sample_docs, uniform("language", seed, "text"))
     language = Window.partitionBy("lang")
     commonest_first = language.orderBy(F.desc("count"), F.xxhash64("word"), "word")
     ranked = (
-        spread(sample, "doc_id")
+        spread(sample, "text")
         .select("lang", F.explode(entries(F.col("text").cast("binary"))).alias("word"))
         .groupBy("lang", "word")
         .count()
