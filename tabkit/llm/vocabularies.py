@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tabkit.errors import InputError
+from tabkit.errors import InputError, TooLarge
 from tabkit.llm.corpus import WHITE_SPACE
 from tabkit.llm.tasks import distinct_segments, joined_runs
+from tabkit.operators.lookup import BROADCAST_BYTES
 from tabkit.sources.files import Files
 
 # The words whose ids an encoder remembers, at about 130 bytes each, and the longest of them.
@@ -46,8 +47,11 @@ def in_tokenizer_dir(name: str) -> str:
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> bytes:
-    """A tokenizer's file, from this machine or from a URL. Executors need no copy of it."""
-    return Files(spark).read(path) if "://" in path else Path(path).read_bytes()
+    """A tokenizer's file, from this machine or from a URL, if it is small enough to broadcast."""
+    content = Files(spark).read(path) if "://" in path else Path(path).read_bytes()
+    if len(content) > BROADCAST_BYTES:
+        raise TooLarge(f"{path} has more than the {BROADCAST_BYTES} bytes that tasks may be sent")
+    return content
 
 
 class TextEncoder:
