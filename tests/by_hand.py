@@ -47,10 +47,11 @@ def lstm_forecast(t: dict, history) -> float:
     def sigmoid(z):
         return 1 / (1 + np.exp(-z))
 
-    h, c = np.zeros((2, 2, t["hh0_w"].shape[1]))
+    layers = sum(name.startswith("hh") for name in t) // 2
+    h, c = np.zeros((2, layers, t["hh0_w"].shape[1]))
     for value in history:
         signal = np.array([value])
-        for k in (0, 1):
+        for k in range(layers):
             z = t[f"ih{k}_w"] @ signal + t[f"ih{k}_b"] + t[f"hh{k}_w"] @ h[k] + t[f"hh{k}_b"]
             i, f, g, o = np.split(z, 4)
             c[k] = sigmoid(f) * c[k] + sigmoid(i) * np.tanh(g)
