@@ -1,14 +1,17 @@
 """Joining rows with learned parameters whose number grows with the data."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabkit.runtime import pin
+from tabkit.runtime import pin, small_frame, task_count
 
 BROADCAST_BYTES = 64 << 20
 HOT_KEYS = 4096
+# Salts are hashed to tasks, so it takes several for each to even them out.
+_SALTS_PER_TASK = 16
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -32,9 +35,10 @@ def lookup(
 ) -> DataFrame:
     """Left-join `rows` with `table`, which has one row per key. Null keys match each other.
 
-    Unless `table_bytes` is known, the table is pinned and measured. A small one is broadcast. Of a
-    large one only the hottest keys are, as told by the column `weight`, and the rest is joined by
-    a shuffle in which the rows already answered are salted; so no key can swamp a task.
+    Unless `table_bytes` is known, the table is pinned and measured. A small one is broadcast. A
+    large one is joined by a shuffle in which the hottest keys of `rows` are salted, however wide
+    they are and whether or not the table has them. A stream cannot be counted beforehand; there
+    the table's column `weight` tells which keys are hot.
     """
     if table_bytes is None:
         table = pin(table)
@@ -42,18 +46,31 @@ def lookup(
     if table_bytes <= BROADCAST_BYTES:
         joined = _attach(rows, F.broadcast(table), keys, "_found")
     else:
-        narrow = table.where(row_bytes(table) <= BROADCAST_BYTES // HOT_KEYS)
-        hot = narrow.orderBy(F.desc(weight), *keys).limit(HOT_KEYS)
-        salted = _attach(rows, F.broadcast(hot), keys, "_hot").withColumn(
-            "_salt", F.when(F.col("_hot").isNotNull(), F.spark_partition_id()).otherwise(-1)
-        )
-        # Generated, not a literal: the optimiser would turn a constant join key into a filter.
-        unsalted = table.withColumn("_salt", F.explode(F.array(F.lit(-1)))).hint("merge")
-        joined = _attach(salted, unsalted, [*keys, "_salt"], "_rest")
-        joined = joined.withColumn("_found", F.coalesce("_hot", "_rest"))
+        joined = _attach(*_salted(rows, table, keys, weight), [*keys, "_salt"], "_found")
     return joined.selectExpr(*(f"`{name}`" for name in rows.columns), "_found.*")
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], weight: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add `_salt`. A hot key gets salts by its share of the rows, and a table row for each."""
+    key_hash = F.xxhash64(*(F.col(f"`{key}`").try_cast(table.schema[key].dataType) for key in keys))
+    counts = table.select(key_hash, weight) if rows.isStreaming else rows.groupBy(key_hash).count()
+    hottest = dict(counts.toDF("hash", "n").where("n > 1").orderBy(F.desc("n")).take(HOT_KEYS))
+    rows_per_salt = sum(hottest.values()) / task_count(rows.sparkSession) / _SALTS_PER_TASK
+    salts = ((value, math.ceil(n_rows / rows_per_salt)) for value, n_rows in hottest.items())
+    hot = F.broadcast(small_frame(rows.sparkSession, salts, "_hash long, _salts int"))
+    cells = (f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+    draw = F.xxhash64(F.spark_partition_id(), *cells)
+    rows, table = (side.join(hot, key_hash == F.col("_hash"), "left") for side in (rows, table))
+    n_salts = F.coalesce("_salts", F.lit(1))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return (
+        rows.withColumn("_salt", F.pmod(draw, n_salts).cast("int")),
+        copies.drop("_hash", "_salts").hint("merge"),
+    )
+
+
 def _attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Add the matching row of `table`, less its keys, as the struct column `name`."""
     aliases = {f"`{key}`": f"`{name}_{key}`" for key in keys}

@@ -13,7 +13,9 @@ from tabkit.models.image_training import Recipe, Shards, train_epochs
 from tabkit.operators import encoding, lookup, ranking, sampling, stopping, windows
 from tabkit.plans import images, loans, prices, runs
 from tabkit.plans.images.loading import has_label, read_images, sound_only
+from tabkit.plans.images.training import usable_sets
 from tabkit.plans.loans import expected_sql
+from tabkit.sources.output import Output
 from tests.helpers import assert_same_rows, run_sql
 
 
@@ -48,6 +50,13 @@ def test_jobs_that_need_no_pixels_read_none(spark, tiny_dir, plan_of, job):
     assert scans and not any("pixels" in scan for scan in scans)
 
 
+def test_counting_screened_images_reads_no_pixels(spark, tiny_dir, tmp_path, plan_of):
+    train, _ = usable_sets(spark, tiny_dir, Output(spark, tmp_path))
+    split = sampling.exact_split(train, "image_id", lambda n_images: n_images // 2)
+    plan = plan_of(split.groupBy("split_name").count())
+    assert re.findall(r"ReadSchema: (.*)", plan) == ["struct<image_id:bigint>"]
+
+
 def test_the_training_years_reach_the_scan(spark, tiny_dir, plan_of):
     (filters,) = re.findall(r"PushedFilters: .*", plan_of(prices.price_train_tail(spark, tiny_dir)))
     assert "GreaterThanOrEqual(trade_date,2015-01-01)" in filters
@@ -80,6 +89,19 @@ def test_a_hot_key_is_spread_over_tasks(skewed, operator):
     assert len(per_task) >= 3 and max(per_task.values()) <= 0.6 * per_task.total()
 
 
+@pytest.mark.parametrize("known", [True, False])
+def test_a_large_lookup_spreads_a_hot_key_that_is_wide_or_unknown(skewed, monkeypatch, known):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 400)
+    runs = skewed.sparkSession.range(0 if known else 1, 1000)
+    table = runs.selectExpr("int(id) AS run_id", "1 AS n_rows", "repeat('x', 500) AS note")
+    found = lookup.lookup(skewed, table, ["run_id"], weight="n_rows")
+    placed = found.select("run_id", "n_rows", F.spark_partition_id()).collect()
+    assert len(placed) == 40_000
+    assert all(bool(n_rows) == (known or run_id > 0) for run_id, n_rows, _ in placed)
+    per_task = Counter(task for run_id, _, task in placed if run_id == 0)
+    assert len(per_task) >= 3 and max(per_task.values()) <= 0.6 * per_task.total()
+
+
 def test_dictionaries_too_large_to_broadcast_encode_alike(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(encoding, "INLINE_CATEGORIES", 5)
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", 400)
@@ -88,10 +110,11 @@ def test_dictionaries_too_large_to_broadcast_encode_alike(spark, awkward_dir, mo
     assert_same_rows(loans.loan_feature_vectors(spark, awkward_dir), expected)
 
 
-def test_training_is_unchanged_by_the_loss_of_all_cached_data(spark, awkward_dir):
+def test_training_is_unchanged_by_the_loss_of_all_cached_data(spark, awkward_dir, tmp_path):
     usable = sound_only(read_images(spark, awkward_dir)).where(has_label())
-    shards = Shards.of(usable.withColumn("split_name", F.lit("train")), n_shards=3)
-    recipe = Recipe(DenseNet((8,)), epochs=3, learning_rate=0.01, dropout=0.2, mirror=0.5)
+    recipe = Recipe(DenseNet((8,)), epochs=3, learning_rate=0.01, dropout=0.2, mirror=0.5, shards=3)
+    split = usable.withColumn("split_name", F.lit("train"))
+    shards = Shards.of(split, recipe, Output(spark, tmp_path))
     *_, (undisturbed,) = train_epochs(shards, [recipe])
     for (disturbed,) in train_epochs(shards, [recipe]):
         spark.catalog.clearCache()
