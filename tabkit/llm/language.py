@@ -39,8 +39,8 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary per language, from up to `sample_docs` distinct rows (text, lang) of each.
 
-    Words rank by the documents that hold them, and the commonest come last, where references to
-    them are cheapest. A word that is over twice as frequent in another language is taken for a
+    Words rank by the documents that hold them, and the commonest come last, where matches with
+    them cost least. A word that is over twice as frequent in another language is taken for a
     quotation and left out. Rows with a null lang or without a letter teach nothing, and copies of a
     text count once. More than MAX_LANGUAGES languages are refused.
     """
