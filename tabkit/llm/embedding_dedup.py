@@ -19,6 +19,8 @@ from tabkit.llm.components import components, local_roots
 from tabkit.llm.quantisation import Quantiser, fit_quantiser, unit_vectors
 from tabkit.llm.salting import join_salted, salted, salts
 from tabkit.llm.samples import bounded_sample
+from tabkit.operators.lookup import lookup
+from tabkit.operators.versions import latest_per_key
 from tabkit.runtime import pin, spread
 
 SLICE_SIZE = 512
@@ -26,6 +28,7 @@ SLICE_SIZE = 512
 # Keys have this many bits more than it takes to count the vectors.
 _SPARE_BITS = 4
 _PAIRS_AT_ONCE = 16_384
+_BUCKET = ["label", "length", "table", "key"]
 _FOUND = "row long, n_links long, node long, other long"
 _USABLE = """
     vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -120,24 +123,48 @@ def _coded_classes(members: DataFrame, quantiser: Quantiser) -> DataFrame:
     )
 
 
+def _shared_entries(classes: DataFrame) -> DataFrame:
+    """The entries of the buckets that hold several vectors, with the bucket's `size`."""
+    keys = F.col("keys")[0].alias("first_key"), F.posexplode("keys").alias("table", "key")
+    entries = salted(classes.select("row", "label", "length", *keys), "row")
+    shared = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), salts()).where("size > 1")
+    return pin(join_salted(entries, shared, _BUCKET))
+
+
+def _sliced(entries: DataFrame) -> DataFrame:
+    """Add each entry's `slice`, and `n_partners`: it meets the slices with numbers below that.
+
+    A large cluster fills a bucket in every table. Those of a bucket that have its commonest first
+    key are settled: they have all met in the first table, and now meet only the others.
+    """
+    crowded = entries.where((F.col("size") > SLICE_SIZE) & (F.col("table") > 0))
+    clans = crowded.groupBy(*_BUCKET, "first_key").count()
+    largest = latest_per_key(clans, _BUCKET, ["count"]).toDF(*_BUCKET, "settled_key", "n_settled")
+    settled, n_settled = F.expr("first_key <=> settled_key"), F.zeroifnull("n_settled")
+    n_open = F.ceil((F.col("size") - n_settled) / SLICE_SIZE)
+    n_closed = F.ceil(n_settled / SLICE_SIZE)
+    place = F.pmod(F.xxhash64("row", "table"), F.when(settled, n_closed).otherwise(n_open))
+    return lookup(entries, largest, _BUCKET, weight="n_settled").withColumns(
+        {
+            "slice": F.when(settled, n_open).otherwise(0) + place,
+            "n_partners": n_open + F.when(settled, 0).otherwise(n_closed),
+        }
+    )
+
+
 def _tiles(classes: DataFrame) -> DataFrame:
-    """One row for each pair of slices (low, high) of each shared bucket, with their members."""
-    bucket = ["label", "length", "table", "key"]
-    entries = classes.select("row", "label", "length", F.posexplode("keys").alias("table", "key"))
-    entries = salted(entries, "row")
-    shared = entries.groupBy(*bucket).agg(F.count("*").alias("size"), salts()).where("size > 1")
+    """One row for each pair of slices (low, high) that have to meet, with their members."""
     dealt = (
-        join_salted(entries, shared, bucket)
+        _sliced(_shared_entries(classes))
+        .where("n_partners > 0")
         .join(classes.select("row", "node", "weight", "keys", "embedding").hint("merge"), "row")
-        .withColumn("n_slices", F.ceil(F.col("size") / SLICE_SIZE))
-        .withColumn("slice", F.pmod(F.xxhash64("row", "table"), "n_slices"))
-        .withColumn("partner", F.expr("explode(sequence(0, n_slices - 1))"))
+        .withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
         .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
     )
     member = F.struct("row", "node", "weight", "slice", "keys", "embedding")
     return (
-        spread(dealt, *bucket, "low", "high")
-        .groupBy(*bucket, "low", "high")
+        spread(dealt, *_BUCKET, "low", "high")
+        .groupBy(*_BUCKET, "low", "high")
         .agg(F.collect_list(member).alias("members"))
         .select("table", "low", "high", "members")
     )
