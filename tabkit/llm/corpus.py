@@ -27,6 +27,15 @@ TABLES = {
         "role": "string",
         "text": "string",
     },
+    "chat_events": {
+        "conv_id": "bigint|int|string",
+        "turn": "bigint|int",
+        "message_id": "bigint|int|string",
+        "seq": "bigint|int",
+        "kind": "string",
+        "role": "string",
+        "text": "string",
+    },
 }
 
 # ASCII white space: the characters at which `bytes.split()` splits.

@@ -1,10 +1,14 @@
 """Each operator as a job over the corpus tables in a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit.errors import InputError
 from tabkit.functions.draws import DEFAULT_SEED
 from tabkit.llm import quality
+from tabkit.llm.chat import ChatTemplate, format_chats
 from tabkit.llm.corpus import held_out, read_corpus_table
 from tabkit.llm.embedding_dedup import embedding_duplicates
 from tabkit.llm.exact_dedup import exact_duplicates
@@ -18,6 +22,7 @@ from tabkit.llm.vocabularies import in_tokenizer_dir
 from tabkit.sources.output import Output
 
 __all__ = [
+    "chat_texts",
     "embedding_dedup",
     "exact_dedup",
     "language_id",
@@ -47,26 +52,51 @@ def simhash_dedup(
 
 
 def line_dedup(
-    spark: SparkSession, data_dir: str, *, min_docs: int = 10, min_chars: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    min_docs: int = 10,
+    min_chars: int = 1,
 ) -> DataFrame:
-    """Count the lines that each document loses as boilerplate, with a digest of what remains."""
+    """Count the lines that each document loses as boilerplate, with a digest of what remains.
+
+    Given an output folder, it writes the remaining texts to the table `cleaned`.
+    """
     docs = read_corpus_table(spark, data_dir, "documents")
     cleaned = drop_common_lines(docs, min_docs=min_docs, min_chars=min_chars)
+    if output_dir:
+        cleaned = Output(spark, output_dir).write_table("cleaned", cleaned)
     return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
+def chat_texts(
+    spark: SparkSession, data_dir: str, *, template: ChatTemplate = ChatTemplate()
+) -> DataFrame:
+    """Fold the table chat_events into conversations, and render them with their loss masks."""
+    return format_chats(read_corpus_table(spark, data_dir, "chat_events"), template)
+
+
 def source_mixture(
     spark: SparkSession,
     data_dir: str,
     *,
+    sources: Sequence[str] = (),
+    weights: Sequence[float] = (),
     temperature: float = 2.0,
     epochs: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Draw a shuffled mixture in which small sources weigh more than they do in the corpus."""
-    docs = read_corpus_table(spark, data_dir, "documents")
-    copies = mix_sources(docs, temperature=temperature, epochs=epochs, seed=seed)
-    return copies.select("document.*", "rate", "n_copies", "copy_no", "shuffle_key")
+    """Draw a shuffled mixture in which the `sources` have the given `weights`, by characters.
+
+    Without them, every source weighs its size to the power of 1 / `temperature`, so that small
+    sources count for more than they do in the corpus.
+    """
+    if len(sources) != len(weights):
+        raise InputError(f"there are {len(sources)} sources but {len(weights)} weights")
+    docs, targets = read_corpus_table(spark, data_dir, "documents"), dict(zip(sources, weights))
+    copies = mix_sources(docs, targets or None, temperature=temperature, epochs=epochs, seed=seed)
+    return copies.select("document.*", *copies.drop("document").columns)
 
 
 def embedding_dedup(

@@ -33,9 +33,9 @@ def mix_sources(
     """Repeat or leave out rows (doc_id, text, source) until each source has its target share.
 
     Returns one row per copy, in the global order of `shuffle_key`: `document` (a struct of the
-    whole input row), rate, n_copies, copy_no (from 0) and shuffle_key. n_copies is a Poisson draw
-    whose mean is the source's rate from `source_rates`. The draws are hashes of the seed and the
-    row's key, so neither partitioning nor a task that runs again changes them.
+    whole input row), its source's target_share and rate from `source_rates`, n_copies (a Poisson
+    draw with that rate as its mean), copy_no (from 0) and shuffle_key. The draws are hashes of the
+    seed and the row's key, so neither partitioning nor a task that runs again changes them.
 
     Repeated rows are each copied, equally often. A row without an id draws by its text. A null text
     has size 0 and is copied like any other. An empty table gives no rows.
@@ -44,13 +44,13 @@ def mix_sources(
     rows = docs.select(
         F.struct("*").alias("document"), "source", random_bits("mix", seed, *row_key()).alias("key")
     )
-    rated = lookup(rows, rates.select("source", "n_docs", "rate"), ["source"], weight="n_docs")
+    rated = lookup(rows, rates.drop("size"), ["source"], weight="n_docs")
     n_copies = poisson_quantile(F.col("rate"), uniform("copies", seed, "key"))
     any_heavy = not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty()
     copies = (
         _copies(rated.withColumn("n_copies", n_copies), any_heavy)
         .withColumn("shuffle_key", uniform("shuffle", seed, "key", "copy_no"))
-        .select("document", "rate", "n_copies", "copy_no", "shuffle_key")
+        .select("document", "target_share", "rate", "n_copies", "copy_no", "shuffle_key")
     )
     # The keys are uniform, so equal ranges are balanced and need no pass that samples them.
     n_ranges = task_count(docs.sparkSession)
