@@ -2,11 +2,14 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame. All but the last return rows of
 their input with all its columns, whatever these are called. An empty table passes through them all.
+
+    python corpus_pipeline.py run --input FOLDER --output FOLDER
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabkit.cli import main
 from tabkit.llm.corpus import apply_verdicts, held_out, read_corpus_table
 from tabkit.llm.exact_dedup import exact_duplicates
 from tabkit.llm.jobs import PIECE_MODEL
@@ -78,3 +81,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     for name, stage in STAGES:
         docs = output.write_table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})
