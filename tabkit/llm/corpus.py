@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.operators.lookup import broadcast_if_small
-from tabkit.runtime import pin
+from tabkit.runtime import pin, spread
 from tabkit.sources.tables import read_columns
 
 TABLES = {
@@ -50,6 +50,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return read_columns(spark, data_dir, name, TABLES[name])
 
 
+def on_all_cores(docs: DataFrame) -> DataFrame:
+    """The same rows, dealt out first if their files are too few and small to occupy the cores."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    starved = 0 < len(docs.inputFiles()) < cores and docs.rdd.getNumPartitions() <= cores
+    return spread(docs, "doc_id") if starved else docs
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """doc_id as a long, and text with null read as empty."""
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))

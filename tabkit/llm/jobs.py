@@ -9,7 +9,7 @@ from tabkit.errors import InputError
 from tabkit.functions.draws import DEFAULT_SEED
 from tabkit.llm import quality
 from tabkit.llm.chat import ChatTemplate, format_chats
-from tabkit.llm.corpus import held_out, read_corpus_table
+from tabkit.llm.corpus import held_out, on_all_cores, read_corpus_table
 from tabkit.llm.embedding_dedup import embedding_duplicates
 from tabkit.llm.exact_dedup import exact_duplicates
 from tabkit.llm.language import language_verdict, learn_dictionaries
@@ -47,7 +47,7 @@ def simhash_dedup(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
     """Give each document its SimHash and the smallest id among its near copies."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = on_all_cores(read_corpus_table(spark, data_dir, "documents"))
     return near_duplicates(docs, shingle_words=shingle_words, max_distance=max_distance)
 
 
@@ -121,8 +121,8 @@ def language_id(
     docs = read_corpus_table(spark, data_dir, "documents")
     dictionaries = learn_dictionaries(docs.where(~held_out()), sample_docs=sample_docs)
     verdict = language_verdict(F.col("text"), dictionaries, min_margin=min_margin)
-    judged = docs.select("doc_id", held_out().alias("held_out"), verdict.alias("verdict"))
-    return judged.select("doc_id", "held_out", "verdict.*")
+    judged = on_all_cores(docs).select("doc_id", verdict.alias("verdict"))
+    return judged.select("doc_id", held_out().alias("held_out"), "verdict.*")
 
 
 def quality_ranking(
@@ -138,7 +138,7 @@ def quality_ranking(
     The weakest `drop_share` of the documents score below `threshold`. If it is not given, it is the
     share that agrees best with those labels.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = on_all_cores(read_corpus_table(spark, data_dir, "documents"))
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
     ranker = quality.fit_ranker(docs, quality.preference_pairs(labels, sample_docs=sample_docs))
     strengths = quality.document_strengths(docs, ranker)
@@ -182,6 +182,6 @@ def piece_samples(
 
     Without `model_path`, the SentencePiece model in TOKENIZER_DIR is used.
     """
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = on_all_cores(read_corpus_table(spark, data_dir, "documents"))
     model_path = model_path or in_tokenizer_dir(PIECE_MODEL)
     return sample_segmentations(docs, model_path, samples=samples, alpha=alpha, seed=seed)

@@ -110,7 +110,8 @@ def language_verdict(
         for texts in batches:
             yield pa.array((verdict(text, compressors) for text in _decoded(texts)), _VERDICT)
 
-    return verdicts(text.cast("binary"))
+    # Else the optimiser would copy the function into every filter on its result.
+    return verdicts.asNondeterministic()(text.cast("binary"))
 
 
 def _decoded(texts: pa.Array) -> Iterator[str]:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabkit.llm import jobs
 from tabkit.llm.chat import format_chats
@@ -17,6 +18,16 @@ def steps_of(capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def many_files(spark, tiny_dir, tmp_path_factory) -> str:
+    """The tables with a file for every core, as large ones have."""
+    folder, cores = tmp_path_factory.mktemp("many_files"), spark.sparkContext.defaultParallelism
+    for name in ("documents.parquet", "conversations.parquet"):
+        rows = spark.read.parquet(f"{tiny_dir}/{name}")
+        rows.repartition(cores).write.parquet(f"{folder}/{name}")
+    return str(folder)
+
+
 def chats(spark, data_dir):
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
     return format_chats(turns.selectExpr("*", "turn message_id", "turn seq", "'create' kind"))
@@ -31,6 +42,10 @@ def test_built_in_functions_suffice(spark, tiny_dir, steps_of, job):
     ("job", "n_shuffles"),
     [(jobs.language_id, 0), (jobs.piece_samples, 0), (jobs.source_mixture, 1), (chats, 1)],
 )
-def test_texts_are_shuffled_no_more_than_they_must_be(spark, tiny_dir, steps_of, job, n_shuffles):
-    steps = steps_of(job(spark, tiny_dir))
+def test_texts_are_shuffled_no_more_than_they_must_be(spark, many_files, steps_of, job, n_shuffles):
+    steps = steps_of(job(spark, many_files))
     assert steps.count("Exchange") == n_shuffles and steps.count("ArrowEvalPython") <= 1
+
+
+def test_a_single_file_is_not_left_to_one_task(spark, tiny_dir):
+    assert jobs.piece_samples(spark, tiny_dir).select(F.spark_partition_id()).distinct().count() > 1
