@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabkit.cli import main
-from tabkit.llm.corpus import apply_verdicts, held_out, read_corpus_table
+from tabkit.llm.corpus import apply_verdicts, held_out, on_all_cores, read_corpus_table
 from tabkit.llm.exact_dedup import exact_duplicates
 from tabkit.llm.jobs import PIECE_MODEL
 from tabkit.llm.language import language_verdict, learn_dictionaries
@@ -27,7 +27,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Only the whole text decides, so null in other columns and repeated rows make no difference.
     """
     verdict = language_verdict(F.col("text"), learn_dictionaries(docs.where(~held_out())))
-    return docs.where(~verdict["rejected"])
+    return on_all_cores(docs).where(~verdict["rejected"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
