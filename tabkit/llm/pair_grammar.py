@@ -67,7 +67,6 @@ def compress(ids: np.ndarray) -> Grammar:
         chosen = _without_overlaps(ranks)
         used = np.bincount(ranks[chosen], minlength=len(frequent) + 1) >= 2
         hopeful = ranks > 0
-        hopeful[chosen] = False
         chosen = chosen[used[ranks[chosen]]]
 
         sequence[chosen] = (len(sizes) + np.cumsum(used) - 1)[ranks[chosen]]
