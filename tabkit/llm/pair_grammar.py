@@ -62,21 +62,23 @@ def compress(ids: np.ndarray) -> Grammar:
         frequent = _frequent_pairs(pairs)
         if not len(frequent):
             break
-        ranks = np.zeros(len(sequence), np.int32)
-        ranks[places] = pd.Index(frequent).get_indexer(pairs) + 1
-        chosen = _without_overlaps(ranks)
-        used = np.bincount(ranks[chosen], minlength=len(frequent) + 1) >= 2
-        hopeful = ranks > 0
-        chosen = chosen[used[ranks[chosen]]]
-
-        sequence[chosen] = (len(sizes) + np.cumsum(used) - 1)[ranks[chosen]]
-        new = frequent[used[1:]]
+        ranks = pd.Index(frequent).get_indexer(pairs)
+        found = np.flatnonzero(ranks >= 0)
+        places, ranks = places[found], ranks[found]
+        hopeful = np.zeros(len(sequence), bool)
+        hopeful[places] = True
+        winners = _without_overlaps(places, ranks)
+        used = np.bincount(ranks[winners], minlength=len(frequent)) >= 2
+        winners = winners[used[ranks[winners]]]
+        chosen = places[winners]
+
+        sequence[chosen] = (len(sizes) + np.cumsum(used) - 1)[ranks[winners]]
+        new = frequent[used]
         rules = np.concatenate([rules, new])
         sizes = np.concatenate([sizes, sizes[new >> 32] + sizes[new & 0xFFFFFFFF]])
         hopeful[chosen] = hopeful[chosen - 1] = True
         remaining = np.ones(len(sequence), bool)
         remaining[chosen + 1] = False
-        remaining = np.flatnonzero(remaining)
         sequence, hopeful = sequence[remaining], hopeful[remaining]
     left, right = (rules >> 32).astype(np.uint32), rules.astype(np.uint32)
     return Grammar(n_terminals, left, right, sizes[n_terminals:], sequence)
@@ -87,14 +89,19 @@ def _frequent_pairs(pairs: np.ndarray) -> np.ndarray:
 
     Ties are scrambled, so that a repeated passage shrinks by about a third in every pass.
     """
-    distinct, counts = np.unique(pairs, return_counts=True)
-    distinct, counts = distinct[counts >= MIN_USES], counts[counts >= MIN_USES]
-    return distinct[np.lexsort([distinct.view(np.uint64) * _SCRAMBLER, counts])]
-
-
-def _without_overlaps(ranks: np.ndarray) -> np.ndarray:
-    """The places whose pair no neighbour outranks; in a run of one symbol, every other place."""
-    padded = np.pad(ranks, 1)
-    peaks = np.flatnonzero((ranks > 0) & (ranks >= padded[:-2]) & (ranks >= padded[2:]))
-    run_starts = np.maximum.accumulate(np.where(np.diff(peaks, prepend=-2) > 1, peaks, 0))
-    return peaks[(peaks - run_starts) & 1 == 0]
+    ordered, lag = np.sort(pairs), MIN_USES - 1
+    surplus = ordered[np.flatnonzero(ordered[lag:] == ordered[:-lag])]
+    starts = np.flatnonzero(np.diff(surplus, prepend=-1))
+    distinct, counts = surplus[starts], np.diff(starts, append=len(surplus))
+    scrambled = (distinct.view(np.uint64) * _SCRAMBLER >> 32).view(np.int64)
+    return distinct[np.argsort(counts << 32 | scrambled)]
+
+
+def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Which of the pairs no overlapping one outranks; in a run of one symbol, every other one."""
+    overlap, rise = np.diff(places) == 1, np.diff(ranks)
+    beaten = np.append(overlap & (rise > 0), False) | np.append(False, overlap & (rise < 0))
+    peaks = np.flatnonzero(~beaten)
+    at = places[peaks]
+    run_starts = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
+    return peaks[(at - run_starts) & 1 == 0]

@@ -2,7 +2,7 @@
 
 import os
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from pathlib import Path
 
@@ -23,7 +23,8 @@ CACHED_WORD_BYTES = 32
 
 TOKEN_TYPE = np.dtype("<u4")
 
-_TEXTS_AT_ONCE = 64
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 64, 128
+_SEPARATOR = b" ` "
 _FOLDING = bytes.maketrans(WHITE_SPACE.encode(), b" " * len(WHITE_SPACE)).lower()
 # The first bytes of the combining accents, U+0300 to U+036F.
 _ACCENT_LEADS = [b"\xcc", b"\xcd"]
@@ -72,6 +73,7 @@ class TextEncoder:
         self._delicate = [token.content.encode().translate(_FOLDING) for token in added]
         self._delicate += _ACCENT_LEADS
         self._known: dict[bytes, bytes] = {}
+        (self._separator_ids,) = self._encode_whole([_SEPARATOR])
         probed = self._encode_by_words([_PROBE.translate(_FOLDING)])
         self.by_words = probed == self._encode_whole([_PROBE])
 
@@ -101,13 +103,21 @@ class TextEncoder:
         words = distinct.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self._known.get, words))
         new = [place for place, known in enumerate(ids) if known is None]
-        for place, encoded in zip(new, self._encode_whole([words[place] for place in new])):
+        for place, encoded in zip(new, self._encode_new([words[place] for place in new])):
             ids[place] = encoded
             # Frequent words turn up early, so a full cache simply keeps what it has.
             if len(self._known) < CACHED_WORDS and len(words[place]) <= CACHED_WORD_BYTES:
                 self._known[words[place]] = encoded
         return ids
 
+    def _encode_new(self, words: Sequence[bytes]) -> Iterator[bytes]:
+        """Many words go to the tokenizer as one text, which is cut again at a separator's ids."""
+        for share in batched(words, _WORDS_AT_ONCE):
+            (joined,) = self._encode_whole([_SEPARATOR.join(share)])
+            parts = joined.split(self._separator_ids) if self._separator_ids else []
+            whole = all(size % TOKEN_TYPE.itemsize == 0 for size in set(map(len, parts)))
+            yield from parts if whole and len(parts) == len(share) else self._encode_whole(share)
+
     def _encode_whole(self, texts: Sequence[bytes]) -> list[bytes]:
         decoded = (text.decode(errors="replace") for text in texts)
         return [
