@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkit.errors import InputError
+from tabkit.operators.lookup import lookup
 
 KINDS = ("create", "edit", "regenerate", "delta", "delete")
 
@@ -93,6 +94,8 @@ def format_chats(
     its events give, or the empty role. Messages without a turn come last; those of one turn go by
     first seq, role and text. A null id is an id like any other. An empty log gives no rows.
     """
+    if turns_per_part < 1:
+        raise InputError("turns_per_part must be positive")
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     text = F.coalesce("text", F.lit(""))
     log = (
@@ -158,31 +161,43 @@ def audit_chats(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> Da
     """Digests by which to compare the output of `format_chats` with its source, per conversation.
 
     All are read back from the formatted text: n_turns, turns_sha256 (of each turn's role and text,
-    a line feed after either), loss_chars, loss_sha256 and formatted_chars. A SHA-256 cannot be put
-    together from those of parts, so here a conversation's text has to fit in one row.
+    a line feed after either), loss_chars, loss_sha256 and formatted_chars.
+
+    A conversation that was not cut is digested where it lies. A SHA-256 cannot be put together from
+    those of parts, so the texts of the others are shuffled, and each has to fit in one row.
     """
     formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read_back = F.struct(
-        "part",
-        F.array_join(lines, "").alias("transcript"),
-        template.loss_text(formatted, F.col("loss_spans")).alias("loss"),
-    )
-    loss = F.array_join("parts.loss", "")
+    transcript, loss = F.array_join(lines, ""), template.loss_text(formatted, F.col("loss_spans"))
+    cut = parts.where("part != 0").groupBy("conv_id").agg(F.count("*").alias("n_cuts"))
+    is_cut = F.col("n_cuts").isNotNull()
+    texts = F.struct("part", transcript.alias("transcript"), loss.alias("loss"))
+    joined = (F.array_join(f"parts.{name}", "") for name in ("transcript", "loss"))
     return (
-        parts.select(*_PART, "formatted", "loss_spans", template.turns(formatted).alias("turns"))
+        lookup(parts.select(*_PART, "formatted", "loss_spans"), cut, ["conv_id"], weight="n_cuts")
+        .withColumn("turns", template.turns(formatted))
         .groupBy("conv_id")
         .agg(
             F.sum(F.size("turns")).alias("n_turns"),
             F.sum(F.length(formatted)).alias("formatted_chars"),
-            F.sort_array(F.collect_list(read_back)).alias("parts"),
+            F.first(F.when(~is_cut, _digests(transcript, loss))).alias("digests"),
+            F.sort_array(F.collect_list(F.when(is_cut, texts))).alias("parts"),
         )
+        .withColumn("digests", F.coalesce("digests", _digests(*joined)))
         .select(
             "conv_id",
             "n_turns",
-            F.sha2(F.array_join("parts.transcript", ""), 256).alias("turns_sha256"),
-            F.length(loss).cast("long").alias("loss_chars"),
-            F.sha2(loss, 256).alias("loss_sha256"),
+            F.lower(F.hex("digests.turns")).alias("turns_sha256"),
+            "digests.loss_chars",
+            F.lower(F.hex("digests.loss")).alias("loss_sha256"),
             "formatted_chars",
         )
     )
+
+
+def _digests(transcript: Column, loss: Column) -> Column:
+    return F.struct(
+        F.unhex(F.sha2(transcript, 256)).alias("turns"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.unhex(F.sha2(loss, 256)).alias("loss"),
+    )

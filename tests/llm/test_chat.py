@@ -1,5 +1,6 @@
 """Folding chat events and rendering them. All conversations here are made up for the tests."""
 
+import hashlib
 import random
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tabkit.errors import InputError
 from tabkit.llm.chat import ChatTemplate, audit_chats, format_chats
+from tabkit.operators import lookup
 from tests.llm.corpora import documents
 
 SCHEMA = "conv_id long, turn long, message_id long, seq long, kind string, role string, text string"
@@ -94,6 +96,23 @@ def test_the_audit_does_not_depend_on_where_parts_are_cut(spark):
     assert whole == cut and (whole.n_turns, whole.loss_chars) == (40, 40)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [lookup.BROADCAST_BYTES, 0])
+def test_the_audit_of_whole_and_cut_conversations_by_hand(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    turns = {1: [0, 1], 2: range(9), 3: [5], 4: [-9, 1], 5: [0], None: [1, 7]}
+    said = {c: [(("user", "assistant")[n % 2], f"é{n}") for n in ns] for c, ns in turns.items()}
+    events = [(c, n, n, n, "create", *turn) for c in turns for n, turn in zip(turns[c], said[c])]
+    audit = audit_chats(format_chats(documents(spark, events, SCHEMA), turns_per_part=4))
+
+    def by_hand(messages: list[tuple[str, str]]) -> tuple:
+        transcript = "".join(f"{role}\n{text}\n" for role, text in messages)
+        loss = "".join(text for role, text in messages if role == "assistant")
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in (transcript, loss)]
+        return len(messages), digests[0], len(loss), digests[1]
+
+    assert {row[0]: row[1:5] for row in audit.collect()} == {c: by_hand(said[c]) for c in said}
+
+
 def test_empty_logs_and_ambiguous_templates(spark):
     assert audit_chats(format_chats(documents(spark, [], SCHEMA))).collect() == []
     with pytest.raises(InputError):
