@@ -14,6 +14,8 @@ from tabkit.runtime import pin, spread, task_count
 
 # A document that is repeated more often than this is copied by several tasks.
 COPIES_PER_RUN = 1024
+# The final shuffle has enough tasks for each to sort no more than about this much text.
+BYTES_PER_RANGE = 128 << 20
 
 # Poisson counts beyond so many standard deviations from the mean are too rare for a 53-bit draw.
 _TAIL = 9
@@ -44,16 +46,18 @@ def mix_sources(
     rows = docs.select(
         F.struct("*").alias("document"), "source", random_bits("mix", seed, *row_key()).alias("key")
     )
-    rated = lookup(rows, rates.drop("size"), ["source"], weight="n_docs")
+    rated = lookup(rows, rates.drop("size", "n_bytes"), ["source"], weight="n_docs")
     n_copies = poisson_quantile(F.col("rate"), uniform("copies", seed, "key"))
-    any_heavy = not rates.where(F.col("rate") > COPIES_PER_RUN).isEmpty()
+    top_rate, mixed_bytes = rates.selectExpr(
+        "zeroifnull(max(rate))", "zeroifnull(sum(rate * n_bytes))"
+    ).first()
     copies = (
-        _copies(rated.withColumn("n_copies", n_copies), any_heavy)
+        _copies(rated.withColumn("n_copies", n_copies), any_heavy=top_rate > COPIES_PER_RUN)
         .withColumn("shuffle_key", uniform("shuffle", seed, "key", "copy_no"))
         .select("document", "target_share", "rate", "n_copies", "copy_no", "shuffle_key")
     )
     # The keys are uniform, so equal ranges are balanced and need no pass that samples them.
-    n_ranges = task_count(docs.sparkSession)
+    n_ranges = max(task_count(docs.sparkSession), math.ceil(mixed_bytes / BYTES_PER_RANGE))
     ranged = copies.repartitionById(n_ranges, (F.col("shuffle_key") * n_ranges).cast("int"))
     return ranged.sortWithinPartitions("shuffle_key")
 
@@ -66,7 +70,7 @@ def source_rates(
     epochs: float = 1.0,
     size: Column | None = None,
 ) -> DataFrame:
-    """Per source: n_docs, size, target_share and rate, the mean number of copies of a document.
+    """Per source: n_docs, n_bytes, size, target_share and rate, a document's mean copy count.
 
     A row's `size` is the characters of its text, unless another column is given, such as a count
     of tokens. The mixture is `epochs` times as large as the input. Shares follow `weights`, where
@@ -85,14 +89,18 @@ def source_rates(
     row_size = F.greatest(F.length("text") if size is None else size, F.lit(0))
     sources = pin(
         docs.groupBy("source")
-        .agg(F.count("*").alias("n_docs"), F.sum(row_size).alias("size"))
+        .agg(
+            F.count("*").alias("n_docs"),
+            F.zeroifnull(F.sum(F.octet_length("text"))).alias("n_bytes"),
+            F.sum(row_size).alias("size"),
+        )
         .withColumn("weight", F.when(F.col("size") > 0, weight))
     )
     total_size, total_weight = sources.agg(F.sum("size"), F.sum("weight")).first()
     share = F.zeroifnull(F.try_divide("weight", F.lit(total_weight)))
     rate = F.zeroifnull(F.try_divide(share * epochs * F.lit(total_size), "size"))
     return sources.select(
-        "source", "n_docs", "size", share.alias("target_share"), rate.alias("rate")
+        "source", "n_docs", "n_bytes", "size", share.alias("target_share"), rate.alias("rate")
     )
 
 

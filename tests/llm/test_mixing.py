@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabkit.errors import InputError
-from tabkit.llm import jobs
+from tabkit.llm import jobs, mixing
 from tabkit.llm.mixing import mix_sources, poisson_quantile, source_rates
 from tabkit.runtime import small_frame
 from tests.llm.corpora import documents, odd_rows, table
@@ -75,6 +75,15 @@ def test_the_order_is_global_and_depends_on_the_seed_alone(skewed):
     assert sorted(drawn) == drawn == keys(docs.repartition(5), 1) != keys(docs, 2)
 
 
+def test_a_larger_mixture_is_sorted_by_more_tasks_into_the_same_order(skewed, monkeypatch):
+    keys = mix_sources(skewed, epochs=2).select("shuffle_key").collect()
+    monkeypatch.setattr(mixing, "BYTES_PER_RANGE", 1601)
+    mixed = mix_sources(skewed, epochs=2).select("shuffle_key", F.spark_partition_id()).collect()
+    assert [row[:1] for row in mixed] == keys
+    rows_per_task = Counter(task for _, task in mixed)
+    assert len(rows_per_task) >= 100 and max(rows_per_task.values()) * len("text") < 1.25 * 1601
+
+
 def test_odd_rows_are_copied_whole(spark):
     docs = documents(spark, [(*row, None) for row in odd_rows()], SCHEMA)
     mixed = mix_sources(docs, epochs=20, size=F.lit(1)).select("document.*")
