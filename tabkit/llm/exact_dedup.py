@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tabkit.errors import CheckFailed
+from tabkit.errors import CheckFailed, InputError
 from tabkit.llm import golomb
 from tabkit.llm.corpus import WHITE_SPACE, ids_and_texts
 from tabkit.runtime import pin, small_frame, spread, task_count
@@ -50,6 +50,8 @@ def exact_duplicates(docs: DataFrame, *, false_suspect_rate: float = 0.001) -> D
     is a member of its group each time, but only one row of a group is kept. A null id loses ties.
     An empty table gives no rows.
     """
+    if not false_suspect_rate > 0:
+        raise InputError("false_suspect_rate must be positive")
     spark, n_rows = docs.sparkSession, docs.count()
     if not n_rows:
         return small_frame(spark, [], _RESULT)

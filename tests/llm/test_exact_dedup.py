@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabkit.errors import InputError
 from tabkit.llm import exact_dedup, expected_sql, golomb, jobs
 from tabkit.llm.exact_dedup import exact_duplicates
 from tests.helpers import assert_same_rows
@@ -66,3 +67,8 @@ def test_only_the_texts_of_suspects_move_and_only_once_per_task(spark, monkeypat
 def test_empty_partitions_and_empty_tables(spark):
     assert exact_duplicates(documents(spark, [(1, "a")]).repartition(5)).count() == 1
     assert exact_duplicates(documents(spark, [])).collect() == []
+
+
+def test_a_rate_that_no_fingerprint_can_reach_is_refused(spark):
+    with pytest.raises(InputError):
+        exact_duplicates(documents(spark, [(1, "a")]), false_suspect_rate=0)
