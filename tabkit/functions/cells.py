@@ -19,10 +19,12 @@ def is_finite(number: Column | str) -> Column:
 
 def finite_or_null(number: Column | str) -> Column:
     """The number as a double, with NaN and the infinities turned into null."""
-    value = (F.col(number) if isinstance(number, str) else number).cast("double")
-    # The remainder keeps a finite number and makes NaN of the rest. Unlike a CASE it names the
-    # value once, so Spark does not parse a text twice.
-    return F.nanvl(value % math.inf, F.lit(None))
+    if isinstance(number, str):
+        value = F.col(number).cast("double")
+        return F.when(is_finite(value), value)
+    # The remainder keeps a finite number and makes NaN of the rest. It is slower than a CASE, but
+    # names the value once, so Spark does not parse a text twice.
+    return F.nanvl(number.cast("double") % math.inf, F.lit(None))
 
 
 def text_or_null(text: Column, tokens: Sequence[str] = TEXT_NULLS) -> Column:

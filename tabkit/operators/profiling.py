@@ -6,7 +6,7 @@ Modes, exact quantiles, outlier fences and category dictionaries are all read of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabkit.functions.cells import TEXT_NULLS
@@ -56,22 +56,25 @@ def value_distribution(
     """
     names = [*by_frequency, *by_size]
     stored = dict(rows.dtypes)
-    # Cells carry their column's number, which is cheaper to hash than its name.
-    triples = ", ".join(
-        f"{number}, `{name}`, double(NULL)"
-        if stored[name] == "string"
-        else f"{number}, string(NULL), double(`{name}`)"
-        for number, name in enumerate(names)
-    )
-    cells = rows.selectExpr(f"stack({len(names)}, {triples})", "1L")
-    no_nulls_yet = rows.sparkSession.range(len(names), numPartitions=1).selectExpr(
-        "int(id) AS column_no", "string(NULL) AS text", "double(NULL) AS number", "0L AS n_rows"
-    )
+
+    def cell(kind: str) -> Column:
+        cases = " ".join(
+            f"WHEN {number} THEN {kind}(`{name}`)"
+            for number, name in enumerate(names)
+            if (stored[name] == "string") == (kind == "string")
+        )
+        return F.expr(f"CASE _column_no {cases} END" if cases else f"{kind}(NULL)")
+
+    # A row of nulls that weighs nothing gives every column its row for nulls. It joins before the
+    # rows are taken apart, so that cells are picked and counted in one generated loop.
+    nulls = rows.sparkSession.range(1, numPartitions=1).selectExpr("0L AS _weight")
     counts = (
-        no_nulls_yet.union(cells)
-        .groupBy("column_no", "text", "number")
-        .agg(F.sum("n_rows").alias("n_rows"))
-        .select(F.lit(names)[F.col("column_no")].alias("column_name"), "text", "number", "n_rows")
+        rows.selectExpr(*(f"`{name}`" for name in dict.fromkeys(names)), "1L AS _weight")
+        .unionByName(nulls, allowMissingColumns=True)
+        .selectExpr("*", f"explode(sequence(0, {len(names) - 1})) AS _column_no")
+        .groupBy("_column_no", cell("string").alias("text"), cell("double").alias("number"))
+        .agg(F.sum("_weight").alias("n_rows"))
+        .select(F.lit(names)[F.col("_column_no")].alias("column_name"), "text", "number", "n_rows")
     )
     n_rows, is_null = F.col("n_rows"), F.expr("text IS NULL AND number IS NULL")
     frequency = F.when(F.col("column_name").isin(*by_frequency), n_rows)
