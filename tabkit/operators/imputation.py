@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabkit.operators.quantiles import holds_quantile
@@ -32,7 +32,11 @@ def fill_values(
 
 def collect_fills(fills: DataFrame) -> dict[str, str | float | None]:
     """The result of `fill_values`, one row per column, as the mapping that `fill_missing` takes."""
+    return fills_by_column(fills.collect())
+
+
+def fills_by_column(rows: Sequence[Row]) -> dict[str, str | float | None]:
+    """`collect_fills` for rows that have been collected already."""
     return {
-        row.column_name: row.fill_number if row.fill_text is None else row.fill_text
-        for row in fills.collect()
+        row.column_name: row.fill_number if row.fill_text is None else row.fill_text for row in rows
     }

@@ -4,14 +4,12 @@ Every stored row counts, repeats included. A cell is missing if it is null, a te
 'NA' or, in a numeric column, anything but a finite decimal. Other text is taken exactly as it is.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tabkit.errors import CheckFailed
 from tabkit.operators import profiling, quantiles
 from tabkit.operators.cleaning import fill_missing, normalize_text_nulls
-from tabkit.operators.imputation import collect_fills, fill_values
+from tabkit.operators.imputation import fill_values, fills_by_column
 from tabkit.plans.loans.columns import AMOUNTS, FILLED_BY_MODE, NUMBERS, read_applications, typed
 from tabkit.runtime import concurrently
 from tabkit.sources.output import Output
@@ -56,11 +54,11 @@ def loan_impute(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     output = Output.of_job(spark, "loan_impute", output_dir)
     raw = read_table(spark, data_dir, "loan_applications")
     applications = typed(raw)
-    fills, _ = concurrently(
-        spark,
-        lambda: collect_fills(_fill_values(applications)),
-        partial(output.report, "missing_before", profiling.missing_profile(raw, NUMBERS)),
+    learned, blanks = concurrently(
+        spark, lambda: _fill_values(applications).collect(), profiling.missing_profile(raw).collect
     )
+    output.report("missing_before", _with_bad_numbers(blanks, learned))
+    fills = fills_by_column(learned)
     filled = fill_missing(applications, fills)
     check_filled(filled, fills, output)
     return filled
@@ -119,3 +117,12 @@ def loan_segment_outliers_approx(spark: SparkSession, data_dir: str) -> DataFram
 def _fill_values(applications: DataFrame) -> DataFrame:
     distribution = profiling.value_distribution(applications, FILLED_BY_MODE, AMOUNTS)
     return fill_values(distribution, FILLED_BY_MODE, AMOUNTS)
+
+
+def _with_bad_numbers(blanks: list[Row], learned: list[Row]) -> list[dict]:
+    """Complete a profile of unparsed cells: any further gap in a filled column is a bad number."""
+    profile = {row.column_name: row.asDict() for row in blanks}
+    for fill in learned:
+        column = profile[fill.column_name]
+        column.update(n_bad_number=fill.n_missing - column["n_missing"], n_missing=fill.n_missing)
+    return list(profile.values())

@@ -69,6 +69,9 @@ def test_imputing_reports_gaps_and_changes_nothing_the_second_time(spark, awkwar
     )
     assert before["loan_amount"] > 0 == after["loan_amount"]
     assert before["education"] == after["education"] > 0
+    profile = [row.asDict() for row in loans.loan_null_profile(spark, awkward_dir).collect()]
+    assert read_report(tmp_path, "missing_before") == profile
+    assert any(row["n_bad_number"] for row in profile)
     filled.write.parquet(str(tmp_path / "loan_applications.parquet"))
     assert_same_rows(loans.loan_impute(spark, str(tmp_path)), filled)
 
