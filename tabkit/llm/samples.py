@@ -9,14 +9,17 @@ from tabkit.operators.lookup import lookup
 def bounded_sample(rows: DataFrame, stratum: str, size: int, draw: Column) -> DataFrame:
     """Of each stratum, up to `size` rows: those with the smallest `draw`, uniform from 0 to 1.
 
-    Rows with equal draws count once. A stratum is counted first and thinned to about twice `size`
-    where it is read, so the shuffle does not grow with the input.
+    Rows with equal draws count once, so a flood of copies takes no other row's place. A stratum's
+    distinct draws are estimated first and thinned to about twice `size` where they are read, so the
+    shuffle does not grow with the input.
     """
     drawn = rows.withColumn("_draw", draw)
-    strata = drawn.groupBy(stratum).agg(F.count("*").alias("_rows"), F.min("_draw").alias("_least"))
+    strata = drawn.groupBy(stratum).agg(
+        F.approx_count_distinct("_draw").alias("_draws"), F.min("_draw").alias("_least")
+    )
     thinned = (
-        lookup(drawn, strata, [stratum], weight="_rows")
-        .where((F.col("_draw") - F.col("_least")) * F.col("_rows") < 2 * size + 32)
+        lookup(drawn, strata, [stratum], weight="_draws")
+        .where((F.col("_draw") - F.col("_least")) * F.col("_draws") < 2 * size + 32)
         .dropDuplicates([stratum, "_draw"])
     )
     place = F.row_number().over(Window.partitionBy(stratum).orderBy("_draw"))
