@@ -1,14 +1,17 @@
 """Near copies by SimHash, searched in BK-trees.
 
-Two fingerprints that differ in at most r bits agree in one of r + 1 blocks of bits. So the distinct
-fingerprints are dealt to shards once by each block, every shard gets a tree, and a fingerprint
-asks only its own shards. The number of shards grows with the corpus. A crowded shard is cut into
-parts with a tree each, and these trees are broadcast to be searched for the other parts.
+Two fingerprints that differ in at most r bits agree in b - r of b blocks of bits (Manku, Jain and
+Das Sarma, "Detecting Near-Duplicates for Web Crawling", 2007). So each choice of b - r blocks is a
+key, the distinct fingerprints are dealt to shards once by each key, every shard gets a tree, and a
+fingerprint asks only its own shards. The shards grow in number with the corpus, and the keys in
+width. A crowded shard is cut into parts with a tree each, and these trees are broadcast to be
+searched for the other parts.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import combinations, islice, pairwise, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ HASH_SEED = 42
 # The fingerprints of an average shard, and of a part of a crowded one.
 SHARD_SIZE = 512
 PART_SIZE = 16_384
+# A fingerprint is dealt to at most this many shards.
+MAX_KEYS = 64
 
 _SHINGLES_AT_ONCE = 65_535
 _BYTES_PER_NODE = 24
@@ -81,13 +86,29 @@ def simhash(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > n_shingles).tobytes(), signed=True)
 
 
-def _shards(max_distance: int, shards_per_block: int) -> Column:
-    """The fingerprint's shard for each block of bits."""
-    bounds = [64 * block // (max_distance + 1) for block in range(max_distance + 2)]
+def key_masks(max_distance: int, n_shards: int) -> list[int]:
+    """The bits of each key. Fingerprints within `max_distance` are equal in at least one key.
+
+    More blocks give wider keys, but more of them. These are the fewest that tell `n_shards` apart,
+    as far as MAX_KEYS allows; narrower ones make shards larger and lose no link.
+    """
+    for n_blocks in range(max_distance + 1, 65):
+        bounds = [64 * block // n_blocks for block in range(n_blocks + 1)]
+        blocks = [(1 << high) - (1 << low) for low, high in pairwise(bounds)]
+        masks = list(map(sum, combinations(blocks, n_blocks - max_distance)))
+        wide_enough = all(2 ** mask.bit_count() >= n_shards for mask in masks)
+        if wide_enough or comb(n_blocks + 1, max_distance) > MAX_KEYS:
+            break
+    return masks
+
+
+def _shards(max_distance: int, shards_per_key: int) -> Column:
+    """The fingerprint's shard for each key."""
+    masks = np.array(key_masks(max_distance, shards_per_key), np.uint64).view(np.int64)
     shards = []
-    for block, (low, high) in enumerate(pairwise(bounds)):
-        bits = F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low)
-        shards.append(F.pmod(F.xxhash64(bits), F.lit(shards_per_block)) + block * shards_per_block)
+    for key, mask in enumerate(masks.tolist()):
+        bits = F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long"))
+        shards.append(F.pmod(F.xxhash64(bits), F.lit(shards_per_key)) + key * shards_per_key)
     return F.array(*shards)
 
 

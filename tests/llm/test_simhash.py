@@ -77,5 +77,29 @@ def test_odd_rows_and_chains_of_edits_in_crowded_shards(spark, monkeypatch, broa
     assert bag(simhash.near_duplicates(documents(spark, rows), max_distance=4)) == expected
 
 
+@pytest.mark.parametrize("radius", [0, 1, 2, 3])
+@pytest.mark.parametrize("n_fingerprints", [10**3, 10**8, 10**11])
+def test_keys_tell_the_shards_apart_and_one_survives_any_flips(radius, n_fingerprints):
+    n_shards = n_fingerprints // simhash.SHARD_SIZE
+    masks = simhash.key_masks(radius, n_shards)
+    assert len(masks) <= simhash.MAX_KEYS
+    assert all(2 ** mask.bit_count() >= n_shards for mask in masks)
+    for flips in map(sum, combinations([1 << bit for bit in range(64)], radius)):
+        assert any(mask & flips == 0 for mask in masks)
+
+
+def test_the_widest_radius_has_a_key_for_every_bit():
+    assert simhash.key_masks(63, 10**9) == [1 << bit for bit in range(64)]
+
+
+def test_the_keys_of_a_huge_corpus_give_the_same_groups(spark, monkeypatch):
+    masks = simhash.key_masks(2, 10**8)
+    assert len(masks) > len(simhash.key_masks(2, 1))
+    monkeypatch.setattr(simhash, "key_masks", lambda *_: masks)
+    monkeypatch.setattr(simhash, "SHARD_SIZE", 1)
+    rows = odd_rows() + edited_copies(300)
+    assert bag(simhash.near_duplicates(documents(spark, rows))) == by_hand(rows)
+
+
 def test_an_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
