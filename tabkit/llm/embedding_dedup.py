@@ -5,7 +5,7 @@ vector and are dropped before any vector is shuffled to them. A large bucket is
 and each pair of slices is a tile of its own. A tile hands on counts and one link per vector.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -24,6 +24,8 @@ from tabkit.operators.versions import latest_per_key
 from tabkit.runtime import pin, spread
 
 SLICE_SIZE = 512
+# So many lengths of vectors, as from different models, can have tables of their own.
+MAX_LENGTHS = 16
 
 # Keys have this many bits more than it takes to count the vectors.
 _SPARE_BITS = 4
@@ -48,8 +50,9 @@ def embedding_duplicates(
 
     Vectors of equal label and length link if their cosine, in double precision, is `min_cosine` or
     more. component_id is the smallest vec_id that links lead to, and that vector is kept. No link
-    is false. The tables are fitted on at most `sample_rows` vectors, so as to find `recall` of the
-    pairs just at `min_cosine` and more of the closer ones. Every vector is indexed.
+    is false. The tables of a length are fitted on at most `sample_rows` vectors, so as to find
+    `recall` of the pairs just at `min_cosine` and more of the closer ones. Every vector is indexed;
+    those of a rare length share one bucket, and so are all compared.
 
     A vector that is null, empty or zero, that holds a null or non-finite component, or that has no
     label or no id links with nothing and is kept. Repeated rows link with each other. An empty
@@ -62,12 +65,14 @@ def embedding_duplicates(
     result = rows.where(f"({_USABLE}) IS NOT TRUE").selectExpr(
         "vec_id", "0L AS n_links", "vec_id AS component_id"
     )
-    if commonest := usable.groupBy("length").count().orderBy(F.desc("count"), "length").first():
-        length, n_vectors = commonest
-        sample = _sample(usable.where(F.col("length") == length), sample_rows, seed)
-        key_bits = n_vectors.bit_length() + _SPARE_BITS
-        quantiser = fit_quantiser(sample, key_bits, min_cosine, recall, seed)
-        result = result.union(_linked(usable, quantiser, min_cosine))
+    lengths, quantisers = usable.groupBy("length").count(), {}
+    for length, n_vectors in lengths.orderBy(F.desc("count"), "length").take(MAX_LENGTHS):
+        if n_vectors > SLICE_SIZE or not quantisers:
+            sample = _sample(usable.where(F.col("length") == length), sample_rows, seed)
+            key_bits = n_vectors.bit_length() + _SPARE_BITS
+            quantisers[length] = fit_quantiser(sample, key_bits, min_cosine, recall, seed)
+    if quantisers:
+        result = result.union(_linked(usable, quantisers, min_cosine))
     return result.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
@@ -82,10 +87,10 @@ def _units(vectors: pa.ListArray) -> np.ndarray:
     return unit_vectors(vectors.flatten().to_numpy().reshape(len(vectors), -1))
 
 
-def _linked(usable: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataFrame:
+def _linked(usable: DataFrame, quantisers: Mapping[int, Quantiser], min_cosine: float) -> DataFrame:
     content = F.struct(*(F.xxhash64(F.lit(half), "label", "embedding") for half in (0, 1)))
     members = salted(usable.withColumn("content", content), "vec_id")
-    classes = _coded_classes(members, quantiser)
+    classes = _coded_classes(members, quantisers)
     compare = partial(_compare, min_cosine=min_cosine)
     found = pin(_tiles(classes).mapInArrow(compare, _FOUND))
     degrees = found.groupBy("row").agg(F.sum("n_links").alias("n_links"))
@@ -102,15 +107,19 @@ def _linked(usable: DataFrame, quantiser: Quantiser, min_cosine: float) -> DataF
     return join_salted(members, placed, ["content"]).select("vec_id", "n_links", "component_id")
 
 
-def _coded_classes(members: DataFrame, quantiser: Quantiser) -> DataFrame:
+def _coded_classes(members: DataFrame, quantisers: Mapping[int, Quantiser]) -> DataFrame:
     """Each distinct vector of a label, with its smallest id, its number of rows and its keys."""
 
     @F.arrow_udf("array<long>")
     def keys(vectors: pa.Array) -> pa.Array:
-        # Vectors of another length than the quantiser's share one key, so all are compared.
-        fitting = vectors.value_lengths().to_numpy() == len(quantiser.mean)
-        coded = iter(quantiser.keys(_units(vectors.filter(fitting))) if fitting.any() else ())
-        return pa.array((next(coded) if fits else [0] for fits in fitting), pa.list_(pa.int64()))
+        lengths = vectors.value_lengths().to_numpy()
+        coded = {
+            length: iter(quantiser.keys(_units(vectors.filter(lengths == length))))
+            for length, quantiser in quantisers.items()
+            if length in lengths
+        }
+        found = (next(coded[length]) if length in coded else [0] for length in lengths.tolist())
+        return pa.array(found, pa.list_(pa.int64()))
 
     classes = members.groupBy("content", "label", "length").agg(
         F.first("embedding").alias("embedding"),

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -68,6 +69,24 @@ def test_a_hot_cluster_in_many_tiles_with_exact_copies_and_a_chain(spark, monkey
     assert bag(embedding_duplicates(documents(spark, rows, SCHEMA))) == by_hand(rows)
 
 
+@pytest.mark.parametrize(("max_lengths", "indexed"), [(16, [32, 48]), (1, [32])])
+def test_every_common_length_is_indexed_and_the_rest_is_compared_in_full(
+    spark, monkeypatch, max_lengths, indexed
+):
+    fitting = Mock(wraps=fit_quantiser)
+    monkeypatch.setattr(embedding_dedup, "fit_quantiser", fitting)
+    monkeypatch.setattr(embedding_dedup, "MAX_LENGTHS", max_lengths)
+    monkeypatch.setattr(embedding_dedup, "SLICE_SIZE", 64)
+    rng, rows, expected = np.random.default_rng(3), [], Counter()
+    for length, n_pairs in [(32, 100), (48, 80), (20, 5)]:
+        lone = unit_vectors(rng.normal(size=(n_pairs, length)))
+        vectors = np.vstack([lone, at_cosine(lone, 0.995, rng)]).tolist()
+        own = [(len(rows) + n, vector, 0) for n, vector in enumerate(vectors)]
+        rows, expected = rows + own, expected + by_hand(own)
+    assert bag(embedding_duplicates(documents(spark, rows, SCHEMA))) == expected
+    assert [call.args[0].shape[1] for call in fitting.call_args_list] == indexed
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
