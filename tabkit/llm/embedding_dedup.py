@@ -10,7 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabkit.errors import InputError
@@ -26,6 +26,9 @@ from tabkit.runtime import pin, spread
 SLICE_SIZE = 512
 # So many lengths of vectors, as from different models, can have tables of their own.
 MAX_LENGTHS = 16
+# One vector in so many is probed for hot buckets: those of more than about HOT_BUCKET vectors.
+PROBE_EVERY = 64
+HOT_BUCKET = 1024
 
 # Keys have this many bits more than it takes to count the vectors.
 _SPARE_BITS = 4
@@ -133,11 +136,21 @@ def _coded_classes(members: DataFrame, quantisers: Mapping[int, Quantiser]) -> D
 
 
 def _shared_entries(classes: DataFrame) -> DataFrame:
-    """The entries of the buckets that hold several vectors, with the bucket's `size`."""
+    """The entries of the buckets that hold several vectors, with the bucket's exact `size`.
+
+    Entries outweigh the vectors, so they are shuffled just once and counted where they land. Only
+    those of hot buckets are counted first and then salted. The probe picks the way, not the result.
+    """
     keys = F.col("keys")[0].alias("first_key"), F.posexplode("keys").alias("table", "key")
-    entries = salted(classes.select("row", "label", "length", *keys), "row")
-    shared = entries.groupBy(*_BUCKET).agg(F.count("*").alias("size"), salts()).where("size > 1")
-    return pin(join_salted(entries, shared, _BUCKET))
+    entries = classes.select("row", "label", "length", *keys)
+    probed = entries.where(F.xxhash64("row") % PROBE_EVERY == 0).groupBy(*_BUCKET).count()
+    hot_buckets = probed.where(F.col("count") * PROBE_EVERY > HOT_BUCKET)
+    marked = lookup(entries, hot_buckets, _BUCKET, weight="count")
+    size = F.count("*").over(Window.partitionBy(*_BUCKET))
+    cool = marked.where("count IS NULL").withColumn("size", size)
+    hot = salted(marked.where("count IS NOT NULL"), "row")
+    hot = join_salted(hot, hot.groupBy(*_BUCKET).agg(F.count("*").alias("size"), salts()), _BUCKET)
+    return pin(cool.unionByName(hot).where("size > 1").drop("count"))
 
 
 def _sliced(entries: DataFrame) -> DataFrame:

@@ -55,8 +55,11 @@ def test_the_job_matches_brute_force(spark, sample_dir):
     assert bag(jobs.embedding_dedup(spark, sample_dir)) == by_hand(rows)
 
 
-def test_a_hot_cluster_in_many_tiles_with_exact_copies_and_a_chain(spark, monkeypatch):
+@pytest.mark.parametrize("hot_bucket", [embedding_dedup.HOT_BUCKET, 32])
+def test_a_hot_cluster_in_many_tiles_with_exact_copies_and_a_chain(spark, monkeypatch, hot_bucket):
     monkeypatch.setattr(embedding_dedup, "SLICE_SIZE", 16)
+    monkeypatch.setattr(embedding_dedup, "PROBE_EVERY", 4)
+    monkeypatch.setattr(embedding_dedup, "HOT_BUCKET", hot_bucket)
     rng = np.random.default_rng(2)
     lone = unit_vectors(rng.normal(size=(300, 32)))
     chain = [lone[1:2]]
