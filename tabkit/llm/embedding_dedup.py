@@ -136,7 +136,7 @@ def _coded_classes(members: DataFrame, quantisers: Mapping[int, Quantiser]) -> D
 
 
 def _shared_entries(classes: DataFrame) -> DataFrame:
-    """The entries of the buckets that hold several vectors, with the bucket's exact `size`.
+    """The entries of the buckets that may hold a new pair, with the bucket's exact `size`.
 
     Entries outweigh the vectors, so they are shuffled just once and counted where they land. Only
     those of hot buckets are counted first and then salted. The probe picks the way, not the result.
@@ -146,8 +146,14 @@ def _shared_entries(classes: DataFrame) -> DataFrame:
     probed = entries.where(F.xxhash64("row") % PROBE_EVERY == 0).groupBy(*_BUCKET).count()
     hot_buckets = probed.where(F.col("count") * PROBE_EVERY > HOT_BUCKET)
     marked = lookup(entries, hot_buckets, _BUCKET, weight="count")
-    size = F.count("*").over(Window.partitionBy(*_BUCKET))
-    cool = marked.where("count IS NULL").withColumn("size", size)
+    bucket = Window.partitionBy(*_BUCKET)
+    all_met = F.min("first_key").over(bucket) == F.max("first_key").over(bucket)
+    cool = (
+        marked.where("count IS NULL")
+        .withColumns({"size": F.count("*").over(bucket), "all_met": all_met})
+        .where((F.col("table") == 0) | ~F.col("all_met"))
+        .drop("all_met")
+    )
     hot = salted(marked.where("count IS NOT NULL"), "row")
     hot = join_salted(hot, hot.groupBy(*_BUCKET).agg(F.count("*").alias("size"), salts()), _BUCKET)
     return pin(cool.unionByName(hot).where("size > 1").drop("count"))
@@ -175,11 +181,15 @@ def _sliced(entries: DataFrame) -> DataFrame:
 
 
 def _tiles(classes: DataFrame) -> DataFrame:
-    """One row for each pair of slices (low, high) that have to meet, with their members."""
+    """One row for each pair of slices (low, high) that have to meet, with their members.
+
+    A member brings only its keys of the earlier tables.
+    """
     dealt = (
         _sliced(_shared_entries(classes))
         .where("n_partners > 0")
         .join(classes.select("row", "node", "weight", "keys", "embedding").hint("merge"), "row")
+        .withColumn("keys", F.slice("keys", 1, F.col("table")))
         .withColumn("partner", F.expr("explode(sequence(0, n_partners - 1))"))
         .withColumns({"low": F.least("slice", "partner"), "high": F.greatest("slice", "partner")})
     )
@@ -211,7 +221,7 @@ def _compare_tile(
     """
     *numbers, keys, vectors = members.flatten()
     rows, nodes, weights, slices = (field.to_numpy() for field in numbers)
-    earlier_keys = keys.flatten().to_numpy().reshape(len(rows), -1)[:, :table]
+    earlier_keys = keys.flatten().to_numpy().reshape(len(rows), table)
     units, lows, highs = _units(vectors), *(np.flatnonzero(slices == s) for s in (low, high))
     near = units[lows] @ units[highs].T >= min_cosine
     left, right = np.nonzero(np.triu(near, 1) if low == high else near)
